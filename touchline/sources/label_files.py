@@ -1,0 +1,26 @@
+"""CSV files of headlines, written for people to label and read back once they have."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+# The dialect of RFC 4180, which spreadsheets use. Texts keep their quotes, line breaks and padding.
+_DIALECT = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Write `rows` to a folder that must not exist yet, so that labelling work is never overwritten."""
+    rows.write.options(**_DIALECT, quoteAll="true").csv(folder)
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """All columns of a label file as text. Fails unless `text` and `label` are among them."""
+    rows = spark.read.options(**_DIALECT, multiLine="true").csv(str(path))
+    missing = [name for name in ("text", "label") if name not in rows.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the column(s) {', '.join(missing)}")
+    return rows
