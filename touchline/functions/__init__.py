@@ -1 +1 @@
-"""Column functions. Each takes column names or SQL expressions and returns a `Column`."""
+"""Row-level functions. They take column names or SQL expressions, and return a `Column` or more SQL."""

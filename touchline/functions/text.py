@@ -9,7 +9,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_NOT_IN_A_WORD = r"[^\p{L}\p{Nd}_]"
+_WORD_CHARACTERS = r"\p{L}\p{Nd}_"
+# The first alternative adds nothing but speed: Unicode classes are slow to test.
+_WORD = rf"(?:[a-z]++|[{_WORD_CHARACTERS}])++"
 
 
 def strip(text: str) -> Column:
@@ -22,21 +24,26 @@ def headline(title: str = "title", description: str = "description") -> str:
     return f"concat({title}, ' ', coalesce({description}, ''))"
 
 
-def distinct_words(text: str) -> Column:
-    """The distinct runs of letters, digits and underscores in `text`, and the empty word."""
-    return F.expr(f"array_union(split({text}, r'{_NOT_IN_A_WORD}+'), array(''))")
+def distinct_words(text: str) -> str:
+    """SQL for the distinct runs of letters, digits and underscores in `text`."""
+    return f"array_distinct(regexp_extract_all({text}, r'{_WORD}', 0))"
 
 
-def longest_word(text: str) -> Column:
-    """The longest of `distinct_words`; the empty word if there is no other."""
-    words = f"split({text}, r'{_NOT_IN_A_WORD}+')"
-    return F.expr(f"aggregate({words}, '', (best, word) -> IF(length(word) > length(best), word, best))")
+def longest_word(text: str) -> str:
+    """SQL for the first of the longest words of `text`; empty if it has no word."""
+    return f"aggregate({distinct_words(text)}, '', (best, word) -> IF(length(word) > length(best), word, best))"
 
 
-def mark_word_edges(lower_case_text: str) -> Column:
-    """Put an `A` wherever a word may start and a `Z` wherever one may end.
+def contains_words(text: str, phrase: str) -> str:
+    """SQL for whether `phrase` occurs in `text` with no word character next to it. Both must be in lower case.
 
-    One marked text contains another exactly if the other occurs in it as whole words, so no
-    regular expression has to be compiled per phrase. Capitals cannot occur in lower-case text.
+    No regular expression is compiled per phrase. Most occurrences lie between spaces. For the
+    others, both sides get an `A` wherever a word may start and a `Z` wherever one may end, after
+    which plain containment decides. Capitals are safe marks because lower-case text has none.
     """
-    return F.expr(f"concat('A', regexp_replace({lower_case_text}, r'{_NOT_IN_A_WORD}', 'Z$0A'), 'Z')")
+
+    def marked(value: str) -> str:
+        return f"concat('A', regexp_replace({value}, r'[^{_WORD_CHARACTERS}]', 'Z$0A'), 'Z')"
+
+    between_spaces = f"contains(concat(' ', {text}, ' '), concat(' ', {phrase}, ' '))"
+    return f"(contains({text}, {phrase}) AND ({between_spaces} OR contains({marked(text)}, {marked(phrase)})))"

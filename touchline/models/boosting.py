@@ -11,7 +11,7 @@ has a size fixed by the settings. Three things keep the passes few:
 - A wave starts in every pass, while the waves before it are still growing their lower levels.
   Its leaves are set last, from gradients that include all earlier waves.
 
-Gradients are rounded to a binary fraction, so their sums are exact and a model does not depend
+Gradients are counted in whole units, so their sums are exact and a model does not depend
 on partitioning, on the size of the cluster, or on which other models are trained with it.
 """
 
@@ -36,6 +36,11 @@ MAX_FETCHED_TASKS = 32
 # Finished trees are folded into the blocks' margins, and the blocks checkpointed, this often.
 PASSES_PER_CHECKPOINT = 14
 
+# A row of the heaviest class has a gradient of at most this many units. Gradient and curvature
+# are summed in one double, whose 53 bits hold both totals for up to twice `BLOCK_ROWS` rows.
+_UNITS = 2**11
+_GRADIENT_SHIFT = 2**26
+
 _BLOCK_SCHEMA = "fit int, bins binary, labels binary, keys binary, margins binary"
 _SUMS_SCHEMA = "fit int, sums binary"
 
@@ -160,30 +165,34 @@ class _Wave:
 
     @property
     def shape(self) -> tuple[int, ...]:
-        """Round, class, gradient or curvature, sampled feature, node and bin."""
-        return *self.columns.shape[:2], 2, self.columns.shape[2], 2**self.level, BINS
+        """Gradient or curvature, round, class, node, sampled feature and bin."""
+        return 2, *self.columns.shape[:2], 2**self.level, self.columns.shape[2], BINS
 
     def histograms(self, bins: np.ndarray, keys: np.ndarray, slopes: np.ndarray) -> np.ndarray:
-        count, cells = self.groups.shape[1], 2**self.level * BINS
-        group_start = (((keys * self.multiplier >> 32) * count) >> 32).astype(np.intp) * cells
+        """The sums of one block's `_slopes`, flattened from `shape`."""
+        group = (((keys * self.multiplier >> 32) * self.groups.shape[1]) >> 32).astype(np.intp)
+        cells = 2**self.level * BINS
         sums = np.empty(self.shape)
-        for label, weights in enumerate(slopes):
+        for label, slope in enumerate(slopes):
             for rounds, node in self.forest.descend(bins, label, self.level):
-                node_start = group_start + node.astype(np.intp) * BINS
-                by_group = np.empty((2, len(bins), count, cells))
-                for feature in np.unique(self.columns[rounds, label]):
-                    cell = node_start + bins[feature]
-                    for total, weight in zip(by_group, weights):
-                        total[feature] = np.bincount(cell, weight, count * cells).reshape(count, cells)
-                for number in rounds:
-                    sampled = self.groups[number] @ by_group[:, self.columns[number, label]]
-                    sums[number, label] = sampled.reshape(self.shape[2:])
+                start, weight, samples = node.astype(np.intp) * BINS, slope, self.groups[rounds]
+                if len(rounds) == 1:
+                    weight, samples = slope * samples[0].take(group), np.ones((1, 1))
+                else:
+                    start += group * cells
+                by_group = np.empty((len(bins), samples.shape[1] * cells))
+                for feature in set(self.columns[rounds, label].flat):
+                    by_group[feature] = np.bincount(start + bins[feature], weight, by_group.shape[1])
+                for number, sample in zip(rounds, samples):
+                    sampled = sample @ by_group[self.columns[number, label]].reshape(-1, len(sample), cells)
+                    sums[1, number, label] = sampled.reshape(len(sampled), -1, BINS).swapaxes(0, 1)
+        sums[0] = np.floor(sums[1] / _GRADIENT_SHIFT)
+        sums[1] -= sums[0] * _GRADIENT_SHIFT
         return sums.ravel()
 
     def split(self, sums: np.ndarray, settings: BoostingSettings) -> None:
         """Give each node of this level its best split, and set the leaves if it is the last level."""
-        left = sums.reshape(self.shape).cumsum(axis=-1).transpose(2, 0, 1, 4, 3, 5)
-        left = left.reshape(*left.shape[:4], -1)
+        left = sums.reshape(self.shape).cumsum(axis=-1).reshape(*self.shape[:4], -1)
         whole = left[..., -1:]
         right = whole - left
 
@@ -201,7 +210,7 @@ class _Wave:
         if self.level == settings.depth - 1:
             for parity, side in enumerate((left, right)):
                 chosen = np.take_along_axis(value(side), best[..., None], axis=-1)[..., 0]
-                self.forest.leaf[..., parity::2] = _summable(settings.learning_rate * chosen)
+                self.forest.leaf[..., parity::2] = np.rint(settings.learning_rate * chosen * 2**20) / 2**20
 
 
 class _Growth:
@@ -211,7 +220,9 @@ class _Growth:
         self.fit, settings = fit, fit.settings
         self.rows = int(class_counts.sum())
         balancing = self.rows / (len(class_counts) * np.maximum(class_counts, 1))
-        self.class_weights = balancing if fit.balanced else np.ones(len(class_counts))
+        class_weights = balancing * (class_counts > 0) if fit.balanced and self.rows else np.ones(len(class_counts))
+        self.unit = class_weights.max() / _UNITS
+        self.class_units = class_weights / self.unit
         self.wave_rounds = max(1, int(settings.wave_step / settings.learning_rate))
         self.passes = math.ceil(settings.rounds / self.wave_rounds) + settings.depth - 1
         self.work = (self.rows + BINS * 2**settings.depth) * float(settings.rounds * settings.depth * len(fit.features))
@@ -249,7 +260,7 @@ class _Growth:
     def grow(self, step: int, sums: np.ndarray) -> None:
         for wave in self.waves(step):
             mine, sums = np.split(sums, [math.prod(wave.shape)])
-            wave.split(mine, self.fit.settings)
+            wave.split(mine * self.unit, self.fit.settings)
 
     def booster(self, classes: tuple[str, ...]) -> Booster:
         cuts = np.stack([feature.cuts for feature in self.fit.features])[self.forest.feature, self.forest.cut]
@@ -291,19 +302,24 @@ def _fold(blocks: DataFrame, active: Mapping[int, _Growth], step: int) -> DataFr
 def _gradient_sums(blocks: DataFrame, active: Mapping[int, _Growth], step: int) -> DataFrame:
     """The histograms of all growing waves, one row per task and fit."""
     forests = {number: growth.unfolded(step) for number, growth in active.items()}
-    orders = {number: (growth.class_weights, growth.waves(step)) for number, growth in active.items()}
+    orders = {number: (growth.class_units, growth.waves(step)) for number, growth in active.items()}
 
     def of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for number, _, (bins, labels, keys, margins) in _open_blocks(batches, forests):
-            class_weights, waves = orders[number]
-            p = softmax(margins)
-            happened = np.arange(len(p))[:, None] == labels
-            slopes = _summable(class_weights[labels] * np.stack([p - happened, 2 * p * (1 - p)], axis=1))
+            class_units, waves = orders[number]
+            slopes = _slopes(margins, labels, class_units)
             yield number, np.concatenate([wave.histograms(bins, keys, slopes) for wave in waves])
 
     return blocks.mapInArrow(lambda batches: _pack_sums(_totals(of_blocks(batches))), _SUMS_SCHEMA)
 
 
+def _slopes(margins: np.ndarray, labels: np.ndarray, class_units: np.ndarray) -> np.ndarray:
+    """The gradient and curvature of each row's loss per class, as whole numbers that share one double."""
+    p, units = softmax(margins), class_units[labels]
+    happened = np.arange(len(p))[:, None] == labels
+    return np.rint(units * (p - happened)) * _GRADIENT_SHIFT + np.rint(units * 2 * p * (1 - p))
+
+
 def _open_blocks(batches: Iterator[pa.RecordBatch], forests: Mapping[int, Forest]) -> Iterator[tuple]:
     """Each non-empty block of a fit in `forests`: the fit, the block, and its arrays with current margins."""
     for batch in batches:
@@ -321,10 +337,6 @@ def _array(cell: pa.Scalar, dtype: type) -> np.ndarray:
     return np.frombuffer(cell.as_buffer(), dtype)
 
 
-def _summable(values: np.ndarray) -> np.ndarray:
-    return np.rint(values * 2**16) / 2**16
-
-
 def _totals(sums: Iterator[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
     totals = {}
     for number, values in sums:

@@ -121,8 +121,8 @@ class _Ladder:
 
     def play(self, batch: pa.RecordBatch) -> list[tuple]:
         """Apply the next matches; for each, both ratings before, the expected score, and both after."""
-        columns = (batch[name].to_pylist() for name in ("season", "home_team", "away_team", "score_home", "score_away"))
-        return [self._play_match(*match) for match in zip(*columns)]
+        columns = ("season", "home_team", "away_team", "score_home", "score_away")
+        return list(map(self._play_match, *(np.asarray(batch[name]).tolist() for name in columns)))
 
     def _play_match(self, season: int, home: str, away: str, home_goals: int, away_goals: int) -> tuple:
         if self.season not in (None, season):

@@ -5,15 +5,18 @@ Here Spark reduces the matches to totals per season and pairing of clubs, which
 likelihood depends on, and tasks solve the many small problems side by side.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import exprs
+from touchline.functions.forecasts import forecast
 from touchline.operators.relational import lookup_join
 from touchline.session import task_count
 
@@ -33,26 +36,40 @@ class GoalSettings:
     half_life: float = 0.75
 
 
-def fit(matches: DataFrame, by: Sequence[str] = (), candidates: Sequence[GoalSettings] = (GoalSettings(),)) -> DataFrame:
+def fit(
+    matches: DataFrame,
+    by: Sequence[str] = (),
+    candidates: Sequence[GoalSettings] = (GoalSettings(),),
+    checkpoints: Sequence[int] | None = None,
+) -> DataFrame:
     """The coefficients of one model per league, value of `by` and candidate (`alpha`, `half_life`).
 
     `term` is intercept or home, with an empty `team_name`, or a club's attack or defence.
-    Negative scores are ignored, and a group without any goal has no model.
+    Negative scores are ignored, and matches without any goal give no model. With `checkpoints`,
+    there is a model for each `checkpoint`, of the matches whose `known_from` is not after it.
     """
     key = ["league", *by]
-    pairings = matches.where("score_home >= 0 AND score_away >= 0").groupBy(*key, "season", "home_team", "away_team")
-    totals = pairings.agg(*exprs("count(*) AS matches", "sum(score_home) AS home_goals", "sum(score_away) AS away_goals"))
-    schema = f"""{totals.select(*key).schema.toDDL()}, alpha double, half_life double,
+    scored = matches.where("score_home >= 0 AND score_away >= 0")
+    scored = scored if checkpoints else scored.selectExpr("*", "0 AS known_from")
+    totals = scored.groupBy(*key, "known_from", "season", "home_team", "away_team").agg(
+        *exprs("count(*) AS matches", "sum(score_home) AS home_goals", "sum(score_away) AS away_goals")
+    )
+    schema = f"""{totals.select(*key).schema.toDDL()}, checkpoint int, alpha double, half_life double,
         term string, team_name string, coefficient double"""
 
     def fit_group(group: pa.Table) -> pa.Table:
-        models = _fit_candidates(group, candidates)
-        for at, name in enumerate(key):
-            models = models.add_column(at, name, pa.repeat(group[name][0], models.num_rows))
-        return models
+        fitted = []
+        for checkpoint in checkpoints or [0]:
+            known = group.filter(group["known_from"].to_numpy() <= checkpoint)
+            if np.any(known["home_goals"]) or np.any(known["away_goals"]):
+                models = _fit_candidates(known, candidates)
+                names = {name: group[name][0] for name in key} | {"checkpoint": pa.scalar(checkpoint, pa.int32())}
+                fitted.append(pa.table({name: pa.repeat(names[name], len(models["term"])) for name in names} | models))
+        return pa.concat_tables(fitted) if fitted else pa.table({})
 
     spread = totals.repartition(task_count(matches.sparkSession), *key)
-    return spread.groupBy(*key).applyInArrow(fit_group, schema)
+    models = spread.groupBy(*key).applyInArrow(fit_group, schema)
+    return models if checkpoints else models.drop("checkpoint")
 
 
 def with_expected_goals(fixtures: DataFrame, models: DataFrame, by: Sequence[str] = (), how: str = "inner") -> DataFrame:
@@ -84,108 +101,80 @@ def with_expected_goals(fixtures: DataFrame, models: DataFrame, by: Sequence[str
     )
 
 
-def probabilities(home_goals: str = "home_goals", away_goals: str = "away_goals") -> Column:
-    """The forecast for two independent Poisson scores with these means, over all scorelines to `MAX_GOALS`.
+def with_probabilities(fixtures: DataFrame) -> DataFrame:
+    """Add the forecast struct `poisson` for independent scores with the means `home_goals` and `away_goals`.
 
-    One fold over the number of goals carries each side's chance of exactly that many and of
-    fewer. The factors `exp(-mean)` are left out because normalising cancels them.
+    It sums all scorelines up to `MAX_GOALS`, written out term by term so that the arithmetic is
+    compiled. The factors `exp(-mean)` are left out because normalising cancels them.
     """
-    return F.expr(f"""aggregate(
-        sequence(1, {MAX_GOALS + 1}),
-        named_struct('h', 1D, 'a', 1D, 'h_fewer', 0D, 'a_fewer', 0D, 'home', 0D, 'draw', 0D, 'away', 0D),
-        (s, next) -> named_struct(
-            'h', s.h * {home_goals} / next, 'a', s.a * {away_goals} / next,
-            'h_fewer', s.h_fewer + s.h, 'a_fewer', s.a_fewer + s.a,
-            'home', s.home + s.h * s.a_fewer, 'draw', s.draw + s.h * s.a, 'away', s.away + s.a * s.h_fewer),
-        s -> named_struct(
-            'p_home', s.home / (s.h_fewer * s.a_fewer),
-            'p_draw', s.draw / (s.h_fewer * s.a_fewer),
-            'p_away', s.away / (s.h_fewer * s.a_fewer)))""")
-
-
-def _fit_candidates(pairings: pa.Table, candidates: Sequence[GoalSettings]) -> pa.Table:
-    pairings = pairings.sort_by([(name, "ascending") for name in ("season", "home_team", "away_team")])
-    names = pa.chunked_array([*pairings["home_team"].chunks, *pairings["away_team"].chunks])
-    coded = names.combine_chunks().dictionary_encode()
-    clubs = coded.dictionary.to_pylist()
-    design = _Design(coded.indices.to_numpy().astype(np.intp), len(clubs))
-    goals = np.concatenate([pairings["home_goals"], pairings["away_goals"]])
-    matches = np.tile(pairings["matches"], 2)
-    age = np.tile(np.max(pairings["season"]) - pairings["season"].to_numpy(), 2)
-
-    fitted = list(candidates) if goals.any() else []
-    coefficients = np.empty((len(fitted), design.width))
-    for row, settings in zip(coefficients, fitted):
-        weight = 0.5 ** (age / settings.half_life) if settings.half_life else np.ones(len(age))
-        weight /= weight @ matches
-        row[:] = _minimise(design, weight * matches, weight * goals, settings.alpha)
-    terms = ["intercept", "home", *["attack"] * len(clubs), *["defence"] * len(clubs)]
-    return pa.table(
-        {
-            "alpha": np.repeat([float(settings.alpha) for settings in fitted], design.width),
-            "half_life": np.repeat([float(settings.half_life) for settings in fitted], design.width),
-            "term": pa.array(terms * len(fitted), pa.string()),
-            "team_name": pa.array(["", "", *clubs, *clubs] * len(fitted), pa.string()),
-            "coefficient": coefficients.ravel(),
-        }
-    )
+    scores = range(MAX_GOALS + 1)
 
+    def chances(mean: str) -> list[str]:
+        return [" * ".join([f"{1 / math.factorial(goals)}D", *[mean] * goals]) for goals in scores]
 
-class _Design:
-    """The one-hot design matrix, kept as indices: all home sides, then all away sides.
+    def outscores(side: str, other: str) -> str:
+        return " + ".join(f"_{side}{n} * ({' + '.join(f'_{other}{fewer}' for fewer in range(n))})" for n in scores[1:])
 
-    Its columns are the intercept, the home effect, every attack and every defence.
-    """
-
-    def __init__(self, scorers: np.ndarray, clubs: int):
-        self.width = 2 + 2 * clubs
-        self.pairings = len(scorers) // 2
-        self.attack = 2 + scorers
-        self.defence = 2 + clubs + np.roll(scorers, self.pairings)
+    terms = (f"{chance} AS _{side}{n}" for side in ("home", "away") for n, chance in enumerate(chances(f"{side}_goals")))
+    sums = fixtures.selectExpr("*", *terms).selectExpr(
+        *fixtures.columns,
+        f"{outscores('home', 'away')} AS _home",
+        f"{' + '.join(f'_home{n} * _away{n}' for n in scores)} AS _draw",
+        f"{outscores('away', 'home')} AS _away",
+    )
+    outcomes = ("_home", "_draw", "_away")
+    return sums.withColumn("poisson", forecast(*(f"{each} / ({' + '.join(outcomes)})" for each in outcomes))).drop(*outcomes)
 
-    def times(self, coefficients: np.ndarray) -> np.ndarray:
-        values = coefficients[0] + coefficients[self.attack] + coefficients[self.defence]
-        values[: self.pairings] += coefficients[1]
-        return values
 
-    def column_sums(self, values: np.ndarray) -> np.ndarray:
-        sums = np.bincount(self.attack, values, self.width) + np.bincount(self.defence, values, self.width)
-        sums[:2] = values.sum(), values[: self.pairings].sum()
-        return sums
+def _fit_candidates(totals: pa.Table, candidates: Sequence[GoalSettings]) -> dict[str, Sequence]:
+    totals = totals.sort_by([("season", "ascending"), ("known_from", "ascending")])
+    clubs = pc.unique(pa.chunked_array([*totals["home_team"].chunks, *totals["away_team"].chunks])).sort()
+    home, away = (pc.index_in(totals[side], clubs).to_numpy().astype(np.intp) for side in ("home_team", "away_team"))
+    season, *counts = (totals[name].to_numpy() for name in ("season", "matches", "home_goals", "away_goals"))
 
+    def solve(settings: GoalSettings) -> np.ndarray:
+        weight = 0.5 ** ((season.max() - season) / (settings.half_life or np.inf))
+        weight /= weight @ counts[0]
+        matches, home_goals, away_goals = (
+            np.bincount(home * len(clubs) + away, weight * each, len(clubs) ** 2).reshape(len(clubs), -1) for each in counts
+        )
+        return _minimise(matches, _totals(home_goals, away_goals.T), settings.alpha)
 
-def _minimise(design: _Design, exposure: np.ndarray, goals: np.ndarray, alpha: float) -> np.ndarray:
-    """Newton's method on the penalised likelihood, in time and memory linear in the pairings."""
-    penalty = np.r_[0, np.full(design.width - 1, alpha)]
-    coefficients = np.r_[np.log(goals.sum()), np.zeros(design.width - 1)]
+    terms = ["intercept", "home", *["attack"] * len(clubs), *["defence"] * len(clubs)]
+    return {
+        "alpha": np.repeat([float(settings.alpha) for settings in candidates], len(terms)),
+        "half_life": np.repeat([float(settings.half_life) for settings in candidates], len(terms)),
+        "term": terms * len(candidates),
+        "team_name": ["", "", *clubs.to_pylist() * 2] * len(candidates),
+        "coefficient": np.concatenate([solve(settings) for settings in candidates]),
+    }
+
+
+def _totals(at_home: np.ndarray, away: np.ndarray) -> np.ndarray:
+    """Goals, as matrices of scorer by opponent, summed over the matches to which each coefficient applies."""
+    goals = at_home + away
+    return np.concatenate([[goals.sum(), at_home.sum()], goals.sum(axis=1), goals.sum(axis=0)])
+
+
+def _minimise(matches: np.ndarray, scored: np.ndarray, alpha: float) -> np.ndarray:
+    """Newton's method on the penalised likelihood, given weighted `matches` by host and guest and the `_totals`."""
+    attack, defence = slice(2, 2 + len(matches)), slice(2 + len(matches), None)
+    penalty = alpha * (np.arange(len(scored)) > 0)
+    coefficients = np.zeros(len(scored))
+    coefficients[0] = np.log(scored[0] / 2)
     for _ in range(_MAX_NEWTON_STEPS):
-        expected = exposure * np.exp(design.times(coefficients))
-        step = _conjugate_gradient(
-            lambda vector, weight=expected: design.column_sums(weight * design.times(vector)) + penalty * vector,
-            diagonal=design.column_sums(expected) + penalty,
-            target=design.column_sums(goals - expected) - penalty * coefficients,
-        )
+        factor = np.exp(coefficients)
+        rate = factor[0] * np.outer(factor[attack], factor[defence])
+        at_home, away = matches * rate * factor[1], matches.T * rate
+        expected = _totals(at_home, away)
+        shared = np.zeros((len(scored), len(scored)))
+        shared[0, 1:], shared[1, 2:], shared[attack, defence] = expected[1:], _totals(at_home, 0)[2:], at_home + away
+        # The loss is a mean over both sides of every match, hence twice the penalty.
+        hessian = shared + shared.T + np.diag(expected + 2 * penalty)
+        step = np.linalg.solve(hessian, scored - expected - 2 * penalty * coefficients)
         # A step that changes no log mean by more than 1 always lowers a Poisson loss.
-        coefficients += step / max(1.0, np.abs(design.times(step)).max())
-        if np.abs(step).max() < 1e-7:
+        reach = np.abs(step[:2]).sum() + np.abs(step[attack]).max() + np.abs(step[defence]).max()
+        coefficients += step / max(reach, 1)
+        if reach < 1e-6:
             break
     return coefficients
-
-
-def _conjugate_gradient(
-    multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray
-) -> np.ndarray:
-    solution, residual = np.zeros_like(target), target
-    direction = residual / diagonal
-    size = residual @ direction
-    good_enough = max(size * 1e-8, 1e-30)
-    for _ in range(4 * len(target)):
-        if size <= good_enough:
-            break
-        image = multiply(direction)
-        length = size / (direction @ image)
-        solution, residual = solution + length * direction, residual - length * image
-        scaled = residual / diagonal
-        size, previous = residual @ scaled, size
-        direction = scaled + size / previous * direction
-    return solution

@@ -77,13 +77,9 @@ def with_forecasts(
     fixtures: DataFrame, boosters: Mapping[Hashable, Booster], which: str, weights: Mapping[str, float] = SERVED_WEIGHTS
 ) -> DataFrame:
     """Add the forecast structs `elo`, `poisson`, `trees` and `blend` to fixtures with features and expected goals."""
-    components = {
-        "elo": elo.probabilities("home.elo_diff"),
-        "poisson": goals.probabilities(),
-        "trees": probabilities(boosters, which),
-    }
+    components = {"elo": elo.probabilities("home.elo_diff"), "trees": probabilities(boosters, which)}
     shares = {name: weight / sum(weights.values()) for name, weight in weights.items()}
-    return fixtures.withColumns(components).withColumn("blend", weighted_sum(shares))
+    return goals.with_probabilities(fixtures).withColumns(components).withColumn("blend", weighted_sum(shares))
 
 
 def stored_components(predictions: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ class NaiveBayesScorer:
 
     @classmethod
     def _with_features(cls, texts: DataFrame) -> DataFrame:
-        words = texts.withColumn("words", F.array_remove(distinct_words("lower(scoring_text)"), ""))
+        words = texts.withColumn("words", F.expr(distinct_words("lower(scoring_text)")))
         return HashingTF(numFeatures=cls.HASHED_WORDS, inputCol="words", outputCol="features").transform(words)
 
 
@@ -98,7 +98,7 @@ class WordListScorer:
     )
 
     def score(self, texts: DataFrame) -> DataFrame:
-        words = distinct_words("lower(scoring_text)")
+        words = F.expr(distinct_words("lower(scoring_text)"))
         good, bad = (F.size(F.array_intersect(words, F.lit(list(kind)))) for kind in (self.positive, self.negative))
         return texts.withColumn("lead", good - bad).selectExpr(
             *texts.columns,

@@ -1,10 +1,9 @@
 """Which clubs an article is about, which match it precedes, and with which sign its tone counts."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from touchline.functions.expressions import exprs
-from touchline.functions.text import distinct_words, headline, longest_word, mark_word_edges
+from touchline.functions.text import contains_words, distinct_words, headline, longest_word
 from touchline.operators.relational import lookup_join
 
 # The position given to the club searched for when an article names no club.
@@ -21,33 +20,26 @@ def mentions(articles: DataFrame, aliases: DataFrame) -> DataFrame:
 
     Texts are not compared with every alias. An alias can only match if its longest word is a
     word of the text, so an equi-join on words finds the candidates, and only those are confirmed.
-    The texts rejoin afterwards instead of travelling with each word, which keeps the shuffled
-    bytes linear in their length.
+    The text does not travel with every word but only with an extra, empty one, which keeps the
+    shuffled bytes linear in its length and also finds the aliases that have no word.
     """
     texts = articles.selectExpr("league", "article_url", "published_at", "team_name", f"lower({headline()}) AS text")
-    known = aliases.where("alias <> ''").selectExpr("league", "lower(alias) AS alias", "canonical_name")
-    words = texts.select("league", "article_url", F.explode_outer(distinct_words("text")).alias("word"))
-    anchored = known.distinct().withColumns({"word": longest_word("alias"), "phrase": mark_word_edges("alias")})
-    candidates = lookup_join(words, anchored, ["league", "word"], "inner").selectExpr(
-        "league AS alias_league", "article_url AS alias_url", "alias", "phrase", "canonical_name"
+    words = texts.selectExpr("*", f"explode_outer(array_append({distinct_words('text')}, '')) AS word").selectExpr(
+        "league", "article_url", "word", "IF(word = '', struct(text, published_at, team_name), NULL) AS article"
     )
-    confirmed = texts.withColumn("marked_text", mark_word_edges("text")).join(
-        candidates,
-        F.expr("league = alias_league AND article_url = alias_url AND contains(marked_text, phrase)"),
-        "left",
+    anchored = aliases.where("alias <> ''").selectExpr(
+        "league", f"{longest_word('lower(alias)')} AS word", "struct(canonical_name, lower(alias) AS alias) AS candidate"
     )
-    found = confirmed.selectExpr(
-        "league",
-        "article_url",
-        "coalesce(canonical_name, team_name) AS team_name",
-        "published_at",
-        "instr(text, alias) AS position",
+    probed = lookup_join(words, anchored.distinct(), ["league", "word"]).where("word = '' OR candidate IS NOT NULL")
+    regrouped = probed.groupBy("league", "article_url").agg(
+        *exprs("first(article, true) AS article", "collect_list(candidate) AS candidates")
     )
-    return found.groupBy("league", "article_url", "team_name", "published_at").agg(
-        *exprs(
-            f"coalesce(min(position), {FALLBACK_POSITION}) AS first_pos",
-            "min(position) IS NULL AS is_fallback",
-        )
+    confirmed = f"filter(candidates, c -> {contains_words('article.text', 'c.alias')})"
+    hit = "struct(c.canonical_name AS team_name, instr(article.text, c.alias) AS first_pos, false AS is_fallback)"
+    fallback = f"struct(article.team_name AS team_name, {FALLBACK_POSITION} AS first_pos, true AS is_fallback)"
+    first_per_club = "filter(hits, (hit, at) -> at = 0 OR hit.team_name <> hits[at - 1].team_name)"
+    return regrouped.selectExpr("*", f"sort_array(transform({confirmed}, c -> {hit})) AS hits").selectExpr(
+        "league", "article_url", f"inline(IF(size(hits) = 0, array({fallback}), {first_per_club}))", "article.published_at"
     )
 
 

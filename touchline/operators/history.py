@@ -40,11 +40,16 @@ def before_each(rows: DataFrame, seasons: Sequence[int]) -> DataFrame:
     return rows.where(f"season < {max(seasons, default=0)}").selectExpr("*", f"explode({later}) AS test_season")
 
 
-def margin_distribution(matches: DataFrame, groups: DataFrame) -> DataFrame:
-    """The distribution of winning margins for every row of `groups`, whose columns `matches` must have."""
-    by = groups.columns
+def margin_counts(matches: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The number of `matches` won by each `margin`."""
     won = matches.where("score_home <> score_away").selectExpr(*by, "abs(score_home - score_away) AS margin")
-    counts = groups.join(won.groupBy(*by, "margin").agg(F.expr("count(*) AS matches")), by, "left")
+    return won.groupBy(*by, "margin").agg(F.expr("count(*) AS matches"))
+
+
+def margin_distribution(counts: DataFrame, groups: DataFrame) -> DataFrame:
+    """The distribution of `margin_counts` for every row of `groups`, whose columns the counts must have."""
+    by = groups.columns
+    counts = groups.join(counts.groupBy(*by, "margin").agg(F.expr("sum(matches) AS matches")), by, "left")
     defaults = ", ".join(f"struct({m}L AS margin, {n}L AS matches)" for m, n in DEFAULT_MARGINS.items())
     filled = counts.selectExpr(
         *by,

@@ -75,10 +75,14 @@ def team_results(finished: DataFrame) -> DataFrame:
     )
 
 
-def sentiment_fact(results: DataFrame, sentiment: DataFrame, teams: DataFrame, weeks: DataFrame) -> DataFrame:
-    """`team_results` with the press sentiment before each match, 0 without coverage, and dimension keys."""
-    fact = lookup_join(results, sentiment, TEAM_WEEK)
-    fact = lookup_join(fact, teams.select("league", "team_name", "team_key"), ["league", "team_name"])
+def with_sentiment(results: DataFrame, sentiment: DataFrame) -> DataFrame:
+    """Add the press sentiment before each of the `team_results`, 0 without coverage: the fact less its keys."""
+    return lookup_join(results, sentiment, TEAM_WEEK).fillna(0, ["avg_sentiment_score", "article_count"])
+
+
+def sentiment_fact(press_results: DataFrame, teams: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Results `with_sentiment`, tied to both dimensions."""
+    fact = lookup_join(press_results, teams.select("league", "team_name", "team_key"), ["league", "team_name"])
     week_keys = weeks.select("league", "matchweek_number", "matchweek_key")
     return lookup_join(fact, week_keys, ["league", "matchweek_number"]).selectExpr(
         "league",
@@ -93,8 +97,8 @@ def sentiment_fact(results: DataFrame, sentiment: DataFrame, teams: DataFrame, w
         "goals_against",
         "points",
         "goal_difference",
-        "coalesce(avg_sentiment_score, 0) AS avg_sentiment_score",
-        "coalesce(article_count, 0) AS article_count",
+        "avg_sentiment_score",
+        "article_count",
         "cumulative_points",
         "cumulative_gd",
     )

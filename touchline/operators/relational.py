@@ -69,6 +69,11 @@ def leagues_of(*tables: DataFrame) -> DataFrame:
     return union_all(table.select("league") for table in tables).distinct()
 
 
+def in_leagues_of(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """The `rows` of the leagues found in `table`."""
+    return lookup_join(rows, leagues_of(table), ["league"], "inner")
+
+
 def league_totals(*parts: DataFrame) -> DataFrame:
     """One row per league found in any of `parts`, with the sum of each of their other columns.
 

@@ -10,7 +10,7 @@ from touchline.functions.forecasts import PROBABILITIES
 from touchline.models import elo, goals, match_model
 from touchline.models.trees import Booster
 from touchline.operators import scenarios
-from touchline.operators.relational import leagues_of, lookup_join
+from touchline.operators.relational import in_leagues_of, leagues_of, lookup_join
 from touchline.plans import checks, training
 from touchline.plans.views import LiveViews
 from touchline.quality import audit
@@ -49,15 +49,14 @@ def served_forecasts(views: LiveViews, model: Booster, weights: Mapping[str, flo
     """The blend and its components for the remaining fixtures of leagues that have started and have a goal model."""
     views.keep("played", "results")
     goal_models, _ = concurrently(views.warehouse.spark, lambda: fit_goal_models(views), lambda: views.keep("club_state"))
-    started = lookup_join(views.described_fixtures, leagues_of(views.results), ["league"], "inner")
+    started = in_leagues_of(views.described_fixtures, views.results)
     return match_model.with_forecasts(goals.with_expected_goals(started, goal_models), {0: model}, "0", weights)
 
 
-def stored_forecast_scenarios(views: LiveViews, count: int = scenarios.SCENARIOS, seed: int = 0) -> DataFrame:
+def stored_forecast_scenarios(views: LiveViews, count: int = scenarios.SCENARIOS, seed: int = 0) -> scenarios.Scenarios:
     """The season played out `count` times by the blend of the stored match forecasts."""
-    views.keep("standings")
     forecasts = views.remaining.join(match_model.blend_stored(views.predictions), ["league", "match_id"])
-    return scenarios.scenario_standings(views.standings, forecasts, views.margins, count, seed)
+    return scenarios.play_out(views.standings, forecasts, views.margins, count, seed)
 
 
 def publish_fixture_forecasts(
@@ -100,18 +99,13 @@ def forecast_season(
     Each write replaces rows by key, so a run that stopped between them is completed by running again.
     """
     warehouse, year, version = views.warehouse, views.season.year, match_model.SERVED_VERSION
-    served = served_forecasts(views, training.load_model(warehouse)).selectExpr(*views.remaining.columns, "blend.*")
-    modelled = leagues_of(warehouse.read(GOAL_MODELS))
-    forecasts, standings = concurrently(
-        warehouse.spark,
-        lambda: materialize(served),
-        lambda: materialize(lookup_join(views.standings, modelled, ["league"], "inner")),
-    )
+    served = served_forecasts(views, training.load_model(warehouse))
+    forecasts = materialize(served.selectExpr(*views.remaining.columns, "blend.*"))
 
     def publish_outlook() -> DataFrame:
-        final = scenarios.scenario_standings(standings, forecasts, views.margins, count, seed)
-        outlook = scenarios.season_outlook(final, year, version).withColumn("scored_at", F.lit(clock))
-        return warehouse.replace(tables.LATEST_TITLE_FORECAST, outlook)
+        standings = in_leagues_of(views.standings, warehouse.read(GOAL_MODELS))
+        outlook = scenarios.play_out(standings, forecasts, views.margins, count, seed).outlook(year, version)
+        return warehouse.replace(tables.LATEST_TITLE_FORECAST, outlook.withColumn("scored_at", F.lit(clock)))
 
     def open_history() -> None:
         if not warehouse.exists(tables.TITLE_FORECAST_HISTORY):
@@ -123,9 +117,7 @@ def forecast_season(
         lambda: publish_fixture_forecasts(warehouse, forecasts, year, version, clock),
         open_history,
     )
-    results = audit.forecast_checks(
-        leagues_of(standings), latest, lookup_join(views.remaining, leagues_of(standings), ["league"], "inner"), predictions
-    )
     publish_runs(warehouse, latest)
+    results = audit.forecast_checks(leagues_of(latest), latest, in_leagues_of(views.remaining, latest), predictions)
     checks.record(warehouse, "forecast_checks", results, strict, passed="sums_to_one AND all_forecast")
     return latest

@@ -51,7 +51,7 @@ def quarantine(warehouse: Warehouse, parsed: DataFrame, rejects: Table) -> DataF
 
 def load_matches(warehouse: Warehouse, season: int = LIVE_SEASON.year, matchday: int | None = None) -> DataFrame:
     """Merge the feed's matches of `season`, or of one matchday in it, into the raw matches."""
-    feed = warehouse.read(tables.MATCH_FEED).where(F.col("season") == season)
+    feed = warehouse.read_payloads(tables.MATCH_FEED).where(F.col("season") == season)
     matches = quarantine(warehouse, match_feed.parse(feed), MATCH_FEED_REJECTS)
     if matchday is not None:
         matches = matches.where(F.col("matchday") == matchday)
@@ -65,7 +65,7 @@ def load_news(
     feed: DataFrame | None = None,
 ) -> DataFrame:
     """Merge the in-season articles that `sources` found into the raw articles. `feed` defaults to all landed."""
-    feed = warehouse.read(tables.NEWS_FEED) if feed is None else feed
+    feed = warehouse.read_payloads(tables.NEWS_FEED) if feed is None else feed
     entries = quarantine(warehouse, news_feed.parse(feed, sources), NEWS_FEED_REJECTS)
     terms = names.search_terms(warehouse.read(tables.TEAM_NAME_LOOKUP))
     chosen = news_selection.choose_articles(news_selection.in_season(entries, season_start), terms)
@@ -75,7 +75,7 @@ def load_news(
 
 def load_history(warehouse: Warehouse, seasons: Sequence[int] = HISTORY_SEASONS) -> DataFrame:
     """Upsert the feed's finished matches of past `seasons` into the history, and report failed payloads."""
-    feed = warehouse.read(tables.MATCH_FEED).where(F.col("season").isin(list(seasons)))
+    feed = warehouse.read_payloads(tables.MATCH_FEED).where(F.col("season").isin(list(seasons)))
     matches = quarantine(warehouse, match_feed.parse(feed), MATCH_FEED_REJECTS)
     finished = match_feed.newest(matches.where(IS_FINISHED)).withColumn("season_label", F.expr(season_label("season")))
     failed = warehouse.read(MATCH_FEED_REJECTS).where(F.col("position").isNull() & F.col("season").isin(list(seasons)))
@@ -97,7 +97,7 @@ def backfill_history(warehouse: Warehouse, clock: datetime, seasons: Sequence[in
     season_key = ["league", "season"]
     wanted = F.col("season").isin(list(seasons))
     loaded = warehouse.read(tables.HISTORICAL_MATCHES, missing_ok=True).where(wanted).select(*season_key).distinct()
-    due = lookup_join(warehouse.read(tables.RESULT_FILES).where(wanted), loaded, season_key, "anti")
+    due = lookup_join(warehouse.read_payloads(tables.RESULT_FILES).where(wanted), loaded, season_key, "anti")
     records = quarantine(warehouse, result_files.parse(due), RESULT_FILE_REJECTS)
     spellings = names.provider_spellings(warehouse.read(tables.TEAM_NAME_LOOKUP))
     refused, _ = concurrently(

@@ -116,9 +116,13 @@ class LiveViews(_Views):
     def results(self) -> DataFrame:
         return marts.team_results(self.silver_matches)
 
+    @cached_property
+    def press_results(self) -> DataFrame:
+        return marts.with_sentiment(self.results, self.team_week_sentiment)
+
     @cached_property
     def fact_team_sentiment(self) -> DataFrame:
-        return marts.sentiment_fact(self.results, self.team_week_sentiment, self.dim_team, self.dim_matchweek)
+        return marts.sentiment_fact(self.press_results, self.dim_team, self.dim_matchweek)
 
     @cached_property
     def standings(self) -> DataFrame:
@@ -134,7 +138,8 @@ class LiveViews(_Views):
 
     @cached_property
     def margins(self) -> DataFrame:
-        return history.margin_distribution(self.played, leagues_of(self.raw_matches, self.history))
+        counts = history.margin_counts(self.played, ["league"])
+        return history.margin_distribution(counts, leagues_of(self.raw_matches, self.history))
 
     @cached_property
     def ratings(self) -> DataFrame:

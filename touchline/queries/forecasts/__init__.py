@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.models import goals, match_model
-from touchline.operators import scenarios
-from touchline.operators.relational import leagues_of, lookup_join
+from touchline.operators.relational import in_leagues_of
 from touchline.plans import forecasting, training
 from touchline.queries.context import RUN_CLOCK, live, open_warehouse
 from touchline.seasons import LIVE_SEASON
@@ -44,8 +43,8 @@ def poisson_fixture_probabilities(spark: SparkSession, data_dir: str) -> DataFra
     """Expected goals and the forecast of every remaining fixture from the goal model."""
     views = live(spark, data_dir)
     expecting = goals.with_expected_goals(views.remaining, forecasting.fit_goal_models(views))
-    return expecting.withColumn("forecast", goals.probabilities()).selectExpr(
-        "league", "match_id", "home_team", "away_team", "home_goals", "away_goals", "forecast.*"
+    return goals.with_probabilities(expecting).selectExpr(
+        "league", "match_id", "home_team", "away_team", "home_goals", "away_goals", "poisson.*"
     )
 
 
@@ -66,18 +65,18 @@ def blend_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A thousand possible final tables per league, drawn from the stored forecasts."""
-    return forecasting.stored_forecast_scenarios(live(spark, data_dir)).drop("teams", "matchweek")
+    return forecasting.stored_forecast_scenarios(live(spark, data_dir)).standings()
 
 
 def rank_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each club is to finish in each place."""
-    return scenarios.rank_distribution(forecasting.stored_forecast_scenarios(live(spark, data_dir)))
+    return forecasting.stored_forecast_scenarios(live(spark, data_dir)).rank_distribution()
 
 
 def season_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title, top-four and relegation odds and the likely points of every club, from the stored forecasts."""
-    final = forecasting.stored_forecast_scenarios(live(spark, data_dir))
-    return scenarios.season_outlook(final, LIVE_SEASON.year, match_model.SERVED_VERSION)
+    scenarios = forecasting.stored_forecast_scenarios(live(spark, data_dir))
+    return scenarios.outlook(LIVE_SEASON.year, match_model.SERVED_VERSION)
 
 
 def title_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +94,6 @@ def title_history_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_refresh_freeze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored match forecasts after the Elo ones of unplayed fixtures have been refreshed."""
     views = live(spark, data_dir)
-    started = lookup_join(forecasting.elo_forecasts(views), leagues_of(views.results), ["league"], "inner")
+    started = in_leagues_of(forecasting.elo_forecasts(views), views.results)
     version = match_model.STORED_VERSIONS["elo"]
     return forecasting.publish_fixture_forecasts(views.warehouse, started, LIVE_SEASON.year, version, RUN_CLOCK)

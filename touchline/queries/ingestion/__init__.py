@@ -15,7 +15,7 @@ from touchline.sources.warehouse import Warehouse
 def match_feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per match in each landed payload; what cannot be read is quarantined."""
     warehouse = open_warehouse(spark, data_dir)
-    parsed = match_feed.parse(warehouse.read(tables.MATCH_FEED))
+    parsed = match_feed.parse(warehouse.read_payloads(tables.MATCH_FEED))
     return ingestion.quarantine(warehouse, parsed, ingestion.MATCH_FEED_REJECTS)
 
 
@@ -32,13 +32,13 @@ def history_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def results_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered matches of the result files; unusable files and records are quarantined."""
     warehouse = open_warehouse(spark, data_dir)
-    parsed = result_files.parse(warehouse.read(tables.RESULT_FILES))
+    parsed = result_files.parse(warehouse.read_payloads(tables.RESULT_FILES))
     return result_files.number_matches(ingestion.quarantine(warehouse, parsed, ingestion.RESULT_FILE_REJECTS))
 
 
 def derive_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches of the result files with a matchday worked out from their order."""
-    records = payloads.accepted(result_files.parse(Warehouse(spark, data_dir).read(tables.RESULT_FILES)))
+    records = payloads.accepted(result_files.parse(Warehouse(spark, data_dir).read_payloads(tables.RESULT_FILES)))
     matches = result_files.number_matches(records)
     return backfill.derive_rounds(matches.select("league", "season", "id", "utc_date", "home_team_name", "away_team_name"))
 
@@ -49,7 +49,7 @@ def history_csv_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _news_entries(warehouse: Warehouse, kind: str) -> DataFrame:
-    parsed = news_feed.parse(warehouse.read(tables.NEWS_FEED), [kind])
+    parsed = news_feed.parse(warehouse.read_payloads(tables.NEWS_FEED), [kind])
     return ingestion.quarantine(warehouse, parsed, ingestion.NEWS_FEED_REJECTS).drop("kind")
 
 
@@ -74,7 +74,7 @@ def rss_item_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def rss_keyword_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-season RSS items, once for every club whose search term they contain."""
     views = live(spark, data_dir)
-    items = payloads.accepted(news_feed.parse(views.warehouse.read(tables.NEWS_FEED), ["rss"]))
+    items = payloads.accepted(news_feed.parse(views.warehouse.read_payloads(tables.NEWS_FEED), ["rss"]))
     current = news_selection.in_season(items, LIVE_SEASON.start)
     return news_selection.assign_by_keyword(current, names.search_terms(views.lookup)).selectExpr(
         "payload_id",
@@ -95,7 +95,7 @@ def rss_keyword_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The copy of each article that a daily run keeps, with RSS standing in for clubs that searches left empty."""
     views = live(spark, data_dir)
-    entries = payloads.accepted(materialize(news_feed.parse(views.warehouse.read(tables.NEWS_FEED)).drop("content")))
+    entries = payloads.accepted(materialize(news_feed.parse(views.warehouse.read_payloads(tables.NEWS_FEED)).drop("content")))
     current = news_selection.in_season(entries, LIVE_SEASON.start)
     return news_selection.choose_articles(current, names.search_terms(views.lookup)).selectExpr(
         "league", "run_at", "url", "team_query", "kind", "payload_id", "position", "title", "source_name", "published_at"
@@ -111,9 +111,9 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many payloads, files and records each source loses per league, and why."""
     warehouse = Warehouse(spark, data_dir)
     rejects = [
-        payloads.rejected(match_feed.parse(warehouse.read(tables.MATCH_FEED)), "league", "'matches' AS source"),
-        payloads.rejected(news_feed.parse(warehouse.read(tables.NEWS_FEED)), "league", "kind AS source"),
-        payloads.rejected(result_files.parse(warehouse.read(tables.RESULT_FILES)), "league", "'results' AS source"),
+        payloads.rejected(match_feed.parse(warehouse.read_payloads(tables.MATCH_FEED)), "league", "'matches' AS source"),
+        payloads.rejected(news_feed.parse(warehouse.read_payloads(tables.NEWS_FEED)), "league", "kind AS source"),
+        payloads.rejected(result_files.parse(warehouse.read_payloads(tables.RESULT_FILES)), "league", "'results' AS source"),
     ]
     return union_all(rejects).groupBy("league", "source", "reason").count().withColumnRenamed("count", "rejected")
 

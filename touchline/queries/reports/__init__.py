@@ -9,33 +9,33 @@ from touchline.sources import tables
 
 def team_timeline(spark: SparkSession, data_dir: str, club: str | None = None) -> DataFrame:
     """Results and sentiment week by week, with the next week's coverage, of all clubs or of one in any case."""
-    return press.team_timeline(live(spark, data_dir).fact_team_sentiment, club)
+    return press.team_timeline(live(spark, data_dir).press_results, club)
 
 
 def matchweek_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after every matchweek, with club details and sentiment."""
     views = live(spark, data_dir)
-    return press.matchweek_standings(views.fact_team_sentiment, views.dim_team)
+    return press.matchweek_standings(views.press_results, views.dim_team)
 
 
 def matchweek_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """League-wide goals, articles and mean sentiment of every matchweek."""
-    return press.matchweek_totals(live(spark, data_dir).fact_team_sentiment)
+    return press.matchweek_totals(live(spark, data_dir).press_results)
 
 
 def sentiment_top_bottom(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five clubs with the best press and the five with the worst in every matchweek."""
-    return press.best_and_worst_press(live(spark, data_dir).fact_team_sentiment)
+    return press.best_and_worst_press(live(spark, data_dir).press_results)
 
 
 def covered_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment beside results, where there are enough articles for it to mean something."""
-    return press.covered_sentiment(live(spark, data_dir).fact_team_sentiment)
+    return press.covered_sentiment(live(spark, data_dir).press_results)
 
 
 def sentiment_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix of sentiment by club and matchweek."""
-    return press.sentiment_matrix(live(spark, data_dir).fact_team_sentiment)
+    return press.sentiment_matrix(live(spark, data_dir).press_results)
 
 
 def title_board(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def favourites_history(
 def top_shares_with_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five favourites' parts of the title odds and of each week's coverage, and the rest in one row."""
     views = live(spark, data_dir)
-    return title_race.shares_with_rest(title_race.title_board(views.forecast_runs), views.fact_team_sentiment)
+    return title_race.shares_with_rest(title_race.title_board(views.forecast_runs), views.press_results)
 
 
 def fixture_board(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ def unscored_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score table after every unscored article has been scored."""
-    return sentiment.score_articles(open_warehouse(spark, data_dir), RUN_CLOCK)
+    return sentiment.score_articles(open_warehouse(spark, data_dir), RUN_CLOCK).drop("scoring_text")
 
 
 def scoring_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,5 +48,5 @@ def sentiment_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per league, the stored rank correlations of sentiment with results, and of results with later sentiment."""
     views = live(spark, data_dir)
-    timeline = materialize(press.team_timeline(views.fact_team_sentiment))
+    timeline = materialize(press.team_timeline(views.press_results))
     return views.warehouse.replace(Table("reports", "sentiment_correlation"), correlation.sentiment_correlation(timeline))

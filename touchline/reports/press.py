@@ -1,4 +1,4 @@
-"""Reports on the fact: results beside press sentiment."""
+"""Reports on results beside press sentiment. They take the fact, with or without its dimension keys."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

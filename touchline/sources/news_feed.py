@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import publication_time
-from touchline.operators.relational import union_all
 from touchline.sources.payloads import explode_entries, json_list
 
 KINDS = ("fulltext", "headline", "rss")
@@ -24,20 +23,12 @@ RSS_SCHEMA = """channel array<struct<item: array<struct<
 # The width of the `content` column of the raw article table, in code points.
 CONTENT_LENGTH = 5000
 
-ARTICLE_COLUMNS = (
-    "url",
-    "title",
-    "description",
-    "content",
-    "source_name",
-    "source_id",
-    "author",
-    "published_at",
-    "url_to_image",
-)
+# The article shape. Texts that a source leaves out are empty; anything else is null.
+_TEXTS = ("url", "title", "description", "content", "source_name")
+_DETAILS = ("source_id", "author", "published_at", "url_to_image")
 
 # What may follow the root element of a well-formed document. `from_xml` stops before it.
-_XML_END = r"(?s)</(?:rss|rdf:RDF)\s*>(?:\s++|<!--.*?-->|<\?.*?\?>)*+\z"
+_XML_END = r"(?s)</rss\s*>(?:\s++|<!--.*?-->|<\?.*?\?>)*+\z"
 
 
 @dataclass(frozen=True)
@@ -51,68 +42,68 @@ class Publishers:
 
 def parse(feed: DataFrame, kinds: Sequence[str] = KINDS, publishers: Publishers = Publishers()) -> DataFrame:
     """One row per entry in each payload of `kinds`, and one rejected row per unreadable payload."""
-    readers = {"fulltext": _fulltext, "headline": _headlines, "rss": _rss}
-    columns = ("payload_id", "position", "league", "run_at", "kind", "team_query", *ARTICLE_COLUMNS, "reject_reason")
-    entries = union_all(
-        readers[kind](feed.where(F.col("kind") == kind), publishers).selectExpr(*columns) for kind in kinds
+    rss_names = [F.when(F.col("request_url").contains(part), name) for part, name in publishers.rss_names]
+    named = feed.where(F.col("kind").isin(*kinds)).withColumns(
+        {
+            "fulltext_name": F.lit(publishers.fulltext_name),
+            "fulltext_id": F.lit(publishers.fulltext_id),
+            "rss_name": F.coalesce(*rss_names, F.lit("Unknown")),
+        }
+    )
+    readers = {"fulltext": _fulltext(), "headline": _headlines(), "rss": _rss()}
+    articles = f"""CASE kind {" ".join(f"WHEN '{kind}' THEN {readers[kind]}" for kind in kinds)} END"""
+    problem = "IF(kind = 'rss', 'not a well-formed RSS feed', 'not JSON with a list of results')"
+    entries = explode_entries(named, articles, problem).selectExpr(
+        "payload_id", "position", "league", "run_at", "kind", "team_query", "entry.*", "reject_reason"
     )
     return entries.withColumn("published_at", publication_time("published_at"))
 
 
-def _fulltext(feed: DataFrame, publishers: Publishers) -> DataFrame:
-    results = json_list(FULLTEXT_SCHEMA, "response.results")
-    entries = explode_entries(feed, results, "'not JSON with a list of results'").selectExpr(
-        "*",
-        "coalesce(entry.webUrl, '') AS url",
-        "coalesce(entry.webTitle, '') AS title",
-        "coalesce(entry.fields.trailText, '') AS description",
-        f"left(coalesce(entry.fields.bodyText, ''), {CONTENT_LENGTH}) AS content",
-        "entry.fields.byline AS author",
-        "entry.webPublicationDate AS published_at",
-        "entry.fields.thumbnail AS url_to_image",
-    )
-    return entries.withColumns(
-        {"source_name": F.lit(publishers.fulltext_name), "source_id": F.lit(publishers.fulltext_id)}
+def _articles(entries: str, **columns: str) -> str:
+    """SQL that brings a list of entries `e` into the article shape."""
+    texts = (f"coalesce({columns.get(name, 'NULL')}, '') AS {name}" for name in _TEXTS)
+    details = (f"CAST({columns.get(name, 'NULL')} AS string) AS {name}" for name in _DETAILS)
+    return f"transform({entries}, e -> struct({', '.join((*texts, *details))}))"
+
+
+def _fulltext() -> str:
+    return _articles(
+        json_list(FULLTEXT_SCHEMA, "response.results"),
+        url="e.webUrl",
+        title="e.webTitle",
+        description="e.fields.trailText",
+        content=f"left(e.fields.bodyText, {CONTENT_LENGTH})",
+        source_name="fulltext_name",
+        source_id="fulltext_id",
+        author="e.fields.byline",
+        published_at="e.webPublicationDate",
+        url_to_image="e.fields.thumbnail",
     )
 
 
-def _headlines(feed: DataFrame, _: Publishers) -> DataFrame:
-    articles = json_list(HEADLINE_SCHEMA, "articles")
-    return explode_entries(feed, articles, "'not JSON with a list of articles'").selectExpr(
-        "*",
-        "coalesce(entry.url, '') AS url",
-        "coalesce(entry.title, '') AS title",
-        "'' AS description",
-        "'' AS content",
-        "coalesce(entry.domain, '') AS source_name",
-        "CAST(NULL AS string) AS source_id",
-        "CAST(NULL AS string) AS author",
-        "entry.seendate AS published_at",
-        "entry.socialimage AS url_to_image",
+def _headlines() -> str:
+    return _articles(
+        json_list(HEADLINE_SCHEMA, "articles"),
+        url="e.url",
+        title="e.title",
+        source_name="e.domain",
+        published_at="e.seendate",
+        url_to_image="e.socialimage",
     )
 
 
-def _rss(feed: DataFrame, publishers: Publishers) -> DataFrame:
-    options = {
-        "ignoreSurroundingSpaces": "false",
-        "excludeAttribute": "true",
-        "columnNameOfCorruptRecord": "_corrupt_record",
-    }
-    names = [F.when(F.col("request_url").contains(part), name) for part, name in publishers.rss_names]
-    documents = feed.withColumns(
-        {"document": F.from_xml("body", RSS_SCHEMA, options), "source_name": F.coalesce(*names, F.lit("Unknown"))}
-    )
-    items = f"""CASE WHEN document._corrupt_record IS NULL AND body RLIKE r'{_XML_END}'
-        THEN flatten(array_compact(document.channel.item)) END"""
-    listed = documents.selectExpr("* EXCEPT (document)", f"{items} AS items")
-    return explode_entries(listed, "items", "'not a well-formed RSS feed'").selectExpr(
-        "*",
-        "coalesce(get(entry.link, 0), '') AS url",
-        "coalesce(get(entry.title, 0), '') AS title",
-        "coalesce(get(entry.description, 0), '') AS description",
-        "coalesce(get(entry.description, 0), '') AS content",
-        "CAST(NULL AS string) AS source_id",
-        "CAST(NULL AS string) AS author",
-        "get(entry.pubDate, 0) AS published_at",
-        "CAST(NULL AS string) AS url_to_image",
+def _rss() -> str:
+    options = """map('ignoreSurroundingSpaces', 'false', 'excludeAttribute', 'true',
+        'columnNameOfCorruptRecord', '_corrupt_record')"""
+    items = f"""CASE WHEN body RLIKE r'{_XML_END}' THEN transform(
+        array(from_xml(body, '{RSS_SCHEMA}', {options})),
+        feed -> IF(feed._corrupt_record IS NULL, flatten(array_compact(feed.channel.item)), NULL))[0] END"""
+    return _articles(
+        items,
+        url="get(e.link, 0)",
+        title="get(e.title, 0)",
+        description="get(e.description, 0)",
+        content="get(e.description, 0)",
+        source_name="rss_name",
+        published_at="get(e.pubDate, 0)",
     )

@@ -82,11 +82,12 @@ HISTORICAL_MATCHES = Table(
     score_home bigint, score_away bigint, score_winner string, ingested_at timestamp""",
     key=("league", "id"),
 )
+# An article is scored once but may be edited later, so a score is stored with the text that it is for.
 SENTIMENT_SCORES = Table(
     "silver",
     "sentiment_scores",
     """article_url string, league string, sentiment_label string, sentiment_score double,
-    model_name string, scored_at timestamp""",
+    model_name string, scored_at timestamp, scoring_text string""",
     key=("league", "article_url"),
 )
 FIXTURE_PREDICTIONS = Table(

@@ -58,6 +58,15 @@ class Warehouse:
             return self.spark.createDataFrame([], table.schema).limit(0)
         raise MissingTable(f"table {table.name} is in neither {self.output_dir} nor {self.input_dir}")
 
+    def read_payloads(self, table: Table) -> DataFrame:
+        """A table of landed payloads, over at least as many tasks as there are cores.
+
+        Payloads compress so well that a few files can hold minutes of parsing. A table with
+        enough files of its own is not shuffled.
+        """
+        rows, cores = self.read(table), self.spark.sparkContext.defaultParallelism
+        return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, table.columns[0])
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and read it back."""
         return self._scan(table.schema or rows.schema, self._write(table, rows, "replace"))

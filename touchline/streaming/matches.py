@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.evaluation import accuracy
 from touchline.operators import cleaning, marts
-from touchline.operators.relational import leagues_of, lookup_join
+from touchline.operators.relational import in_leagues_of, leagues_of
 from touchline.plans.views import LiveViews
 from touchline.sources import tables
 from touchline.sources.tables import Table
@@ -43,7 +43,7 @@ def update_standings(warehouse: Warehouse, updates: DataFrame) -> None:
     finished = updates.where(cleaning.IS_FINISHED)
     touched = leagues_of(finished)
     known = warehouse.merge_latest(FINISHED_MATCHES, cleaning.current_matches(finished))
-    matches = cleaning.finished_matches(lookup_join(known, touched, ["league"], "inner"), LiveViews(warehouse).spellings)
+    matches = cleaning.finished_matches(in_leagues_of(known, touched), LiveViews(warehouse).spellings)
     table = marts.standings(marts.team_results(matches))
     warehouse.upsert(LIVE_STANDINGS, table.selectExpr(*LIVE_STANDINGS.columns), clear=touched)
 
@@ -52,7 +52,7 @@ def update_accuracy(warehouse: Warehouse, updates: DataFrame) -> None:
     """Bring the stored accuracy of the forecasts up to date with a batch of raw match rows."""
     touched = leagues_of(updates)
     known = warehouse.merge_latest(MATCH_STATES, cleaning.current_matches(updates))
-    settled = accuracy.with_outcomes(LiveViews(warehouse).predictions, lookup_join(known, touched, ["league"], "inner"))
+    settled = accuracy.with_outcomes(LiveViews(warehouse).predictions, in_leagues_of(known, touched))
     warehouse.upsert(LIVE_ACCURACY, accuracy.overall_accuracy(settled), clear=touched)
 
 

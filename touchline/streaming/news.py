@@ -1,7 +1,6 @@
 """Tables that follow a stream of news payloads or of raw articles."""
 
 from collections.abc import Callable
-from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -20,9 +19,6 @@ from touchline.sources.tables import Table
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming import runner
 
-# Which version of an article a stream scores depends on arrival, so it stores the text with the score.
-SCORES_WITH_TEXT = replace(tables.SENTIMENT_SCORES, schema=f"{tables.SENTIMENT_SCORES.schema}, scoring_text string")
-
 # What the newest version of each article gives to club-weeks. An article that gives nothing
 # has one row without a club, which still holds off older versions.
 ARTICLE_CONTRIBUTIONS = Table(
@@ -44,7 +40,7 @@ def score_new_articles(warehouse: Warehouse, raw_articles: DataFrame, scorer: Sc
     usable = scoring.with_scoring_text(raw_articles.where(f"{cleaning.HAS_TITLE} AND team_query IS NOT NULL"))
     texts = latest_per_key(usable, "league", "url").selectExpr("league", "url AS article_url", "scoring_text")
     due = scoring.unscored(texts, warehouse.read(tables.SENTIMENT_SCORES, missing_ok=True))
-    warehouse.append(SCORES_WITH_TEXT, scoring.score(due, scorer, clock).selectExpr(*SCORES_WITH_TEXT.columns))
+    warehouse.append(tables.SENTIMENT_SCORES, scoring.score(due, scorer, clock))
 
 
 def update_team_weeks(views: LiveViews, raw_articles: DataFrame) -> None:
