@@ -29,6 +29,10 @@ INPUT_TABLES = (
     tables.TITLE_FORECAST_RUNS,
 )
 
+# The columns that ratings and goal models need.
+MATCHES = """league string, id bigint, season bigint, matchday bigint, home_team string, away_team string,
+    score_home bigint, score_away bigint"""
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -111,7 +115,8 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         return
     assert sorted(actual[0]) == sorted(expected[0]), f"columns {sorted(actual[0])} instead of {sorted(expected[0])}"
     columns = sorted(actual[0], key=lambda name: any(isinstance(row[name], float) for row in actual))
-    for got, wanted in zip(*(sorted(([row[c] for c in columns] for row in rows), key=_order) for rows in (actual, expected))):
+    ordered = (sorted(([row[name] for name in columns] for row in rows), key=_order) for rows in (actual, expected))
+    for got, wanted in zip(*ordered):
         differing = {c: (a, b) for c, a, b in zip(columns, got, wanted) if not _close(a, b, tolerance)}
         assert not differing, f"{differing} in {dict(zip(columns, got))}"
 

@@ -49,7 +49,9 @@ def test_the_fact_of_the_hand_worked_league(views_with):
 
 
 def test_aliases_match_as_whole_words_but_rank_by_first_substring(views_with):
-    aliases = [("Ash", "Ashford"), ("ASH", "Ashford"), ("B.F.C", "Brookby"), ("King's Écluse", "Calder"), ("⚽", "Dunmere")]
+    aliases = [
+        ("Ash", "Ashford"), ("ASH", "Ashford"), ("B.F.C", "Brookby"), ("King's Écluse", "Calder"), ("⚽", "Dunmere")
+    ]
     aliases += [("Reds", "Ashford"), ("Reds", "Calder"), ("", "Brookby")]
     articles = [
         article("inside", "09-01 09:00", "😀 Smashing: b.f.c beat (Ash)"),

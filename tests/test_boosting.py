@@ -82,7 +82,8 @@ def test_fewer_rounds_are_a_prefix_and_no_rows_give_equal_odds(data, boosters):
 
 
 def test_the_model_is_the_same_however_the_work_is_divided(rows, boosters, monkeypatch):
-    for name, value in {"BLOCK_ROWS": 50, "ROWS_PER_TASK": 100, "MAX_FETCHED_TASKS": 4, "PASSES_PER_CHECKPOINT": 2}.items():
+    cramped = {"BLOCK_ROWS": 50, "ROWS_PER_TASK": 100, "MAX_FETCHED_TASKS": 4, "PASSES_PER_CHECKPOINT": 2}
+    for name, value in cramped.items():
         monkeypatch.setattr(boosting, name, value)
     alone = TrainingSet(rows.where("season < 3").repartition(5), "result", CLASSES, ["id"]).train({0: FITS["sampled"]})
     assert alone[0].to_table() == boosters["sampled"].to_table()

@@ -35,12 +35,16 @@ def test_eight_models_forecast_every_test_match_and_all_beat_the_prior(report):
     forecasts["loss"] = -np.log(forecasts[P].to_numpy()[np.arange(len(forecasts)), forecasts.outcome])
     assert forecasts.groupby("model").loss.mean().idxmax() == "prior"
     homes = forecasts.pivot(index=["league", "match_id"], columns="model", values="p_home")
-    assert homes.blend.to_numpy() == pytest.approx(homes[["trees_full", "elo_formula", "poisson_glm"]].mean(axis=1).to_numpy())
+    assert homes.blend.to_numpy() == pytest.approx(
+        homes[["trees_full", "elo_formula", "poisson_glm"]].mean(axis=1).to_numpy()
+    )
 
     pooled = report("summary").query("period == 'all'").set_index(["league", "model"])
     means = forecasts.groupby(["league", "model"]).loss.mean()
     assert pooled.log_loss.to_dict() == pytest.approx(means.to_dict())
-    assert pooled.gain_over_prior["L00000", "blend"] == pytest.approx(1 - means["L00000", "blend"] / means["L00000", "prior"])
+    assert pooled.gain_over_prior["L00000", "blend"] == pytest.approx(
+        1 - means["L00000", "blend"] / means["L00000", "prior"]
+    )
 
 
 def test_the_closed_form_models_of_one_season(spark, small, report):
@@ -51,7 +55,9 @@ def test_the_closed_form_models_of_one_season(spark, small, report):
     for pair in pairs.query("season == 2022").itertuples():
         own = found.loc[pair.match_id]
         assert own.loc["prior"].tolist() == pytest.approx(prior)
-        assert own.loc["poisson_glm"].tolist() == pytest.approx(goal_forecast(goal_model, pair.home_team, pair.away_team))
+        assert own.loc["poisson_glm"].tolist() == pytest.approx(
+            goal_forecast(goal_model, pair.home_team, pair.away_team)
+        )
         assert own.p_home["elo_formula"] == pytest.approx(0.78 / (1 + 10 ** (-(pair.elo_gap + 90) / 400)))
 
 
@@ -112,7 +118,9 @@ def test_changing_the_future_changes_no_forecast(spark, tiny):
         boosters = walk_forward.train_by_season(views.pairs, [2022], settings=BoostingSettings(rounds=24))
         early = views.matches.where("matchday <= 5").selectExpr("league", "id AS match_id")
         forecasts = walk_forward.forecasts(views.matches, views.pairs, boosters).join(early, ["league", "match_id"])
-        odds = evaluation.replay_title_races(views, boosters["trees_full"], checkpoints=[5]).drop("champion", "is_champion")
+        odds = evaluation.replay_title_races(views, boosters["trees_full"], checkpoints=[5]).drop(
+            "champion", "is_champion"
+        )
         return records(forecasts), records(odds)
 
     history = past(spark, tiny).history
@@ -127,16 +135,21 @@ def test_bootstrap_intervals_match_direct_resampling(spark, small):
     found = records(queries.paired_bootstrap(spark, small))
     assert len(found) == 6
     for row in found:
-        differences = (losses[row["metric"], row["model_a"]] - losses[row["metric"], row["model_b"]]).dropna().to_numpy()
+        by_model = losses[row["metric"]]
+        differences = (by_model[row["model_a"]] - by_model[row["model_b"]]).dropna().to_numpy()
         means = np.random.default_rng(0).choice(differences, (20_000, len(differences))).mean(axis=1)
         assert (row["n"], row["mean_diff"]) == pytest.approx((len(differences), differences.mean()))
-        assert ((means < row["ci_low"]).mean(), (means > row["ci_high"]).mean()) == pytest.approx((0.025, 0.025), abs=0.012)
+        assert ((means < row["ci_low"]).mean(), (means > row["ci_high"]).mean()) == pytest.approx(
+            (0.025, 0.025), abs=0.012
+        )
 
 
 def test_bootstrap_of_odd_samples_repeats_under_any_partitioning(spark):
     samples = {"single": [0.5], "constant": [-2.0] * 3000, "even": [-1.0, 1.0] * 1500}
     rows = [(name, "other", "L", number, d, d) for name, sample in samples.items() for number, d in enumerate(sample)]
-    differences = frame(spark, "model_a string, model_b string, league string, match_id bigint, log_loss double, rps double", rows)
+    differences = frame(
+        spark, "model_a string, model_b string, league string, match_id bigint, log_loss double, rps double", rows
+    )
     found = bootstrap.paired_bootstrap(differences).where("metric = 'rps'").toArrow()
     reach = 1.96 / math.sqrt(3000)
     assert values(found, "model_a", "better", "ci_low", "ci_high") == [

@@ -55,18 +55,26 @@ def test_anything_else_is_no_publication_time(spark):
 def test_any_instant_survives_being_written_and_read(spark, moments):
     instants = [moment.replace(tzinfo=timezone(timedelta(minutes=offset))) for moment, offset in moments]
     written = [each.isoformat() for each in instants] + [format_datetime(each) for each in instants]
-    assert evaluate(spark, dates.publication_time("x"), written) == instants + [i.replace(microsecond=0) for i in instants]
-    assert evaluate(spark, dates.utc_text("x"), instants, "timestamp") == [i.astimezone(UTC).isoformat() for i in instants]
+    assert evaluate(spark, dates.publication_time("x"), written) == instants + [
+        i.replace(microsecond=0) for i in instants
+    ]
+    assert evaluate(spark, dates.utc_text("x"), instants, "timestamp") == [
+        i.astimezone(UTC).isoformat() for i in instants
+    ]
 
 
 def test_day_first_dates(spark):
     cases = {"08/08/15": "2015-08-08", "8/9/2015": "2015-09-08", "31/12/68": "2068-12-31", "01/01/69": "1969-01-01"}
     junk = ["31/02/15", "12/13/15", "2015-08-08", "1/1/201", "", None]
-    assert evaluate(spark, dates.day_first_date("x"), [*cases, *junk]) == [*map(at, cases.values()), *[None] * len(junk)]
+    assert evaluate(spark, dates.day_first_date("x"), [*cases, *junk]) == [
+        *map(at, cases.values()), *[None] * len(junk)
+    ]
 
 
 def test_strip_knows_unicode_white_space(spark):
-    assert evaluate(spark, text.strip("x"), [" \t a\xa0b \r\n　", "\x85", None]) == ["a\xa0b", "", None]
+    assert evaluate(spark, text.strip("x"), [" \t a\xa0b \r\n\N{IDEOGRAPHIC SPACE}", "\x85", None]) == [
+        "a\xa0b", "", None
+    ]
 
 
 @settings(max_examples=5, deadline=None, database=None)
@@ -79,7 +87,9 @@ def test_whole_word_matching_agrees_with_a_regular_expression(spark, pairs):
 
 def test_losses(spark):
     rows = [(0.5, 0.3, 0.2, 0), (0.6, 0.3, 0.1, 0), (1.0, 0.0, 0.0, 2), (0.4, 0.4, 0.2, 1), (0.1, 0.45, 0.45, 1)]
-    judged = records(frame(spark, "p_home double, p_draw double, p_away double, outcome int", rows).withColumns(forecasts.losses()))
+    judged = records(
+        frame(spark, "p_home double, p_draw double, p_away double, outcome int", rows).withColumns(forecasts.losses())
+    )
     assert judged[0]["rps"] == pytest.approx(0.145)
     assert (judged[1]["brier"], judged[1]["log_loss"]) == pytest.approx((0.26, -math.log(0.6)))
     assert (judged[2]["log_loss"], judged[2]["rps"], judged[2]["brier"]) == pytest.approx((-math.log(1e-15), 1, 2))

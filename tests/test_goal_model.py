@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 
 from tests.plain_models import goal_coefficients, goal_forecast, scoreline_forecast
-from tests.support import frame, pandas, records, values
-from tests.test_ratings import MATCHES
+from tests.support import MATCHES, frame, pandas, records, values
 from touchline.models import goals
 from touchline.queries import evaluation, features, forecasts, warehouse
 from touchline.queries.context import past
@@ -15,11 +14,14 @@ from touchline.queries.context import past
 
 def test_coefficients_and_forecasts_on_the_sample(spark, small):
     played = records(warehouse.played_matches(spark, small))
-    fitted, fixtures = records(forecasts.poisson_fit(spark, small)), records(forecasts.poisson_fixture_probabilities(spark, small))
+    fitted = records(forecasts.poisson_fit(spark, small))
+    fixtures = records(forecasts.poisson_fixture_probabilities(spark, small))
     assert len(fixtures) == warehouse.remaining_fixtures(spark, small).count()
     for league in {match["league"] for match in played}:
         expected = goal_coefficients([match for match in played if match["league"] == league])
-        found = {(row["term"], row["team_name"]): math.log(row["multiplier"]) for row in fitted if row["league"] == league}
+        found = {
+            (row["term"], row["team_name"]): math.log(row["multiplier"]) for row in fitted if row["league"] == league
+        }
         assert found == pytest.approx(expected, abs=1e-8)
         for row in (row for row in fixtures if row["league"] == league):
             forecast = goal_forecast(expected, row["home_team"], row["away_team"])
@@ -53,7 +55,9 @@ def test_odd_leagues(spark):
     assert found == pytest.approx(goal_coefficients(records(matches)[2:]), abs=1e-8)
     assert set(values(models, "league")) == {"lopsided"}
 
-    fixtures = frame(spark, "league string, home_team string, away_team string", [("goalless", "A", "B"), ("lopsided", "New", None)])
+    fixtures = frame(
+        spark, "league string, home_team string, away_team string", [("goalless", "A", "B"), ("lopsided", "New", None)]
+    )
     expecting = pandas(goals.with_expected_goals(fixtures, models, how="left")).set_index("league")
     assert expecting.home_goals["goalless"] == 0
     assert expecting.away_goals["lopsided"] == pytest.approx(math.exp(found["intercept", ""]))

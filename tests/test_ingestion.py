@@ -21,7 +21,9 @@ HEADER = "Date,HomeTeam,AwayTeam,FTHG,FTAG\n"
 
 
 def news(kind, *bodies, team=None, first_id=0):
-    shared = {"league": "L", "run_at": CLOCK, "kind": kind, "team_query": team, "request_url": "https://orvelsport.example"}
+    shared = {
+        "league": "L", "run_at": CLOCK, "kind": kind, "team_query": team, "request_url": "https://orvelsport.example"
+    }
     return [shared | {"payload_id": number, "body": body} for number, body in enumerate(bodies, first_id)]
 
 
@@ -30,10 +32,27 @@ def rss(*items):
 
 
 def test_match_payloads(spark):
-    entries = [{"id": 7, "homeTeam": {"name": " A ", "tla": None}, "utcDate": "soon", "extra": []}, {"id": None}, None, {"id": 7}]
+    entries = [
+        {"id": 7, "homeTeam": {"name": " A ", "tla": None}, "utcDate": "soon", "extra": []},
+        {"id": None},
+        None,
+        {"id": 7},
+    ]
     good = json.dumps({"matches": entries}, indent=2)
-    bodies = [good, '{"matches": []}', good[:-3], good + " trailing", good.replace('"', "'"), '{"error": 1}', "<html>", "", None]
-    feed = frame(spark, tables.MATCH_FEED, [(number, "L", 2026, None, CLOCK, body) for number, body in enumerate(bodies)])
+    bodies = [
+        good,
+        '{"matches": []}',
+        good[:-3],
+        good + " trailing",
+        good.replace('"', "'"),
+        '{"error": 1}',
+        "<html>",
+        "",
+        None,
+    ]
+    feed = frame(
+        spark, tables.MATCH_FEED, [(number, "L", 2026, None, CLOCK, body) for number, body in enumerate(bodies)]
+    )
     parsed = match_feed.parse(feed)
     assert values(payloads.accepted(parsed), "position", "stage", "home_team_name", "home_team_tla", "utc_date") == [
         (0, "REGULAR_SEASON", " A ", "", None),
@@ -50,7 +69,9 @@ def test_match_payloads(spark):
 
 def test_search_payloads_keep_every_entry(spark):
     results = [{"webUrl": "u", "fields": {"bodyText": "😀" * 5001}}, {"fields": ""}, None]
-    feed = news("fulltext", json.dumps({"response": {"results": results}})) + news("headline", '{"articles": [{}]}', "{}")
+    feed = news("fulltext", json.dumps({"response": {"results": results}})) + news(
+        "headline", '{"articles": [{}]}', "{}"
+    )
     parsed = news_feed.parse(frame(spark, tables.NEWS_FEED, feed))
     assert values(payloads.accepted(parsed), "kind", "position", "url", "content", "author") == [
         ("fulltext", 0, "u", "😀" * 5000, None),
@@ -62,11 +83,15 @@ def test_search_payloads_keep_every_entry(spark):
 
 
 def test_rss_text_is_decoded_and_broken_feeds_give_no_items(spark):
-    item = "<item><media:title>no</media:title><title> R &amp; <![CDATA[<b>]]> </title><link>u</link><link>v</link></item>"
+    titles = "<media:title>no</media:title><title> R &amp; <![CDATA[<b>]]> </title>"
+    item = f"<item>{titles}<link>u</link><link>v</link></item>"
     good = rss("<item/>", item)
-    bodies = [good, good + "\n<!-- cached -->", rss(), good[:-6], good + "junk", rss(item, "<item>a & b</item>"), "<html/>"]
+    bodies = [
+        good, good + "\n<!-- cached -->", rss(), good[:-6], good + "junk", rss(item, "<item>a & b</item>"), "<html/>"
+    ]
     parsed = news_feed.parse(frame(spark, tables.NEWS_FEED, news("rss", *bodies)))
-    assert values(payloads.accepted(parsed), "payload_id", "position", "url", "title", "description", "source_name") == [
+    items = payloads.accepted(parsed)
+    assert values(items, "payload_id", "position", "url", "title", "description", "source_name") == [
         (number, *rest, "", "Orvel Sport") for number in (0, 1) for rest in [(0, "", ""), (1, "u", " R & <b> ")]
     ]
     assert values(payloads.rejected(parsed, "payload_id"), "payload_id") == [3, 4, 5, 6]
@@ -80,7 +105,9 @@ def test_rss_sample_agrees_with_an_xml_parser(spark, small):
         except ElementTree.ParseError:
             items = []
         for position, item in enumerate(items):
-            expected.append((payload["payload_id"], position, *(item.findtext(t, "") for t in ("link", "title", "description"))))
+            expected.append(
+                (payload["payload_id"], position, *(item.findtext(t, "") for t in ("link", "title", "description")))
+            )
     parsed = payloads.accepted(news_feed.parse(Warehouse(spark, small).read(tables.NEWS_FEED), ["rss"]))
     assert values(parsed, "payload_id", "position", "url", "title", "description") == sorted(expected)
 
@@ -111,11 +138,14 @@ def test_rss_stands_in_only_for_clubs_that_searches_leave_empty(spark, tmp_path)
 
 def test_result_files_with_odd_records(spark):
     odd = (
-        '﻿Note,FTAG,FTHG,AwayTeam,HomeTeam,Date\r\n"two\nlines, ""quoted""",0, 2 ,"B, ""b""",A,9/8/99,surplus\r\n\r\n'
+        '\N{BYTE ORDER MARK}Note,FTAG,FTHG,AwayTeam,HomeTeam,Date\r\n'
+        '"two\nlines, ""quoted""",0, 2 ,"B, ""b""",A,9/8/99,surplus\r\n\r\n'
         'O"Neil,1,-1,D,C,08/08/1999\n,,,,,\nx,1,1,D,C,31/02/99\nx,1,1.0,D,C,1/9/99\nx,1,1, ,C,1/9/99\nx,1'
     )
     bodies = [odd, "Date,HomeTeam\n1/1/15,A", HEADER, "", None]
-    parsed = result_files.parse(frame(spark, tables.RESULT_FILES, [(str(n), "L", 1999, b) for n, b in enumerate(bodies)]))
+    parsed = result_files.parse(
+        frame(spark, tables.RESULT_FILES, [(str(n), "L", 1999, b) for n, b in enumerate(bodies)])
+    )
     matches = result_files.number_matches(payloads.accepted(parsed))
     assert values(matches, "id", "utc_date", "away_team_name", "score_home", "score_winner", "season_label") == [
         (1999001, at("1999-08-08"), "D", -1, "AWAY_TEAM", "1999-2000"),
@@ -145,7 +175,7 @@ def plainly_read_results(folder):
     matches = []
     for file in read_input(folder, tables.RESULT_FILES):
         kept = []
-        for record in csv.DictReader(io.StringIO((file["body"] or "").removeprefix("﻿"))):
+        for record in csv.DictReader(io.StringIO((file["body"] or "").removeprefix("\N{BYTE ORDER MARK}"))):
             date, home, away, *goals = ((record.get(name) or "").strip(" ") for name in result_files.HEADERS.values())
             try:
                 day = datetime.strptime(date, "%d/%m/%Y" if re.search(r"\d{4}$", date) else "%d/%m/%y")
@@ -189,7 +219,8 @@ def test_backfill_skips_loaded_seasons_and_refuses_unknown_names(spark, tmp_path
     warehouse = Warehouse(spark, folder, tmp_path / "out")
     assert ingestion.backfill_history(warehouse, CLOCK).count() == 2
     assert ingestion.backfill_history(warehouse, CLOCK).count() == 0
-    assert values(warehouse.read(tables.HISTORICAL_MATCHES), "league", "matchday", "home_team_name", "home_team_id") == [
+    history = warehouse.read(tables.HISTORICAL_MATCHES)
+    assert values(history, "league", "matchday", "home_team_name", "home_team_id") == [
         ("good", 1, "A FC", None),
         ("good", 2, "B FC", None),
     ]

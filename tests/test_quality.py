@@ -36,7 +36,11 @@ def test_planted_faults_are_counted(spark, built):
     broken = {table.name: getattr(built, table.name) for table in build.BUILT}
     broken["dim_team"] = built.dim_team.where("team_key > 1").withColumn("team_key", F.expr("nullif(team_key % 2, 1)"))
     broken["article_polarity"] = built.article_polarity.withColumns(
-        {"polarity": F.lit(2), "next_fixture_id": F.expr("next_fixture_id + 1"), "next_kickoff": F.lit(at("2026-08-30"))}
+        {
+            "polarity": F.lit(2),
+            "next_fixture_id": F.expr("next_fixture_id + 1"),
+            "next_kickoff": F.lit(at("2026-08-30")),
+        }
     )
     broken["fact_team_sentiment"] = built.fact_team_sentiment.where("match_id > 1 OR is_home").withColumns(
         {"points": F.lit(3), "cumulative_points": F.expr("-matchweek_number"), "avg_sentiment_score": F.lit(-1.5)}
@@ -48,7 +52,9 @@ def test_planted_faults_are_counted(spark, built):
         ("dim_team", "team_key", "unique", 1),
         ("fact_team_sentiment", "team_name", "relationship", 2),
     ]
-    aliases = frame(spark, "league string, alias string", [("L", alias) for alias in ("", "A.F.C", "Ash\n", "King's & Co")])
+    aliases = frame(
+        spark, "league string, alias string", [("L", alias) for alias in ("", "A.F.C", "Ash\n", "King's & Co")]
+    )
     assert failures(constraints.invariants(broken, aliases, built.leagues)) == [
         ("head_to_head_cancels", 2),
         ("plain_aliases", 3),
@@ -91,4 +97,6 @@ def test_results_are_stored_before_strict_mode_stops_the_run(spark, tmp_path, ca
 def test_the_audit_reports_a_missing_table_and_goes_on(spark, tmp_path):
     report = checks.audit_warehouse(Warehouse(spark, write_inputs(tmp_path, **league.TABLES, historical_matches=None)))
     found = values(report, "measure", "detail", "n")
-    assert {("missing_table", "historical_matches", 1), ("rows", "raw_matches", 6), ("week1_fact_teams", "", 4)} < set(found)
+    assert {
+        ("missing_table", "historical_matches", 1), ("rows", "raw_matches", 6), ("week1_fact_teams", "", 4)
+    } < set(found)

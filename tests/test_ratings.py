@@ -7,13 +7,12 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
-from tests.support import assert_same_rows, frame, pandas, records, values
+from tests.support import MATCHES, assert_same_rows, frame, pandas, records, values
 from touchline.models import elo, logit
 from touchline.models.elo import EloSettings
 from touchline.queries import evaluation, features
 from touchline.queries.context import past
 
-MATCHES = "league string, id bigint, season bigint, matchday bigint, home_team string, away_team string, score_home bigint, score_away bigint"
 PAIRS = "league string, elo_gap double, outcome int"
 
 
@@ -51,7 +50,8 @@ def test_the_elo_grid_agrees_with_one_replay_per_setting(spark, tiny):
                 season = m["season"]
             start = 1500 if season == own[0]["season"] else row["new_team_elo"]
             home, away = ratings.get(m["home_team"], start), ratings.get(m["away_team"], start)
-            expected, margin = 1 / (1 + 10 ** ((away - home - row["home_advantage"]) / 400)), m["score_home"] - m["score_away"]
+            expected = 1 / (1 + 10 ** ((away - home - row["home_advantage"]) / 400))
+            margin = m["score_home"] - m["score_away"]
             change = 32 * math.log(max(abs(margin), 1) + 1) * ((np.sign(margin) + 1) / 2 - expected)
             ratings[m["home_team"]], ratings[m["away_team"]] = home + change, away - change
             draw, outcome = row["draw_pct"] / 100, 1 - np.sign(margin)
@@ -71,15 +71,23 @@ def logit_forecasts(pairs):
 def test_the_baseline_agrees_with_mllib_on_the_sample(spark, small):
     pairs = features.match_pairs(spark, small).where("league = 'L00000' AND season < 2024").toArrow()
     rows = VectorAssembler(inputCols=["elo_gap"], outputCol="features").transform(spark.createDataFrame(pairs))
-    model = LogisticRegression(labelCol="outcome", regParam=1 / len(pairs), standardization=False, tol=1e-12).fit(rows.coalesce(1))
+    estimator = LogisticRegression(labelCol="outcome", regParam=1 / len(pairs), standardization=False, tol=1e-12)
+    model = estimator.fit(rows.coalesce(1))
     found = pandas(evaluation.logit_elo(spark, small).where("league = 'L00000' AND season = 2024"))
     odds = np.exp(found[["elo_gap"]].to_numpy() @ model.coefficientMatrix.toArray().T + model.interceptVector.toArray())
     assert len(found) > 300
-    assert found[["p_home", "p_draw", "p_away"]].to_numpy() == pytest.approx(odds / odds.sum(axis=1, keepdims=True), abs=1e-6)
+    assert found[["p_home", "p_draw", "p_away"]].to_numpy() == pytest.approx(
+        odds / odds.sum(axis=1, keepdims=True), abs=1e-6
+    )
 
 
 def test_the_baseline_copes_with_absent_outcomes_and_perfect_separation(spark):
-    rows = [("one", 10.0, 2), ("apart", 300.0, 0), ("apart", -300.0, 2), *[("level", 0.0, outcome) for outcome in (0, 0, 0, 1)]]
+    rows = [
+        ("one", 10.0, 2),
+        ("apart", 300.0, 0),
+        ("apart", -300.0, 2),
+        *[("level", 0.0, outcome) for outcome in (0, 0, 0, 1)],
+    ]
     found = logit_forecasts(frame(spark, PAIRS, rows))
     assert found["one", 10] == (0, 0, 1)
     assert found["level", 0] == pytest.approx((0.75, 0.25, 0))

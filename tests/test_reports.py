@@ -9,23 +9,34 @@ from touchline.queries import evaluation, reports
 
 
 def run(week, version, odds):
-    stamp = {"league": "L", "season": 2026, "matchweek": week, "model_version": version, "scored_at": at(f"2026-09-0{week}")}
+    stamp = {
+        "league": "L", "season": 2026, "matchweek": week, "model_version": version, "scored_at": at(f"2026-09-0{week}")
+    }
     return [stamp | {"team_name": club, "win_probability": p} for club, p in zip("ABCDEFGH", odds)]
 
 
 def test_a_club_is_found_in_any_case(spark, tmp_path):
     timeline = reports.team_timeline(spark, write_inputs(tmp_path, **league.TABLES), club="bROOKBY")
-    assert values(timeline, "match_number", "team_name", "next_sentiment") == [(1, "Brookby", 0.5), (2, "Brookby", None)]
+    assert values(timeline, "match_number", "team_name", "next_sentiment") == [
+        (1, "Brookby", 0.5), (2, "Brookby", None)
+    ]
 
 
 def test_favourites_of_a_chosen_version_and_a_followed_club(spark, tmp_path):
     falling = [0.3, 0.2, 0.15, 0.1, 0.1, 0.08, 0.05, 0.02]
-    folder = write_inputs(tmp_path, title_forecast_runs=run(1, "old", falling[::-1]) + run(2, "old", falling) + run(3, "new", falling))
+    folder = write_inputs(
+        tmp_path, title_forecast_runs=run(1, "old", falling[::-1]) + run(2, "old", falling) + run(3, "new", falling)
+    )
     assert set(values(reports.favourites_history(spark, folder), "model_version", "is_favourite")) == {("new", False)}
     marked = reports.favourites_history(spark, folder, "old", followed_club="H").where("is_favourite AND matchweek = 1")
     assert values(marked, "team_name") == list("ABCDEFH")
 
 
+def test_a_followed_club_is_not_folded_into_the_rest(spark, tmp_path):
+    shares = reports.top_shares_with_rest(spark, write_inputs(tmp_path, **league.TABLES), followed_club="Dunmere")
+    assert values(shares.where("matchweek = 1"), "slot", "team_name", "amount") == [(1, "Dunmere", 1), (2, None, 2)]
+
+
 @pytest.mark.parametrize("query", [reports.title_board, reports.fixture_board, evaluation.live_accuracy])
 def test_no_forecasts_yet_give_an_empty_report(spark, tmp_path, query):
     folder = write_inputs(tmp_path, **league.TABLES, title_forecast_runs=None, fixture_predictions=None)

@@ -37,7 +37,9 @@ def folder(small, tiny, tmp_path_factory):
         damaged = {}
         for row in read_input(tiny, table):
             holes = {name: None for name in row if name not in FILLED[table.name].split() and chance.random() < 0.04}
-            renamed = {"league": f"odd {row['league']}"} | ({"payload_id": ~row["payload_id"]} if "payload_id" in row else {})
+            renamed = {"league": f"odd {row['league']}"} | (
+                {"payload_id": ~row["payload_id"]} if "payload_id" in row else {}
+            )
             damaged[tuple(row.values())] = row | holes | renamed
         repeats = [row for row in damaged.values() if table.name in MAY_REPEAT and chance.random() < 0.1]
         inputs[table.name] = [*read_input(small, table), *damaged.values(), *repeats]

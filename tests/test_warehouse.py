@@ -38,7 +38,9 @@ def test_writes_apply_in_order(spark, warehouse):
 
 def test_the_latest_load_wins_and_a_tie_goes_to_the_incoming_row(spark, warehouse):
     warehouse.merge_latest(NOTES, notes(spark, (1, "kept", 5), (2, "tied", 5), (3, "outdated", 5)))
-    merged = warehouse.merge_latest(NOTES, notes(spark, (1, "late", 4), (2, "resent", 5), (3, "fresh", 6), (4, "new", 1)))
+    merged = warehouse.merge_latest(
+        NOTES, notes(spark, (1, "late", 4), (2, "resent", 5), (3, "fresh", 6), (4, "new", 1))
+    )
     assert values(merged, "id", "note") == [(1, "kept"), (2, "resent"), (3, "fresh"), (4, "new")]
 
 
@@ -54,7 +56,10 @@ def test_many_small_writes_are_folded_into_one(spark, warehouse, monkeypatch):
 def test_a_write_that_stops_leaves_the_table_as_it_was(spark, warehouse, write):
     warehouse.replace(NOTES, notes(spark, (1, "a", 1)))
     failing = spark.range(1, 3, 1, 2).selectExpr(
-        "'L' AS league", "id", "IF(id = 2, raise_error('disk gone'), 'b') AS note", "TIMESTAMP '2027-01-01' AS ingested_at"
+        "'L' AS league",
+        "id",
+        "IF(id = 2, raise_error('disk gone'), 'b') AS note",
+        "TIMESTAMP '2027-01-01' AS ingested_at",
     )
     with pytest.raises(Exception, match="disk gone"):
         write(warehouse, NOTES, failing)
@@ -77,6 +82,13 @@ def test_a_supplied_table_is_carried_over_and_its_file_left_alone(spark, warehou
     assert supplied.read_bytes() == contents
 
 
+def test_a_hand_kept_table_can_be_a_csv_file(spark, tmp_path):
+    (tmp_path / "team_name_lookup.csv").write_text('league,search_order,api_name,remark\nL,2,"Ash, FC",x\nL,,Elm,y\n')
+    lookup = Warehouse(spark, tmp_path).read(tables.TEAM_NAME_LOOKUP)
+    assert lookup.columns == tables.TEAM_NAME_LOOKUP.columns
+    assert values(lookup, "api_name", "search_order", "csv_name") == [("Ash, FC", 2, None), ("Elm", None, None)]
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     (path,) = session.materialize(spark.range(0, 3, 1, 1)).inputFiles()
     assert session.shared_folder(spark).removeprefix("file:") in path

@@ -232,7 +232,10 @@ class _Growth:
         trees = (settings.rounds, len(class_counts))
         inner = (*trees, 2**settings.depth - 1)
         self.forest = Forest(
-            np.zeros(inner, np.int16), np.full(inner, BINS - 1, np.uint8), np.zeros(inner), np.zeros((*trees, inner[2] + 1))
+            feature=np.zeros(inner, np.int16),
+            cut=np.full(inner, BINS - 1, np.uint8),
+            gain=np.zeros(inner),
+            leaf=np.zeros((*trees, 2**settings.depth)),
         )
         for_columns, for_groups, for_hashes = np.random.default_rng(settings.seed).spawn(3)
         sampled = max(1, int(settings.column_sample * len(fit.features)))
@@ -246,23 +249,28 @@ class _Growth:
         return max(0, step - self.fit.settings.depth + 1) * self.wave_rounds
 
     def unfolded(self, step: int) -> Forest:
+        """The finished trees that the blocks' margins do not include yet."""
         return self.forest[self.folded : self.finished(step)]
 
     def waves(self, step: int) -> list[_Wave]:
+        """The waves that grow in pass `step`. Their trees are views of this model's."""
         waves = []
         for level in range(min(step + 1, self.fit.settings.depth)):
             first = (step - level) * self.wave_rounds
             if first < self.fit.settings.rounds:
                 part = slice(first, first + self.wave_rounds)
-                waves.append(_Wave(level, self.forest[part], self.columns[part], self.groups[part], self.multipliers[first]))
+                samples = self.columns[part], self.groups[part], self.multipliers[first]
+                waves.append(_Wave(level, self.forest[part], *samples))
         return waves
 
     def grow(self, step: int, sums: np.ndarray) -> None:
+        """Split every wave of pass `step`, given their histograms over all rows, end to end."""
         for wave in self.waves(step):
             mine, sums = np.split(sums, [math.prod(wave.shape)])
             wave.split(mine * self.unit, self.fit.settings)
 
     def booster(self, classes: tuple[str, ...]) -> Booster:
+        """The finished model, with cuts as feature values instead of bins."""
         cuts = np.stack([feature.cuts for feature in self.fit.features])[self.forest.feature, self.forest.cut]
         return Booster(tuple(feature.name for feature in self.fit.features), classes, replace(self.forest, cut=cuts))
 

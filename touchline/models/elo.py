@@ -98,7 +98,8 @@ def expected_scores(matches: DataFrame, candidates: Sequence[EloSettings], seaso
             wanted = np.isin(batch["season"], seasons)
             expected = np.array([step[2] for step in ladder.play(batch)])[wanted]
             offsets = np.arange(len(expected) + 1, dtype=np.int32) * len(candidates)
-            yield batch.filter(wanted).append_column("expected_home", pa.ListArray.from_arrays(offsets, expected.ravel()))
+            per_match = pa.ListArray.from_arrays(offsets, expected.ravel())
+            yield batch.filter(wanted).append_column("expected_home", per_match)
 
     needed = matches.where(F.col("season") <= max(seasons))
     schema = f"{needed.schema.toDDL()}, expected_home array<double>"

@@ -72,7 +72,9 @@ def fit(
     return models if checkpoints else models.drop("checkpoint")
 
 
-def with_expected_goals(fixtures: DataFrame, models: DataFrame, by: Sequence[str] = (), how: str = "inner") -> DataFrame:
+def with_expected_goals(
+    fixtures: DataFrame, models: DataFrame, by: Sequence[str] = (), how: str = "inner"
+) -> DataFrame:
     """Add `home_goals` and `away_goals`, once for each candidate fitted for the fixture's league and `by`.
 
     A club that the model has not seen is average. With `how="left"` a fixture without any model
@@ -88,8 +90,8 @@ def with_expected_goals(fixtures: DataFrame, models: DataFrame, by: Sequence[str
     rows = lookup_join(fixtures, terms(["intercept", "home"]), ["league", *by], how)
     clubs = terms(["attack", "defence"], "team_name")
     for side in ("home", "away"):
-        effects = f"attack_effect AS {side}_attack", f"defence_effect AS {side}_defence"
-        rows = lookup_join(rows, clubs.selectExpr(*model, f"team_name AS {side}_team", *effects), [*model, f"{side}_team"])
+        own = f"team_name AS {side}_team", f"attack_effect AS {side}_attack", f"defence_effect AS {side}_defence"
+        rows = lookup_join(rows, clubs.selectExpr(*model, *own), [*model, f"{side}_team"])
     home = "intercept_effect + home_effect + coalesce(home_attack, 0) + coalesce(away_defence, 0)"
     away = "intercept_effect + coalesce(away_attack, 0) + coalesce(home_defence, 0)"
     return rows.selectExpr(
@@ -109,13 +111,13 @@ def with_probabilities(fixtures: DataFrame) -> DataFrame:
     """
     scores = range(MAX_GOALS + 1)
 
-    def chances(mean: str) -> list[str]:
-        return [" * ".join([f"{1 / math.factorial(goals)}D", *[mean] * goals]) for goals in scores]
+    def chance(side: str, goals: int) -> str:
+        return " * ".join([f"{1 / math.factorial(goals)}D", *[f"{side}_goals"] * goals])
 
     def outscores(side: str, other: str) -> str:
         return " + ".join(f"_{side}{n} * ({' + '.join(f'_{other}{fewer}' for fewer in range(n))})" for n in scores[1:])
 
-    terms = (f"{chance} AS _{side}{n}" for side in ("home", "away") for n, chance in enumerate(chances(f"{side}_goals")))
+    terms = (f"{chance(side, n)} AS _{side}{n}" for side in ("home", "away") for n in scores)
     sums = fixtures.selectExpr("*", *terms).selectExpr(
         *fixtures.columns,
         f"{outscores('home', 'away')} AS _home",
@@ -123,7 +125,8 @@ def with_probabilities(fixtures: DataFrame) -> DataFrame:
         f"{outscores('away', 'home')} AS _away",
     )
     outcomes = ("_home", "_draw", "_away")
-    return sums.withColumn("poisson", forecast(*(f"{each} / ({' + '.join(outcomes)})" for each in outcomes))).drop(*outcomes)
+    shares = (f"{each} / ({' + '.join(outcomes)})" for each in outcomes)
+    return sums.withColumn("poisson", forecast(*shares)).drop(*outcomes)
 
 
 def _fit_candidates(totals: pa.Table, candidates: Sequence[GoalSettings]) -> dict[str, Sequence]:
@@ -135,9 +138,8 @@ def _fit_candidates(totals: pa.Table, candidates: Sequence[GoalSettings]) -> dic
     def solve(settings: GoalSettings) -> np.ndarray:
         weight = 0.5 ** ((season.max() - season) / (settings.half_life or np.inf))
         weight /= weight @ counts[0]
-        matches, home_goals, away_goals = (
-            np.bincount(home * len(clubs) + away, weight * each, len(clubs) ** 2).reshape(len(clubs), -1) for each in counts
-        )
+        cells = (np.bincount(home * len(clubs) + away, weight * each, len(clubs) ** 2) for each in counts)
+        matches, home_goals, away_goals = (each.reshape(len(clubs), len(clubs)) for each in cells)
         return _minimise(matches, _totals(home_goals, away_goals.T), settings.alpha)
 
     terms = ["intercept", "home", *["attack"] * len(clubs), *["defence"] * len(clubs)]

@@ -28,7 +28,9 @@ def mentions(articles: DataFrame, aliases: DataFrame) -> DataFrame:
         "league", "article_url", "word", "IF(word = '', struct(text, published_at, team_name), NULL) AS article"
     )
     anchored = aliases.where("alias <> ''").selectExpr(
-        "league", f"{longest_word('lower(alias)')} AS word", "struct(canonical_name, lower(alias) AS alias) AS candidate"
+        "league",
+        f"{longest_word('lower(alias)')} AS word",
+        "struct(canonical_name, lower(alias) AS alias) AS candidate",
     )
     probed = lookup_join(words, anchored.distinct(), ["league", "word"]).where("word = '' OR candidate IS NOT NULL")
     regrouped = probed.groupBy("league", "article_url").agg(
@@ -39,7 +41,10 @@ def mentions(articles: DataFrame, aliases: DataFrame) -> DataFrame:
     fallback = f"struct(article.team_name AS team_name, {FALLBACK_POSITION} AS first_pos, true AS is_fallback)"
     first_per_club = "filter(hits, (hit, at) -> at = 0 OR hit.team_name <> hits[at - 1].team_name)"
     return regrouped.selectExpr("*", f"sort_array(transform({confirmed}, c -> {hit})) AS hits").selectExpr(
-        "league", "article_url", f"inline(IF(size(hits) = 0, array({fallback}), {first_per_club}))", "article.published_at"
+        "league",
+        "article_url",
+        f"inline(IF(size(hits) = 0, array({fallback}), {first_per_club}))",
+        "article.published_at",
     )
 
 

@@ -14,6 +14,7 @@ from touchline.models.elo import MEAN_RATING
 from touchline.operators.cleaning import points, result
 from touchline.operators.marts import FORM_MATCHES
 from touchline.operators.relational import first_per_key, lookup_join
+from touchline.session import task_count
 
 # The form features, each with the value assumed for a club that has not played yet.
 FORM_DEFAULTS = {
@@ -32,7 +33,7 @@ FORM = tuple(FORM_DEFAULTS)
 # With the venue and the ratings of the coming match they make up the features of a side.
 FEATURES = ("is_home", "elo_rating", "elo_diff", *FORM)
 
-_CLUB_SEASON = "PARTITION BY league, season, team ORDER BY matchday, id, is_home DESC"
+_CLUB_SEASON = "PARTITION BY team, league, season ORDER BY matchday, id, is_home DESC"
 
 
 def team_matches(matches: DataFrame) -> DataFrame:
@@ -56,6 +57,14 @@ def team_matches(matches: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"{result('gd')} AS result", f"CAST({points('gd')} AS bigint) AS points")
 
 
+def _rated_sides(rated_matches: DataFrame) -> DataFrame:
+    """`team_matches` partitioned by league and season, which serves all the windows that follow in one shuffle.
+
+    Rating has already passed each whole league through a task, so this adds no bottleneck.
+    """
+    return team_matches(rated_matches.repartition(task_count(rated_matches.sparkSession), "league", "season"))
+
+
 def with_form(sides: DataFrame) -> DataFrame:
     """Add running totals, recent form, the win streak and the table position, this match included.
 
@@ -145,7 +154,7 @@ def training_frame(rated_matches: DataFrame) -> DataFrame:
     matches of a season are never predicted.
     """
     ahead = f"OVER ({_CLUB_SEASON})"
-    sides = team_matches(rated_matches).selectExpr(
+    sides = _rated_sides(rated_matches).selectExpr(
         "*",
         f"lead(struct(id, result, is_home, elo_before, elo_lead)) {ahead} AS coming",
         f"lead(id, 2) {ahead} IS NOT NULL AS is_predicted",
@@ -176,7 +185,7 @@ def with_class_weights(frame: DataFrame) -> DataFrame:
 def match_pairs(frame: DataFrame) -> DataFrame:
     """One row per match that the `training_frame` describes from both sides, as structs `home` and `away`."""
     sides = frame.selectExpr("*", f"struct(next_result, {', '.join(FEATURES)}) AS side")
-    other = "OVER (PARTITION BY league, next_id ORDER BY is_home DESC)"
+    other = "OVER (PARTITION BY next_id, league, season ORDER BY is_home DESC)"
     paired = sides.selectExpr(
         "league",
         "next_id AS match_id",
@@ -260,7 +269,7 @@ def checkpoint_state(rated_matches: DataFrame, seasons: Sequence[int], checkpoin
 
     A row of form holds until the club's next match, so it is handed to the checkpoints in between.
     """
-    sides = team_matches(rated_matches.where(F.col("season").isin(list(seasons)))).selectExpr(
+    sides = _rated_sides(rated_matches.where(F.col("season").isin(list(seasons)))).selectExpr(
         "*",
         f"lead(matchday) OVER ({_CLUB_SEASON}) AS next_matchday",
         "count(*) OVER (PARTITION BY league, season, team) AS season_matches",

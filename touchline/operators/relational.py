@@ -31,6 +31,15 @@ def latest_per_key(rows: DataFrame, *key: str) -> DataFrame:
     return first_per_key(rows, key, "ingested_at DESC")
 
 
+def loaded_since(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The `stored` rows that are not older than all `incoming` ones, and so could beat one of them.
+
+    When loads arrive in order there are next to none, so comparing does not shuffle a whole table.
+    """
+    (oldest,) = incoming.agg(F.min(F.unix_micros("ingested_at"))).first()
+    return stored.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(oldest)))
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

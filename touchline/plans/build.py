@@ -38,9 +38,8 @@ def build_warehouse(views: LiveViews, clock: datetime, strict: bool = True) -> D
     Freshness is recorded too, but stale data never stops a build.
     """
     spark, freshness = views.warehouse.spark, gates.source_freshness(views.raw_matches, views.raw_articles, clock)
-    freshness, *_ = concurrently(
-        spark, partial(views.warehouse.replace, SOURCE_FRESHNESS, freshness), *(partial(store, views, t) for t in FROM_RAW)
-    )
+    store_freshness = partial(views.warehouse.replace, SOURCE_FRESHNESS, freshness)
+    freshness, *_ = concurrently(spark, store_freshness, *(partial(store, views, table) for table in FROM_RAW))
     views.leagues = freshness.select("league").distinct()
     store(views, ARTICLE_POLARITY)
     store(views, FACT)

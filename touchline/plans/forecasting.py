@@ -45,10 +45,14 @@ def elo_forecasts(views: LiveViews) -> DataFrame:
     )
 
 
-def served_forecasts(views: LiveViews, model: Booster, weights: Mapping[str, float] = match_model.SERVED_WEIGHTS) -> DataFrame:
+def served_forecasts(
+    views: LiveViews, model: Booster, weights: Mapping[str, float] = match_model.SERVED_WEIGHTS
+) -> DataFrame:
     """The blend and its components for the remaining fixtures of leagues that have started and have a goal model."""
     views.keep("played", "results")
-    goal_models, _ = concurrently(views.warehouse.spark, lambda: fit_goal_models(views), lambda: views.keep("club_state"))
+    goal_models, _ = concurrently(
+        views.warehouse.spark, lambda: fit_goal_models(views), lambda: views.keep("club_state")
+    )
     started = in_leagues_of(views.described_fixtures, views.results)
     return match_model.with_forecasts(goals.with_expected_goals(started, goal_models), {0: model}, "0", weights)
 

@@ -75,14 +75,16 @@ def load_news(
 
 def load_history(warehouse: Warehouse, seasons: Sequence[int] = HISTORY_SEASONS) -> DataFrame:
     """Upsert the feed's finished matches of past `seasons` into the history, and report failed payloads."""
-    feed = warehouse.read_payloads(tables.MATCH_FEED).where(F.col("season").isin(list(seasons)))
+    wanted = F.col("season").isin(list(seasons))
+    feed = warehouse.read_payloads(tables.MATCH_FEED).where(wanted)
     matches = quarantine(warehouse, match_feed.parse(feed), MATCH_FEED_REJECTS)
     finished = match_feed.newest(matches.where(IS_FINISHED)).withColumn("season_label", F.expr(season_label("season")))
-    failed = warehouse.read(MATCH_FEED_REJECTS).where(F.col("position").isNull() & F.col("season").isin(list(seasons)))
+    unreadable = warehouse.read(MATCH_FEED_REJECTS).where(wanted & F.col("position").isNull())
+    failed = unreadable.groupBy("league", "season").agg(F.expr("count(*) AS payloads"))
     stored, _ = concurrently(
         warehouse.spark,
         lambda: warehouse.upsert(tables.HISTORICAL_MATCHES, finished.selectExpr(*tables.HISTORICAL_MATCHES.columns)),
-        lambda: warehouse.replace(FAILED_SEASONS, failed.groupBy("league", "season").agg(F.expr("count(*) AS payloads"))),
+        lambda: warehouse.replace(FAILED_SEASONS, failed),
     )
     return stored
 

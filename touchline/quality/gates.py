@@ -92,5 +92,6 @@ def source_freshness(raw_matches: DataFrame, raw_articles: DataFrame, clock: dat
         "source",
         "last_loaded",
         "age_days",
-        "CASE WHEN age_days <= warn_after THEN 'pass' WHEN age_days <= error_after THEN 'warn' ELSE 'error' END AS status",
+        """CASE WHEN age_days <= warn_after THEN 'pass' WHEN age_days <= error_after THEN 'warn'
+            ELSE 'error' END AS status""",
     )

@@ -1,11 +1,12 @@
 """What the one-call queries share."""
 
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 from touchline.plans.views import HistoryViews, LiveViews
-from touchline.session import fresh_folder
+from touchline.session import shared_folder
 from touchline.sources import tables
 from touchline.sources.warehouse import Warehouse
 
@@ -16,7 +17,7 @@ FRESHNESS_CLOCK = datetime(2027, 1, 4, 9, tzinfo=UTC)
 
 def open_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """The tables in `data_dir`, with a new output folder that comes into being on the first write."""
-    return Warehouse(spark, data_dir, fresh_folder(spark, "warehouse"))
+    return Warehouse(spark, data_dir, f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}")
 
 
 def live(spark: SparkSession, data_dir: str) -> LiveViews:

@@ -56,7 +56,8 @@ def logit_elo(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test seasons forecast by eight models, each fitted on earlier seasons only."""
     views = past(spark, data_dir, "pairs")
-    return evaluation.store_walk_forward(open_warehouse(spark, data_dir), views, train_by_season(views.pairs, TEST_SEASONS))
+    boosters = train_by_season(views.pairs, TEST_SEASONS)
+    return evaluation.store_walk_forward(open_warehouse(spark, data_dir), views, boosters)
 
 
 def elo_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,9 @@ def fixture_features(spark: SparkSession, data_dir: str) -> DataFrame:
     views = live(spark, data_dir)
     views.keep("club_state")
     sides = views.described_fixtures.selectExpr("*", "stack(2, home_team, home, away_team, away) AS (team_name, side)")
-    return sides.selectExpr("league", "match_id", "side.is_home", "team_name", *(f"side.{f}" for f in form.FEATURES[1:]))
+    return sides.selectExpr(
+        "league", "match_id", "side.is_home", "team_name", *(f"side.{f}" for f in form.FEATURES[1:])
+    )
 
 
 def checkpoint_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,8 +39,8 @@ def results_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def derive_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches of the result files with a matchday worked out from their order."""
     records = payloads.accepted(result_files.parse(Warehouse(spark, data_dir).read_payloads(tables.RESULT_FILES)))
-    matches = result_files.number_matches(records)
-    return backfill.derive_rounds(matches.select("league", "season", "id", "utc_date", "home_team_name", "away_team_name"))
+    matches = result_files.number_matches(records).drop("season_label", "score_home", "score_away", "score_winner")
+    return backfill.derive_rounds(matches)
 
 
 def history_csv_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,15 @@ def rss_item_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The RSS items that have a link and a date in the season; broken feeds are quarantined."""
     items = news_selection.in_season(_news_entries(open_warehouse(spark, data_dir), "rss"), LIVE_SEASON.start)
     return items.selectExpr(
-        "payload_id", "position", "league", "run_at", "url AS link", "title", "description", "published_at", "source_name"
+        "payload_id",
+        "position",
+        "league",
+        "run_at",
+        "url AS link",
+        "title",
+        "description",
+        "published_at",
+        "source_name",
     )
 
 
@@ -95,10 +103,19 @@ def rss_keyword_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The copy of each article that a daily run keeps, with RSS standing in for clubs that searches left empty."""
     views = live(spark, data_dir)
-    entries = payloads.accepted(materialize(news_feed.parse(views.warehouse.read_payloads(tables.NEWS_FEED)).drop("content")))
-    current = news_selection.in_season(entries, LIVE_SEASON.start)
+    parsed = materialize(news_feed.parse(views.warehouse.read_payloads(tables.NEWS_FEED)).drop("content"))
+    current = news_selection.in_season(payloads.accepted(parsed), LIVE_SEASON.start)
     return news_selection.choose_articles(current, names.search_terms(views.lookup)).selectExpr(
-        "league", "run_at", "url", "team_query", "kind", "payload_id", "position", "title", "source_name", "published_at"
+        "league",
+        "run_at",
+        "url",
+        "team_query",
+        "kind",
+        "payload_id",
+        "position",
+        "title",
+        "source_name",
+        "published_at",
     )
 
 
@@ -109,11 +126,11 @@ def daily_news_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many payloads, files and records each source loses per league, and why."""
-    warehouse = Warehouse(spark, data_dir)
+    landed = Warehouse(spark, data_dir).read_payloads
     rejects = [
-        payloads.rejected(match_feed.parse(warehouse.read_payloads(tables.MATCH_FEED)), "league", "'matches' AS source"),
-        payloads.rejected(news_feed.parse(warehouse.read_payloads(tables.NEWS_FEED)), "league", "kind AS source"),
-        payloads.rejected(result_files.parse(warehouse.read_payloads(tables.RESULT_FILES)), "league", "'results' AS source"),
+        payloads.rejected(match_feed.parse(landed(tables.MATCH_FEED)), "league", "'matches' AS source"),
+        payloads.rejected(news_feed.parse(landed(tables.NEWS_FEED)), "league", "kind AS source"),
+        payloads.rejected(result_files.parse(landed(tables.RESULT_FILES)), "league", "'results' AS source"),
     ]
     return union_all(rejects).groupBy("league", "source", "reason").count().withColumnRenamed("count", "rejected")
 

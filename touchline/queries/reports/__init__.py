@@ -43,18 +43,24 @@ def title_board(spark: SparkSession, data_dir: str) -> DataFrame:
     return title_race.title_board(live(spark, data_dir).forecast_runs)
 
 
+def prediction_history(spark: SparkSession, data_dir: str, model_version: str | None = None) -> DataFrame:
+    """Every published season forecast of one model version, by default each league's most recent."""
+    published = title_race.latest_runs(live(spark, data_dir).forecast_runs, tables.TITLE_FORECAST_HISTORY.key)
+    return title_race.version_history(published, model_version)
+
+
 def favourites_history(
     spark: SparkSession, data_dir: str, model_version: str | None = None, followed_club: str | None = None
 ) -> DataFrame:
     """How every club's title odds moved week by week, with the current favourites marked."""
-    published = title_race.latest_runs(live(spark, data_dir).forecast_runs, tables.TITLE_FORECAST_HISTORY.key)
-    return title_race.favourites_history(published, model_version, followed_club)
+    return title_race.favourites_history(prediction_history(spark, data_dir, model_version), followed_club)
 
 
-def top_shares_with_rest(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_shares_with_rest(spark: SparkSession, data_dir: str, followed_club: str | None = None) -> DataFrame:
     """The five favourites' parts of the title odds and of each week's coverage, and the rest in one row."""
     views = live(spark, data_dir)
-    return title_race.shares_with_rest(title_race.title_board(views.forecast_runs), views.press_results)
+    board = title_race.title_board(views.forecast_runs)
+    return title_race.shares_with_rest(board, views.press_results, followed_club=followed_club)
 
 
 def fixture_board(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,4 +49,5 @@ def sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per league, the stored rank correlations of sentiment with results, and of results with later sentiment."""
     views = live(spark, data_dir)
     timeline = materialize(press.team_timeline(views.press_results))
-    return views.warehouse.replace(Table("reports", "sentiment_correlation"), correlation.sentiment_correlation(timeline))
+    correlations = correlation.sentiment_correlation(timeline)
+    return views.warehouse.replace(Table("reports", "sentiment_correlation"), correlations)

@@ -132,6 +132,7 @@ def sentiment_matrix(fact: DataFrame, matchweeks: int = MATCHWEEKS, min_articles
     )
     wide = long.groupBy("league", "team_name").pivot("cell", cells).max("sentiment")
     filled = f"array_compact(array({', '.join(cells)}))"
-    means = wide.selectExpr("*", f"try_divide(aggregate({filled}, 0D, (a, b) -> a + b), size({filled})) AS mean_sentiment")
+    total = f"aggregate({filled}, 0D, (so_far, cell) -> so_far + cell)"
+    means = wide.selectExpr("*", f"try_divide({total}, size({filled})) AS mean_sentiment")
     ranking = f"(PARTITION BY league ORDER BY {comparable('mean_sentiment')} DESC NULLS LAST, team_name)"
     return means.selectExpr("league", "team_name", f"row_number() OVER {ranking} AS row_rank", "mean_sentiment", *cells)

@@ -47,26 +47,29 @@ def title_board(runs: DataFrame) -> DataFrame:
     )
 
 
-def favourites_history(
-    history: DataFrame, model_version: str | None = None, followed_club: str | None = None
-) -> DataFrame:
-    """The weekly title odds under one model version, by default each league's most recent one.
+def version_history(history: DataFrame, model_version: str | None = None) -> DataFrame:
+    """The published weeks of one model version, by default each league's most recent one. Versions never mix."""
+    if model_version is not None:
+        return history.where(F.col("model_version") == model_version)
+    versions = latest_runs(history).select("league", "model_version").distinct()
+    return lookup_join(history, versions, ["league", "model_version"], "inner")
+
+
+def favourites_history(weeks: DataFrame, followed_club: str | None = None) -> DataFrame:
+    """The weekly title odds of a `version_history`, ranked.
 
     Once there are two weeks to draw a line through, the latest week's leading clubs and the
     `followed_club` are marked on all their rows.
     """
-    if model_version is None:
-        versions = latest_runs(history).select("league", "model_version").distinct()
-        weeks = lookup_join(history, versions, ["league", "model_version"], "inner")
-    else:
-        weeks = history.where(F.col("model_version") == model_version)
     spans = weeks.groupBy("league").agg(
         *exprs("min(struct(season, matchweek)) AS first_week", "max(struct(season, matchweek)) AS last_week")
     )
     ranked = lookup_join(weeks, spans, ["league"], "inner").selectExpr(
         "*", f"row_number() OVER (PARTITION BY league, season, matchweek {_BY_ODDS}) AS week_rank"
     )
-    leads = f"struct(season, matchweek) = last_week AND week_rank <= {FAVOURITES_TRACKED} AND win_probability IS NOT NULL"
+    leads = f"""any(
+        struct(season, matchweek) = last_week AND week_rank <= {FAVOURITES_TRACKED} AND win_probability IS NOT NULL
+    ) OVER (PARTITION BY league, team_name)"""
     return ranked.withColumn("is_followed", F.col("team_name").eqNullSafe(followed_club)).selectExpr(
         "league",
         "season",
@@ -75,12 +78,17 @@ def favourites_history(
         "model_version",
         "win_probability",
         "week_rank",
-        f"first_week < last_week AND (is_followed OR any({leads}) OVER (PARTITION BY league, team_name)) AS is_favourite",
+        f"first_week < last_week AND (is_followed OR {leads}) AS is_favourite",
     )
 
 
-def shares_with_rest(board: DataFrame, fact: DataFrame, favourites: int = FAVOURITES_NAMED) -> DataFrame:
-    """The favourites' parts of the title odds and of each week's coverage, with all other clubs in one last row."""
+def shares_with_rest(
+    board: DataFrame, fact: DataFrame, favourites: int = FAVOURITES_NAMED, followed_club: str | None = None
+) -> DataFrame:
+    """The favourites' parts of the title odds and of each week's coverage, with all other clubs in one last row.
+
+    The `followed_club` keeps a row of its own in the coverage too.
+    """
     is_favourite = f"board_rank <= {int(favourites)}"
     odds = board.selectExpr(
         "league",
@@ -92,11 +100,12 @@ def shares_with_rest(board: DataFrame, fact: DataFrame, favourites: int = FAVOUR
     )
     covered = fact.where("article_count > 0").select("league", "matchweek_number", "team_name", "article_count")
     ranks = board.select("league", "team_name", "board_rank")
-    coverage = lookup_join(covered.distinct(), ranks, ["league", "team_name"]).selectExpr(
+    clubs = covered.distinct().withColumn("is_followed", F.col("team_name").eqNullSafe(followed_club))
+    coverage = lookup_join(clubs, ranks, ["league", "team_name"]).selectExpr(
         "league",
         "'coverage' AS measure",
         "matchweek_number AS matchweek",
-        f"IF({is_favourite}, team_name, NULL) AS team_name",
+        f"IF(is_followed OR {is_favourite}, team_name, NULL) AS team_name",
         "CAST(article_count AS double) AS amount",
         "-article_count AS precedence",
     )

@@ -1,7 +1,6 @@
 """Session set-up, shared scratch space and concurrent actions."""
 
 import tempfile
-import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -19,6 +18,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -28,22 +28,17 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`, which all executors can reach.
+    """The folder that `spark.checkpoint.dir` names, which all executors can reach. Checkpoints go there too.
 
-    Only a local session that lacks the setting falls back on a temporary folder.
+    Only a local session that has no such folder falls back on a temporary one.
     """
     context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="touchline-"))
-    return context.getCheckpointDir()
-
-
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return (folder or context.getCheckpointDir()).rstrip("/")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -53,9 +48,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     and tells the planner its real size.
     """
     spark = rows.sparkSession
-    path = fresh_folder(spark, "scratch")
+    path = f"{filesystem.new_scratch_folder(spark, shared_folder(spark))}/rows"
     rows.write.parquet(path)
-    filesystem.discard_on_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,5 +1,7 @@
 """The few file operations needed beside reading and writing, on any file system that Spark knows."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -22,7 +24,10 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def discard_on_exit(spark: SparkSession, scratch_path: str) -> None:
-    """Have a scratch table that this application wrote removed when the application ends."""
-    system, location = _locate(spark, scratch_path)
+def new_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new, empty folder in `parent`. That folder alone is removed when the application ends."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
     system.deleteOnExit(location)
+    return path

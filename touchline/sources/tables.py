@@ -20,10 +20,15 @@ class Table:
     schema: str | None = None
     key: tuple[str, ...] = ()
 
+    @property
+    def types(self) -> dict[str, str]:
+        """The SQL type of each declared column."""
+        return dict(field.split() for field in self.schema.split(","))
+
     @property
     def columns(self) -> list[str]:
         """The declared column names, in order."""
-        return [field.split()[0] for field in self.schema.split(",")]
+        return list(self.types)
 
 
 MATCH_FEED = Table(

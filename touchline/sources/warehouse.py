@@ -13,8 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.relational import first_per_key, lookup_join
-from touchline.sources import filesystem
+from touchline.operators.relational import first_per_key, loaded_since, lookup_join
+from touchline.session import task_count
+from touchline.sources import csv_files, filesystem
 from touchline.sources.tables import Table
 
 # After this many appends and upserts a table is written whole again, which keeps reads simple.
@@ -35,7 +36,8 @@ class Warehouse:
     """The tables of a deployment.
 
     A table is read from `output_dir` once a job has written it, and until then from
-    `<input_dir>/<table>.parquet`, which is never changed. Without `output_dir` nothing can be written.
+    `<input_dir>/<table>.parquet`, which is never changed. Tables that are kept by hand may be
+    supplied as `<table>.csv` with a header instead. Without `output_dir` nothing can be written.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
@@ -45,15 +47,16 @@ class Warehouse:
 
     def exists(self, table: Table) -> bool:
         """Whether `table` has been written or supplied."""
-        return bool(self._current_writes(table)) or filesystem.exists(self.spark, self._input_path(table))
+        return bool(self._current_writes(table)) or self._supplied(table) is not None
 
     def read(self, table: Table, missing_ok: bool = False) -> DataFrame:
         """The rows of `table` now; later writes do not change the returned DataFrame."""
         writes = self._current_writes(table)
         if writes:
             return self._combine(table, writes)
-        if filesystem.exists(self.spark, self._input_path(table)):
-            return self._scan(table.schema, self._input_path(table))
+        if path := self._supplied(table):
+            is_text = path.endswith(".csv")
+            return csv_files.read_table(self.spark, path, table) if is_text else self._scan(table.schema, path)
         if missing_ok:
             return self.spark.createDataFrame([], table.schema).limit(0)
         raise MissingTable(f"table {table.name} is in neither {self.output_dir} nor {self.input_dir}")
@@ -64,8 +67,10 @@ class Warehouse:
         Payloads compress so well that a few files can hold minutes of parsing. A table with
         enough files of its own is not shuffled.
         """
-        rows, cores = self.read(table), self.spark.sparkContext.defaultParallelism
-        return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, table.columns[0])
+        rows = self.read(table)
+        if len(rows.inputFiles()) >= self.spark.sparkContext.defaultParallelism:
+            return rows
+        return rows.repartition(task_count(self.spark), table.columns[0])
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and read it back."""
@@ -103,8 +108,8 @@ class Warehouse:
         stored = self.read(table, missing_ok=True)
         rows = rows.selectExpr(*table.columns)
         if self._takes_partial_write(table):
-            loaded = stored.selectExpr(*table.key, "ingested_at AS _stored_at")
-            return self.upsert(table, lookup_join(rows, loaded, table.key, "anti", "_stored_at > ingested_at"))
+            rivals = loaded_since(stored, rows).selectExpr(*table.key, "ingested_at AS _stored_at")
+            return self.upsert(table, lookup_join(rows, rivals, table.key, "anti", "_stored_at > ingested_at"))
         both = stored.withColumn("_incoming", F.lit(False)).union(rows.withColumn("_incoming", F.lit(True)))
         merged = first_per_key(both, table.key, "ingested_at DESC, _incoming DESC")
         return self.replace(table, merged.drop("_incoming"))
@@ -114,8 +119,9 @@ class Warehouse:
         current = self._current_writes(table)
         return [write.path for write in self._all_writes(table) if current and write < current[0]]
 
-    def _input_path(self, table: Table) -> str:
-        return f"{self.input_dir}/{table.name}.parquet"
+    def _supplied(self, table: Table) -> str | None:
+        paths = (f"{self.input_dir}/{table.name}.{extension}" for extension in ("parquet", "csv"))
+        return next((path for path in paths if filesystem.exists(self.spark, path)), None)
 
     def _folder(self, table: Table) -> str:
         return f"{self.output_dir}/{table.layer}/{table.name}"

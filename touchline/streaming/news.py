@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.models.sentiment import Scorer
 from touchline.operators import attribution, cleaning, scoring
 from touchline.operators.attribution import TEAM_WEEK
-from touchline.operators.relational import latest_per_key, lookup_join
+from touchline.operators.relational import latest_per_key, loaded_since, lookup_join
 from touchline.plans import ingestion, sentiment
 from touchline.plans.views import LiveViews
 from touchline.seasons import LIVE_SEASON
@@ -24,7 +24,8 @@ from touchline.streaming import runner
 ARTICLE_CONTRIBUTIONS = Table(
     "state",
     "article_contributions",
-    "league string, article_url string, ingested_at timestamp, team_name string, matchweek_number bigint, sentiment double",
+    """league string, article_url string, ingested_at timestamp, team_name string, matchweek_number bigint,
+    sentiment double""",
     key=("league", "article_url"),
 )
 TEAM_WEEK_SENTIMENT = Table(
@@ -39,7 +40,10 @@ def score_new_articles(warehouse: Warehouse, raw_articles: DataFrame, scorer: Sc
     """Add a score for each article of a batch that has none, in one write."""
     usable = scoring.with_scoring_text(raw_articles.where(f"{cleaning.HAS_TITLE} AND team_query IS NOT NULL"))
     texts = latest_per_key(usable, "league", "url").selectExpr("league", "url AS article_url", "scoring_text")
-    due = scoring.unscored(texts, warehouse.read(tables.SENTIMENT_SCORES, missing_ok=True))
+    # Narrowing the stored scores to the batch first lets Spark stream them past its few urls.
+    urls = raw_articles.selectExpr("league", "url AS article_url")
+    scores = warehouse.read(tables.SENTIMENT_SCORES, missing_ok=True).join(urls.distinct(), urls.columns, "semi")
+    due = scoring.unscored(texts, scores)
     warehouse.append(tables.SENTIMENT_SCORES, scoring.score(due, scorer, clock))
 
 
@@ -54,7 +58,7 @@ def update_team_weeks(views: LiveViews, raw_articles: DataFrame) -> None:
     polarity = attribution.polarity(attribution.with_nearest_fixtures(mentions, views.silver_fixtures))
     versions = cleaning.current_articles(raw_articles).selectExpr("league", "url AS article_url", "ingested_at")
     stored = warehouse.read(ARTICLE_CONTRIBUTIONS, missing_ok=True)
-    applied = stored.selectExpr(*article, "ingested_at AS applied_at")
+    applied = loaded_since(stored, raw_articles).selectExpr(*article, "ingested_at AS applied_at")
     newer = lookup_join(versions, applied, article, "anti", "applied_at >= ingested_at")
     incoming = materialize(newer.join(attribution.signed_sentiment(polarity, views.scores), article, "left"))
 
