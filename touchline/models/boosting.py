@@ -16,9 +16,11 @@ on partitioning, on the size of the cluster, or on which other models are traine
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.models.trees import Booster, Forest, softmax
-from touchline.session import shared_folder
+from touchline.session import concurrently, shared_folder
 
 BINS = 32
 BLOCK_ROWS = 2**15
@@ -109,8 +111,12 @@ class TrainingSet:
     def train(self, fits: Mapping[Hashable, Fit]) -> dict[Hashable, Booster]:
         """Train all `fits` together. One without rows gives every class the same probability."""
         growths = {fit: _Growth(fit, self.class_counts(fit.seasons)) for fit in fits.values()}
-        if growing := [growth for growth in growths.values() if growth.rows]:
-            _boost(self._blocks(growing), growing)
+        # Fits of very different length do not share tasks, which the shorter ones would leave idle.
+        cohorts = defaultdict(list)
+        for growth in growths.values():
+            if growth.rows:
+                cohorts[growth.passes.bit_length()].append(growth)
+        concurrently(self._rows.sparkSession, *(partial(_boost, self._blocks(each), each) for each in cohorts.values()))
         return {name: growths[fit].booster(self.classes) for name, fit in fits.items()}
 
     def _blocks(self, growths: Sequence["_Growth"]) -> DataFrame:

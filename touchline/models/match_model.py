@@ -58,15 +58,15 @@ def probabilities(boosters: Mapping[Hashable, Booster], which: str) -> Column:
 
     @F.pandas_udf(", ".join(f"{name} double" for name in PROBABILITIES))
     def predict(choice: pd.Series, home: pd.DataFrame, away: pd.DataFrame) -> pd.DataFrame:
-        views = _predict(boosters, choice, home) + _predict(boosters, choice, away)[:, ::-1]
-        return pd.DataFrame(views / 2, columns=PROBABILITIES)
+        home_view, away_view = np.split(_predict(boosters, pd.concat([choice, choice]), pd.concat([home, away])), 2)
+        return pd.DataFrame((home_view + away_view[:, ::-1]) / 2, columns=PROBABILITIES)
 
     return predict(F.expr(which), "home", "away")
 
 
 def _predict(boosters: Mapping[Hashable, Booster], choice: pd.Series, features: pd.DataFrame) -> np.ndarray:
     predicted = np.empty((len(choice), len(RESULTS)))
-    for name, rows in choice.groupby(choice).indices.items():
+    for name, rows in choice.groupby(choice.to_numpy()).indices.items():
         booster = boosters[name]
         columns = np.stack([features[feature].to_numpy(float)[rows] for feature in booster.features])
         predicted[rows] = booster.probabilities(columns)[[booster.classes.index(result) for result in RESULTS]].T
