@@ -16,7 +16,7 @@ FEATURES = tuple(Feature(name, -2, 2) for name in ("strong", "weak", "noise"))
 WHOLE = BoostingSettings(row_sample=1, column_sample=1, min_leaf_weight=5)
 FITS = {
     "stumps": Fit((1, 2), FEATURES, replace(WHOLE, rounds=6, depth=1, learning_rate=0.5)),
-    "one deep tree": Fit((1, 2), FEATURES, replace(WHOLE, rounds=1, depth=4, learning_rate=0.5)),
+    "deep": Fit((1, 2), FEATURES, replace(WHOLE, rounds=3, depth=4, learning_rate=0.5, wave_step=0)),
     "balanced": Fit((1, 2), FEATURES, replace(WHOLE, rounds=1, depth=3, learning_rate=0.5), balanced=True),
     "waves": Fit((1, 2), FEATURES, replace(WHOLE, rounds=60)),
     "sampled": Fit((1, 2), FEATURES, BoostingSettings(rounds=44)),
@@ -54,7 +54,7 @@ def both_ways(name, data, boosters):
     return boosters[name].probabilities(columns), plain, labels
 
 
-@pytest.mark.parametrize("name", ["stumps", "one deep tree", "balanced"])
+@pytest.mark.parametrize("name", ["stumps", "deep", "balanced"])
 def test_without_overlapping_waves_the_trees_are_the_textbook_ones(name, data, boosters):
     found, expected, _ = both_ways(name, data, boosters)
     assert found == pytest.approx(expected, abs=1e-3)
@@ -89,6 +89,12 @@ def test_the_model_is_the_same_however_the_work_is_divided(rows, boosters, monke
     assert alone[0].to_table() == boosters["sampled"].to_table()
 
 
+def test_senseless_settings_are_refused():
+    for change in ({"rounds": 0}, {"learning_rate": -1}, {"row_sample": 1.5}):
+        with pytest.raises(ValueError, match="must be"):
+            BoostingSettings(**change)
+
+
 def test_a_saved_model_gives_the_same_probabilities(warehouse, data, boosters):
     training.save_model(warehouse, boosters["sampled"], FITS["sampled"].settings)
     loaded = training.load_model(warehouse)

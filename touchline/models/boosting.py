@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.models.trees import Booster, Forest, softmax
-from touchline.session import concurrently, shared_folder
+from touchline.session import checkpoint, concurrently
 
 BINS = 32
 BLOCK_ROWS = 2**15
@@ -44,7 +44,7 @@ _UNITS = 2**11
 _GRADIENT_SHIFT = 2**26
 
 _BLOCK_SCHEMA = "fit int, bins binary, labels binary, keys binary, margins binary"
-_SUMS_SCHEMA = "fit int, sums binary"
+_SUMS_SCHEMA = "fit int, size bigint, sums binary"
 
 
 @dataclass(frozen=True)
@@ -59,9 +59,16 @@ class BoostingSettings:
     min_leaf_weight: float = 30
     l2_penalty: float = 5
     seed: int = 42
-    # The learning rates of one wave add up to at most this. With 0, every round is a wave.
+    # The learning rates of one wave add up to at most this. With 0, each round is finished
+    # before the next starts, which takes a pass for every level of every round.
     wave_step: float = 0.25
 
+    def __post_init__(self):
+        if min(self.rounds, self.depth, self.learning_rate) <= 0:
+            raise ValueError("rounds, depth and learning_rate must be positive")
+        if not (0 < self.row_sample <= 1 and 0 < self.column_sample <= 1):
+            raise ValueError("row_sample and column_sample must be above 0 and at most 1")
+
 
 @dataclass(frozen=True)
 class Feature:
@@ -116,17 +123,20 @@ class TrainingSet:
         for growth in growths.values():
             if growth.rows:
                 cohorts[growth.passes.bit_length()].append(growth)
-        concurrently(self._rows.sparkSession, *(partial(_boost, self._blocks(each), each) for each in cohorts.values()))
+        concurrently(self._rows.sparkSession, *(partial(self._train, cohort) for cohort in cohorts.values()))
         return {name: growths[fit].booster(self.classes) for name, fit in fits.items()}
 
-    def _blocks(self, growths: Sequence["_Growth"]) -> DataFrame:
+    def _train(self, growths: Sequence["_Growth"]) -> None:
+        cores = self._rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(sum(growth.rows for growth in growths) / ROWS_PER_TASK))
+        _boost(self._blocks(growths, tasks), growths, tasks)
+
+    def _blocks(self, growths: Sequence["_Growth"], tasks: int) -> DataFrame:
         """The binned rows of every fit, dealt out so that tasks have equal work and few fits each."""
         fits = [growth.fit for growth in growths]
         seasons = sorted({season for fit in fits for season in fit.seasons})
         features = {feature for fit in fits for feature in fit.features}
-        cores = self._rows.sparkSession.sparkContext.defaultParallelism
-        shards = max(2, math.ceil(cores / len(fits)), math.ceil(self.class_counts(seasons).sum() / BLOCK_ROWS))
-        tasks = max(cores, math.ceil(sum(growth.rows for growth in growths) / ROWS_PER_TASK))
+        shards = max(2, math.ceil(tasks / len(fits)), math.ceil(self.class_counts(seasons).sum() / BLOCK_ROWS))
         work = np.array([growth.work for growth in growths])
         span = work / work.sum() * tasks
         start = np.cumsum(span) - span
@@ -214,13 +224,14 @@ class _Wave:
         self.forest.cut[..., nodes] = best % BINS
         self.forest.gain[..., nodes] = gains.max(axis=-1) * is_split
         if self.level == settings.depth - 1:
+            # Leaves are rounded to a binary fraction, so that margins too add up the same in any order.
             for parity, side in enumerate((left, right)):
                 chosen = np.take_along_axis(value(side), best[..., None], axis=-1)[..., 0]
                 self.forest.leaf[..., parity::2] = np.rint(settings.learning_rate * chosen * 2**20) / 2**20
 
 
 class _Growth:
-    """One model in training. Wave `w` splits level `l` in pass `w + l`."""
+    """One model in training. Wave `w` splits level `l` in pass `w * stride + l`."""
 
     def __init__(self, fit: Fit, class_counts: np.ndarray):
         self.fit, settings = fit, fit.settings
@@ -230,7 +241,8 @@ class _Growth:
         self.unit = class_weights.max() / _UNITS
         self.class_units = class_weights / self.unit
         self.wave_rounds = max(1, int(settings.wave_step / settings.learning_rate))
-        self.passes = math.ceil(settings.rounds / self.wave_rounds) + settings.depth - 1
+        self.stride = 1 if settings.wave_step else settings.depth
+        self.passes = (math.ceil(settings.rounds / self.wave_rounds) - 1) * self.stride + settings.depth
         self.work = (self.rows + BINS * 2**settings.depth) * float(settings.rounds * settings.depth * len(fit.features))
         # The rounds before this one are part of the blocks' margins.
         self.folded = 0
@@ -252,7 +264,7 @@ class _Growth:
 
     def finished(self, step: int) -> int:
         """The number of rounds that are complete when pass `step` starts."""
-        return max(0, step - self.fit.settings.depth + 1) * self.wave_rounds
+        return max(0, (step - self.fit.settings.depth) // self.stride + 1) * self.wave_rounds
 
     def unfolded(self, step: int) -> Forest:
         """The finished trees that the blocks' margins do not include yet."""
@@ -261,8 +273,8 @@ class _Growth:
     def waves(self, step: int) -> list[_Wave]:
         """The waves that grow in pass `step`. Their trees are views of this model's."""
         waves = []
-        for level in range(min(step + 1, self.fit.settings.depth)):
-            first = (step - level) * self.wave_rounds
+        for level in range(step % self.stride, min(step + 1, self.fit.settings.depth), self.stride):
+            first = (step - level) // self.stride * self.wave_rounds
             if first < self.fit.settings.rounds:
                 part = slice(first, first + self.wave_rounds)
                 samples = self.columns[part], self.groups[part], self.multipliers[first]
@@ -281,19 +293,17 @@ class _Growth:
         return Booster(tuple(feature.name for feature in self.fit.features), classes, replace(self.forest, cut=cuts))
 
 
-def _boost(blocks: DataFrame, growths: Sequence[_Growth]) -> None:
-    shared_folder(blocks.sparkSession)
-    blocks = blocks.checkpoint().persist()
-    many_tasks = blocks.rdd.getNumPartitions() > MAX_FETCHED_TASKS
+def _boost(blocks: DataFrame, growths: Sequence[_Growth], tasks: int) -> None:
+    blocks = checkpoint(blocks).persist()
     try:
         for step in range(max(growth.passes for growth in growths)):
             active = {number: growth for number, growth in enumerate(growths) if step < growth.passes}
             if step and step % PASSES_PER_CHECKPOINT == 0:
-                blocks, earlier = _fold(blocks, active, step).checkpoint().persist(), blocks
+                blocks, earlier = checkpoint(_fold(blocks, active, step)).persist(), blocks
                 earlier.unpersist()
             sums = _gradient_sums(blocks, active, step)
-            if many_tasks:
-                sums = sums.repartition(len(growths), "fit").mapInArrow(_add_up, _SUMS_SCHEMA)
+            if tasks > MAX_FETCHED_TASKS:
+                sums = _add_up(sums, tasks)
             for number, total in _totals(_unpack_sums(sums.toArrow().to_batches())).items():
                 active[number].grow(step, total)
     finally:
@@ -360,14 +370,18 @@ def _totals(sums: Iterator[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
 
 def _pack_sums(totals: Mapping[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
     for number, total in totals.items():
-        yield pa.record_batch({"fit": pa.array([number], pa.int32()), "sums": [total.tobytes()]})
+        packed = pa.compress(total, "lz4", asbytes=True)
+        yield pa.record_batch({"fit": pa.array([number], pa.int32()), "size": [total.nbytes], "sums": [packed]})
 
 
 def _unpack_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
-        for number, sums in zip(batch["fit"].to_pylist(), batch["sums"]):
-            yield number, _array(sums, np.float64)
+        for row in batch.to_pylist():
+            yield row["fit"], np.frombuffer(pa.decompress(row["sums"], row["size"], "lz4"))
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _pack_sums(_totals(_unpack_sums(batches)))
+def _add_up(sums: DataFrame, tasks: int) -> DataFrame:
+    """The `sums` of neighbouring tasks, which mostly share their fits, added up in `MAX_FETCHED_TASKS` tasks."""
+    adder = F.expr(f"CAST(spark_partition_id() / {tasks} * {MAX_FETCHED_TASKS} AS int)")
+    dealt = sums.withColumn("adder", adder).repartitionById(MAX_FETCHED_TASKS, "adder")
+    return dealt.mapInArrow(lambda batches: _pack_sums(_totals(_unpack_sums(batches))), _SUMS_SCHEMA)

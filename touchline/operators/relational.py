@@ -55,13 +55,14 @@ def lookup_join(
 
     Adaptive execution splits a hot key of a shuffled join only if both sides come straight from
     a shuffle and nothing later relies on their partitioning. A lookup that was just grouped by
-    the join key would prevent that. Comparing the hashes of the keys as well changes no result,
+    the join key would prevent that. Also comparing a hash of the first key changes no result,
     but gives the join a partitioning of its own.
     """
     pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
     renamed = {name: f"_lookup_{name}" for name in pairs.values()}
     conditions = [f"{left} = {renamed[right]}" for left, right in pairs.items()]
-    conditions.append(f"hash({', '.join(pairs)}) = hash({', '.join(renamed.values())})")
+    first, its_match = next(iter(pairs.items()))
+    conditions.append(f"hash(string({first})) = hash(string({renamed[its_match]}))")
     if where:
         conditions.append(f"({where})")
     joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)

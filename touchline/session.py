@@ -19,6 +19,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -53,6 +54,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared folder, keeping their partitions as they are."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for stages that do much work per input byte.
 
