@@ -4,7 +4,8 @@ from contextlib import contextmanager
 
 import pytest
 
-from tests.support import sample_folder
+from tests import seasons
+from tests.support import sample_folder, write_inputs
 from touchline.session import build_session
 from touchline.sources.warehouse import Warehouse
 
@@ -46,6 +47,12 @@ def small():
     return sample_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def made_up(tmp_path_factory):
+    """The folder of the made-up leagues in `tests.seasons`."""
+    return write_inputs(tmp_path_factory.mktemp("made-up"), **seasons.tables())
+
+
 @pytest.fixture
 def warehouse(spark, tiny, tmp_path):
     """The tiny sample with an empty output folder."""

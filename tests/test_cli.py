@@ -38,6 +38,11 @@ def test_a_stream_stops_when_all_landed_files_are_done(command, tmp_path):
     assert values(warehouse.read(matches.LIVE_STANDINGS), "current_points") == [0, 1, 4, 6]
 
 
+def test_a_job_that_cannot_run_says_why(command):
+    with pytest.raises(SystemExit, match="forecast stopped: there is no saved match model"):
+        command("forecast")
+
+
 def test_an_unknown_query_is_refused(command):
     with pytest.raises(SystemExit):
         command("query", "no_such_query")

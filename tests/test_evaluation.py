@@ -85,12 +85,12 @@ def test_title_calls_sharpen_as_the_season_goes_on(report):
     assert len(report("backtest_final_calls").dropna()) == len(report("champions")) == 17
 
 
-def test_backtested_odds_agree_with_playing_the_season_directly(spark, tiny):
-    odds = pandas(queries.title_backtest(spark, tiny))
+def test_backtested_odds_agree_with_playing_the_season_directly(spark, made_up):
+    odds = pandas(queries.title_backtest(spark, made_up))
     assert odds.groupby(["league", "season", "checkpoint", "source"]).title_prob.sum().to_numpy() == pytest.approx(1)
-    race = "league == 'L00001' and season == 2022 and checkpoint == 5"
-    state = pandas(features.checkpoint_state(spark, tiny)).query(race).set_index("team").sort_index()
-    matches = records(past(spark, tiny).matches.where("league = 'L00001' AND season <= 2022"))
+    race = "league == 'messy' and season == 2022 and checkpoint == 5"
+    state = pandas(features.checkpoint_state(spark, made_up)).query(race).set_index("team").sort_index()
+    matches = records(past(spark, made_up).matches.where("league = 'messy' AND season <= 2022"))
     known = [m for m in matches if (m["season"], m["matchday"]) <= (2022, 5)]
     margins = [abs(m["score_home"] - m["score_away"]) for m in known if m["score_home"] != m["score_away"]]
     goal_model, random = goal_coefficients(known), np.random.default_rng(1)
@@ -111,7 +111,7 @@ def test_backtested_odds_agree_with_playing_the_season_directly(spark, tiny):
         assert found.to_numpy() == pytest.approx(expected, abs=0.04)
 
 
-def test_changing_the_future_changes_no_forecast(spark, tiny):
+def test_changing_the_future_changes_no_forecast(spark, made_up):
     def forecast(history):
         views = HistoryViews(history)
         views.keep("pairs")
@@ -123,7 +123,7 @@ def test_changing_the_future_changes_no_forecast(spark, tiny):
         )
         return records(forecasts), records(odds)
 
-    history = past(spark, tiny).history
+    history = past(spark, made_up).history
     rewritten = history.withColumn("score_away", F.expr("IF(season * 100 + matchday > 202205, 9, score_away)"))
     for before, after in zip(forecast(history), forecast(rewritten)):
         assert before

@@ -28,9 +28,9 @@ def test_coefficients_and_forecasts_on_the_sample(spark, small):
             assert (row["p_home"], row["p_draw"], row["p_away"]) == pytest.approx(forecast)
 
 
-def test_the_grid_on_the_sample(spark, tiny):
-    matches, pairs = records(past(spark, tiny).matches), records(features.match_pairs(spark, tiny))
-    grid = records(evaluation.poisson_grid(spark, tiny))
+def test_the_grid_agrees_with_one_fit_per_setting(spark, made_up):
+    matches, pairs = records(past(spark, made_up).matches), records(features.match_pairs(spark, made_up))
+    grid = records(evaluation.poisson_grid(spark, made_up))
     assert len(grid) == 2 * 42
     for row in grid:
         losses = []

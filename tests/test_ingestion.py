@@ -170,6 +170,14 @@ def test_result_files_are_found_by_league_folder_and_season_code(spark, tmp_path
     assert values(found, "league", "season", "body") == [("north", 1999, HEADER), ("north", 2015, HEADER)]
 
 
+def test_a_postponed_match_takes_a_round_of_its_own(spark, tmp_path):
+    played = ["1/8/15,A,B", "8/8/15,A,C", "8/8/15,B,D", "9/8/15,C,D", "9/8/15,C,D", "15/8/15,A,D", "2/8/15,E,E"]
+    body = HEADER + "".join(f"{match},1,0\n" for match in played)
+    folder = write_inputs(tmp_path, result_files=[("a", "L", 2015, body), ("b", "L", 2016, body)])
+    rounds = [matchday for _, matchday in values(queries.derive_rounds(spark, folder), "id", "matchday")]
+    assert rounds == [1, 1, 2, 2, 3, 4, 5] * 2
+
+
 def plainly_read_results(folder):
     """The matches of all result files with ids and rounds, by the csv module and a loop."""
     matches = []

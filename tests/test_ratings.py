@@ -37,10 +37,10 @@ def test_ratings_ignore_batch_size_input_order_other_leagues_and_the_future(spar
         assert_same_rows(elo.rate_matches(matches.where(part).repartition(5, "away_team")), expected, tolerance=0)
 
 
-def test_the_elo_grid_agrees_with_one_replay_per_setting(spark, tiny):
-    matches = sorted(records(past(spark, tiny).matches), key=lambda m: (m["season"], m["matchday"], m["id"]))
-    grid = records(evaluation.elo_grid(spark, tiny))
-    assert len(grid) == 2 * 480
+def test_the_elo_grid_agrees_with_one_replay_per_setting(spark, made_up):
+    matches = sorted(records(past(spark, made_up).matches), key=lambda m: (m["season"], m["matchday"], m["id"]))
+    grid = records(evaluation.elo_grid(spark, made_up))
+    assert len(grid) == 3 * 480
     for row in grid[::13]:
         ratings, season, losses = {}, None, []
         own = [m for m in matches if m["league"] == row["league"] and m["season"] <= 2019]

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 
 from touchline.plans import build, checks, evaluation, forecasting, ingestion, sentiment, training, weekly
 from touchline.plans.views import LiveViews
+from touchline.quality.results import QualityError
 from touchline.queries import catalog
 from touchline.seasons import HISTORY_SEASONS, LIVE_SEASON, TEST_SEASONS, Season
 from touchline.session import build_session
 from touchline.sources import news_feed, tables
 from touchline.sources.tables import Table
-from touchline.sources.warehouse import Warehouse
+from touchline.sources.warehouse import MissingTable, Warehouse
 from touchline.streaming import matches, news, runner
 
 # Each streaming job with the table whose rows it follows.
@@ -125,6 +126,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
     args = parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    result = run(Warehouse(build_session(), args.input, args.output), args)
+    try:
+        result = run(Warehouse(build_session(), args.input, args.output), args)
+    except (MissingTable, QualityError) as error:
+        raise SystemExit(f"{args.command} stopped: {error}") from error
     if result is not None:
         result.show(truncate=30)
