@@ -36,7 +36,7 @@ ROWS_PER_TASK = 2**22
 # With more tasks than this, their histograms are added up on executors before they are fetched.
 MAX_FETCHED_TASKS = 32
 # Finished trees are folded into the blocks' margins, and the blocks checkpointed, this often.
-PASSES_PER_CHECKPOINT = 14
+PASSES_PER_CHECKPOINT = 10
 
 # A row of the heaviest class has a gradient of at most this many units. Gradient and curvature
 # are summed in one double, whose 53 bits hold both totals for up to twice `BLOCK_ROWS` rows.
@@ -243,7 +243,8 @@ class _Growth:
         self.wave_rounds = max(1, int(settings.wave_step / settings.learning_rate))
         self.stride = 1 if settings.wave_step else settings.depth
         self.passes = (math.ceil(settings.rounds / self.wave_rounds) - 1) * self.stride + settings.depth
-        self.work = (self.rows + BINS * 2**settings.depth) * float(settings.rounds * settings.depth * len(fit.features))
+        # A rough cost for sharing out tasks: a level costs a pass over the rows per feature, and some more.
+        self.work = float(self.rows) * settings.rounds * settings.depth**1.5 * (len(fit.features) + 8)
         # The rounds before this one are part of the blocks' margins.
         self.folded = 0
 

@@ -2,7 +2,8 @@
 
 Every league and training window gets its own model, which MLlib would fit one call at a time.
 Here Spark reduces the matches to totals per season and pairing of clubs, which is all that the
-likelihood depends on, and tasks solve the many small problems side by side.
+likelihood depends on, and tasks solve the many small problems side by side, each in time and
+memory linear in its pairings.
 """
 
 import math
@@ -134,13 +135,16 @@ def _fit_candidates(totals: pa.Table, candidates: Sequence[GoalSettings]) -> dic
     clubs = pc.unique(pa.chunked_array([*totals["home_team"].chunks, *totals["away_team"].chunks])).sort()
     home, away = (pc.index_in(totals[side], clubs).to_numpy().astype(np.intp) for side in ("home_team", "away_team"))
     season, *counts = (totals[name].to_numpy() for name in ("season", "matches", "home_goals", "away_goals"))
+    pairings, pairing = np.unique(home * len(clubs) + away, return_inverse=True)
+    design = _Design(*np.divmod(pairings, len(clubs)), len(clubs))
 
-    def solve(settings: GoalSettings) -> np.ndarray:
+    solutions = []
+    for settings in candidates:
         weight = 0.5 ** ((season.max() - season) / (settings.half_life or np.inf))
-        weight /= weight @ counts[0]
-        cells = (np.bincount(home * len(clubs) + away, weight * each, len(clubs) ** 2) for each in counts)
-        matches, home_goals, away_goals = (each.reshape(len(clubs), len(clubs)) for each in cells)
-        return _minimise(matches, _totals(home_goals, away_goals.T), settings.alpha)
+        weight /= 2 * weight @ counts[0]
+        matches, *goals = (np.bincount(pairing, weight * each) for each in counts)
+        start = solutions[-1] if solutions else np.zeros(design.width)
+        solutions.append(_minimise(design, np.tile(matches, 2), np.concatenate(goals), settings.alpha, start))
 
     terms = ["intercept", "home", *["attack"] * len(clubs), *["defence"] * len(clubs)]
     return {
@@ -148,35 +152,62 @@ def _fit_candidates(totals: pa.Table, candidates: Sequence[GoalSettings]) -> dic
         "half_life": np.repeat([float(settings.half_life) for settings in candidates], len(terms)),
         "term": terms * len(candidates),
         "team_name": ["", "", *clubs.to_pylist() * 2] * len(candidates),
-        "coefficient": np.concatenate([solve(settings) for settings in candidates]),
+        "coefficient": np.concatenate(solutions),
     }
 
 
-def _totals(at_home: np.ndarray, away: np.ndarray) -> np.ndarray:
-    """Goals, as matrices of scorer by opponent, summed over the matches to which each coefficient applies."""
-    goals = at_home + away
-    return np.concatenate([[goals.sum(), at_home.sum()], goals.sum(axis=1), goals.sum(axis=0)])
+class _Design:
+    """The one-hot design matrix, kept as indices so that its size is that of the pairings.
 
+    Its rows are the hosts of all pairings and then the guests. Its columns are the intercept,
+    the home effect, every attack and every defence.
+    """
+
+    def __init__(self, hosts: np.ndarray, guests: np.ndarray, clubs: int):
+        self.width = 2 + 2 * clubs
+        self.at_home = slice(len(hosts))
+        self.attack = 2 + np.concatenate([hosts, guests])
+        self.defence = 2 + clubs + np.concatenate([guests, hosts])
+
+    def times(self, coefficients: np.ndarray) -> np.ndarray:
+        values = coefficients[0] + coefficients[self.attack] + coefficients[self.defence]
+        values[self.at_home] += coefficients[1]
+        return values
+
+    def column_sums(self, values: np.ndarray) -> np.ndarray:
+        sums = np.bincount(self.attack, values, self.width) + np.bincount(self.defence, values, self.width)
+        sums[0], sums[1] = values.sum(), values[self.at_home].sum()
+        return sums
 
-def _minimise(matches: np.ndarray, scored: np.ndarray, alpha: float) -> np.ndarray:
-    """Newton's method on the penalised likelihood, given weighted `matches` by host and guest and the `_totals`."""
-    attack, defence = slice(2, 2 + len(matches)), slice(2 + len(matches), None)
-    penalty = alpha * (np.arange(len(scored)) > 0)
-    coefficients = np.zeros(len(scored))
-    coefficients[0] = np.log(scored[0] / 2)
+
+def _minimise(design: _Design, exposure: np.ndarray, goals: np.ndarray, alpha: float, start: np.ndarray) -> np.ndarray:
+    """Newton's method on the penalised likelihood of weighted `goals`, where `exposure` adds up to 1."""
+    penalty = alpha * (np.arange(design.width) > 0)
+    coefficients = start.copy()
+    coefficients[0] += np.log(goals.sum() / (exposure @ np.exp(design.times(start))))
     for _ in range(_MAX_NEWTON_STEPS):
-        factor = np.exp(coefficients)
-        rate = factor[0] * np.outer(factor[attack], factor[defence])
-        at_home, away = matches * rate * factor[1], matches.T * rate
-        expected = _totals(at_home, away)
-        shared = np.zeros((len(scored), len(scored)))
-        shared[0, 1:], shared[1, 2:], shared[attack, defence] = expected[1:], _totals(at_home, 0)[2:], at_home + away
-        # The loss is a mean over both sides of every match, hence twice the penalty.
-        hessian = shared + shared.T + np.diag(expected + 2 * penalty)
-        step = np.linalg.solve(hessian, scored - expected - 2 * penalty * coefficients)
+        expected = exposure * np.exp(design.times(coefficients))
+        step = _newton_step(design, expected, penalty, design.column_sums(goals - expected) - penalty * coefficients)
         # A step that changes no log mean by more than 1 always lowers a Poisson loss.
-        reach = np.abs(step[:2]).sum() + np.abs(step[attack]).max() + np.abs(step[defence]).max()
-        coefficients += step / max(reach, 1)
-        if reach < 1e-6:
+        coefficients += step / np.abs(design.times(step)).max(initial=1)
+        if np.abs(step).max() < 1e-7:
             break
     return coefficients
+
+
+def _newton_step(design: _Design, expected: np.ndarray, penalty: np.ndarray, residual: np.ndarray) -> np.ndarray:
+    """Solve with the Hessian by diagonally scaled conjugate gradients, which never form it."""
+    diagonal = design.column_sums(expected) + penalty
+    step, direction = np.zeros(design.width), residual / diagonal
+    size = residual @ direction
+    good_enough = max(size * min(1e-3, max(size, 1e-8)), 1e-30)
+    for _ in range(4 * design.width):
+        if size <= good_enough:
+            break
+        image = design.column_sums(expected * design.times(direction)) + penalty * direction
+        length = size / (direction @ image)
+        step, residual = step + length * direction, residual - length * image
+        scaled = residual / diagonal
+        size, previous = residual @ scaled, size
+        direction = scaled + size / previous * direction
+    return step

@@ -3,10 +3,13 @@
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 
+_LOOKUP_BITS = 12
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -40,15 +43,20 @@ class Forest:
                 right = np.zeros(len(node), bool)
                 for at, (feature, cut) in enumerate(splits[2**level - 1 : 2 ** (level + 1) - 1]):
                     right |= (node == at) & (columns[feature] > cut)
-                node = node + node + right
+                node = node + node + right.view(np.uint8)
             yield rounds, node
 
     def margins(self, columns: np.ndarray) -> np.ndarray:
         """The summed leaves, as classes by rows, for `columns` given as features by rows."""
         total = np.zeros((self.leaf.shape[1], columns.shape[1]))
         for label, margin in enumerate(total):
-            for rounds, node in self.descend(columns, label, self.depth):
-                margin += self.leaf[rounds, label].sum(axis=0).take(node)
+            # Looking leaves up is the slow part, so a few trees at a time share one table of sums.
+            for trees in batched(self.descend(columns, label, self.depth), max(1, _LOOKUP_BITS // self.depth)):
+                sums, place = np.zeros(1), np.zeros(len(margin), np.min_scalar_type(2 ** (self.depth * len(trees))))
+                for rounds, node in trees:
+                    sums = np.add.outer(sums, self.leaf[rounds, label].sum(axis=0)).ravel()
+                    place = place * 2**self.depth + node
+                margin += sums.take(place)
         return total
 
 

@@ -18,15 +18,11 @@ class QualityError(RuntimeError):
 def one_row_per_check(counts: DataFrame, allowed: Mapping[str, tuple[int, int]] | None = None) -> DataFrame:
     """Turn a row per league with a count column per check into `check_name`, `observed` and `passed`.
 
-    A null count is 0. A check passes at 0 unless `allowed` gives it a range.
+    A check passes at 0 unless `allowed` gives it a range.
     """
-    checks = [name for name in counts.columns if name != "league"]
-    rows = ", ".join(
-        f"'{name}', coalesce({name}, 0L), coalesce({name}, 0) BETWEEN {low} AND {high}"
-        for name in checks
-        for low, high in [(allowed or {}).get(name, (0, 0))]
-    )
-    return counts.selectExpr("league", f"stack({len(checks)}, {rows}) AS (check_name, observed, passed)")
+    ranges = {name: (0, 0) for name in counts.columns if name != "league"} | dict(allowed or {})
+    rows = ", ".join(f"'{name}', {name}, {name} BETWEEN {low} AND {high}" for name, (low, high) in ranges.items())
+    return counts.selectExpr("league", f"stack({len(ranges)}, {rows}) AS (check_name, observed, passed)")
 
 
 def enforce(name: str, results: DataFrame, strict: bool, passed: str = "passed") -> DataFrame:
