@@ -16,7 +16,7 @@ def command(spark, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, write_inputs(tmp_path / "in", **league.TABLES), tmp_path / "out")
 
     def run(*arguments):
-        cli.main([*map(str, arguments), "--input", warehouse.input_dir, "--output", warehouse.output_dir])
+        cli.main([*map(str, arguments), "--input", str(tmp_path / "in"), "--output", warehouse.output_dir])
         return warehouse
 
     return run

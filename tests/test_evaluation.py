@@ -15,6 +15,7 @@ from touchline.plans.views import HistoryViews
 from touchline.queries import evaluation as queries
 from touchline.queries import features, reports, sentiment
 from touchline.queries.context import past
+from touchline.session import concurrently
 from touchline.sources.warehouse import Warehouse
 
 P = ["p_home", "p_draw", "p_away"]
@@ -125,7 +126,7 @@ def test_changing_the_future_changes_no_forecast(spark, made_up):
 
     history = past(spark, made_up).history
     rewritten = history.withColumn("score_away", F.expr("IF(season * 100 + matchday > 202205, 9, score_away)"))
-    for before, after in zip(forecast(history), forecast(rewritten)):
+    for before, after in zip(*concurrently(spark, lambda: forecast(history), lambda: forecast(rewritten))):
         assert before
         assert_same_rows(after, before)
 

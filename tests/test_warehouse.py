@@ -74,14 +74,22 @@ def test_files_of_a_killed_writer_are_ignored(spark, warehouse):
     assert values(warehouse.read(NOTES), "note") == ["a"]
 
 
-def test_a_supplied_table_is_carried_over_and_its_file_left_alone(spark, warehouse):
-    supplied = Path(warehouse.input_dir, "historical_matches.parquet")
+def test_a_supplied_table_is_carried_over_and_its_file_left_alone(spark, tiny, warehouse):
+    supplied = Path(tiny, "historical_matches.parquet")
     contents, rows = supplied.read_bytes(), warehouse.read(tables.HISTORICAL_MATCHES).count()
     added = frame(spark, tables.HISTORICAL_MATCHES, [{"league": "new", "id": 1}])
     assert warehouse.upsert(tables.HISTORICAL_MATCHES, added).count() == rows + 1
     assert supplied.read_bytes() == contents
 
 
+def test_a_warehouse_can_be_the_source_of_another_and_is_left_alone(spark, warehouse, tmp_path):
+    warehouse.replace(NOTES, notes(spark, (1, "a", 1)))
+    trial = Warehouse(spark, warehouse, tmp_path / "trial")
+    assert values(trial.upsert(NOTES, notes(spark, (2, "b", 1))), "note") == ["a", "b"]
+    assert trial.exists(tables.RAW_MATCHES)
+    assert values(warehouse.read(NOTES), "note") == ["a"]
+
+
 def test_a_hand_kept_table_can_be_a_csv_file(spark, tmp_path):
     (tmp_path / "team_name_lookup.csv").write_text('league,search_order,api_name,remark\nL,2,"Ash, FC",x\nL,,Elm,y\n')
     lookup = Warehouse(spark, tmp_path).read(tables.TEAM_NAME_LOOKUP)

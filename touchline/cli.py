@@ -74,7 +74,7 @@ def parser() -> argparse.ArgumentParser:
     follow.add_argument("stream", choices=STREAMS)
     follow.add_argument("landing", help="the folder in which Parquet files land")
     follow.add_argument("--every", help='such as "5 minutes"; by default, stop when all landed files are done')
-    query = command("query", "run a query on the input folder, with the served settings, and store its result")
+    query = command("query", "run a query on the current tables, with the served settings, and store its result")
     query.add_argument("name", choices=catalog.by_name(), metavar="name")
     return root
 
@@ -113,7 +113,7 @@ def run(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame | None:
         case "export-sample":
             return sentiment.export_labelling_sample(warehouse, args.folder, args.size, args.seed)
         case "query":
-            result = catalog.by_name()[args.name](warehouse.spark, args.input)
+            result = catalog.by_name()[args.name](warehouse.spark, warehouse)
             return warehouse.replace(Table("queries", args.name), result)
         case "follow":
             follow, table = STREAMS[args.stream]

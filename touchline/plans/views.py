@@ -62,6 +62,8 @@ class LiveViews(_Views):
 
     @cached_property
     def forecast_runs(self) -> DataFrame:
+        if self.warehouse.exists(tables.TITLE_FORECAST_HISTORY):
+            return self.warehouse.read(tables.TITLE_FORECAST_HISTORY)
         return self.warehouse.read(tables.TITLE_FORECAST_RUNS, missing_ok=True)
 
     @cached_property

@@ -12,12 +12,12 @@ from touchline.plans import build, checks, forecasting, ingestion, sentiment
 from touchline.plans.views import LiveViews
 from touchline.seasons import LIVE_SEASON, Season
 from touchline.session import concurrently
-from touchline.sources.warehouse import Warehouse
+from touchline.sources.warehouse import Source, Warehouse
 
 
 def refresh(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     output_dir: str,
     season: Season = LIVE_SEASON,
     clock: datetime | None = None,
@@ -26,11 +26,13 @@ def refresh(
 ) -> DataFrame:
     """Load both feeds, gate them, score new articles, rebuild the warehouse and publish forecasts.
 
-    Needs a saved match model. In `strict` mode a failed check stops all later stages. Every
-    stage reads what the earlier ones stored and can be repeated, so the way to resume after a
-    stop is to run again. Returns one row per club that has played.
+    `source` is the input folder. The run needs a saved match model. In `strict` mode a failed
+    check stops all later stages.
+
+    Every stage reads what the earlier ones stored and can be repeated, so the way to resume
+    after a stop is to run again. Returns one row per club that has played.
     """
-    warehouse, clock = Warehouse(spark, input_dir, output_dir), clock or datetime.now(UTC)
+    warehouse, clock = Warehouse(spark, source, output_dir), clock or datetime.now(UTC)
     *_, scorer = concurrently(
         spark,
         lambda: ingestion.load_matches(warehouse, season.year),

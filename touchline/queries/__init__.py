@@ -1,7 +1,8 @@
-"""Every table and job as one call, `query(spark, data_dir)`, with the served settings.
+"""Every table and job as one call, `query(spark, source)`, with the served settings.
 
-`data_dir` holds one `<table>.parquet` per input table and is only read. A query that stores
-tables writes them to a new folder under `spark.checkpoint.dir`; call the job in `touchline.plans`
-to choose the folder. Beside each package's queries lie `.sql` files that state the same results
-in plain DuckDB SQL. They are specifications for the tests and play no part in a run.
+`source` is a folder with one `<table>.parquet` per input table, or a `Warehouse`, and is only
+read. A query that stores tables writes them to a new folder under `spark.checkpoint.dir`; call
+the job in `touchline.plans` to choose the folder. Beside each package's queries lie `.sql` files
+that state the same results in plain DuckDB SQL. They are specifications for the tests and play
+no part in a run.
 """

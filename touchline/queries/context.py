@@ -8,26 +8,26 @@ from pyspark.sql import SparkSession
 from touchline.plans.views import HistoryViews, LiveViews
 from touchline.session import shared_folder
 from touchline.sources import tables
-from touchline.sources.warehouse import Warehouse
+from touchline.sources.warehouse import Source, Warehouse
 
 # Queries run at fixed times so that their results repeat. The jobs take the clock as an argument.
 RUN_CLOCK = datetime(2027, 1, 7, 9, tzinfo=UTC)
 FRESHNESS_CLOCK = datetime(2027, 1, 4, 9, tzinfo=UTC)
 
 
-def open_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The tables in `data_dir`, with a new output folder that comes into being on the first write."""
-    return Warehouse(spark, data_dir, f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}")
+def open_warehouse(spark: SparkSession, source: Source) -> Warehouse:
+    """The tables in `source`, with a new output folder that comes into being on the first write."""
+    return Warehouse(spark, source, f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}")
 
 
-def live(spark: SparkSession, data_dir: str) -> LiveViews:
-    """The live season's views on `data_dir`."""
-    return LiveViews(open_warehouse(spark, data_dir))
+def live(spark: SparkSession, source: Source) -> LiveViews:
+    """The live season's views on `source`."""
+    return LiveViews(open_warehouse(spark, source))
 
 
-def past(spark: SparkSession, data_dir: str, *kept: str) -> HistoryViews:
-    """The history's views on `data_dir`, with the `kept` ones computed in that order."""
-    views = HistoryViews(Warehouse(spark, data_dir).read(tables.HISTORICAL_MATCHES))
+def past(spark: SparkSession, source: Source, *kept: str) -> HistoryViews:
+    """The history's views on `source`, with the `kept` ones computed in that order."""
+    views = HistoryViews(Warehouse(spark, source).read(tables.HISTORICAL_MATCHES))
     for name in kept:
         views.keep(name)
     return views

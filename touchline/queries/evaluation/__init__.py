@@ -10,87 +10,88 @@ from touchline.operators import history
 from touchline.plans import evaluation
 from touchline.queries.context import live, open_warehouse, past
 from touchline.seasons import TEST_SEASONS
+from touchline.sources.warehouse import Source
 
 
-def _settled_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    views = live(spark, data_dir)
+def _settled_forecasts(spark: SparkSession, source: Source) -> DataFrame:
+    views = live(spark, source)
     return accuracy.with_outcomes(views.predictions, views.current_matches)
 
 
-def match_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_losses(spark: SparkSession, source: Source) -> DataFrame:
     """Log loss, ranked probability score and Brier score of every stored forecast of a finished match."""
-    settled = _settled_forecasts(spark, data_dir)
+    settled = _settled_forecasts(spark, source)
     named = (loss.alias(name) for name, loss in losses().items())
     return settled.select("league", "match_id", "model_version", "matchday", "outcome", *named)
 
 
-def live_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_accuracy(spark: SparkSession, source: Source) -> DataFrame:
     """Mean losses of the stored forecasts: overall, per matchweek, and against the base rates."""
-    prior = history.outcome_prior(live(spark, data_dir).history)
-    return accuracy.live_accuracy(_settled_forecasts(spark, data_dir), prior)
+    prior = history.outcome_prior(live(spark, source).history)
+    return accuracy.live_accuracy(_settled_forecasts(spark, source), prior)
 
 
-def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_calibration(spark: SparkSession, source: Source) -> DataFrame:
     """Reliability bins and the expected calibration error of each stored model."""
-    return accuracy.calibration(_settled_forecasts(spark, data_dir))
+    return accuracy.calibration(_settled_forecasts(spark, source))
 
 
-def paired_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+def paired_bootstrap(spark: SparkSession, source: Source) -> DataFrame:
     """For any two stored models, a 95% interval of their mean loss difference on the same matches."""
-    return bootstrap.paired_bootstrap(bootstrap.loss_differences(match_losses(spark, data_dir)))
+    return bootstrap.paired_bootstrap(bootstrap.loss_differences(match_losses(spark, source)))
 
 
-def blend_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def blend_grid(spark: SparkSession, source: Source) -> DataFrame:
     """The losses per league of all 66 weightings of the three stored models."""
-    views = live(spark, data_dir)
+    views = live(spark, source)
     components = match_model.stored_components(views.predictions)
     return tuning.blend_grid(accuracy.with_outcomes(components, views.current_matches))
 
 
-def logit_elo(spark: SparkSession, data_dir: str) -> DataFrame:
+def logit_elo(spark: SparkSession, source: Source) -> DataFrame:
     """The test seasons forecast from the Elo gap alone, by a logistic model of each league's earlier seasons."""
-    tested = with_baselines(past(spark, data_dir, "pairs").pairs, TEST_SEASONS)
+    tested = with_baselines(past(spark, source, "pairs").pairs, TEST_SEASONS)
     return tested.selectExpr("league", "match_id", "season", "elo_gap", "outcome", "logit_elo.*")
 
 
-def walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward(spark: SparkSession, source: Source) -> DataFrame:
     """The test seasons forecast by eight models, each fitted on earlier seasons only."""
-    views = past(spark, data_dir, "pairs")
+    views = past(spark, source, "pairs")
     boosters = train_by_season(views.pairs, TEST_SEASONS)
-    return evaluation.store_walk_forward(open_warehouse(spark, data_dir), views, boosters)
+    return evaluation.store_walk_forward(open_warehouse(spark, source), views, boosters)
 
 
-def elo_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def elo_grid(spark: SparkSession, source: Source) -> DataFrame:
     """The validation losses of 480 Elo settings per league."""
-    return tuning.elo_grid(past(spark, data_dir).matches)
+    return tuning.elo_grid(past(spark, source).matches)
 
 
-def poisson_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def poisson_grid(spark: SparkSession, source: Source) -> DataFrame:
     """The validation losses of 42 goal model settings per league."""
-    views = past(spark, data_dir)
+    views = past(spark, source)
     return tuning.goal_model_grid(views.matches, views.pairs)
 
 
-def booster_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def booster_grid(spark: SparkSession, source: Source) -> DataFrame:
     """The validation losses of fifteen tree settings and the logistic baseline."""
-    return tuning.booster_grid(past(spark, data_dir, "pairs").pairs)
+    return tuning.booster_grid(past(spark, source, "pairs").pairs)
 
 
-def _title_races(spark: SparkSession, data_dir: str) -> DataFrame:
-    views = past(spark, data_dir, "rated_matches", "pairs")
+def _title_races(spark: SparkSession, source: Source) -> DataFrame:
+    views = past(spark, source, "rated_matches", "pairs")
     return evaluation.replay_title_races(views, evaluation.served_boosters(views, TEST_SEASONS))
 
 
-def title_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_backtest(spark: SparkSession, source: Source) -> DataFrame:
     """The title odds that four sources would have given at each checkpoint of the test seasons."""
-    return _title_races(spark, data_dir).drop("champion")
+    return _title_races(spark, source).drop("champion")
 
 
-def backtest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_scores(spark: SparkSession, source: Source) -> DataFrame:
     """The backtested odds judged by what they gave the real champion and by Brier score."""
-    return evaluation.store_backtest(open_warehouse(spark, data_dir), _title_races(spark, data_dir))
+    return evaluation.store_backtest(open_warehouse(spark, source), _title_races(spark, source))
 
 
-def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluation_report(spark: SparkSession, source: Source) -> DataFrame:
     """Run and store the whole offline evaluation; the mean losses of eight models per league and season."""
-    return evaluation.evaluate_models(past(spark, data_dir).history, open_warehouse(spark, data_dir).output_dir)
+    return evaluation.evaluate_models(past(spark, source).history, open_warehouse(spark, source).output_dir)

@@ -7,53 +7,54 @@ from touchline.operators import form, history
 from touchline.plans import training
 from touchline.queries.context import live, open_warehouse, past
 from touchline.seasons import CHECKPOINTS, TEST_SEASONS
+from touchline.sources.warehouse import Source
 
 
-def team_form(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_form(spark: SparkSession, source: Source) -> DataFrame:
     """Running totals, five-match form, win streak and position of each club after every past match."""
-    return form.team_form(past(spark, data_dir).matches)
+    return form.team_form(past(spark, source).matches)
 
 
-def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_features(spark: SparkSession, source: Source) -> DataFrame:
     """The stored feature table: form after each past match, with the next result as the target."""
-    return training.build_features(open_warehouse(spark, data_dir))
+    return training.build_features(open_warehouse(spark, source))
 
 
-def final_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def final_tables(spark: SparkSession, source: Source) -> DataFrame:
     """The final table and champion of every past season."""
-    return history.final_tables(past(spark, data_dir).matches)
+    return history.final_tables(past(spark, source).matches)
 
 
-def outcome_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+def outcome_prior(spark: SparkSession, source: Source) -> DataFrame:
     """Each league's past shares of home wins, draws and away wins."""
-    return history.outcome_prior(past(spark, data_dir).history)
+    return history.outcome_prior(past(spark, source).history)
 
 
-def margin_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def margin_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """Each league's distribution of winning margins."""
-    return live(spark, data_dir).margins
+    return live(spark, source).margins
 
 
-def elo_match_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def elo_match_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """Both clubs' Elo ratings before and after every past match."""
-    rated = past(spark, data_dir).rated_matches.drop("season_label", "score_home", "score_away")
+    rated = past(spark, source).rated_matches.drop("season_label", "score_home", "score_away")
     return rated.withColumnsRenamed({"home_team": "home_team_name", "away_team": "away_team_name"})
 
 
-def elo_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def elo_current_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """Every club's Elo rating after all past and live results."""
-    views = live(spark, data_dir)
+    views = live(spark, source)
     return views.ratings.join(elo.careers(views.played), ["league", "team_name"])
 
 
-def model_training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_training_frame(spark: SparkSession, source: Source) -> DataFrame:
     """The match model's training rows, with the weights that would balance the three results."""
-    return form.with_class_weights(past(spark, data_dir, "training_frame").training_frame)
+    return form.with_class_weights(past(spark, source, "training_frame").training_frame)
 
 
-def match_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """The matches described from both sides, on which all models are compared."""
-    return past(spark, data_dir).pairs.selectExpr(
+    return past(spark, source).pairs.selectExpr(
         "* EXCEPT (home, away, elo_gap, outcome)",
         "home.elo_rating AS home_elo",
         "away.elo_rating AS away_elo",
@@ -62,14 +63,14 @@ def match_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def live_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_features(spark: SparkSession, source: Source) -> DataFrame:
     """Each club's form after every live match, with its rating today."""
-    return live(spark, data_dir).live_features
+    return live(spark, source).live_features
 
 
-def fixture_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def fixture_features(spark: SparkSession, source: Source) -> DataFrame:
     """The model's features for both sides of every remaining fixture."""
-    views = live(spark, data_dir)
+    views = live(spark, source)
     views.keep("club_state")
     sides = views.described_fixtures.selectExpr("*", "stack(2, home_team, home, away_team, away) AS (team_name, side)")
     return sides.selectExpr(
@@ -77,6 +78,6 @@ def fixture_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def checkpoint_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def checkpoint_state(spark: SparkSession, source: Source) -> DataFrame:
     """Standings, form and rating of every club after set matchdays of the test seasons."""
-    return form.checkpoint_state(past(spark, data_dir).rated_matches, TEST_SEASONS, CHECKPOINTS)
+    return form.checkpoint_state(past(spark, source).rated_matches, TEST_SEASONS, CHECKPOINTS)

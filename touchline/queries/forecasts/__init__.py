@@ -7,93 +7,94 @@ from touchline.operators.relational import in_leagues_of
 from touchline.plans import forecasting, training
 from touchline.queries.context import RUN_CLOCK, live, open_warehouse
 from touchline.seasons import LIVE_SEASON
+from touchline.sources.warehouse import Source
 
 
-def match_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_model_training(spark: SparkSession, source: Source) -> DataFrame:
     """Train, validate and save the match model; its holdout and cross-validation figures per result."""
-    warehouse = open_warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, source)
     training.train_model(warehouse)
     return warehouse.read(training.MODEL_METRICS)
 
 
-def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's share of the mean split gain in the match model fitted on all seasons."""
-    warehouse = open_warehouse(spark, data_dir)
-    training.refit_model(warehouse)
+def feature_importances(spark: SparkSession, source: Source) -> DataFrame:
+    """Each feature's share of the mean split gain in the match model, which is trained first if it is missing."""
+    warehouse = open_warehouse(spark, source)
+    training.ensure_model(warehouse)
     return warehouse.read(training.MODEL_IMPORTANCES)
 
 
-def monthly_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_retraining(spark: SparkSession, source: Source) -> DataFrame:
     """Complete the history from feed and files, then retrain; what each league and season contributed."""
-    return training.retrain(spark, data_dir, open_warehouse(spark, data_dir).output_dir, clock=RUN_CLOCK)
+    return training.retrain(spark, source, open_warehouse(spark, source).output_dir, clock=RUN_CLOCK)
 
 
-def elo_fixture_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+def elo_fixture_probabilities(spark: SparkSession, source: Source) -> DataFrame:
     """The forecast of every remaining fixture from today's Elo ratings."""
-    return forecasting.elo_forecasts(live(spark, data_dir)).drop("matchday", "utc_date", "status")
+    return forecasting.elo_forecasts(live(spark, source)).drop("matchday", "utc_date", "status")
 
 
-def poisson_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def poisson_fit(spark: SparkSession, source: Source) -> DataFrame:
     """The stored coefficients of each league's goal model."""
-    models = forecasting.fit_goal_models(live(spark, data_dir))
+    models = forecasting.fit_goal_models(live(spark, source))
     return models.selectExpr("league", "term", "team_name", "coefficient", "exp(coefficient) AS multiplier")
 
 
-def poisson_fixture_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+def poisson_fixture_probabilities(spark: SparkSession, source: Source) -> DataFrame:
     """Expected goals and the forecast of every remaining fixture from the goal model."""
-    views = live(spark, data_dir)
+    views = live(spark, source)
     expecting = goals.with_expected_goals(views.remaining, forecasting.fit_goal_models(views))
     return goals.with_probabilities(expecting).selectExpr(
         "league", "match_id", "home_team", "away_team", "home_goals", "away_goals", "poisson.*"
     )
 
 
-def score_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the match model; then the three component forecasts of each remaining fixture and their blend."""
-    views = live(spark, data_dir)
-    training.refit_model(views.warehouse)
+def score_fixtures(spark: SparkSession, source: Source) -> DataFrame:
+    """The three forecasts of each remaining fixture and their blend. A missing match model is trained first."""
+    views = live(spark, source)
+    training.ensure_model(views.warehouse)
     components = (f"{m}.p_{o} AS {m}_{o}" for m in ("elo", "poisson", "trees") for o in ("home", "draw", "away"))
     return forecasting.served_forecasts(views, training.load_model(views.warehouse)).selectExpr(
         "league", "match_id", "matchday", "home_team", "away_team", *components, "blend.*"
     )
 
 
-def blend_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+def blend_probabilities(spark: SparkSession, source: Source) -> DataFrame:
     """The equal blend of the three stored forecasts of each match."""
-    return match_model.blend_stored(live(spark, data_dir).predictions)
+    return match_model.blend_stored(live(spark, source).predictions)
 
 
-def scenario_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_standings(spark: SparkSession, source: Source) -> DataFrame:
     """A thousand possible final tables per league, drawn from the stored forecasts."""
-    return forecasting.stored_forecast_scenarios(live(spark, data_dir)).standings()
+    return forecasting.stored_forecast_scenarios(live(spark, source)).standings()
 
 
-def rank_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """How likely each club is to finish in each place."""
-    return forecasting.stored_forecast_scenarios(live(spark, data_dir)).rank_distribution()
+    return forecasting.stored_forecast_scenarios(live(spark, source)).rank_distribution()
 
 
-def season_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_outlook(spark: SparkSession, source: Source) -> DataFrame:
     """Title, top-four and relegation odds and the likely points of every club, from the stored forecasts."""
-    scenarios = forecasting.stored_forecast_scenarios(live(spark, data_dir))
+    scenarios = forecasting.stored_forecast_scenarios(live(spark, source))
     return scenarios.outlook(LIVE_SEASON.year, match_model.SERVED_VERSION)
 
 
-def title_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the match model; then forecast and publish the rest of the season."""
-    views = live(spark, data_dir)
-    training.refit_model(views.warehouse)
+def title_forecast_run(spark: SparkSession, source: Source) -> DataFrame:
+    """Forecast and publish the rest of the season; each club's odds. A missing match model is trained first."""
+    views = live(spark, source)
+    training.ensure_model(views.warehouse)
     return forecasting.forecast_season(views, RUN_CLOCK, strict=False).drop("scored_at")
 
 
-def title_history_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_history_publish(spark: SparkSession, source: Source) -> DataFrame:
     """The forecast history after all earlier runs have been published into it."""
-    return forecasting.import_earlier_runs(open_warehouse(spark, data_dir))
+    return forecasting.import_earlier_runs(open_warehouse(spark, source))
 
 
-def forecast_refresh_freeze(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_refresh_freeze(spark: SparkSession, source: Source) -> DataFrame:
     """The stored match forecasts after the Elo ones of unplayed fixtures have been refreshed."""
-    views = live(spark, data_dir)
+    views = live(spark, source)
     started = in_leagues_of(forecasting.elo_forecasts(views), views.results)
     version = match_model.STORED_VERSIONS["elo"]
     return forecasting.publish_fixture_forecasts(views.warehouse, started, LIVE_SEASON.year, version, RUN_CLOCK)

@@ -9,43 +9,43 @@ from touchline.queries.context import RUN_CLOCK, live, open_warehouse
 from touchline.seasons import LIVE_SEASON
 from touchline.session import materialize
 from touchline.sources import match_feed, news_feed, payloads, result_files, tables
-from touchline.sources.warehouse import Warehouse
+from touchline.sources.warehouse import Source, Warehouse
 
 
-def match_feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_feed_flatten(spark: SparkSession, source: Source) -> DataFrame:
     """One typed row per match in each landed payload; what cannot be read is quarantined."""
-    warehouse = open_warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, source)
     parsed = match_feed.parse(warehouse.read_payloads(tables.MATCH_FEED))
     return ingestion.quarantine(warehouse, parsed, ingestion.MATCH_FEED_REJECTS)
 
 
-def match_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_feed_load(spark: SparkSession, source: Source) -> DataFrame:
     """The raw matches after the live season's payloads have been merged in, one row per match."""
-    return ingestion.load_matches(open_warehouse(spark, data_dir))
+    return ingestion.load_matches(open_warehouse(spark, source))
 
 
-def history_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_feed_load(spark: SparkSession, source: Source) -> DataFrame:
     """The training history after the feed's finished matches of past seasons have been upserted."""
-    return ingestion.load_history(open_warehouse(spark, data_dir))
+    return ingestion.load_history(open_warehouse(spark, source))
 
 
-def results_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def results_csv_scan(spark: SparkSession, source: Source) -> DataFrame:
     """The numbered matches of the result files; unusable files and records are quarantined."""
-    warehouse = open_warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, source)
     parsed = result_files.parse(warehouse.read_payloads(tables.RESULT_FILES))
     return result_files.number_matches(ingestion.quarantine(warehouse, parsed, ingestion.RESULT_FILE_REJECTS))
 
 
-def derive_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def derive_rounds(spark: SparkSession, source: Source) -> DataFrame:
     """The matches of the result files with a matchday worked out from their order."""
-    records = payloads.accepted(result_files.parse(Warehouse(spark, data_dir).read_payloads(tables.RESULT_FILES)))
+    records = payloads.accepted(result_files.parse(Warehouse(spark, source).read_payloads(tables.RESULT_FILES)))
     matches = result_files.number_matches(records).drop("season_label", "score_home", "score_away", "score_winner")
     return backfill.derive_rounds(matches)
 
 
-def history_csv_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_csv_backfill(spark: SparkSession, source: Source) -> DataFrame:
     """The matches that result files add to the history for seasons that it lacks."""
-    return ingestion.backfill_history(open_warehouse(spark, data_dir), RUN_CLOCK)
+    return ingestion.backfill_history(open_warehouse(spark, source), RUN_CLOCK)
 
 
 def _news_entries(warehouse: Warehouse, kind: str) -> DataFrame:
@@ -53,19 +53,19 @@ def _news_entries(warehouse: Warehouse, kind: str) -> DataFrame:
     return ingestion.quarantine(warehouse, parsed, ingestion.NEWS_FEED_REJECTS).drop("kind")
 
 
-def news_fulltext_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_fulltext_flatten(spark: SparkSession, source: Source) -> DataFrame:
     """Every result of the full-text searches in the common article shape."""
-    return _news_entries(open_warehouse(spark, data_dir), "fulltext")
+    return _news_entries(open_warehouse(spark, source), "fulltext")
 
 
-def news_headline_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_headline_flatten(spark: SparkSession, source: Source) -> DataFrame:
     """Every result of the headline searches in the common article shape."""
-    return _news_entries(open_warehouse(spark, data_dir), "headline")
+    return _news_entries(open_warehouse(spark, source), "headline")
 
 
-def rss_item_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def rss_item_scan(spark: SparkSession, source: Source) -> DataFrame:
     """The RSS items that have a link and a date in the season; broken feeds are quarantined."""
-    items = news_selection.in_season(_news_entries(open_warehouse(spark, data_dir), "rss"), LIVE_SEASON.start)
+    items = news_selection.in_season(_news_entries(open_warehouse(spark, source), "rss"), LIVE_SEASON.start)
     return items.selectExpr(
         "payload_id",
         "position",
@@ -79,9 +79,9 @@ def rss_item_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rss_keyword_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def rss_keyword_join(spark: SparkSession, source: Source) -> DataFrame:
     """In-season RSS items, once for every club whose search term they contain."""
-    views = live(spark, data_dir)
+    views = live(spark, source)
     items = payloads.accepted(news_feed.parse(views.warehouse.read_payloads(tables.NEWS_FEED), ["rss"]))
     current = news_selection.in_season(items, LIVE_SEASON.start)
     return news_selection.assign_by_keyword(current, names.search_terms(views.lookup)).selectExpr(
@@ -100,9 +100,9 @@ def rss_keyword_join(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def news_source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_source_fallback(spark: SparkSession, source: Source) -> DataFrame:
     """The copy of each article that a daily run keeps, with RSS standing in for clubs that searches left empty."""
-    views = live(spark, data_dir)
+    views = live(spark, source)
     parsed = materialize(news_feed.parse(views.warehouse.read_payloads(tables.NEWS_FEED)).drop("content"))
     current = news_selection.in_season(payloads.accepted(parsed), LIVE_SEASON.start)
     return news_selection.choose_articles(current, names.search_terms(views.lookup)).selectExpr(
@@ -119,14 +119,14 @@ def news_source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_news_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_news_load(spark: SparkSession, source: Source) -> DataFrame:
     """The raw articles after the landed news has been merged in, one row per url."""
-    return ingestion.load_news(open_warehouse(spark, data_dir))
+    return ingestion.load_news(open_warehouse(spark, source))
 
 
-def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_summary(spark: SparkSession, source: Source) -> DataFrame:
     """How many payloads, files and records each source loses per league, and why."""
-    landed = Warehouse(spark, data_dir).read_payloads
+    landed = Warehouse(spark, source).read_payloads
     rejects = [
         payloads.rejected(match_feed.parse(landed(tables.MATCH_FEED)), "league", "'matches' AS source"),
         payloads.rejected(news_feed.parse(landed(tables.NEWS_FEED)), "league", "kind AS source"),
@@ -135,6 +135,6 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(rejects).groupBy("league", "source", "reason").count().withColumnRenamed("count", "rejected")
 
 
-def normalize_published_at(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_published_at(spark: SparkSession, source: Source) -> DataFrame:
     """The publication date of every article load as a UTC instant, and whether it lies in the live season."""
-    return cleaning.publication_times(live(spark, data_dir).raw_articles, LIVE_SEASON.start)
+    return cleaning.publication_times(live(spark, source).raw_articles, LIVE_SEASON.start)

@@ -9,45 +9,46 @@ from touchline.plans import checks
 from touchline.quality import audit, gates
 from touchline.queries.context import FRESHNESS_CLOCK, live, open_warehouse
 from touchline.reports.title_race import latest_runs
+from touchline.sources.warehouse import Source
 
 
-def match_gate(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def match_gate(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
     """The stored results of the twelve checks on each league's raw matches."""
-    return checks.gate_matches(live(spark, data_dir), strict)
+    return checks.gate_matches(live(spark, source), strict)
 
 
-def news_gate(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def news_gate(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
     """The stored results of the seven checks on each league's raw articles."""
-    return checks.gate_news(live(spark, data_dir), strict)
+    return checks.gate_news(live(spark, source), strict)
 
 
-def column_constraints(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def column_constraints(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
     """The stored results of the 32 column rules on each league's clean tables, dimensions and fact."""
-    views = live(spark, data_dir)
+    views = live(spark, source)
     views.keep("article_polarity", "silver_fixtures", "silver_matches", "dim_team", "dim_matchweek")
     return checks.check_columns(views, strict)
 
 
-def model_invariants(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def model_invariants(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
     """The stored results of the eight cross-row rules on each league's attribution and fact."""
-    views = live(spark, data_dir)
+    views = live(spark, source)
     views.keep("article_polarity", "silver_matches")
     return checks.check_invariants(views, strict)
 
 
-def source_freshness(spark: SparkSession, data_dir: str, clock: datetime = FRESHNESS_CLOCK) -> DataFrame:
+def source_freshness(spark: SparkSession, source: Source, clock: datetime = FRESHNESS_CLOCK) -> DataFrame:
     """Which leagues have stale matches or news."""
-    views = live(spark, data_dir)
+    views = live(spark, source)
     return gates.source_freshness(views.raw_matches, views.raw_articles, clock)
 
 
-def forecast_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_checks(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each league's title odds add up to one and all its remaining fixtures have a forecast."""
-    views = live(spark, data_dir)
+    views = live(spark, source)
     leagues = leagues_of(views.raw_matches, views.forecast_runs)
     return audit.forecast_checks(leagues, latest_runs(views.forecast_runs), views.remaining, views.predictions)
 
 
-def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Row counts, seasons and first-week coverage per league, and any mixing of live and training data."""
-    return checks.audit_warehouse(open_warehouse(spark, data_dir))
+    return checks.audit_warehouse(open_warehouse(spark, source))

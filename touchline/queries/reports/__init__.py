@@ -5,70 +5,71 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.queries.context import live
 from touchline.reports import fixtures, press, title_race
 from touchline.sources import tables
+from touchline.sources.warehouse import Source
 
 
-def team_timeline(spark: SparkSession, data_dir: str, club: str | None = None) -> DataFrame:
+def team_timeline(spark: SparkSession, source: Source, club: str | None = None) -> DataFrame:
     """Results and sentiment week by week, with the next week's coverage, of all clubs or of one in any case."""
-    return press.team_timeline(live(spark, data_dir).press_results, club)
+    return press.team_timeline(live(spark, source).press_results, club)
 
 
-def matchweek_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+def matchweek_standings(spark: SparkSession, source: Source) -> DataFrame:
     """The table after every matchweek, with club details and sentiment."""
-    views = live(spark, data_dir)
+    views = live(spark, source)
     return press.matchweek_standings(views.press_results, views.dim_team)
 
 
-def matchweek_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def matchweek_totals(spark: SparkSession, source: Source) -> DataFrame:
     """League-wide goals, articles and mean sentiment of every matchweek."""
-    return press.matchweek_totals(live(spark, data_dir).press_results)
+    return press.matchweek_totals(live(spark, source).press_results)
 
 
-def sentiment_top_bottom(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_top_bottom(spark: SparkSession, source: Source) -> DataFrame:
     """The five clubs with the best press and the five with the worst in every matchweek."""
-    return press.best_and_worst_press(live(spark, data_dir).press_results)
+    return press.best_and_worst_press(live(spark, source).press_results)
 
 
-def covered_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def covered_sentiment(spark: SparkSession, source: Source) -> DataFrame:
     """Sentiment beside results, where there are enough articles for it to mean something."""
-    return press.covered_sentiment(live(spark, data_dir).press_results)
+    return press.covered_sentiment(live(spark, source).press_results)
 
 
-def sentiment_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_pivot(spark: SparkSession, source: Source) -> DataFrame:
     """The matrix of sentiment by club and matchweek."""
-    return press.sentiment_matrix(live(spark, data_dir).press_results)
+    return press.sentiment_matrix(live(spark, source).press_results)
 
 
-def title_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_board(spark: SparkSession, source: Source) -> DataFrame:
     """Each league's latest title forecast, ranked."""
-    return title_race.title_board(live(spark, data_dir).forecast_runs)
+    return title_race.title_board(live(spark, source).forecast_runs)
 
 
-def prediction_history(spark: SparkSession, data_dir: str, model_version: str | None = None) -> DataFrame:
+def prediction_history(spark: SparkSession, source: Source, model_version: str | None = None) -> DataFrame:
     """Every published season forecast of one model version, by default each league's most recent."""
-    published = title_race.latest_runs(live(spark, data_dir).forecast_runs, tables.TITLE_FORECAST_HISTORY.key)
+    published = title_race.latest_runs(live(spark, source).forecast_runs, tables.TITLE_FORECAST_HISTORY.key)
     return title_race.version_history(published, model_version)
 
 
 def favourites_history(
-    spark: SparkSession, data_dir: str, model_version: str | None = None, followed_club: str | None = None
+    spark: SparkSession, source: Source, model_version: str | None = None, followed_club: str | None = None
 ) -> DataFrame:
     """How every club's title odds moved week by week, with the current favourites marked."""
-    return title_race.favourites_history(prediction_history(spark, data_dir, model_version), followed_club)
+    return title_race.favourites_history(prediction_history(spark, source, model_version), followed_club)
 
 
-def top_shares_with_rest(spark: SparkSession, data_dir: str, followed_club: str | None = None) -> DataFrame:
+def top_shares_with_rest(spark: SparkSession, source: Source, followed_club: str | None = None) -> DataFrame:
     """The five favourites' parts of the title odds and of each week's coverage, and the rest in one row."""
-    views = live(spark, data_dir)
+    views = live(spark, source)
     board = title_race.title_board(views.forecast_runs)
     return title_race.shares_with_rest(board, views.press_results, followed_club=followed_club)
 
 
-def fixture_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def fixture_board(spark: SparkSession, source: Source) -> DataFrame:
     """The stored match forecasts beside status and score, with the next week to play marked."""
-    views = live(spark, data_dir)
+    views = live(spark, source)
     return fixtures.fixture_board(views.predictions, views.current_matches)
 
 
-def matchweek_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+def matchweek_outlook(spark: SparkSession, source: Source) -> DataFrame:
     """Each matchweek's mean forecast, expected home wins and most confident call."""
-    return fixtures.matchweek_outlook(fixture_board(spark, data_dir))
+    return fixtures.matchweek_outlook(fixture_board(spark, source))

@@ -10,44 +10,45 @@ from touchline.reports import press
 from touchline.session import materialize
 from touchline.sources import tables
 from touchline.sources.tables import Table
+from touchline.sources.warehouse import Source
 
 
-def unscored_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+def unscored_articles(spark: SparkSession, source: Source) -> DataFrame:
     """The articles that still need a score, with the text that the scorer will see."""
-    return sentiment.due_articles(live(spark, data_dir)).select("league", "article_url", "team_name", "scoring_text")
+    return sentiment.due_articles(live(spark, source)).select("league", "article_url", "team_name", "scoring_text")
 
 
-def sentiment_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_scoring_run(spark: SparkSession, source: Source) -> DataFrame:
     """The score table after every unscored article has been scored."""
-    return sentiment.score_articles(open_warehouse(spark, data_dir), RUN_CLOCK).drop("scoring_text")
+    return sentiment.score_articles(open_warehouse(spark, source), RUN_CLOCK).drop("scoring_text")
 
 
-def scoring_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_run_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Articles per label and mean confidence of every stored scoring run."""
-    return scoring.run_summary(live(spark, data_dir).scores)
+    return scoring.run_summary(live(spark, source).scores)
 
 
-def labelling_sample(spark: SparkSession, data_dir: str, size: int = 200, seed: int = 0) -> DataFrame:
+def labelling_sample(spark: SparkSession, source: Source, size: int = 200, seed: int = 0) -> DataFrame:
     """A repeatable sample of headlines, which is also written as CSV for people to label."""
-    warehouse = open_warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, source)
     return sentiment.export_labelling_sample(warehouse, f"{warehouse.output_dir}/labelling_sample", size, seed)
 
 
-def sentiment_scorer_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_scorer_evaluation(spark: SparkSession, source: Source) -> DataFrame:
     """The confusion matrix, precision, recall and F1 of the scorer on labelled headlines that it has not seen."""
-    return sentiment.evaluate_scorer(open_warehouse(spark, data_dir), strict=False).drop("model_name")
+    return sentiment.evaluate_scorer(open_warehouse(spark, source), strict=False).drop("model_name")
 
 
-def sentiment_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_label_agreement(spark: SparkSession, source: Source) -> DataFrame:
     """How well the stored labels of each model agree with the hand-given ones."""
-    views = live(spark, data_dir)
+    views = live(spark, source)
     labelled = scoring.valid_labels(views.warehouse.read(tables.LABELLED_HEADLINES))
     return classification.label_agreement(labelled, views.scores)
 
 
-def sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """Per league, the stored rank correlations of sentiment with results, and of results with later sentiment."""
-    views = live(spark, data_dir)
+    views = live(spark, source)
     timeline = materialize(press.team_timeline(views.press_results))
     correlations = correlation.sentiment_correlation(timeline)
     return views.warehouse.replace(Table("reports", "sentiment_correlation"), correlations)

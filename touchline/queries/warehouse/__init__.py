@@ -5,86 +5,87 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators import names
 from touchline.plans import build, training, weekly
 from touchline.queries.context import FRESHNESS_CLOCK, RUN_CLOCK, live, open_warehouse
+from touchline.sources.warehouse import Source
 
 
-def canonical_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def canonical_team_names(spark: SparkSession, source: Source) -> DataFrame:
     """Every club spelling in matches and news, what it resolves to, and whether the lookup knows it."""
-    views = live(spark, data_dir)
+    views = live(spark, source)
     return names.name_usage(views.raw_matches, views.history, views.raw_articles, views.spellings)
 
 
-def silver_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_fixtures(spark: SparkSession, source: Source) -> DataFrame:
     """Every fixture once, played or not, under canonical names."""
-    return live(spark, data_dir).silver_fixtures
+    return live(spark, source).silver_fixtures
 
 
-def silver_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_matches(spark: SparkSession, source: Source) -> DataFrame:
     """Every finished match once, with result, points and goal difference for both sides."""
-    return live(spark, data_dir).silver_matches
+    return live(spark, source).silver_matches
 
 
-def silver_news_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_news_articles(spark: SparkSession, source: Source) -> DataFrame:
     """The latest titled version of every article, with a parsed date and the club searched for."""
-    return live(spark, data_dir).silver_news_articles
+    return live(spark, source).silver_news_articles
 
 
-def alias_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def alias_mentions(spark: SparkSession, source: Source) -> DataFrame:
     """The clubs that each article names, or else the club that was searched for."""
-    return live(spark, data_dir).mentions.drop("published_at")
+    return live(spark, source).mentions.drop("published_at")
 
 
-def mention_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+def mention_fixtures(spark: SparkSession, source: Source) -> DataFrame:
     """Each mentioned club's next and previous fixture at the time of publication."""
-    return live(spark, data_dir).placed_mentions.drop("first_pos", "is_fallback")
+    return live(spark, source).placed_mentions.drop("first_pos", "is_fallback")
 
 
-def article_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_polarity(spark: SparkSession, source: Source) -> DataFrame:
     """The sign with which each article counts for each club it names, and for which coming match."""
-    return live(spark, data_dir).article_polarity
+    return live(spark, source).article_polarity
 
 
-def team_week_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_week_sentiment(spark: SparkSession, source: Source) -> DataFrame:
     """Mean signed sentiment and number of articles before each match of each club."""
-    return live(spark, data_dir).team_week_sentiment
+    return live(spark, source).team_week_sentiment
 
 
-def dim_team(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_team(spark: SparkSession, source: Source) -> DataFrame:
     """One keyed row per club with its latest details."""
-    return live(spark, data_dir).dim_team
+    return live(spark, source).dim_team
 
 
-def dim_matchweek(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_matchweek(spark: SparkSession, source: Source) -> DataFrame:
     """One row per matchweek with its dates and progress."""
-    return live(spark, data_dir).dim_matchweek
+    return live(spark, source).dim_matchweek
 
 
-def fact_team_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_team_sentiment(spark: SparkSession, source: Source) -> DataFrame:
     """The stored fact: for each club and played match, the press before it, the result and running totals."""
-    return build.store(live(spark, data_dir), build.FACT)
+    return build.store(live(spark, source), build.FACT)
 
 
-def current_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_standings(spark: SparkSession, source: Source) -> DataFrame:
     """The live table with each club's record and last five results."""
-    return live(spark, data_dir).standings
+    return live(spark, source).standings
 
 
-def remaining_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+def remaining_fixtures(spark: SparkSession, source: Source) -> DataFrame:
     """The live season's fixtures that are not finished."""
-    return live(spark, data_dir).remaining
+    return live(spark, source).remaining
 
 
-def played_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def played_matches(spark: SparkSession, source: Source) -> DataFrame:
     """All past and live results under canonical names."""
-    return live(spark, data_dir).played
+    return live(spark, source).played
 
 
-def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_build(spark: SparkSession, source: Source) -> DataFrame:
     """Rebuild and check the seven built tables; per league and table, the rows and the failed column rules."""
-    return build.build_warehouse(live(spark, data_dir), FRESHNESS_CLOCK, strict=False)
+    return build.build_warehouse(live(spark, source), FRESHNESS_CLOCK, strict=False)
 
 
-def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a match model, then do the weekly run; per club, its record, coverage and title odds."""
-    warehouse = open_warehouse(spark, data_dir)
-    training.refit_model(warehouse)
-    return weekly.refresh(spark, data_dir, warehouse.output_dir, clock=RUN_CLOCK, strict=False)
+def weekly_refresh(spark: SparkSession, source: Source) -> DataFrame:
+    """The weekly run; per club, its record, coverage and title odds. A missing match model is trained first."""
+    warehouse = open_warehouse(spark, source)
+    training.ensure_model(warehouse)
+    return weekly.refresh(spark, source, warehouse.output_dir, clock=RUN_CLOCK, strict=False)

@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.operators.relational import first_per_key, loaded_since, lookup_join
 from touchline.session import task_count
@@ -32,34 +33,53 @@ class _Write(NamedTuple):
     path: str
 
 
+def _scan(spark: SparkSession, schema: StructType | str | None, *paths: str) -> DataFrame:
+    return (spark.read.schema(schema) if schema else spark.read).parquet(*paths)
+
+
+class _InputFolder(NamedTuple):
+    spark: SparkSession
+    folder: str
+
+    def exists(self, table: Table) -> bool:
+        return self._find(table) is not None
+
+    def read(self, table: Table, missing_ok: bool) -> DataFrame:
+        path = self._find(table)
+        if path is None and missing_ok:
+            return self.spark.createDataFrame([], table.schema).where("false")
+        if path is None:
+            raise MissingTable(f"table {table.name} has not been written and is not in {self.folder}")
+        if path.endswith(".csv"):
+            return csv_files.read_table(self.spark, path, table)
+        return _scan(self.spark, table.schema, path)
+
+    def _find(self, table: Table) -> str | None:
+        paths = (f"{self.folder}/{table.name}.{extension}" for extension in ("parquet", "csv"))
+        return next((path for path in paths if filesystem.exists(self.spark, path)), None)
+
+
 class Warehouse:
     """The tables of a deployment.
 
-    A table is read from `output_dir` once a job has written it, and until then from
-    `<input_dir>/<table>.parquet`, which is never changed. Tables that are kept by hand may be
-    supplied as `<table>.csv` with a header instead. Without `output_dir` nothing can be written.
+    A table is read from `output_dir` once a job has written it, and until then from `source`,
+    which is never changed. That is another warehouse, or a folder of `<table>.parquet`; tables
+    kept by hand may be `<table>.csv` with a header. Without `output_dir` nothing can be written.
     """
 
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
+    def __init__(self, spark: SparkSession, source: "Source", output_dir: str | None = None):
         self.spark = spark
-        self.input_dir = str(input_dir)
+        self.source = source if isinstance(source, Warehouse) else _InputFolder(spark, str(source))
         self.output_dir = output_dir and str(output_dir)
 
     def exists(self, table: Table) -> bool:
         """Whether `table` has been written or supplied."""
-        return bool(self._current_writes(table)) or self._supplied(table) is not None
+        return bool(self._current_writes(table)) or self.source.exists(table)
 
     def read(self, table: Table, missing_ok: bool = False) -> DataFrame:
         """The rows of `table` now; later writes do not change the returned DataFrame."""
         writes = self._current_writes(table)
-        if writes:
-            return self._combine(table, writes)
-        if path := self._supplied(table):
-            is_text = path.endswith(".csv")
-            return csv_files.read_table(self.spark, path, table) if is_text else self._scan(table.schema, path)
-        if missing_ok:
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        raise MissingTable(f"table {table.name} is in neither {self.output_dir} nor {self.input_dir}")
+        return self._combine(table, writes) if writes else self.source.read(table, missing_ok)
 
     def read_payloads(self, table: Table) -> DataFrame:
         """A table of landed payloads, over at least as many tasks as there are cores.
@@ -74,7 +94,7 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and read it back."""
-        return self._scan(table.schema or rows.schema, self._write(table, rows, "replace"))
+        return _scan(self.spark, table.schema or rows.schema, self._write(table, rows, "replace"))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table, creating it if need be, and read it back."""
@@ -119,10 +139,6 @@ class Warehouse:
         current = self._current_writes(table)
         return [write.path for write in self._all_writes(table) if current and write < current[0]]
 
-    def _supplied(self, table: Table) -> str | None:
-        paths = (f"{self.input_dir}/{table.name}.{extension}" for extension in ("parquet", "csv"))
-        return next((path for path in paths if filesystem.exists(self.spark, path)), None)
-
     def _folder(self, table: Table) -> str:
         return f"{self.output_dir}/{table.layer}/{table.name}"
 
@@ -152,17 +168,18 @@ class Warehouse:
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         return path
 
-    def _scan(self, schema, *paths: str) -> DataFrame:
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
-
     def _combine(self, table: Table, writes: list[_Write]) -> DataFrame:
         """The rows of all `writes` whose key no later upsert names."""
         if all(write.mode != "upsert" for write in writes):
-            return self._scan(table.schema, *(write.path for write in writes))
+            return _scan(self.spark, table.schema, *(write.path for write in writes))
         schema = f"{table.schema}, _removed boolean"
-        parts = {w: self._scan(schema, w.path).withColumn("_write", F.lit(w.number)) for w in writes}
+        parts = {w: _scan(self.spark, schema, w.path).withColumn("_write", F.lit(w.number)) for w in writes}
         rows = reduce(DataFrame.union, parts.values()).where("_removed IS NOT TRUE")
         upserts = reduce(DataFrame.union, (part for w, part in parts.items() if w.mode == "upsert"))
         newest = upserts.groupBy(*table.key).agg(F.max("_write").alias("_upserted"))
         current = lookup_join(rows, newest, table.key).where("_upserted IS NULL OR _upserted <= _write")
         return current.selectExpr(*table.columns)
+
+
+# Where tables come from: a folder of input tables, or a warehouse.
+Source = str | Warehouse
