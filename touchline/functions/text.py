@@ -29,11 +29,6 @@ def distinct_words(text: str) -> str:
     return f"array_distinct(regexp_extract_all({text}, r'{_WORD}', 0))"
 
 
-def longest_word(text: str) -> str:
-    """SQL for the first of the longest words of `text`; empty if it has no word."""
-    return f"aggregate({distinct_words(text)}, '', (best, word) -> IF(length(word) > length(best), word, best))"
-
-
 def contains_words(text: str, phrase: str) -> str:
     """SQL for whether `phrase` occurs in `text` with no word character next to it. Both must be in lower case.
 

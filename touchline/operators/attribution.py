@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from touchline.functions.expressions import exprs
-from touchline.functions.text import contains_words, distinct_words, headline, longest_word
-from touchline.operators.relational import lookup_join
+from touchline.functions.text import contains_words, distinct_words, headline
+from touchline.operators.relational import first_per_key, lookup_join
 
 # The position given to the club searched for when an article names no club.
 FALLBACK_POSITION = 100_000
@@ -18,7 +18,7 @@ def mentions(articles: DataFrame, aliases: DataFrame) -> DataFrame:
     `first_pos` is where one of the club's matching aliases first occurs, even inside a longer
     word. An article that names nobody falls back on the club that was searched for.
 
-    Texts are not compared with every alias. An alias can only match if its longest word is a
+    Texts are not compared with every alias. An alias can only match if its rarest word is a
     word of the text, so an equi-join on words finds the candidates, and only those are confirmed.
     The text does not travel with every word but only with an extra, empty one, which keeps the
     shuffled bytes linear in its length and also finds the aliases that have no word.
@@ -27,12 +27,7 @@ def mentions(articles: DataFrame, aliases: DataFrame) -> DataFrame:
     words = texts.selectExpr("*", f"explode_outer(array_append({distinct_words('text')}, '')) AS word").selectExpr(
         "league", "article_url", "word", "IF(word = '', struct(text, published_at, team_name), NULL) AS article"
     )
-    anchored = aliases.where("alias <> ''").selectExpr(
-        "league",
-        f"{longest_word('lower(alias)')} AS word",
-        "struct(canonical_name, lower(alias) AS alias) AS candidate",
-    )
-    probed = lookup_join(words, anchored.distinct(), ["league", "word"]).where("word = '' OR candidate IS NOT NULL")
+    probed = lookup_join(words, _anchored(aliases), ["league", "word"]).where("word = '' OR candidate IS NOT NULL")
     regrouped = probed.groupBy("league", "article_url").agg(
         *exprs("first(article, true) AS article", "collect_list(candidate) AS candidates")
     )
@@ -48,6 +43,19 @@ def mentions(articles: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+def _anchored(aliases: DataFrame) -> DataFrame:
+    """Each distinct alias and club as a `candidate`, under the one `word` of it that the fewest aliases share."""
+    phrases = aliases.where("alias <> ''").selectExpr(
+        "league",
+        "struct(canonical_name, lower(alias) AS alias) AS candidate",
+        f"explode_outer({distinct_words('lower(alias)')}) AS word",
+    )
+    shared = phrases.selectExpr(
+        "league", "candidate", "coalesce(word, '') AS word", "count(*) OVER (PARTITION BY league, word) AS sharers"
+    )
+    return first_per_key(shared, ["league", "candidate"], "sharers, length(word) DESC, word").drop("sharers")
+
+
 def fixture_gaps(fixtures: DataFrame) -> DataFrame:
     """Each club's calendar cut at its kickoffs, with the fixtures on either side of every gap.
 

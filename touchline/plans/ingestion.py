@@ -63,10 +63,11 @@ def load_news(
     season_start: datetime = LIVE_SEASON.start,
     sources: Sequence[str] = news_feed.KINDS,
     feed: DataFrame | None = None,
+    publishers: news_feed.Publishers = news_feed.Publishers(),
 ) -> DataFrame:
     """Merge the in-season articles that `sources` found into the raw articles. `feed` defaults to all landed."""
     feed = warehouse.read_payloads(tables.NEWS_FEED) if feed is None else feed
-    entries = quarantine(warehouse, news_feed.parse(feed, sources), NEWS_FEED_REJECTS)
+    entries = quarantine(warehouse, news_feed.parse(feed, sources, publishers), NEWS_FEED_REJECTS)
     terms = names.search_terms(warehouse.read(tables.TEAM_NAME_LOOKUP))
     chosen = news_selection.choose_articles(news_selection.in_season(entries, season_start), terms)
     articles = latest_per_key(news_selection.as_raw_articles(chosen), "league", "url")
