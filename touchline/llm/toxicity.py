@@ -1,7 +1,7 @@
 """Toxicity from two Kneser-Ney language models, one of toxic and one of ordinary text.
 
-Both are interpolated word-pair models. A text's score follows from the difference of its two
-log-likelihoods per word.
+Both are interpolated word-pair models. A text is toxic if the toxic model explains it better, after
+allowing for how rare toxic text is. Its score is a logistic function of that lead per word.
 
 Toxic text is scarce, so two models with separate counts would differ mostly by chance. Here a word
 pair has counts of its own in each class only if it is clearly more common in toxic text. Any other
@@ -13,7 +13,7 @@ Words are runs of letters and digits in lower case. A null text or one without w
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -23,11 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm import texts
-from touchline.llm.columns import sigmoid, with_fields
+from touchline.llm.columns import with_fields
 from touchline.llm.stages import stage
 
-# Calibration sees log-likelihood ratios on a grid of this step, which has at most 2 * 10 / 0.001 points.
-_RATIO_STEP, _RATIO_LIMIT = 0.001, 10
+_SCORES = "ordinary_log_likelihood double, toxic_log_likelihood double, score double"
 
 
 @dataclass(frozen=True)
@@ -37,7 +36,7 @@ class ToxicitySettings:
     At most `max_labelled` ids of each class are learned from, picked by hash. The models hold at most
     `max_entries` words and as many pairs; the mass of the rest goes to the backoff. An expression is
     clearly toxic if its counts show, with `evidence` nats to spare, more than `odds_ratio` times the
-    usual odds of standing in toxic text.
+    usual odds of standing in toxic text. `sharpness` is the log-odds of the score per nat of lead.
     """
 
     max_labelled: int = 20_000
@@ -45,6 +44,7 @@ class ToxicitySettings:
     discount: float = 0.75
     odds_ratio: float = 4.0
     evidence: float = 4.0
+    sharpness: float = 100.0
     seed: int = 0
 
 
@@ -57,20 +57,26 @@ class ToxicityModel:
     backoff_weight: np.ndarray
     pairs: np.ndarray
     pair_probability: np.ndarray
-    slope: float = 0.0
-    intercept: float = -10.0
+    log_prior_odds: float
+    sharpness: float
 
-    def log_likelihoods(self, batch: pa.Array) -> pa.StructArray:
-        """Per text the mean log-probability of its words under each model, or nulls if it has none."""
+    def score(self, batch: pa.Array) -> pa.StructArray:
+        """Per text the mean log-probability of its words under each model, null if it has none, and the score."""
         words, (word, previous) = _with_predecessors(batch, 1)
         known = pd.Index(self.words)
         word_at, previous_at = known.get_indexer(word), known.get_indexer(previous)
         pair_at = pd.Index(self.pairs).get_indexer(_pair_key(previous_at, word_at))
-        owners, means = words.text_numbers(), []
-        for own, weight, lower in zip(self.pair_probability, self.backoff_weight, self.word_probability):
-            sums = np.bincount(owners, np.log(own[pair_at] + weight[previous_at] * lower[word_at]), len(batch))
-            means.append(pa.array(sums / np.maximum(words.per_text, 1), mask=words.per_text == 0))
-        return texts.records(ordinary_log_likelihood=means[0], toxic_log_likelihood=means[1])
+        ordinary, toxic = (
+            np.bincount(words.text_numbers(), np.log(own[pair_at] + weight[previous_at] * lower[word_at]), len(batch))
+            for own, weight, lower in zip(self.pair_probability, self.backoff_weight, self.word_probability)
+        )
+        wordless, length = words.per_text == 0, np.maximum(words.per_text, 1)
+        lead = (toxic - ordinary + self.log_prior_odds) / length
+        return texts.records(
+            ordinary_log_likelihood=pa.array(ordinary / length, mask=wordless),
+            toxic_log_likelihood=pa.array(toxic / length, mask=wordless),
+            score=np.where(wordless, 0, np.exp(-np.logaddexp(0, -self.sharpness * lead))),
+        )
 
 
 def fit(
@@ -95,14 +101,13 @@ def fit(
 
     contexts = examples.mapInArrow(_word_triples, "toxic boolean, before long, previous long, word long").distinct()
     pairs = stage(contexts.groupBy("previous", "word").agg(*_by_class(F.col("toxic"), ~F.col("toxic"))))
-    return _calibrated(_estimate(pairs, settings), examples)
+    return _estimate(pairs, settings)
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """`docs` with both log-likelihoods per word, a `score` from 0 to 1, and `predicted`: 1 from 0.5 on."""
-    scored = _with_likelihoods(docs, model, text)
-    probability = F.coalesce(sigmoid(model.slope * _log_ratio() + model.intercept), F.lit(0.0))
-    return scored.withColumn("score", probability).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    scored = with_fields(docs, texts.text_function(model.score, _SCORES)(text))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -111,15 +116,6 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text") -> Dat
     return score(packed, model).where("predicted = 0").select("row.*")
 
 
-def _with_likelihoods(docs: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
-    both = texts.text_function(model.log_likelihoods, "ordinary_log_likelihood double, toxic_log_likelihood double")
-    return with_fields(docs, both(text))
-
-
-def _log_ratio() -> Column:
-    return F.col("toxic_log_likelihood") - F.col("ordinary_log_likelihood")
-
-
 def _with_predecessors(batch: pa.Array, depth: int) -> tuple[texts.Words, list[np.ndarray]]:
     """The hash of each word and of the `depth` words before it, which are 0 at the start of a text."""
     words = texts.split_words(batch, texts.ASCII_NON_ALPHANUMERIC)
@@ -148,12 +144,13 @@ def _pair_key(previous_at: np.ndarray, word_at: np.ndarray) -> np.ndarray:
     return (previous_at + 1) << 32 | (word_at + 1)
 
 
-def _entries(counts: DataFrame, key: list[str], settings: ToxicitySettings) -> tuple[pd.DataFrame, float]:
-    """The rows of `counts` that the models keep, and the sum of all counts.
+def _entries(counts: DataFrame, key: list[str], settings: ToxicitySettings) -> tuple[pd.DataFrame, int, int]:
+    """The rows of `counts` that the models keep, and the sums of all toxic and of all ordinary counts.
 
     Clearly toxic rows have a `lift` per class, by which the shared count is multiplied; other rows have nulls.
     """
-    toxic, ordinary = (max(total or 0, 1) for total in counts.agg(F.sum("toxic"), F.sum("ordinary")).first())
+    sums = [total or 0 for total in counts.agg(F.sum("toxic"), F.sum("ordinary")).first()]
+    toxic, ordinary = (max(total, 1) for total in sums)
     total, bar = toxic + ordinary, settings.odds_ratio * toxic / (settings.odds_ratio * toxic + ordinary)
     judged = counts.selectExpr(
         "*",
@@ -165,20 +162,20 @@ def _entries(counts: DataFrame, key: list[str], settings: ToxicitySettings) -> t
         f"if(clear, share * {total / toxic}D, NULL) AS toxic_lift",
     )
     kept = judged.orderBy(F.desc("clear"), F.desc("shared"), *key).limit(settings.max_entries)
-    return stage(kept).drop("toxic", "ordinary", "share", "clear").toArrow().to_pandas(), total
+    return stage(kept).drop("toxic", "ordinary", "share", "clear").toArrow().to_pandas(), *sums
 
 
 def _estimate(pair_counts: DataFrame, settings: ToxicitySettings) -> ToxicityModel:
     roles = "stack(2, word, toxic > 0, ordinary > 0, 0L, previous, false, false, toxic + ordinary)"
     by_word = pair_counts.selectExpr(f"{roles} AS (word, toxic, ordinary, followers)").groupBy("word")
     word_counts = by_word.agg(*_by_class(F.col("toxic"), F.col("ordinary")), F.sum("followers").alias("followers"))
-    words, word_total = _entries(stage(word_counts), ["word"], settings)
-    pairs, _ = _entries(pair_counts, ["previous", "word"], settings)
+    words, *word_sums = _entries(stage(word_counts), ["word"], settings)
+    pairs, toxic, ordinary = _entries(pair_counts, ["previous", "word"], settings)
     lifts, known = ["ordinary_lift", "toxic_lift"], pd.Index(words["word"])
 
     word_lift, shared = words[lifts].fillna(1.0).to_numpy().T, words["shared"].to_numpy()
     counts = word_lift * shared
-    own = np.maximum(counts - settings.discount, 0) / (word_total + (counts - shared).sum(axis=1, keepdims=True))
+    own = np.maximum(counts - settings.discount, 0) / (sum(word_sums) + (counts - shared).sum(axis=1, keepdims=True))
     word_probability = _with_unknown(own, 0) + (1 - own.sum(axis=1, keepdims=True)) / (len(words) + 1)
 
     pairs = pairs[pairs["previous"].isin(known) & pairs["word"].isin(known)]
@@ -197,33 +194,11 @@ def _estimate(pair_counts: DataFrame, settings: ToxicitySettings) -> ToxicityMod
         backoff_weight=_with_unknown(1 - per_previous(own), 1),
         pairs=_pair_key(previous_at, word_at),
         pair_probability=_with_unknown(own, 0),
+        # A text without evidence counts as ordinary, even if most of the labelled text is toxic.
+        log_prior_odds=min(np.log(toxic / ordinary), -1.0) if toxic and ordinary else -np.inf,
+        sharpness=settings.sharpness,
     )
 
 
 def _with_unknown(values: np.ndarray, unknown: float) -> np.ndarray:
     return np.pad(values.astype(float), [(0, 0), (0, 1)], constant_values=unknown)
-
-
-def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
-    """`model` with Platt's logistic curve from the log-likelihood ratio to the chance of being toxic."""
-    ratio = F.round(F.least(F.greatest(_log_ratio(), F.lit(-_RATIO_LIMIT)), F.lit(_RATIO_LIMIT)) / _RATIO_STEP)
-    scored = _with_likelihoods(examples, model, "text").withColumn("worded", _log_ratio().isNotNull())
-    grid = scored.groupBy((ratio * _RATIO_STEP).alias("ratio"))
-    grid = grid.agg(*_by_class(F.expr("worded AND toxic"), F.expr("worded AND !toxic"))).toArrow().sort_by("ratio")
-    ratios, toxic, ordinary = (column.to_numpy() for column in grid.columns)
-    if not toxic.sum() or not ordinary.sum():
-        return model
-
-    rows, design = toxic + ordinary, np.column_stack([ratios, np.ones(len(ratios))])
-    wanted = toxic * (toxic.sum() + 1) / (toxic.sum() + 2) + ordinary / (ordinary.sum() + 2)
-
-    def loss(curve: np.ndarray) -> float:
-        return rows @ np.logaddexp(0, design @ curve) - wanted @ design @ curve
-
-    curve = np.zeros(2)
-    for _ in range(50):
-        chance = 0.5 + 0.5 * np.tanh(design @ curve / 2)
-        curvature = design.T * (rows * chance * (1 - chance)) @ design + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (wanted - rows * chance))
-        curve = min((curve + step / 2**halvings for halvings in range(12)), key=loss)
-    return replace(model, slope=float(curve[0]), intercept=float(curve[1]))
