@@ -9,11 +9,14 @@ pair backs off to the count that the classes share, divided between them like it
 word that is not clearly toxic has the shared count in both. At both levels an expression is counted
 once per distinct word before it, so that copies and boilerplate weigh as much as one document.
 
-Words are runs of letters and digits in lower case. A null text or one without words scores 0.
+Words are runs of letters and digits in lower case. Those that begin with a clearly toxic stem are
+read as one word, so that rare and unseen forms of it share their counts. A null text or one without
+words scores 0.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -28,6 +31,11 @@ from touchline.llm.stages import stage
 
 _SCORES = "ordinary_log_likelihood double, toxic_log_likelihood double, score double"
 
+MAX_STEMS = 2000
+_SHORTEST_STEM, _LONGEST_STEM = 3, 10
+# One form of a stem counts as toxic at most this often, so that it takes several forms to make a stem.
+_USES_PER_FORM = 3
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
@@ -52,6 +60,7 @@ class ToxicitySettings:
 class ToxicityModel:
     """The two models. Probabilities have a row per class, ordinary first, and a last column for the unknown."""
 
+    stems: Sequence[str]
     words: np.ndarray
     word_probability: np.ndarray
     backoff_weight: np.ndarray
@@ -62,7 +71,7 @@ class ToxicityModel:
 
     def score(self, batch: pa.Array) -> pa.StructArray:
         """Per text the mean log-probability of its words under each model, null if it has none, and the score."""
-        words, (word, previous) = _with_predecessors(batch, 1)
+        words, (word, previous) = _with_predecessors(batch, self.stems, 1)
         known = pd.Index(self.words)
         word_at, previous_at = known.get_indexer(word), known.get_indexer(previous)
         pair_at = pd.Index(self.pairs).get_indexer(_pair_key(previous_at, word_at))
@@ -99,9 +108,10 @@ def fit(
     examples = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     examples = examples.join(F.broadcast(stage(toxic.union(ordinary))), "id").drop("id")
 
-    contexts = examples.mapInArrow(_word_triples, "toxic boolean, before long, previous long, word long").distinct()
-    pairs = stage(contexts.groupBy("previous", "word").agg(*_by_class(F.col("toxic"), ~F.col("toxic"))))
-    return _estimate(pairs, settings)
+    stems = _toxic_stems(examples, settings)
+    triples = examples.mapInArrow(partial(_word_triples, stems), "toxic boolean, before long, previous long, word long")
+    pairs = stage(triples.distinct().groupBy("previous", "word").agg(*_by_class(F.col("toxic"), ~F.col("toxic"))))
+    return _estimate(pairs, stems, settings)
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -116,11 +126,18 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text") -> Dat
     return score(packed, model).where("predicted = 0").select("row.*")
 
 
-def _with_predecessors(batch: pa.Array, depth: int) -> tuple[texts.Words, list[np.ndarray]]:
-    """The hash of each word and of the `depth` words before it, which are 0 at the start of a text."""
+def _spelled_words(batch: pa.Array) -> tuple[texts.Words, pa.Array]:
+    """The words of `batch`, and their vocabulary in lower case and without punctuation beyond ASCII too."""
     words = texts.split_words(batch, texts.ASCII_NON_ALPHANUMERIC)
-    spelled = [word.decode(errors="replace") for word in words.vocabulary.to_numpy(False)]
-    plain = pc.replace_substring_regex(pc.utf8_lower(pa.array(spelled, pa.string())), r"[^\pL\pN\pM]", "")
+    spelled = pa.array([word.decode(errors="replace") for word in words.vocabulary.to_numpy(False)], pa.string())
+    return words, pc.replace_substring_regex(pc.utf8_lower(spelled), r"[^\pL\pN\pM]", "")
+
+
+def _with_predecessors(batch: pa.Array, stems: Sequence[str], depth: int) -> tuple[texts.Words, list[np.ndarray]]:
+    """The hash of each word and of the `depth` words before it, which are 0 at the start of a text."""
+    words, plain = _spelled_words(batch)
+    if stems:
+        plain = pc.replace_substring_regex(plain, f"^({'|'.join(stems)}).+", r"\1-")
     columns = [texts.hash_words(plain.cast(pa.binary())).view(np.int64)[words.ids]]
     for _ in range(depth):
         columns.append(np.roll(columns[-1], 1))
@@ -128,10 +145,19 @@ def _with_predecessors(batch: pa.Array, depth: int) -> tuple[texts.Words, list[n
     return words, columns
 
 
-def _word_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in texts.slices(batch["text"]):
+            words, plain = _spelled_words(batch["text"][rows])
+            is_toxic = np.repeat(batch["toxic"][rows], words.per_text)
+            toxic, ordinary = (np.bincount(words.ids[side], minlength=len(plain)) for side in (is_toxic, ~is_toxic))
+            yield pa.record_batch({"word": plain, "toxic": toxic, "ordinary": ordinary})
+
+
+def _word_triples(stems: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in texts.slices(batch["text"]):
-            words, (word, previous, before) = _with_predecessors(batch["text"][rows], 2)
+            words, (word, previous, before) = _with_predecessors(batch["text"][rows], stems, 2)
             toxic = batch["toxic"][rows].take(words.text_numbers())
             yield pa.record_batch({"toxic": toxic, "before": before, "previous": previous, "word": word})
 
@@ -144,15 +170,18 @@ def _pair_key(previous_at: np.ndarray, word_at: np.ndarray) -> np.ndarray:
     return (previous_at + 1) << 32 | (word_at + 1)
 
 
-def _entries(counts: DataFrame, key: list[str], settings: ToxicitySettings) -> tuple[pd.DataFrame, int, int]:
-    """The rows of `counts` that the models keep, and the sums of all toxic and of all ordinary counts.
+def _class_sums(counts: DataFrame) -> list[int]:
+    return [total or 0 for total in counts.agg(F.sum("toxic"), F.sum("ordinary")).first()]
+
 
-    Clearly toxic rows have a `lift` per class, by which the shared count is multiplied; other rows have nulls.
+def _judged(counts: DataFrame, sums: Sequence[int], settings: ToxicitySettings) -> DataFrame:
+    """Add the `shared` count and whether the expression is `clear`ly toxic, by a likelihood-ratio test.
+
+    Clear rows have a `lift` per class, by which the shared count is multiplied; other rows have nulls.
     """
-    sums = [total or 0 for total in counts.agg(F.sum("toxic"), F.sum("ordinary")).first()]
     toxic, ordinary = (max(total, 1) for total in sums)
     total, bar = toxic + ordinary, settings.odds_ratio * toxic / (settings.odds_ratio * toxic + ordinary)
-    judged = counts.selectExpr(
+    return counts.selectExpr(
         "*",
         "toxic + ordinary AS shared",
         "toxic / greatest(shared, 1) AS share",
@@ -161,11 +190,29 @@ def _entries(counts: DataFrame, key: list[str], settings: ToxicitySettings) -> t
         f"if(clear, (1 - share) * {total / ordinary}D, NULL) AS ordinary_lift",
         f"if(clear, share * {total / toxic}D, NULL) AS toxic_lift",
     )
+
+
+def _toxic_stems(examples: DataFrame, settings: ToxicitySettings) -> list[str]:
+    """The clearly toxic beginnings of words, longest first."""
+    uses = examples.mapInArrow(_word_uses, "word string, toxic long, ordinary long").groupBy("word")
+    forms = stage(uses.agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
+    cuts = forms.selectExpr("*", f"explode(sequence({_SHORTEST_STEM}, {_LONGEST_STEM})) AS letters")
+    by_stem = cuts.where("letters < length(word)").groupBy(F.expr("left(word, letters) AS stem"))
+    stems = by_stem.agg(F.expr(f"sum(least(toxic, {_USES_PER_FORM})) AS toxic"), F.sum("ordinary").alias("ordinary"))
+    clear = _judged(stems, _class_sums(forms), settings).where("clear")
+    chosen = clear.orderBy(F.desc("toxic"), "stem").limit(MAX_STEMS).collect()
+    return sorted((row["stem"] for row in chosen), key=len, reverse=True)
+
+
+def _entries(counts: DataFrame, key: list[str], settings: ToxicitySettings) -> tuple[pd.DataFrame, int, int]:
+    """The rows of `counts` that the models keep, and the sums of all toxic and of all ordinary counts."""
+    sums = _class_sums(counts)
+    judged = _judged(counts, sums, settings)
     kept = judged.orderBy(F.desc("clear"), F.desc("shared"), *key).limit(settings.max_entries)
     return stage(kept).drop("toxic", "ordinary", "share", "clear").toArrow().to_pandas(), *sums
 
 
-def _estimate(pair_counts: DataFrame, settings: ToxicitySettings) -> ToxicityModel:
+def _estimate(pair_counts: DataFrame, stems: Sequence[str], settings: ToxicitySettings) -> ToxicityModel:
     roles = "stack(2, word, toxic > 0, ordinary > 0, 0L, previous, false, false, toxic + ordinary)"
     by_word = pair_counts.selectExpr(f"{roles} AS (word, toxic, ordinary, followers)").groupBy("word")
     word_counts = by_word.agg(*_by_class(F.col("toxic"), F.col("ordinary")), F.sum("followers").alias("followers"))
@@ -189,6 +236,7 @@ def _estimate(pair_counts: DataFrame, settings: ToxicitySettings) -> ToxicityMod
     totals = words["followers"].to_numpy() + per_previous(counts - shared)
     own = np.maximum(counts - settings.discount, 0) / totals[:, previous_at].clip(settings.discount)
     return ToxicityModel(
+        stems=stems,
         words=known.to_numpy(),
         word_probability=word_probability,
         backoff_weight=_with_unknown(1 - per_previous(own), 1),
