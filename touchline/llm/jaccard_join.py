@@ -2,9 +2,13 @@
 
 Shingles are ordered by their document frequency in the whole table, rarest first. Two sets that
 need `o` shingles in common share at least `m` among the first `size - o + m` of each. So a longer
-prefix costs more join rows, but may ask for more matches and leaves fewer pairs to verify. Each
+prefix has more matches to count, but may ask for more of them and leaves fewer pairs to verify. Each
 document picks the `m` with the lowest estimated cost.
 
+Two sets meet in the bucket of a prefix shingle that they share. A bucket is named by its anchor, the
+most typical set with that shingle, so that a group of near copies needs few buckets for all its
+shingles. Buckets are cut into bounded tiles, and pairs are counted and verified inside these tasks.
+
 Words are runs between ASCII white space, with A to Z in lower case. A text with fewer words than a
 shingle has one shingle of all its words; a null or blank text has none and links with nothing.
 Shingles are compared by 64-bit hashes. Ids are whole numbers. A row without an id links with
@@ -23,14 +27,16 @@ from pyspark.sql import functions as F
 
 from touchline.llm import texts
 from touchline.llm.columns import unused_name
-from touchline.llm.components import connected_components
+from touchline.llm.components import connected_components, merge_labels
 from touchline.llm.stages import salted_join, stage
 from touchline.session import task_count
 
-# Verifying a pair costs about this many join rows per shingle.
+# Verifying a pair costs about as much per shingle as counting this many prefix matches.
 _VERIFY_COST = 0.1
-_PROFILE = """id long, size long, digest binary, matches long, rarity double, unshared long,
-    prefix array<long>, shared array<long>"""
+# A set fills a tile as if it had at least this many shingles, which bounds the pairs in the tile.
+_LEAST_WEIGHT = 1000
+_SHINGLES_AT_ONCE = 4096
+_PROFILE = "id long, size long, digest binary, matches long, rarity double, shared array<long>"
 
 
 @dataclass(frozen=True)
@@ -38,45 +44,46 @@ class JoinSettings:
     """Sets of `shingle_words`-word shingles link if they share at least `percent` of their union.
 
     The other settings change the work but never the result: the most matches that a prefix may ask
-    for, the bytes of text that a task shingles at once, and the rows per side of one cell of the join.
+    for, the bytes of text that a task shingles at once, and the shingles on each side of a tile.
     """
 
     shingle_words: int = 5
     percent: int = 80
     max_matches: int = 8
     block_bytes: int = 6 << 20
-    cell_rows: int = 250
+    tile_shingles: int = 250_000
 
     def __post_init__(self):
-        if not 0 < self.percent <= 100 or min(self.shingle_words, self.max_matches, self.cell_rows) < 1:
+        if not 0 < self.percent <= 100 or min(self.shingle_words, self.max_matches, self.tile_shingles) < 1:
             raise ValueError("percent must be 1 to 100, and all counts at least 1")
 
+    def least_overlap(self, size: np.ndarray) -> np.ndarray:
+        """The fewest shingles that a set of `size` shares with any set that it links with."""
+        return (size * self.percent + 99) // 100
+
 
 def components(
     docs: DataFrame, settings: JoinSettings = JoinSettings(), id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Per row: its id, `n_shingles`, and `component_id`, the smallest id that links lead to.
 
-    Documents that are known to be connected are not compared. While large groups would make the join
-    quadratic, it first runs against one central document per shingle, which connects such a group
-    in linear work. The full join then covers all pairs that are still apart.
+    Each part of a bucket is first joined with itself and the anchor, which connects a large group of
+    near copies in linear work. Different parts are then joined too, except for the pairs that both
+    lie in the bucket's largest component by then.
     """
     profiles = _profiles(docs, settings, id_column, text)
-    prefixes, members = _distinct_sets(profiles)
-    known = docs.sparkSession.range(0).selectExpr("id", "id AS component")
-    before = math.inf
-    while True:
-        postings = _postings(prefixes, known, settings)
-        contested = stage(_contested_shingles(postings))
-        postings = salted_join(postings, contested, "shingle", "id")
-        work, holders = (total or 0 for total in contested.agg(F.sum("work"), F.sum("holders")).first())
-        if work <= holders or work > before / 2:
-            break
-        found = _verified(_hits_on_anchors(postings), profiles, settings)
-        known, before = connected_components(found.select("left", "right").union(known)), work
-
-    found = _verified(_hits_across_components(postings, settings), profiles, settings)
-    known = connected_components(found.select("left", "right").union(known).union(members))
+    sets, copies = _distinct_sets(profiles, settings)
+    members = _bucket_members(sets, settings)
+    crowded = stage(members.groupBy("bucket").agg(_parts(F.lit(True), settings).alias("parts")).where("parts > 1"))
+
+    own_parts = "explode(if(number = bucket, sequence(0, parts - 1), array(pmod(xxhash64(number), parts)))) AS part"
+    in_parts = salted_join(members, crowded, "bucket", "number", "left").fillna({"parts": 1})
+    alone = in_parts.selectExpr("number", "bucket", own_parts).withColumn("partner", F.col("part"))
+    known = connected_components(_links(alone, sets, settings, spanning=True).union(copies))
+    if not crowded.isEmpty():
+        labelled = salted_join(members, crowded, "bucket", "number").join(known, "id", "left")
+        tiles = _tiles_across_components(labelled.withColumn("component", F.coalesce("component", "id")), settings)
+        known = connected_components(_links(tiles, sets, settings, spanning=True).union(known))
     return profiles.join(known, "id", "left").select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
@@ -92,11 +99,9 @@ def similar_pairs(
     A set is named by the smallest id that has it, and `left` is the smaller of two. A group of near
     copies has quadratically many links; `components` avoids them.
     """
-    profiles = _profiles(docs, settings, id_column, text)
-    prefixes, members = _distinct_sets(profiles)
-    postings = _postings(prefixes, prefixes.selectExpr("id", "id AS component").limit(0), settings)
-    postings = salted_join(postings, stage(_contested_shingles(postings)), "shingle", "id")
-    return _verified(_hits_across_components(postings, settings), profiles, settings), members
+    sets, copies = _distinct_sets(_profiles(docs, settings, id_column, text), settings)
+    tiles = _tiles_across_components(_bucket_members(sets, settings).withColumn("component", F.col("id")), settings)
+    return _links(tiles, sets, settings, spanning=False).distinct(), copies
 
 
 def drop_near_duplicates(
@@ -112,7 +117,7 @@ def drop_near_duplicates(
 
 
 def _profiles(docs: DataFrame, settings: JoinSettings, id_column: str, text: str) -> DataFrame:
-    """Per row its set size and, if enough of its shingles occur elsewhere to allow a link, those and its prefix.
+    """Per row its set size and, if enough of its shingles occur elsewhere to allow a link, those in order.
 
     Frequencies are counted over all documents. Each block of documents sends one count per distinct
     shingle to the bucket of that shingle and gets the totals back, so a shingle that is in every
@@ -180,7 +185,7 @@ def _describe_block(block: pa.Table, totals: np.ndarray, settings: JoinSettings)
     hashes, frequency = shingles[numbers].view(np.int64), totals[numbers]
     size = np.bincount(owners, minlength=len(block))
     unshared = np.bincount(owners[frequency == 1], minlength=len(block))
-    least_overlap = -(-size * settings.percent // 100)
+    least_overlap = settings.least_overlap(size)
     may_link = (size > 0) & (size - unshared >= least_overlap) & block["id"].is_valid().to_numpy()
     sets = np.split(hashes, np.cumsum(size)[:-1])
 
@@ -191,7 +196,6 @@ def _describe_block(block: pa.Table, totals: np.ndarray, settings: JoinSettings)
     matches = np.zeros(len(block), np.int64)
     of_linkable = (values[may_link] for values in (firsts, spare, least_overlap, size))
     matches[may_link] = _cheapest_matches(frequency[listed], *of_linkable, settings.max_matches)
-    longest_prefix = np.where(may_link, np.minimum(spare + settings.max_matches, shared), 0)
     digests = [xxhash.xxh3_128_digest(members) if wanted else None for members, wanted in zip(sets, may_link)]
     return pa.table(
         {
@@ -200,8 +204,6 @@ def _describe_block(block: pa.Table, totals: np.ndarray, settings: JoinSettings)
             "digest": pa.array(digests, pa.binary()),
             "matches": matches,
             "rarity": np.bincount(owners, 1 / frequency, len(block)) / np.maximum(size, 1),
-            "unshared": unshared,
-            "prefix": texts.lists(hashes[listed][texts.ranges(firsts, longest_prefix)], longest_prefix),
             "shared": texts.lists(hashes[listed], shared),
         }
     )
@@ -212,8 +214,8 @@ def _cheapest_matches(
 ) -> np.ndarray:
     """How many prefix matches each document should ask for.
 
-    The prefix for `m` matches has `spare + m` shingles. It meets at most as many join rows as these
-    have other holders, and at most one in `m` of those rows makes a candidate.
+    The prefix for `m` matches has `spare + m` shingles. It has at most as many matches to count as these
+    have other holders, and at most one in `m` of those makes a candidate.
     """
     others = np.append(0, np.cumsum(frequency - 1, dtype=np.float64))
     options = np.minimum(np.arange(1, most + 1), overlap[:, None])
@@ -222,103 +224,120 @@ def _cheapest_matches(
     return cost.argmin(axis=1) + 1
 
 
-def _distinct_sets(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The prefix of each distinct set that may link, and `(id, representative)` of its further copies."""
+def _distinct_sets(profiles: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
+    """Each distinct set that may link, with a number and its shortest prefix, and `(id, representative)` of copies."""
     linkable = profiles.where("digest IS NOT NULL")
-    same_set = linkable.groupBy("digest", "size", "matches", "rarity", "unshared", "prefix")
-    prefixes = stage(same_set.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    copied = prefixes.where("copies > 1").selectExpr("digest", "id AS representative")
-    members = salted_join(linkable.select("id", "digest"), copied, "digest", "id")
-    return prefixes, members.select("id", "representative").where("id <> representative")
-
-
-def _postings(prefixes: DataFrame, known: DataFrame, settings: JoinSettings) -> DataFrame:
-    """One row per document and prefix shingle.
-
-    A document `probes` with the prefix it chose. It is `indexed` for the longest prefix that another
-    may choose, but only for documents at least as large, with which it needs a greater overlap.
-    """
-    percent = settings.percent
-    exploded = prefixes.join(known, "id", "left").select("*", F.posexplode("prefix").alias("offset", "shingle"))
-    return exploded.selectExpr(
-        *("shingle", "id", "size", "matches", "rarity"),
-        "coalesce(component, id) AS component",
-        "size - unshared - offset AS remaining",
-        f"100 * (remaining + matches - 1) >= {percent} * size AS probes",
-        f"{100 + percent} * (remaining + {settings.max_matches - 1}) >= {2 * percent} * size AS indexed",
+    same_set = linkable.groupBy("digest", "size", "matches", "rarity", "shared")
+    sets = stage(
+        same_set.agg(F.min("id").alias("id"), F.count("*").alias("copies")).selectExpr(
+            "*",
+            "monotonically_increasing_id() AS number",
+            f"slice(shared, 1, size(shared) - (size * {settings.percent} + 99) div 100 + 1) AS prefix",
+        )
     )
+    copied = sets.where("copies > 1").selectExpr("digest", "id AS representative")
+    copies = salted_join(linkable.select("id", "digest"), copied, "digest", "id")
+    return sets, copies.select("id", "representative").where("id <> representative")
 
 
-def _contested_shingles(postings: DataFrame) -> DataFrame:
-    """The shingles that can still connect two components.
+def _bucket_members(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """`(bucket, number, id, size)` for the buckets of each set.
 
-    Each comes with its `main` component, the join rows that the others cause (`work`), and an
-    `anchor`: its most central holder outside a main component that has formed already.
+    The first shingle that two linked sets share lies in the shortest prefix of both. In the smaller
+    set it lies `early` enough to leave the overlap that a set of equal size would need.
     """
-    per_component = postings.groupBy("shingle", "component").agg(
-        F.count("*").alias("holders"),
-        F.count_if("probes").alias("probing"),
-        F.count_if("indexed").alias("listed"),
-        F.min(F.struct("rarity", "id", "size", "remaining", "component")).alias("central"),
+    early = f"{100 + settings.percent} * (remaining - offset) >= {2 * settings.percent} * size"
+    remaining = f"size(prefix) + (size * {settings.percent} + 99) div 100 - 1 AS remaining"
+    postings = sets.selectExpr("number", "id", "size", "rarity", remaining, "posexplode(prefix) AS (offset, shingle)")
+    anchors = postings.groupBy("shingle").agg(
+        F.expr(f"count(*) > 1 AND any({early}) AS may_link"), F.expr("min(struct(rarity, number)).number AS bucket")
     )
-    per_shingle = per_component.groupBy("shingle").agg(
-        *(F.sum(name).alias(name) for name in ("holders", "probing", "listed")),
-        F.max(F.struct("holders", "component", "probing", "listed")).alias("main"),
-        F.min_by("central", F.struct(F.col("holders") > 1, "central")).alias("anchor"),
+    in_buckets = salted_join(postings, anchors.where("may_link"), "shingle", "number")
+    return stage(in_buckets.select("bucket", "number", "id", "size").distinct())
+
+
+def _parts(counted: Column, settings: JoinSettings) -> Column:
+    """Into how many parts the `counted` sets of a group must be cut."""
+    weight = F.when(counted, F.greatest("size", F.lit(_LEAST_WEIGHT))).otherwise(0)
+    return F.ceil(F.sum(weight) / settings.tile_shingles)
+
+
+def _tiles_across_components(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each member's `part`, once per `partner`. The parts of a bucket's main component come last and never meet."""
+    members = stage(members)
+    sizes = members.groupBy("bucket", "component").count()
+    mains = sizes.groupBy("bucket").agg(F.expr("max(struct(count, component)).component AS main"))
+    marked = stage(salted_join(members, mains, "bucket", "number").selectExpr("*", "component = main AS inside"))
+    own, others = _parts(F.col("inside"), settings), _parts(~F.col("inside"), settings)
+    parts = marked.groupBy("bucket").agg(own.alias("own"), others.alias("others"))
+    return salted_join(marked, parts.where("others > 0"), "bucket", "number").selectExpr(
+        "number",
+        "bucket",
+        "if(inside, others, 0) + pmod(xxhash64(number), if(inside, own, others)) AS part",
+        "explode(sequence(0, others + if(inside, 0, own) - 1)) AS partner",
     )
-    work = "double(probing) * listed - double(main.probing) * main.listed AS work"
-    return per_shingle.selectExpr("*", work).where("work > 0")
 
 
-def _hits_on_anchors(postings: DataFrame) -> DataFrame:
-    """Each probing shingle against its anchor alone."""
-    apart = postings.where("probes AND component <> anchor.component")
-    return apart.select(F.struct("id", "size", "remaining", "matches").alias("probe"), F.col("anchor").alias("other"))
+def _links(tiles: DataFrame, sets: DataFrame, settings: JoinSettings, spanning: bool) -> DataFrame:
+    """The links in all tiles, or, if `spanning`, no more of them than connect the same documents."""
 
+    def join(tile: pa.Table) -> pa.Table:
+        ids, (left, right, jaccard) = tile["id"].to_numpy(), _join_tile(tile, settings)
+        if spanning:
+            return pa.table({"left": ids[merge_labels(np.arange(len(ids)), left, right)], "right": ids})
+        left, right = np.sort([ids[left], ids[right]], axis=0)
+        return pa.table({"left": left, "right": right, "jaccard": jaccard})
 
-def _hits_across_components(postings: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each probing shingle against the smaller indexed documents of all other components.
+    filled = tiles.join(sets.select("number", "id", "size", "matches", "shared"), "number")
+    filled = filled.withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
+    tile = ["bucket", "low", "high"]
+    by_tile = filled.repartition(task_count(sets.sparkSession), *tile).groupBy(*tile)
+    schema = "left long, right long" if spanning else "left long, right long, jaccard double"
+    return by_tile.applyInArrow(join, schema).where("left <> right")
 
-    Members of a shingle's main component meet only outsiders, while outsiders meet everyone. Both
-    meetings are cut into a grid of cells, so that a frequent shingle spreads over many tasks.
-    """
 
-    def parts(rows: str) -> Column:
-        return F.greatest(F.ceil(F.expr(rows) / settings.cell_rows), F.lit(1))
-
-    def own(count: Column) -> Column:
-        return F.pmod(F.xxhash64("id"), count)
-
-    def every(count: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), count - 1))
-
-    down = parts("if(from_main, main.probing, probing - main.probing)")
-    across = parts("if(from_main, listed - main.listed, listed)")
-    holder, cell = F.struct("size", "id", "remaining", "matches", "component"), ["shingle", "from_main", "i", "j"]
-    probes = postings.where("probes").selectExpr("*", "component = main.component AS from_main")
-    probes = probes.select("*", own(down).alias("i"), every(across).alias("j")).select(*cell, holder.alias("probe"))
-    met_by = "explode(if(component = main.component, array(false), array(false, true))) AS from_main"
-    index = postings.where("indexed").selectExpr("*", met_by)
-    index = index.select("*", every(down).alias("i"), own(across).alias("j")).select(*cell, holder.alias("other"))
-    return probes.join(index, cell).where("probe.component <> other.component AND probe > other")
-
-
-def _verified(hits: DataFrame, profiles: DataFrame, settings: JoinSettings) -> DataFrame:
-    """`(left, right, jaccard)` of the pairs with enough prefix matches whose whole sets are similar."""
-    percent = settings.percent
-    in_both_prefixes = f"""100 * least(probe.size, other.size) >= {percent} * greatest(probe.size, other.size)
-        AND {100 + percent} * (least(probe.remaining, other.remaining) + probe.matches - 1)
-            >= {percent} * (probe.size + other.size)"""
-    pairs = hits.where(in_both_prefixes).groupBy(F.col("probe.id").alias("a"), F.col("other.id").alias("b"))
-    candidates = stage(pairs.agg(F.expr("count(*) >= min(probe.matches) AS enough")).where("enough").drop("enough"))
-
-    sets = profiles.where("digest IS NOT NULL").select("id", "size", "shared")
-    with_one = salted_join(candidates, sets.toDF("a", "size_a", "shared_a"), "a", "b")
-    with_both = salted_join(with_one, sets.toDF("b", "size_b", "shared_b"), "b", "a")
-    measured = with_both.selectExpr(
-        "least(a, b) AS left",
-        "greatest(a, b) AS right",
-        "bigint(size(array_intersect(shared_a, shared_b))) AS common",
-        "size_a + size_b - common AS either",
-    )
-    return measured.where(f"100 * common >= {percent} * either").selectExpr("left", "right", "common / either jaccard")
+def _join_tile(tile: pa.Table, settings: JoinSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The linked pairs of rows and their similarity.
+
+    The sets of one side probe, with the prefixes that they chose, the longest prefixes of the other side.
+    Pairs of fitting sizes with enough matches are verified on all their shingles.
+    """
+    part, size, matches = (tile[name].to_numpy() for name in ("part", "size", "matches"))
+    left, right = (np.flatnonzero(part == tile[side][0].as_py()) for side in ("low", "high"))
+    shingles, shared = pc.list_flatten(tile["shared"]).to_numpy(), pc.list_value_length(tile["shared"]).to_numpy()
+    firsts, spare = np.cumsum(shared) - shared, shared - settings.least_overlap(size)
+
+    def heads(rows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return shingles[texts.ranges(firsts[rows], lengths[rows])], lengths[rows]
+
+    matched = _overlaps(heads(left, spare + matches), heads(right, np.minimum(spare + settings.max_matches, shared)))
+    candidates = (matched >= matches[left, None]) & ((left[:, None] < right) | (part[left, None] != part[right]))
+    most = np.minimum(shared[left, None], shared[right])
+    candidates &= 100 * most >= settings.percent * (size[left, None] + size[right] - most)
+    at_left, at_right = np.nonzero(candidates)
+    left, right = left[at_left], right[at_right]
+
+    (rows, at_left), (columns, at_right) = (np.unique(side, return_inverse=True) for side in (left, right))
+    common = _overlaps(heads(rows, shared), heads(columns, shared))[at_left, at_right]
+    either = size[left] + size[right] - common
+    linked = 100 * common >= settings.percent * either
+    return left[linked], right[linked], (common / either)[linked]
+
+
+def _overlaps(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How many members each set of `left` shares with each of `right`. Both are given as members and set sizes."""
+    _, numbers = np.unique(np.concatenate([left[0], right[0]]), return_inverse=True)
+    sides = np.split(numbers, [len(left[0])])
+    in_both = np.logical_and(*(np.bincount(side, minlength=len(numbers)) for side in sides))
+    slab, column = np.divmod(np.where(in_both, np.cumsum(in_both) - 1, -1), _SHINGLES_AT_ONCE)
+
+    def incidence(members: np.ndarray, sizes: np.ndarray, wanted: int) -> np.ndarray:
+        matrix = np.zeros((len(sizes), min(in_both.sum(), _SHINGLES_AT_ONCE)), np.float32)
+        chosen = slab[members] == wanted
+        matrix[np.repeat(np.arange(len(sizes)), sizes)[chosen], column[members[chosen]]] = 1
+        return matrix
+
+    counts = np.zeros((len(left[1]), len(right[1])))
+    for wanted in range(slab.max(initial=-1) + 1):
+        counts += incidence(sides[0], left[1], wanted) @ incidence(sides[1], right[1], wanted).T
+    return counts
