@@ -1,12 +1,13 @@
 """Column expressions that several corpus operators share."""
 
-import json
+import struct
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _CHUNK = 256
+_STRUCT_CODES = {"int": "i", "long": "q", "double": "d"}
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
@@ -35,8 +36,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def constant_array(values: Sequence[float], element_type: str) -> Column:
-    """An array literal, sent to the JVM in one piece; `lit` would make a call for each element."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+    """An array literal of int, long or double, sent to the JVM in one piece; `lit` makes a call for each element."""
+    gateway = SparkSession.active().sparkContext._gateway
+    packed = struct.pack(f">{len(values)}{_STRUCT_CODES[element_type]}", *values)
+    array = gateway.new_array(getattr(gateway.jvm, element_type), len(values))
+    getattr(gateway.jvm.java.nio.ByteBuffer.wrap(packed), f"as{element_type.title()}Buffer")().get(array)
+    return F.lit(array)
 
 
 def running_totals(values: Column) -> Column:
