@@ -8,62 +8,75 @@ import pytest
 
 from tests.plain_models import boosted_probabilities
 from touchline.models import boosting
-from touchline.models.boosting import BoostingSettings, Feature, Fit, TrainingSet
+from touchline.models.boosting import BoostingSettings, Fit, TrainingSet
 from touchline.plans import training
 
 CLASSES = ("W", "D", "L")
-FEATURES = tuple(Feature(name, -2, 2) for name in ("strong", "weak", "noise"))
-WHOLE = BoostingSettings(row_sample=1, column_sample=1, min_leaf_weight=5)
+FEATURES = ("strong", "weak", "noise")
+WHOLE = BoostingSettings(row_sample=1, column_sample=1)
+COARSE = replace(WHOLE, learning_rate=0.5, min_leaf_weight=5, bins=16)
 FITS = {
-    "stumps": Fit((1, 2), FEATURES, replace(WHOLE, rounds=6, depth=1, learning_rate=0.5)),
-    "deep": Fit((1, 2), FEATURES, replace(WHOLE, rounds=3, depth=4, learning_rate=0.5, wave_step=0)),
-    "balanced": Fit((1, 2), FEATURES, replace(WHOLE, rounds=1, depth=3, learning_rate=0.5), balanced=True),
-    "waves": Fit((1, 2), FEATURES, replace(WHOLE, rounds=60)),
+    "served": Fit((1, 2), FEATURES, WHOLE),
+    "stumps": Fit((1, 2), FEATURES, replace(COARSE, rounds=6, depth=1)),
+    "deep": Fit((1, 2), FEATURES, replace(COARSE, rounds=3, depth=4)),
+    "balanced": Fit((1, 2), FEATURES, replace(COARSE, rounds=2, depth=3), balanced=True),
     "sampled": Fit((1, 2), FEATURES, BoostingSettings(rounds=44)),
-    "sampled, fewer rounds": Fit((1, 2), FEATURES, BoostingSettings(rounds=20)),
+    "sampled, fewer rounds": Fit((1, 2), FEATURES, BoostingSettings(rounds=5)),
+    "one season": Fit((3,), FEATURES[::-1], BoostingSettings(rounds=4)),
     "no rows": Fit((7,), FEATURES, balanced=True),
 }
 
 
 @pytest.fixture(scope="module")
 def data():
-    """Made-up rows of seasons 1 to 3 whose label depends on two of three features."""
-    random = np.random.default_rng(3)
+    """Made-up rows of seasons 1 to 3 whose label depends on two of three features. Season 3 has far wider noise."""
+    random, seasons = np.random.default_rng(3), np.arange(1800) % 3 + 1
     columns = random.normal(size=(3, 1800))
     lean = 1.5 * columns[0] + (columns[1] > 0.5) + random.logistic(size=1800)
-    return columns, np.digitize(-lean, [0, 1]), np.arange(1800) % 3 + 1
+    columns[1:] = np.round(columns[1]), np.round(columns[2] * np.where(seasons == 3, 1e6, 2))
+    return columns, np.digitize(-lean, [0, 1]), seasons
 
 
 @pytest.fixture(scope="module")
 def rows(spark, data):
     columns, labels, seasons = data
     table = {"id": np.arange(len(labels)), "season": seasons, "result": np.array(CLASSES)[labels]}
-    return spark.createDataFrame(pa.table(table | {feature.name: column for feature, column in zip(FEATURES, columns)}))
+    return spark.createDataFrame(pa.table(table | dict(zip(FEATURES, columns))))
 
 
 @pytest.fixture(scope="module")
-def boosters(rows):
-    return TrainingSet(rows, "result", CLASSES, ["id"]).train(FITS)
+def training_set(rows):
+    return TrainingSet(rows, "result", CLASSES, ["id"], FEATURES)
 
 
-def both_ways(name, data, boosters):
+@pytest.fixture(scope="module")
+def boosters(training_set):
+    return training_set.train(FITS)
+
+
+@pytest.mark.parametrize("name", ["served", "stumps", "deep", "balanced"])
+def test_without_sampling_the_trees_are_the_textbook_ones(name, data, training_set, boosters):
     columns, labels, seasons = data
     columns, labels = columns[:, seasons < 3], labels[seasons < 3]
     weights = (len(labels) / 3 / np.bincount(labels))[labels] if FITS[name].balanced else 1
-    plain = boosted_probabilities(columns, [f.cuts[:-1] for f in FEATURES], labels, weights, FITS[name].settings)
-    return boosters[name].probabilities(columns), plain, labels
+    expected = boosted_probabilities(columns, training_set.cuts(FITS[name]), labels, weights, FITS[name].settings)
+    assert boosters[name].probabilities(columns) == pytest.approx(expected, abs=1e-9)
 
 
-@pytest.mark.parametrize("name", ["stumps", "deep", "balanced"])
-def test_without_overlapping_waves_the_trees_are_the_textbook_ones(name, data, boosters):
-    found, expected, _ = both_ways(name, data, boosters)
-    assert found == pytest.approx(expected, abs=1e-3)
+def test_cuts_are_quantiles_or_all_values_of_the_fits_own_seasons(data, training_set):
+    columns, _, seasons = data
+    strong, weak, noise = training_set.cuts(FITS["stumps"])
+    assert np.bincount(np.searchsorted(strong, columns[0, seasons < 3])) == pytest.approx([75] * 16, abs=3)
+    assert weak.tolist() == np.unique(columns[1, seasons < 3])[:-1].tolist()
+    assert noise.max() < 10 < 1e6 < training_set.cuts(FITS["one season"])[0].max()
 
 
-def test_overlapping_waves_cost_next_to_nothing(data, boosters):
-    found, expected, labels = both_ways("waves", data, boosters)
-    found_loss, expected_loss = (-np.log(p[labels, np.arange(len(labels))]).mean() for p in (found, expected))
-    assert found_loss == pytest.approx(expected_loss, abs=0.005)
+def test_every_round_draws_its_own_rows():
+    growth = boosting._Growth(FITS["sampled"], FEATURES, [], np.ones(3))
+    keys = np.random.default_rng(0).integers(2**64, size=20_000, dtype=np.uint64)
+    batch = boosting._Batch(None, None, np.zeros(len(keys), int), keys)
+    first, second = (growth.slopes(batch, np.zeros((3, len(keys))), number)[1, 0] > 0 for number in range(2))
+    assert [first.mean(), second.mean(), (first & second).mean()] == pytest.approx([0.8, 0.8, 0.64], abs=0.015)
 
 
 def test_a_sampled_model_beats_the_class_shares_on_a_held_out_season(data, boosters):
@@ -77,16 +90,22 @@ def test_a_sampled_model_beats_the_class_shares_on_a_held_out_season(data, boost
 
 
 def test_fewer_rounds_are_a_prefix_and_no_rows_give_equal_odds(data, boosters):
-    assert boosters["sampled"].first(20).to_table() == boosters["sampled, fewer rounds"].to_table()
+    assert boosters["sampled"].first(5).to_table() == boosters["sampled, fewer rounds"].to_table()
     assert boosters["no rows"].probabilities(data[0]) == pytest.approx(1 / 3)
 
 
-def test_the_model_is_the_same_however_the_work_is_divided(rows, boosters, monkeypatch):
-    cramped = {"BLOCK_ROWS": 50, "ROWS_PER_TASK": 100, "MAX_FETCHED_TASKS": 4, "PASSES_PER_CHECKPOINT": 2}
-    for name, value in cramped.items():
-        monkeypatch.setattr(boosting, name, value)
-    alone = TrainingSet(rows.where("season < 3").repartition(5), "result", CLASSES, ["id"]).train({0: FITS["sampled"]})
-    assert alone[0].to_table() == boosters["sampled"].to_table()
+def test_the_model_depends_neither_on_partitioning_nor_on_later_seasons(rows, boosters):
+    earlier = TrainingSet(rows.where("season < 3").repartition(5), "result", CLASSES, ["id"], FEATURES)
+    assert earlier.train({0: FITS["sampled"]})[0].to_table() == boosters["sampled"].to_table()
+
+
+def test_fits_too_large_for_a_task_get_the_same_trees(data, training_set, boosters, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_ROWS_IN_TASK", 0)
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 5)
+    short = {name: fit for name, fit in FITS.items() if fit.settings.rounds < 10}
+    for name, spread in training_set.train(short).items():
+        assert np.array_equal(spread.forest.cut, boosters[name].forest.cut)
+        assert spread.probabilities(data[0]) == pytest.approx(boosters[name].probabilities(data[0]), abs=1e-12)
 
 
 def test_senseless_settings_are_refused():

@@ -71,12 +71,36 @@ def test_the_grids_intervals_and_calibration_are_stored(report):
     for name, size in {"elo_grid": 480, "poisson_grid": 42, "blend_grid": 66}.items():
         assert report(name).groupby("league").size().tolist() == [size] * 3
     intervals = report("intervals")
-    assert len(intervals) == 2 * len(evaluation.COMPARISONS)
-    assert set(intervals.query("model_b == 'prior'").better) == {"trees_full"}
+    assert len(intervals) == 2 * 28
+    assert set(intervals.query("model_a == 'prior' and model_b == 'trees_full'").better) == {"trees_full"}
+    lead = intervals.query("metric == 'rps'").set_index(["model_a", "model_b"]).mean_diff
+    assert lead["blend", "prior"] + lead["prior", "trees_full"] == pytest.approx(lead["blend", "trees_full"])
     assert report("calibration").query("model == 'blend'").calibration_error.max() < 0.03
     assert report("skipped_seasons").values.tolist() == [["L00002", 2023, "no test matches"]]
 
 
+def test_calibration_bins_hold_every_forecast_of_every_model(report):
+    bins, outcomes = report("calibration"), report("walk_forward").query("model == 'prior'").outcome
+    hits = (bins.n * bins.observed_rate).groupby([bins.model, bins.outcome]).sum().unstack()
+    assert bins.groupby(["model", "outcome"]).n.sum().tolist() == [len(outcomes)] * 24
+    assert hits[["H", "D", "A"]].to_numpy() == pytest.approx(np.tile(np.bincount(outcomes), (8, 1)))
+    assert (bins.n * bins.mean_predicted).groupby(bins.model).sum().to_numpy() == pytest.approx(len(outcomes))
+
+
+def test_the_tuning_run_pools_leagues_and_compares_with_the_served_settings(report):
+    rows = report("tuning_comparison")
+    assert rows.family.value_counts().to_dict() == {"elo": 480, "blend": 67, "poisson": 42, "trees": 16}
+    served = rows.query("is_served").sort_values("family")
+    assert served.setting.tolist() == ["equal", "90_0_1450_22", "0.001_0.75", "served"]
+    assert set(served.gain_over_served) == {0}
+    loss = rows.set_index("setting").log_loss
+    per_league = report("poisson_grid").query("alpha == 0.0001 and half_life == 2")
+    assert loss["0.0001_2"] == pytest.approx(np.average(per_league.log_loss, weights=per_league.n))
+    assert (loss["10_0_0"], loss["0_0_10"]) == pytest.approx((loss["served"], loss["0.001_0.75"]))
+    assert loss["equal"] < loss[["10_0_0", "0_10_0", "0_0_10"]].mean()
+    assert (rows.query("loss_rank == 1").gain_over_served >= 0).all()
+
+
 def test_title_calls_sharpen_as_the_season_goes_on(report):
     scores = report("backtest_scores")
     over = scores.query("league == 'L00002' and checkpoint >= 20")

@@ -1,55 +1,45 @@
 """Multi-class gradient boosting over a DataFrame, by summed histograms (Chen and Guestrin, 2016).
 
-MLlib boosts only two classes, has no penalty on leaves, and runs a job for every level of every
-tree of every model. Here the rows are hashed into blocks of bounded size. In each pass, tasks
-sum the gradients of their blocks by tree node and feature bin, Spark adds the sums up, and the
-splits are read off the totals. So every split sees all rows, while what leaves the executors
-has a size fixed by the settings. Three things keep the passes few:
-
-- All models that are wanted, such as the folds of a validation, share the passes.
-- A few consecutive rounds form a wave and grow side by side from the same gradients.
-- A wave starts in every pass, while the waves before it are still growing their lower levels.
-  Its leaves are set last, from gradients that include all earlier waves.
-
-Gradients are counted in whole units, so their sums are exact and a model does not depend
-on partitioning, on the size of the cluster, or on which other models are trained with it.
+MLlib boosts only two classes and has neither a penalty on leaves nor a least leaf weight. Here
+every level of every round is split on the gradients of all earlier rounds, summed over all rows by
+tree node and feature bin.
+
+Spark shares out the work in one of two ways, which give the same trees. Fits that are small enough
+for a task run side by side, one per task, as is usual for folds and grids. Larger ones stay spread
+over the executors and share one pass per level: tasks sum their rows, and an aggregate adds them up.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.expressions import exprs, int_array
 from touchline.models.trees import Booster, Forest, softmax
-from touchline.session import checkpoint, concurrently
-
-BINS = 32
-BLOCK_ROWS = 2**15
-ROWS_PER_TASK = 2**22
-# With more tasks than this, their histograms are added up on executors before they are fetched.
-MAX_FETCHED_TASKS = 32
-# Finished trees are folded into the blocks' margins, and the blocks checkpointed, this often.
-PASSES_PER_CHECKPOINT = 10
+from touchline.session import checkpoint, task_count
 
-# A row of the heaviest class has a gradient of at most this many units. Gradient and curvature
-# are summed in one double, whose 53 bits hold both totals for up to twice `BLOCK_ROWS` rows.
-_UNITS = 2**11
-_GRADIENT_SHIFT = 2**26
+# A fit with at most this many rows is trained by one task, which then needs about 200 MB.
+MAX_ROWS_IN_TASK = 500_000
+# Spread rows get the finished trees added to their stored margins after this many passes.
+PASSES_PER_CHECKPOINT = 20
 
-_BLOCK_SCHEMA = "fit int, bins binary, labels binary, keys binary, margins binary"
-_SUMS_SCHEMA = "fit int, size bigint, sums binary"
+# Quantiles are read from counts of values rounded up to this many binary digits. Unlike a sample
+# or a sketch, such counts do not depend on partitioning. Rows are binned by their exact values.
+_CUT_DIGITS = 10
+_TREES = ", ".join(f"{name} array<double>" for name in ("feature", "cut", "gain", "leaf"))
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The defaults are the served settings."""
+    """The defaults are the served settings. Each feature is cut at quantiles into at most `bins` ranges."""
 
     rounds: int = 200
     depth: int = 2
@@ -58,55 +48,51 @@ class BoostingSettings:
     column_sample: float = 0.8
     min_leaf_weight: float = 30
     l2_penalty: float = 5
+    bins: int = 64
     seed: int = 42
-    # The learning rates of one wave add up to at most this. With 0, each round is finished
-    # before the next starts, which takes a pass for every level of every round.
-    wave_step: float = 0.25
 
     def __post_init__(self):
-        if min(self.rounds, self.depth, self.learning_rate) <= 0:
-            raise ValueError("rounds, depth and learning_rate must be positive")
+        if min(self.rounds, self.depth, self.learning_rate, self.bins) <= 0:
+            raise ValueError("rounds, depth, learning_rate and bins must be positive")
         if not (0 < self.row_sample <= 1 and 0 < self.column_sample <= 1):
             raise ValueError("row_sample and column_sample must be above 0 and at most 1")
 
 
-@dataclass(frozen=True)
-class Feature:
-    """A column and the range over which its candidate cuts are evenly spread."""
-
-    name: str
-    low: float
-    high: float
-
-    @property
-    def cuts(self) -> np.ndarray:
-        return np.r_[np.linspace(self.low, self.high, BINS - 1), np.inf]
-
-
 @dataclass(frozen=True)
 class Fit:
     """A model to train on the rows of `seasons`. If `balanced`, every class weighs the same in total."""
 
     seasons: tuple[int, ...]
-    features: tuple[Feature, ...]
+    features: tuple[str, ...]
     settings: BoostingSettings = BoostingSettings()
     balanced: bool = False
 
 
 class TrainingSet:
-    """Rows with a `season`, a `label` column holding one of `classes`, and a unique `key`.
+    """Rows with a `season`, a `label` column holding one of `classes`, a unique `key` and numeric `features`.
 
-    They are read twice, so pass stored rows rather than a long plan.
+    They are read several times, so pass stored rows rather than a long plan.
     """
 
-    def __init__(self, rows: DataFrame, label: str, classes: Sequence[str], key: Sequence[str]):
-        self.classes = tuple(classes)
-        index = F.array_position(F.lit(list(classes)), F.col(label)) - 1
-        self._rows = rows.withColumns({"_label": index, "_key": F.xxhash64(*key)})
-        per_season = self._rows.groupBy("season").pivot("_label", list(range(len(classes)))).count().fillna(0)
+    def __init__(
+        self, rows: DataFrame, label: str, classes: Sequence[str], key: Sequence[str], features: Sequence[str]
+    ):
+        self.classes, self.features = tuple(classes), tuple(features)
+        self._rows = rows.select(
+            "season",
+            (F.array_position(F.lit(list(classes)), F.col(label)) - 1).alias("label"),
+            F.xxhash64(*key).alias("key"),
+            F.array(*features).cast("array<double>").alias("values"),
+        )
+        per_season = self._rows.groupBy("season").pivot("label", list(range(len(classes)))).count().fillna(0)
         self._class_counts = {season: np.array(counts) for season, *counts in per_season.collect()}
         self.seasons = tuple(sorted(self._class_counts))
 
+        step = f"pow(2, floor(log2(greatest(abs(value), 1e-9))) - {_CUT_DIGITS - 1})"
+        values = self._rows.selectExpr("season", "posexplode(values) AS (feature, value)")
+        rounded = values.groupBy("season", "feature", F.expr(f"ceil(value / {step}) * {step} AS value")).count()
+        self._value_counts = rounded.toArrow().to_pandas()
+
     def before(self, season: int) -> tuple[int, ...]:
         """The seasons with rows that come before `season`."""
         return tuple(earlier for earlier in self.seasons if earlier < season)
@@ -115,100 +101,94 @@ class TrainingSet:
         """Rows per class in `seasons`."""
         return sum((self._class_counts.get(season, 0) for season in seasons), np.zeros(len(self.classes), int))
 
+    def cuts(self, fit: Fit) -> list[np.ndarray]:
+        """The candidate cuts of each of a fit's features, from its own seasons: all values, or else quantiles."""
+        own = self._value_counts[self._value_counts["season"].isin(fit.seasons)]
+        cuts = []
+        for name in fit.features:
+            counts = own[own["feature"] == self.features.index(name)].groupby("value")["count"].sum()
+            values = counts.index.to_numpy(float)
+            if len(values) > fit.settings.bins:
+                ranks = counts.sum() * np.arange(1, fit.settings.bins + 1) / fit.settings.bins
+                values = np.unique(values[np.searchsorted(counts.cumsum().to_numpy(), ranks)])
+            cuts.append(values[:-1])
+        return cuts
+
     def train(self, fits: Mapping[Hashable, Fit]) -> dict[Hashable, Booster]:
         """Train all `fits` together. One without rows gives every class the same probability."""
-        growths = {fit: _Growth(fit, self.class_counts(fit.seasons)) for fit in fits.values()}
-        # Fits of very different length do not share tasks, which the shorter ones would leave idle.
-        cohorts = defaultdict(list)
-        for growth in growths.values():
-            if growth.rows:
-                cohorts[growth.passes.bit_length()].append(growth)
-        concurrently(self._rows.sparkSession, *(partial(self._train, cohort) for cohort in cohorts.values()))
+        growths = {
+            fit: _Growth(fit, self.features, self.cuts(fit), self.class_counts(fit.seasons))
+            for fit in dict.fromkeys(fits.values())
+        }
+        if small := [growth for growth in growths.values() if 0 < growth.rows <= MAX_ROWS_IN_TASK]:
+            _grow_side_by_side(self._rows, small)
+        if large := [growth for growth in growths.values() if growth.rows > MAX_ROWS_IN_TASK]:
+            _grow_in_passes(self._rows, large)
         return {name: growths[fit].booster(self.classes) for name, fit in fits.items()}
 
-    def _train(self, growths: Sequence["_Growth"]) -> None:
-        cores = self._rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, math.ceil(sum(growth.rows for growth in growths) / ROWS_PER_TASK))
-        _boost(self._blocks(growths, tasks), growths, tasks)
-
-    def _blocks(self, growths: Sequence["_Growth"], tasks: int) -> DataFrame:
-        """The binned rows of every fit, dealt out so that tasks have equal work and few fits each."""
-        fits = [growth.fit for growth in growths]
-        seasons = sorted({season for fit in fits for season in fit.seasons})
-        features = {feature for fit in fits for feature in fit.features}
-        shards = max(2, math.ceil(tasks / len(fits)), math.ceil(self.class_counts(seasons).sum() / BLOCK_ROWS))
-        work = np.array([growth.work for growth in growths])
-        span = work / work.sum() * tasks
-        start = np.cumsum(span) - span
-
-        def pack(key: tuple, rows: pa.Table) -> pa.Table:
-            binned = {each: np.searchsorted(each.cuts[:-1], rows[each.name]).astype(np.uint8) for each in features}
-            blocks = []
-            for number, fit in enumerate(fits):
-                mine = np.isin(rows["season"], fit.seasons)
-                blocks.append(
-                    {
-                        "fit": np.int32(number),
-                        "bins": np.stack([binned[feature][mine] for feature in fit.features]).tobytes(),
-                        "labels": rows["_label"].to_numpy()[mine].astype(np.uint8).tobytes(),
-                        "keys": rows["_key"].to_numpy()[mine].tobytes(),
-                        "margins": b"",
-                        "task": np.int32(start[number] + span[number] * (key[0].as_py() + 0.5) / shards),
-                    }
-                )
-            return pa.Table.from_pylist(blocks)
-
-        rows = self._rows.where(F.col("season").isin(seasons)).selectExpr(
-            f"pmod(_key, {shards}) AS _shard", "_key", "_label", "season", *{feature.name for feature in features}
-        )
-        packed = rows.groupBy("_shard").applyInArrow(pack, f"{_BLOCK_SCHEMA}, task int")
-        return packed.repartitionById(tasks, "task").drop("task")
 
+class _Batch(NamedTuple):
+    """Some rows of one fit, and where they lie among the rows that they were taken from."""
 
-@dataclass(frozen=True)
-class _Wave:
-    """Trees that are about to split their nodes of one `level`.
+    taken: np.ndarray
+    bins: np.ndarray
+    labels: np.ndarray
+    keys: np.ndarray
 
-    Rows fall into equal `groups` by a hash that is new for every wave. Each round samples some
-    of the groups, so trees that agree so far can share one histogram by group.
-    """
 
-    level: int
-    forest: Forest
-    columns: np.ndarray
-    groups: np.ndarray
-    multiplier: np.uint64
-
-    @property
-    def shape(self) -> tuple[int, ...]:
-        """Gradient or curvature, round, class, node, sampled feature and bin."""
-        return 2, *self.columns.shape[:2], 2**self.level, self.columns.shape[2], BINS
-
-    def histograms(self, bins: np.ndarray, keys: np.ndarray, slopes: np.ndarray) -> np.ndarray:
-        """The sums of one block's `_slopes`, flattened from `shape`."""
-        group = (((keys * self.multiplier >> 32) * self.groups.shape[1]) >> 32).astype(np.intp)
-        cells = 2**self.level * BINS
-        sums = np.empty(self.shape)
-        for label, slope in enumerate(slopes):
-            for rounds, node in self.forest.descend(bins, label, self.level):
-                start, weight, samples = node.astype(np.intp) * BINS, slope, self.groups[rounds]
-                if len(rounds) == 1:
-                    weight, samples = slope * samples[0].take(group), np.ones((1, 1))
-                else:
-                    start += group * cells
-                by_group = np.empty((len(bins), samples.shape[1] * cells))
-                for feature in set(self.columns[rounds, label].flat):
-                    by_group[feature] = np.bincount(start + bins[feature], weight, by_group.shape[1])
-                for number, sample in zip(rounds, samples):
-                    sampled = sample @ by_group[self.columns[number, label]].reshape(-1, len(sample), cells)
-                    sums[1, number, label] = sampled.reshape(len(sampled), -1, BINS).swapaxes(0, 1)
-        sums[0] = np.floor(sums[1] / _GRADIENT_SHIFT)
-        sums[1] -= sums[0] * _GRADIENT_SHIFT
-        return sums.ravel()
-
-    def split(self, sums: np.ndarray, settings: BoostingSettings) -> None:
-        """Give each node of this level its best split, and set the leaves if it is the last level."""
-        left = sums.reshape(self.shape).cumsum(axis=-1).reshape(*self.shape[:4], -1)
+class _Growth:
+    """One model in training. Its trees cut between bins until it is finished."""
+
+    def __init__(self, fit: Fit, features: tuple[str, ...], cuts: list[np.ndarray], class_counts: np.ndarray):
+        self.fit, self.settings, self.cuts = fit, fit.settings, cuts
+        self.positions = [features.index(name) for name in fit.features]
+        self.rows = int(class_counts.sum())
+        balancing = self.rows / (len(class_counts) * np.maximum(class_counts, 1))
+        self.class_weights = balancing if fit.balanced else np.ones(len(class_counts))
+
+        trees, leaves = (self.settings.rounds, len(class_counts)), 2**self.settings.depth
+        self.forest = Forest(
+            feature=np.zeros((*trees, leaves - 1), int),
+            cut=np.full((*trees, leaves - 1), self.settings.bins - 1),
+            gain=np.zeros((*trees, leaves - 1)),
+            leaf=np.zeros((*trees, leaves)),
+        )
+        for_columns, for_rows = np.random.default_rng(self.settings.seed).spawn(2)
+        sampled = max(1, int(self.settings.column_sample * len(fit.features)))
+        self.columns = np.sort(for_columns.random((*trees, len(fit.features))).argsort()[..., :sampled])
+        self.multipliers = for_rows.integers(2**64, size=self.settings.rounds, dtype=np.uint64) | 1
+
+    def own_rows(self, rows: pa.Table | pa.RecordBatch) -> _Batch:
+        """The rows of this fit's seasons, binned."""
+        taken = np.isin(rows["season"], self.fit.seasons)
+        values = _matrix(rows["values"])[taken]
+        bins = np.stack([np.searchsorted(cuts, values[:, at]) for at, cuts in zip(self.positions, self.cuts)])
+        return _Batch(taken, bins, np.asarray(rows["label"])[taken], np.asarray(rows["key"])[taken].view(np.uint64))
+
+    def slopes(self, batch: _Batch, margins: np.ndarray, number: int) -> np.ndarray:
+        """Gradient and curvature by class and row; 0 for a row whose hashed key leaves it out of round `number`."""
+        sampled = batch.keys * self.multipliers[number] >> 32 < self.settings.row_sample * 2**32
+        weights, p = self.class_weights[batch.labels] * sampled, softmax(margins)
+        return np.stack([p - (np.arange(len(p))[:, None] == batch.labels), 2 * p * (1 - p)]) * weights
+
+    def shape(self, level: int) -> tuple[int, ...]:
+        """The axes of a level's histograms: gradient or curvature, class, sampled feature, node and bin."""
+        return 2, *self.columns.shape[1:], 2**level, self.settings.bins
+
+    def histograms(self, batch: _Batch, slopes: np.ndarray, nodes: np.ndarray, number: int, level: int) -> np.ndarray:
+        """The `slopes` of rows that have reached `nodes` of a level, summed in its `shape`."""
+        sums = np.empty((*self.shape(level)[:3], 2**level * self.settings.bins))
+        for label, features in enumerate(self.columns[number]):
+            first_cell = (nodes[label] - (2**level - 1)) * self.settings.bins
+            for slot, feature in enumerate(features):
+                cells = first_cell + batch.bins[feature]
+                sums[:, label, slot] = [np.bincount(cells, slope[label], sums.shape[-1]) for slope in slopes]
+        return sums.reshape(self.shape(level))
+
+    def split(self, sums: np.ndarray, number: int, level: int) -> None:
+        """Give each node of a level its best split, and set the leaves if it is the last level."""
+        settings = self.settings
+        left = sums.cumsum(axis=-1).swapaxes(2, 3).reshape(2, -1, 2**level, sums.shape[2] * settings.bins)
         whole = left[..., -1:]
         right = whole - left
 
@@ -217,172 +197,111 @@ class _Wave:
 
         gains = whole[0] * value(whole) - left[0] * value(left) - right[0] * value(right)
         gains[np.minimum(left[1], right[1]) < settings.min_leaf_weight] = 0
-        is_split = gains.max(axis=-1) > 1e-6
-        best = np.where(is_split, gains.argmax(axis=-1), BINS - 1)
-        nodes = slice(2**self.level - 1, 2 ** (self.level + 1) - 1)
-        self.forest.feature[..., nodes] = np.take_along_axis(self.columns, best // BINS, axis=-1)
-        self.forest.cut[..., nodes] = best % BINS
-        self.forest.gain[..., nodes] = gains.max(axis=-1) * is_split
-        if self.level == settings.depth - 1:
-            # Leaves are rounded to a binary fraction, so that margins too add up the same in any order.
+        most = gains.max(axis=-1)
+        is_split = most > 1e-6
+        # The first of the gains that differ only by rounding wins, so the order of summation does not matter.
+        best = np.where(is_split, (gains >= most[..., None] * (1 - 1e-9)).argmax(axis=-1), settings.bins - 1)
+        nodes = np.s_[number, :, 2**level - 1 : 2 ** (level + 1) - 1]
+        self.forest.feature[nodes] = np.take_along_axis(self.columns[number], best // settings.bins, axis=-1)
+        self.forest.cut[nodes] = best % settings.bins
+        self.forest.gain[nodes] = most * is_split
+        if level == settings.depth - 1:
             for parity, side in enumerate((left, right)):
-                chosen = np.take_along_axis(value(side), best[..., None], axis=-1)[..., 0]
-                self.forest.leaf[..., parity::2] = np.rint(settings.learning_rate * chosen * 2**20) / 2**20
-
-
-class _Growth:
-    """One model in training. Wave `w` splits level `l` in pass `w * stride + l`."""
-
-    def __init__(self, fit: Fit, class_counts: np.ndarray):
-        self.fit, settings = fit, fit.settings
-        self.rows = int(class_counts.sum())
-        balancing = self.rows / (len(class_counts) * np.maximum(class_counts, 1))
-        class_weights = balancing * (class_counts > 0) if fit.balanced and self.rows else np.ones(len(class_counts))
-        self.unit = class_weights.max() / _UNITS
-        self.class_units = class_weights / self.unit
-        self.wave_rounds = max(1, int(settings.wave_step / settings.learning_rate))
-        self.stride = 1 if settings.wave_step else settings.depth
-        self.passes = (math.ceil(settings.rounds / self.wave_rounds) - 1) * self.stride + settings.depth
-        # A rough cost for sharing out tasks: a level costs a pass over the rows per feature, and some more.
-        self.work = float(self.rows) * settings.rounds * settings.depth**1.5 * (len(fit.features) + 8)
-        # The rounds before this one are part of the blocks' margins.
-        self.folded = 0
-
-        trees = (settings.rounds, len(class_counts))
-        inner = (*trees, 2**settings.depth - 1)
-        self.forest = Forest(
-            feature=np.zeros(inner, np.int16),
-            cut=np.full(inner, BINS - 1, np.uint8),
-            gain=np.zeros(inner),
-            leaf=np.zeros((*trees, 2**settings.depth)),
-        )
-        for_columns, for_groups, for_hashes = np.random.default_rng(settings.seed).spawn(3)
-        sampled = max(1, int(settings.column_sample * len(fit.features)))
-        self.columns = for_columns.random((*trees, len(fit.features))).argsort()[..., :sampled]
-        share = Fraction(settings.row_sample).limit_denominator(100)
-        self.groups = 1.0 * (for_groups.random((settings.rounds, share.denominator)).argsort() < share.numerator)
-        self.multipliers = for_hashes.integers(2**64, size=settings.rounds, dtype=np.uint64) | 1
-
-    def finished(self, step: int) -> int:
-        """The number of rounds that are complete when pass `step` starts."""
-        return max(0, (step - self.fit.settings.depth) // self.stride + 1) * self.wave_rounds
-
-    def unfolded(self, step: int) -> Forest:
-        """The finished trees that the blocks' margins do not include yet."""
-        return self.forest[self.folded : self.finished(step)]
-
-    def waves(self, step: int) -> list[_Wave]:
-        """The waves that grow in pass `step`. Their trees are views of this model's."""
-        waves = []
-        for level in range(step % self.stride, min(step + 1, self.fit.settings.depth), self.stride):
-            first = (step - level) // self.stride * self.wave_rounds
-            if first < self.fit.settings.rounds:
-                part = slice(first, first + self.wave_rounds)
-                samples = self.columns[part], self.groups[part], self.multipliers[first]
-                waves.append(_Wave(level, self.forest[part], *samples))
-        return waves
-
-    def grow(self, step: int, sums: np.ndarray) -> None:
-        """Split every wave of pass `step`, given their histograms over all rows, end to end."""
-        for wave in self.waves(step):
-            mine, sums = np.split(sums, [math.prod(wave.shape)])
-            wave.split(mine * self.unit, self.fit.settings)
+                chosen = np.take_along_axis(side, best[None, ..., None], axis=-1)[..., 0]
+                self.forest.leaf[number, :, parity::2] = settings.learning_rate * value(chosen)
 
     def booster(self, classes: tuple[str, ...]) -> Booster:
         """The finished model, with cuts as feature values instead of bins."""
-        cuts = np.stack([feature.cuts for feature in self.fit.features])[self.forest.feature, self.forest.cut]
-        return Booster(tuple(feature.name for feature in self.fit.features), classes, replace(self.forest, cut=cuts))
-
-
-def _boost(blocks: DataFrame, growths: Sequence[_Growth], tasks: int) -> None:
-    blocks = checkpoint(blocks).persist()
+        values = [np.pad(cuts, (0, self.settings.bins - len(cuts)), constant_values=np.inf) for cuts in self.cuts]
+        cuts = np.stack(values)[self.forest.feature, self.forest.cut]
+        return Booster(self.fit.features, classes, replace(self.forest, cut=cuts))
+
+
+def _matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.array(pc.list_flatten(arrays)).reshape(len(arrays), -1)
+
+
+def _grow_side_by_side(rows: DataFrame, growths: Sequence[_Growth]) -> None:
+    """Send each fit's rows to a task of its own, which grows all its trees."""
+
+    def grow(own: pa.Table) -> pa.Table:
+        growth = growths[own["fit"][0].as_py()]
+        forest, batch = growth.forest, growth.own_rows(own.sort_by("key"))
+        margins = forest[:0].margins(batch.bins)
+        for number in range(growth.settings.rounds):
+            slopes, nodes = growth.slopes(batch, margins, number), forest.descend(batch.bins, number, 0)
+            for level in range(growth.settings.depth):
+                growth.split(growth.histograms(batch, slopes, nodes, number, level), number, level)
+                nodes = forest.descend(batch.bins, number, 1, nodes)
+            margins += forest.leaf_values(number, nodes)
+        return pa.table({"fit": own["fit"][:1]} | {name: [1.0 * part.ravel()] for name, part in vars(forest).items()})
+
+    seasons = ", ".join(int_array(growth.fit.seasons, "bigint") for growth in growths)
+    per_fit = rows.selectExpr("*", f"posexplode(array({seasons})) AS (fit, seasons)")
+    per_fit = per_fit.where("array_contains(seasons, season)").drop("seasons").repartitionById(len(growths), "fit")
+    for trees in per_fit.groupBy("fit").applyInArrow(grow, f"fit int, {_TREES}").toArrow().to_pylist():
+        for name, part in vars(growths[trees["fit"]].forest).items():
+            part.flat = trees[name]
+
+
+def _grow_in_passes(rows: DataFrame, growths: Sequence[_Growth]) -> None:
+    """Grow one level of every fit per pass over one table of all rows, which holds a column of margins per fit."""
+    seasons = sorted({season for growth in growths for season in growth.fit.seasons})
+    zeros = F.array_repeat(F.lit(0.0), len(growths[0].class_weights))
+    state = rows.where(F.col("season").isin(seasons)).repartition(task_count(rows.sparkSession), "key")
+    state = state.withColumns({f"margins_{fit}": zeros for fit in range(len(growths))})
+    stored = [0] * len(growths)
     try:
-        for step in range(max(growth.passes for growth in growths)):
-            active = {number: growth for number, growth in enumerate(growths) if step < growth.passes}
-            if step and step % PASSES_PER_CHECKPOINT == 0:
-                blocks, earlier = checkpoint(_fold(blocks, active, step)).persist(), blocks
-                earlier.unpersist()
-            sums = _gradient_sums(blocks, active, step)
-            if tasks > MAX_FETCHED_TASKS:
-                sums = _add_up(sums, tasks)
-            for number, total in _totals(_unpack_sums(sums.toArrow().to_batches())).items():
-                active[number].grow(step, total)
+        for step in range(max(growth.settings.rounds * growth.settings.depth for growth in growths)):
+            places = {fit: divmod(step, growth.settings.depth) for fit, growth in enumerate(growths)}
+            places = {fit: place for fit, place in places.items() if place[0] < growths[fit].settings.rounds}
+            if step % PASSES_PER_CHECKPOINT == 0:
+                finished = {fit: growths[fit].forest[stored[fit] : number] for fit, (number, _) in places.items()}
+                updated = checkpoint(state.mapInArrow(partial(_add_margins, growths, finished), state.schema))
+                state.unpersist()
+                state, stored = updated.persist(), [step // growth.settings.depth for growth in growths]
+
+            partial_sums = partial(_partial_histograms, growths, stored, places)
+            cells = state.mapInArrow(partial_sums, "fit long, cell long, gradient double, curvature double")
+            totals = cells.groupBy("fit", "cell").agg(*exprs("sum(gradient) gradient", "sum(curvature) curvature"))
+            for fit, own in totals.toArrow().to_pandas().groupby("fit"):
+                shape = growths[fit].shape(places[fit][1])
+                sums = np.zeros((2, math.prod(shape[1:])))
+                sums[:, own["cell"]] = own["gradient"], own["curvature"]
+                growths[fit].split(sums.reshape(shape), *places[fit])
     finally:
-        blocks.unpersist()
-
-
-def _fold(blocks: DataFrame, active: Mapping[int, _Growth], step: int) -> DataFrame:
-    """The blocks of the `active` fits, with all finished trees added to their margins."""
-    forests = {number: growth.unfolded(step) for number, growth in active.items()}
-    for growth in active.values():
-        growth.folded = growth.finished(step)
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, block, (*_, margins) in _open_blocks(batches, forests):
-            yield block.drop_columns("margins").append_column("margins", pa.array([margins.tobytes()]))
-
-    return blocks.mapInArrow(fold, _BLOCK_SCHEMA)
-
-
-def _gradient_sums(blocks: DataFrame, active: Mapping[int, _Growth], step: int) -> DataFrame:
-    """The histograms of all growing waves, one row per task and fit."""
-    forests = {number: growth.unfolded(step) for number, growth in active.items()}
-    orders = {number: (growth.class_units, growth.waves(step)) for number, growth in active.items()}
-
-    def of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        for number, _, (bins, labels, keys, margins) in _open_blocks(batches, forests):
-            class_units, waves = orders[number]
-            slopes = _slopes(margins, labels, class_units)
-            yield number, np.concatenate([wave.histograms(bins, keys, slopes) for wave in waves])
-
-    return blocks.mapInArrow(lambda batches: _pack_sums(_totals(of_blocks(batches))), _SUMS_SCHEMA)
-
-
-def _slopes(margins: np.ndarray, labels: np.ndarray, class_units: np.ndarray) -> np.ndarray:
-    """The gradient and curvature of each row's loss per class, as whole numbers that share one double."""
-    p, units = softmax(margins), class_units[labels]
-    happened = np.arange(len(p))[:, None] == labels
-    return np.rint(units * (p - happened)) * _GRADIENT_SHIFT + np.rint(units * 2 * p * (1 - p))
-
-
-def _open_blocks(batches: Iterator[pa.RecordBatch], forests: Mapping[int, Forest]) -> Iterator[tuple]:
-    """Each non-empty block of a fit in `forests`: the fit, the block, and its arrays with current margins."""
-    for batch in batches:
-        for block in (batch.slice(at, 1) for at in range(batch.num_rows)):
-            number, labels = block["fit"][0].as_py(), _array(block["labels"][0], np.uint8)
-            if number in forests and len(labels):
-                bins = _array(block["bins"][0], np.uint8).reshape(-1, len(labels))
-                margins = forests[number].margins(bins)
-                if len(folded := _array(block["margins"][0], np.float64)):
-                    margins += folded.reshape(margins.shape)
-                yield number, block, (bins, labels, _array(block["keys"][0], np.uint64), margins)
-
-
-def _array(cell: pa.Scalar, dtype: type) -> np.ndarray:
-    return np.frombuffer(cell.as_buffer(), dtype)
-
-
-def _totals(sums: Iterator[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
-    totals = {}
-    for number, values in sums:
-        totals[number] = totals[number] + values if number in totals else values
-    return totals
-
-
-def _pack_sums(totals: Mapping[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    for number, total in totals.items():
-        packed = pa.compress(total, "lz4", asbytes=True)
-        yield pa.record_batch({"fit": pa.array([number], pa.int32()), "size": [total.nbytes], "sums": [packed]})
-
-
-def _unpack_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            yield row["fit"], np.frombuffer(pa.decompress(row["sums"], row["size"], "lz4"))
-
-
-def _add_up(sums: DataFrame, tasks: int) -> DataFrame:
-    """The `sums` of neighbouring tasks, which mostly share their fits, added up in `MAX_FETCHED_TASKS` tasks."""
-    adder = F.expr(f"CAST(spark_partition_id() / {tasks} * {MAX_FETCHED_TASKS} AS int)")
-    dealt = sums.withColumn("adder", adder).repartitionById(MAX_FETCHED_TASKS, "adder")
-    return dealt.mapInArrow(lambda batches: _pack_sums(_totals(_unpack_sums(batches))), _SUMS_SCHEMA)
+        state.unpersist()
+
+
+def _add_margins(
+    growths: Sequence[_Growth], finished: Mapping[int, Forest], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        for fit, forest in finished.items():
+            name, batch = f"margins_{fit}", growths[fit].own_rows(rows)
+            margins = _matrix(rows[name])
+            margins[batch.taken] += forest.margins(batch.bins).T
+            column = pa.FixedSizeListArray.from_arrays(margins.ravel(), margins.shape[1]).cast(rows[name].type)
+            rows = rows.set_column(rows.schema.get_field_index(name), rows.schema.field(name), column)
+        yield rows
+
+
+def _partial_histograms(
+    growths: Sequence[_Growth],
+    stored: Sequence[int],
+    places: Mapping[int, tuple[int, int]],
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """A task's sums for each fit's round and level in `places`. Its margins include the `stored` rounds."""
+    totals = defaultdict(float)
+    for rows in batches:
+        for fit, (number, level) in places.items():
+            growth, batch = growths[fit], growths[fit].own_rows(rows)
+            margins = _matrix(rows[f"margins_{fit}"])[batch.taken].T
+            slopes = growth.slopes(batch, margins + growth.forest[stored[fit] : number].margins(batch.bins), number)
+            nodes = growth.forest.descend(batch.bins, number, level)
+            totals[fit] += growth.histograms(batch, slopes, nodes, number, level).reshape(2, -1)
+    for fit, (gradient, curvature) in totals.items():
+        cells = {"fit": np.full(len(gradient), fit), "cell": np.arange(len(gradient))}
+        sums = pa.record_batch(cells | {"gradient": gradient, "curvature": curvature})
+        yield sums.filter((gradient != 0) | (curvature != 0))

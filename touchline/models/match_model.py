@@ -9,29 +9,12 @@ from pyspark.sql import functions as F
 
 from touchline.functions.forecasts import PROBABILITIES, weighted_sum
 from touchline.models import elo, goals
-from touchline.models.boosting import Feature, TrainingSet
+from touchline.models.boosting import TrainingSet
 from touchline.models.trees import Booster
+from touchline.operators.form import FEATURES
 
 RESULTS = ("W", "D", "L")
 
-# Candidate cuts are fixed rather than taken from the data, so they carry nothing from later
-# seasons into a fit. Values outside a range share its outermost bin.
-FEATURES = (
-    Feature("rolling_points_5", 0.5, 30.5),
-    Feature("rolling_gd_5", -15.5, 14.5),
-    Feature("season_points", 1.5, 91.5),
-    Feature("season_gd", -45.5, 44.5),
-    Feature("season_position", 1.5, 31.5),
-    Feature("is_home", 0.5, 30.5),
-    Feature("win_rate", 0.045, 0.945),
-    Feature("games_played", 1.1, 38.6),
-    Feature("elo_rating", 1200, 1800),
-    Feature("elo_diff", -375, 375),
-    Feature("rolling_goals_for_5", 0.1, 6.1),
-    Feature("rolling_goals_against_5", 0.1, 6.1),
-    Feature("recent_win_streak", 0.5, 30.5),
-)
-
 SERVED_WEIGHTS = {"trees": 1 / 3, "elo": 1 / 3, "poisson": 1 / 3}
 SERVED_VERSION = "blend_v3"
 # The versions under which the components' own forecasts are stored.
@@ -40,7 +23,7 @@ STORED_VERSIONS = {"trees": "trees_v2", "elo": "elo_v2", "poisson": "poisson_v2"
 
 def training_set(frame: DataFrame) -> TrainingSet:
     """Stored rows of a training frame, ready for boosting."""
-    return TrainingSet(frame, "next_result", RESULTS, key=["league", "next_id", "is_home"])
+    return TrainingSet(frame, "next_result", RESULTS, ["league", "next_id", "is_home"], FEATURES)
 
 
 def result_probabilities(boosters: Mapping[Hashable, Booster], which: str, side: str) -> Column:

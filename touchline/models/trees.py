@@ -1,19 +1,14 @@
-"""Boosted trees as arrays, and the arithmetic that a task applies to one block of rows."""
+"""Boosted trees as arrays, applied to a batch of rows given as features by rows."""
 
-from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 
-_LOOKUP_BITS = 12
-
 
 @dataclass(frozen=True)
 class Forest:
-    """One complete binary tree per round and class, with inner nodes in level order.
+    """One complete binary tree per round and class, with nodes numbered in level order.
 
     A row goes right where its value of `feature` exceeds `cut`. A node that does not split has
     a cut that nothing exceeds, and no gain.
@@ -27,36 +22,25 @@ class Forest:
     def __getitem__(self, rounds: slice) -> "Forest":
         return Forest(self.feature[rounds], self.cut[rounds], self.gain[rounds], self.leaf[rounds])
 
-    @property
-    def depth(self) -> int:
-        return self.leaf.shape[-1].bit_length() - 1
-
-    def descend(self, columns: np.ndarray, label: int, levels: int) -> Iterator[tuple[list[int], np.ndarray]]:
-        """For each set of rounds whose trees for `label` agree on the top `levels`, the node each row reaches."""
-        inner = 2**levels - 1
-        alike = defaultdict(list)
-        for number, (features, cuts) in enumerate(zip(self.feature[:, label, :inner], self.cut[:, label, :inner])):
-            alike[tuple(zip(features.tolist(), cuts.tolist()))].append(number)
-        for splits, rounds in alike.items():
-            node = np.zeros(columns.shape[1], np.min_scalar_type(inner))
-            for level in range(levels):
-                right = np.zeros(len(node), bool)
-                for at, (feature, cut) in enumerate(splits[2**level - 1 : 2 ** (level + 1) - 1]):
-                    right |= (node == at) & (columns[feature] > cut)
-                node = node + node + right.view(np.uint8)
-            yield rounds, node
+    def descend(self, columns: np.ndarray, number: int, levels: int, start: np.ndarray | None = None) -> np.ndarray:
+        """The nodes of round `number`, as classes by rows, that lie `levels` below `start` or the roots."""
+        rows = np.arange(columns.shape[1])
+        nodes = np.zeros((self.leaf.shape[1], len(rows)), np.intp) if start is None else start.copy()
+        for node, features, cuts in zip(nodes, self.feature[number], self.cut[number]):
+            for _ in range(levels):
+                node += node + 1 + (columns.take((features * len(rows))[node] + rows) > cuts[node])
+        return nodes
+
+    def leaf_values(self, number: int, nodes: np.ndarray) -> np.ndarray:
+        """What round `number` adds to the margins of rows that have reached these last `nodes`."""
+        return np.stack([leaves[node - self.cut.shape[-1]] for leaves, node in zip(self.leaf[number], nodes)])
 
     def margins(self, columns: np.ndarray) -> np.ndarray:
-        """The summed leaves, as classes by rows, for `columns` given as features by rows."""
-        total = np.zeros((self.leaf.shape[1], columns.shape[1]))
-        for label, margin in enumerate(total):
-            # Looking leaves up is the slow part, so a few trees at a time share one table of sums.
-            for trees in batched(self.descend(columns, label, self.depth), max(1, _LOOKUP_BITS // self.depth)):
-                sums, place = np.zeros(1), np.zeros(len(margin), np.min_scalar_type(2 ** (self.depth * len(trees))))
-                for rounds, node in trees:
-                    sums = np.add.outer(sums, self.leaf[rounds, label].sum(axis=0)).ravel()
-                    place = place * 2**self.depth + node
-                margin += sums.take(place)
+        """The summed leaves of all rounds, as classes by rows."""
+        rounds, classes, leaves = self.leaf.shape
+        columns, total = np.ascontiguousarray(columns), np.zeros((classes, columns.shape[1]))
+        for number in range(rounds):
+            total += self.leaf_values(number, self.descend(columns, number, leaves.bit_length() - 1))
         return total
 
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.evaluation import accuracy, bootstrap, tuning
-from touchline.evaluation.walk_forward import train_by_season, with_baselines
+from touchline.evaluation.walk_forward import served_boosters, train_by_season, with_baselines
 from touchline.functions.forecasts import losses
 from touchline.models import match_model
 from touchline.operators import history
 from touchline.plans import evaluation
+from touchline.plans.tuning import tune_models
 from touchline.queries.context import live, open_warehouse, past
 from touchline.seasons import TEST_SEASONS
 from touchline.sources.warehouse import Source
@@ -61,6 +62,16 @@ def walk_forward(spark: SparkSession, source: Source) -> DataFrame:
     return evaluation.store_walk_forward(open_warehouse(spark, source), views, boosters)
 
 
+def walk_forward_intervals(spark: SparkSession, source: Source) -> DataFrame:
+    """For any two walk-forward models, a 95% interval of their mean loss difference on the test matches."""
+    return evaluation.model_intervals(walk_forward(spark, source))
+
+
+def walk_forward_calibration(spark: SparkSession, source: Source) -> DataFrame:
+    """Reliability bins and the expected calibration error of each walk-forward model."""
+    return accuracy.calibration(walk_forward(spark, source), "model")
+
+
 def elo_grid(spark: SparkSession, source: Source) -> DataFrame:
     """The validation losses of 480 Elo settings per league."""
     return tuning.elo_grid(past(spark, source).matches)
@@ -77,9 +88,20 @@ def booster_grid(spark: SparkSession, source: Source) -> DataFrame:
     return tuning.booster_grid(past(spark, source, "pairs").pairs)
 
 
+def blend_weight_tuning(spark: SparkSession, source: Source) -> DataFrame:
+    """The validation losses per league of all 66 weightings of the three models, each fitted on earlier seasons."""
+    views = past(spark, source, "pairs")
+    return tuning.blend_grid(tuning.validation_forecasts(views.matches, views.pairs))
+
+
+def model_tuning_run(spark: SparkSession, source: Source) -> DataFrame:
+    """Run and store all four grids; every setting's pooled losses and its gain over the served one."""
+    return tune_models(past(spark, source).history, open_warehouse(spark, source).output_dir)
+
+
 def _title_races(spark: SparkSession, source: Source) -> DataFrame:
-    views = past(spark, source, "rated_matches", "pairs")
-    return evaluation.replay_title_races(views, evaluation.served_boosters(views, TEST_SEASONS))
+    views = past(spark, source, "rated_matches", "training_frame")
+    return evaluation.replay_title_races(views, served_boosters(views.training_frame, TEST_SEASONS))
 
 
 def title_backtest(spark: SparkSession, source: Source) -> DataFrame:
