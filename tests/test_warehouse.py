@@ -52,6 +52,33 @@ def test_many_small_writes_are_folded_into_one(spark, warehouse, monkeypatch):
     assert warehouse.superseded(NOTES)
 
 
+def test_forty_small_upserts_never_rewrite_a_large_table(spark, warehouse):
+    large = spark.range(30_000).selectExpr("'L' AS league", "id", "sha2(string(id), 512) AS note")
+    (base,) = {Path(file).parent for file in warehouse.replace(NOTES, large).inputFiles()}
+    for number in range(40):
+        stored = warehouse.upsert(NOTES, notes(spark, (number % 25, str(number), 1)).coalesce(1))
+    folders = {Path(file).parent for file in stored.inputFiles()}
+    assert base in folders and len(folders) <= storage.MAX_PARTIAL_WRITES + 1
+    sizes = [file.stat().st_size for file in Path(warehouse.output_dir).rglob("*.parquet")]
+    assert sum(sizes) < 1.1 * sum(size for size in sizes if size > 50_000)
+    assert stored.count() == 30_000
+    assert values(stored.dropna(), "id", "note") == sorted((number % 25, str(number)) for number in range(15, 40))
+
+
+def test_merged_changes_keep_their_removals_and_appends_and_only_own_folders_go(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_PARTIAL_WRITES", 2)
+    monkeypatch.setattr(storage, "MERGE_RATIO", 0)
+    earlier_run = Warehouse(spark, warehouse.output_dir, warehouse.output_dir)
+    earlier_run.replace(NOTES, notes(spark, (1, "a", 1), (2, "b", 1), (3, "c", 1)))
+    earlier_run.append(NOTES, notes(spark, (1, "d", 1)))
+    warehouse.upsert(NOTES, notes(spark, (2, "e", 1)), clear=notes(spark, (3, "", 1)))
+    for note in "fg":
+        warehouse.append(NOTES, notes(spark, (2, note, 1)))
+    warehouse.remove_superseded()
+    assert values(warehouse.read(NOTES), "note") == list("adefg")
+    assert [Path(folder).name for folder in warehouse.superseded(NOTES)] == ["000000002-append"]
+
+
 @pytest.mark.parametrize("write", [Warehouse.replace, Warehouse.append, Warehouse.upsert, Warehouse.merge_latest])
 def test_a_write_that_stops_leaves_the_table_as_it_was(spark, warehouse, write):
     warehouse.replace(NOTES, notes(spark, (1, "a", 1)))

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -46,7 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table that lasts as long as the application.
+    """Compute `rows` once into a scratch table that lasts as long as the application or its `scratch_scope`.
 
     Unlike a cache, the table survives the loss of executors, lets each reader prune columns,
     and tells the planner its real size.
@@ -75,5 +76,5 @@ def task_count(spark: SparkSession) -> int:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions side by side, in the caller's job group, and return their results."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -1,9 +1,14 @@
 """The few file operations needed beside reading and writing, on any file system that Spark knows."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -24,10 +29,49 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in `folder`."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder `path` unless it exists."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def add_empty_file(spark: SparkSession, folder: str) -> None:
+    """Put an empty file with a new name into `folder`."""
+    system, location = _locate(spark, f"{folder}/{uuid.uuid4().hex}")
+    system.createNewFile(location)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+
+
 def new_scratch_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, empty folder in `parent`. That folder alone is removed when the application ends."""
+    """Make a new, empty folder in `parent`. That folder alone is removed when its scope or the application ends."""
     path = f"{parent}/scratch-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    _scoped_folders.get([]).append(path)
     return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that are made inside the block when it ends."""
+    folders = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            remove_own_folder(spark, folder)

@@ -3,10 +3,13 @@
 Plain Parquet has no merge, and overwriting a folder destroys it first. So every write goes to
 a new numbered folder, `<output>/<layer>/<table>/<number>-<mode>`, which counts once Spark has
 put its `_SUCCESS` marker there. A table is its newest `replace` folder plus the `append` and
-`upsert` folders after it, so a daily load writes only the day's rows. There must be one writer
-per table. Nothing is ever deleted; `superseded` lists what may be.
+`upsert` folders after it, so a daily load writes only the day's rows. When these pile up, the newest
+are combined into one `merge` folder, together with the older ones that are not much larger. So a row
+is rewritten only when about as much has changed after it, and small changes never rewrite a large
+table. There must be one writer per table. Nothing is deleted unless `remove_superseded` is called.
 """
 
+from collections.abc import Iterable
 from functools import reduce
 from typing import NamedTuple
 
@@ -19,8 +22,10 @@ from touchline.session import task_count
 from touchline.sources import csv_files, filesystem
 from touchline.sources.tables import Table
 
-# After this many appends and upserts a table is written whole again, which keeps reads simple.
-MAX_PARTIAL_WRITES = 16
+# After this many appends and upserts some of them are merged, which keeps reads simple.
+MAX_PARTIAL_WRITES = 8
+# An older write joins a merge if it has at most this many times the bytes of all newer ones.
+MERGE_RATIO = 2
 
 
 class MissingTable(LookupError):
@@ -31,6 +36,8 @@ class _Write(NamedTuple):
     number: int
     mode: str
     path: str
+    # The oldest write whose place this one takes.
+    covers_from: int
 
 
 def _scan(spark: SparkSession, schema: StructType | str | None, *paths: str) -> DataFrame:
@@ -65,12 +72,15 @@ class Warehouse:
     A table is read from `output_dir` once a job has written it, and until then from `source`,
     which is never changed. That is another warehouse, or a folder of `<table>.parquet`; tables
     kept by hand may be `<table>.csv` with a header. Without `output_dir` nothing can be written.
+    Streams on a `tidy` warehouse call `remove_superseded` after every batch.
     """
 
-    def __init__(self, spark: SparkSession, source: "Source", output_dir: str | None = None):
+    def __init__(self, spark: SparkSession, source: "Source", output_dir: str | None = None, tidy: bool = False):
         self.spark = spark
         self.source = source if isinstance(source, Warehouse) else _InputFolder(spark, str(source))
         self.output_dir = output_dir and str(output_dir)
+        self.tidy = tidy
+        self._own_folders: dict[str, Table] = {}
 
     def exists(self, table: Table) -> bool:
         """Whether `table` has been written or supplied."""
@@ -98,7 +108,8 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table, creating it if need be, and read it back."""
-        if self._takes_partial_write(table):
+        if self._current_writes(table):
+            self._make_room(table)
             self._write(table, rows, "append")
             return self.read(table)
         stored = self.read(table, missing_ok=True)
@@ -115,8 +126,9 @@ class Warehouse:
         if clear is not None:
             removals = clear.selectExpr(*table.key, "true AS _removed")
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        if not self._takes_partial_write(table):
-            self.replace(table, self.read(table, missing_ok=True))
+        if not self._current_writes(table):
+            self.replace(table, self.read(table))
+        self._make_room(table)
         self._write(table, changes, "upsert")
         return self.read(table)
 
@@ -127,7 +139,7 @@ class Warehouse:
         """
         stored = self.read(table, missing_ok=True)
         rows = rows.selectExpr(*table.columns)
-        if self._takes_partial_write(table):
+        if self._current_writes(table):
             rivals = loaded_since(stored, rows).selectExpr(*table.key, "ingested_at AS _stored_at")
             return self.upsert(table, lookup_join(rows, rivals, table.key, "anti", "_stored_at > ingested_at"))
         both = stored.withColumn("_incoming", F.lit(False)).union(rows.withColumn("_incoming", F.lit(True)))
@@ -135,30 +147,52 @@ class Warehouse:
         return self.replace(table, merged.drop("_incoming"))
 
     def superseded(self, table: Table) -> list[str]:
-        """Folders of `table` that only readers started before its last whole write still need."""
+        """Folders of `table` that only readers started before a later write still need."""
         current = self._current_writes(table)
-        return [write.path for write in self._all_writes(table) if current and write < current[0]]
+        earlier = (write for write in self._all_writes(table) if current and write < current[-1])
+        return [write.path for write in earlier if write not in current]
+
+    def remove_superseded(self) -> None:
+        """Remove the `superseded` folders that this very object wrote. DataFrames read before then stop working."""
+        for table in set(self._own_folders.values()):
+            for folder in self._own_folders.keys() & self.superseded(table):
+                filesystem.remove_own_folder(self.spark, folder)
+                del self._own_folders[folder]
 
     def _folder(self, table: Table) -> str:
         return f"{self.output_dir}/{table.layer}/{table.name}"
 
     def _all_writes(self, table: Table) -> list[_Write]:
-        names = filesystem.children(self.spark, self._folder(table)) if self.output_dir else []
-        parts = [(*name.split("-", 1), name) for name in names if name[0].isdigit()]
-        return [_Write(int(number), mode, f"{self._folder(table)}/{name}") for number, mode, name in parts]
+        writes = []
+        for name in filesystem.children(self.spark, self._folder(table)) if self.output_dir else []:
+            if name[0].isdigit():
+                number, mode, *merged_from = name.split("-")
+                covers_from = 0 if mode == "replace" else int(merged_from[0] if merged_from else number)
+                writes.append(_Write(int(number), mode, f"{self._folder(table)}/{name}", covers_from))
+        return writes
 
     def _current_writes(self, table: Table) -> list[_Write]:
-        """The finished writes from the newest whole one on, oldest first."""
+        """The finished writes whose place no later one has taken, oldest first."""
         current = []
         for write in reversed(self._all_writes(table)):
-            if filesystem.exists(self.spark, f"{write.path}/_SUCCESS"):
+            is_covered = current and write.number >= current[0].covers_from
+            if not is_covered and filesystem.exists(self.spark, f"{write.path}/_SUCCESS"):
                 current.insert(0, write)
-                if write.mode == "replace":
-                    break
         return current
 
-    def _takes_partial_write(self, table: Table) -> bool:
-        return 0 < len(self._current_writes(table)) <= MAX_PARTIAL_WRITES
+    def _make_room(self, table: Table) -> None:
+        """Merge the newest writes if there are too many."""
+        kept = self._current_writes(table)
+        if len(kept) <= MAX_PARTIAL_WRITES:
+            return
+        sizes, merged = {write: filesystem.size(self.spark, write.path) for write in kept}, []
+        while kept and (len(merged) < 2 or sizes[kept[-1]] <= MERGE_RATIO * sum(map(sizes.get, merged))):
+            merged.insert(0, kept.pop())
+        rows = self._combine(table, merged)
+        if kept and table.key and any(write.mode != "append" for write in merged):
+            removals = self._replaced_keys(table, merged).selectExpr(*table.key, "true AS _removed")
+            rows = rows.unionByName(removals, allowMissingColumns=True)
+        self._write(table, rows, f"merge-{merged[0].covers_from}" if kept else "replace")
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> str:
         if self.output_dir is None:
@@ -166,19 +200,26 @@ class Warehouse:
         number = 1 + max((write.number for write in self._all_writes(table)), default=0)
         path = f"{self._folder(table)}/{number:09d}-{mode}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        self._own_folders[path] = table
         return path
 
     def _combine(self, table: Table, writes: list[_Write]) -> DataFrame:
-        """The rows of all `writes` whose key no later upsert names."""
-        if all(write.mode != "upsert" for write in writes):
+        """The rows of all `writes` whose key no later one replaces."""
+        if not table.key or all(write.mode in ("replace", "append") for write in writes):
             return _scan(self.spark, table.schema, *(write.path for write in writes))
+        rows = self._changes(table, writes).where("_removed IS NOT TRUE")
+        current = lookup_join(rows, self._replaced_keys(table, writes), table.key)
+        return current.where("_replaced IS NULL OR _replaced <= _write").selectExpr(*table.columns)
+
+    def _replaced_keys(self, table: Table, writes: list[_Write]) -> DataFrame:
+        """Each key with the last write that `_replaced` its older rows: by any row of an upsert, or by a removal."""
+        changes = self._changes(table, (write for write in writes if write.mode in ("upsert", "merge")))
+        return changes.where("_removed IS NOT NULL").groupBy(*table.key).agg(F.max("_write").alias("_replaced"))
+
+    def _changes(self, table: Table, writes: Iterable[_Write]) -> DataFrame:
         schema = f"{table.schema}, _removed boolean"
-        parts = {w: _scan(self.spark, schema, w.path).withColumn("_write", F.lit(w.number)) for w in writes}
-        rows = reduce(DataFrame.union, parts.values()).where("_removed IS NOT TRUE")
-        upserts = reduce(DataFrame.union, (part for w, part in parts.items() if w.mode == "upsert"))
-        newest = upserts.groupBy(*table.key).agg(F.max("_write").alias("_upserted"))
-        current = lookup_join(rows, newest, table.key).where("_upserted IS NULL OR _upserted <= _write")
-        return current.selectExpr(*table.columns)
+        parts = (_scan(self.spark, schema, write.path).withColumn("_write", F.lit(write.number)) for write in writes)
+        return reduce(DataFrame.union, parts)
 
 
 # Where tables come from: a folder of input tables, or a warehouse.
