@@ -236,6 +236,19 @@ def test_backfill_skips_loaded_seasons_and_refuses_unknown_names(spark, tmp_path
     assert records(warehouse.read(ingestion.SKIPPED_SEASONS)) == [{"league": "good", "season": 2015}]
 
 
+def test_a_corrected_file_leaves_the_quarantine_and_two_files_of_a_season_share_its_ids(spark, warehouse):
+    def backfill(**lines):
+        files = [(path, "L", 2015, HEADER + line) for path, line in lines.items()]
+        warehouse.replace(tables.RESULT_FILES, frame(spark, tables.RESULT_FILES, files))
+        ingestion.backfill_history(warehouse, CLOCK)
+        return values(warehouse.read(ingestion.RESULT_FILE_REJECTS), "file_path")
+
+    assert backfill(a="never,A,B,1,0", b="8/8/15,B,A,,") == ["a", "b"]
+    assert backfill(c="8/8/15,C,A,0,0", a="9/8/15,B,A,1,0\n8/8/15,A,B,1,0") == ["b"]
+    numbered = values(queries.results_csv_scan(spark, warehouse), "id", "home_team_name")
+    assert numbered == [(2015001, "A"), (2015002, "C"), (2015003, "B")]
+
+
 def test_match_loads_keep_live_and_past_seasons_apart(spark, tmp_path):
     def payload(number, season, *matches):
         body = json.dumps({"matches": [{"id": i, "matchday": day, "status": status} for i, day, status in matches]})

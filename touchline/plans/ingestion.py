@@ -3,7 +3,7 @@
 What cannot be read is set aside in a quarantine table, with the reason, and stops nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -42,17 +42,20 @@ SKIPPED_SEASONS = Table("reports", "backfill_skipped_seasons")
 REFUSED_LEAGUES = Table("reports", "backfill_refused_leagues")
 
 
-def quarantine(warehouse: Warehouse, parsed: DataFrame, rejects: Table) -> DataFrame:
-    """Run a reader once, store its rejected rows in `rejects`, and return the accepted ones."""
-    parsed = materialize(parsed)
-    warehouse.upsert(rejects, payloads.rejected(parsed, *rejects.columns[:-1]))
+def quarantine(
+    warehouse: Warehouse, landed: DataFrame, parse: Callable[[DataFrame], DataFrame], rejects: Table
+) -> DataFrame:
+    """Parse `landed` once, let its rejected rows replace all that `rejects` held for it, and return the rest."""
+    parsed, key = materialize(parse(landed)), list(rejects.key)
+    read_again = warehouse.read(rejects).select(key).distinct().join(landed, key) if warehouse.exists(rejects) else None
+    warehouse.upsert(rejects, payloads.rejected(parsed, *rejects.columns[:-1]), clear=read_again)
     return payloads.accepted(parsed)
 
 
 def load_matches(warehouse: Warehouse, season: int = LIVE_SEASON.year, matchday: int | None = None) -> DataFrame:
     """Merge the feed's matches of `season`, or of one matchday in it, into the raw matches."""
     feed = warehouse.read_payloads(tables.MATCH_FEED).where(F.col("season") == season)
-    matches = quarantine(warehouse, match_feed.parse(feed), MATCH_FEED_REJECTS)
+    matches = quarantine(warehouse, feed, match_feed.parse, MATCH_FEED_REJECTS)
     if matchday is not None:
         matches = matches.where(F.col("matchday") == matchday)
     return warehouse.merge_latest(tables.RAW_MATCHES, match_feed.newest(matches))
@@ -67,7 +70,8 @@ def load_news(
 ) -> DataFrame:
     """Merge the in-season articles that `sources` found into the raw articles. `feed` defaults to all landed."""
     feed = warehouse.read_payloads(tables.NEWS_FEED) if feed is None else feed
-    entries = quarantine(warehouse, news_feed.parse(feed, sources, publishers), NEWS_FEED_REJECTS)
+    wanted = feed.where(F.col("kind").isin(*sources))
+    entries = quarantine(warehouse, wanted, lambda rows: news_feed.parse(rows, sources, publishers), NEWS_FEED_REJECTS)
     terms = names.search_terms(warehouse.read(tables.TEAM_NAME_LOOKUP))
     chosen = news_selection.choose_articles(news_selection.in_season(entries, season_start), terms)
     articles = latest_per_key(news_selection.as_raw_articles(chosen), "league", "url")
@@ -78,7 +82,7 @@ def load_history(warehouse: Warehouse, seasons: Sequence[int] = HISTORY_SEASONS)
     """Upsert the feed's finished matches of past `seasons` into the history, and report failed payloads."""
     wanted = F.col("season").isin(list(seasons))
     feed = warehouse.read_payloads(tables.MATCH_FEED).where(wanted)
-    matches = quarantine(warehouse, match_feed.parse(feed), MATCH_FEED_REJECTS)
+    matches = quarantine(warehouse, feed, match_feed.parse, MATCH_FEED_REJECTS)
     finished = match_feed.newest(matches.where(IS_FINISHED)).withColumn("season_label", F.expr(season_label("season")))
     unreadable = warehouse.read(MATCH_FEED_REJECTS).where(wanted & F.col("position").isNull())
     failed = unreadable.groupBy("league", "season").agg(F.expr("count(*) AS payloads"))
@@ -101,7 +105,7 @@ def backfill_history(warehouse: Warehouse, clock: datetime, seasons: Sequence[in
     wanted = F.col("season").isin(list(seasons))
     loaded = warehouse.read(tables.HISTORICAL_MATCHES, missing_ok=True).where(wanted).select(*season_key).distinct()
     due = lookup_join(warehouse.read_payloads(tables.RESULT_FILES).where(wanted), loaded, season_key, "anti")
-    records = quarantine(warehouse, result_files.parse(due), RESULT_FILE_REJECTS)
+    records = quarantine(warehouse, due, result_files.parse, RESULT_FILE_REJECTS)
     spellings = names.provider_spellings(warehouse.read(tables.TEAM_NAME_LOOKUP))
     refused, _ = concurrently(
         warehouse.spark,

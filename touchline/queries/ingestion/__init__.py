@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators import backfill, cleaning, names, news_selection
 from touchline.operators.relational import union_all
 from touchline.plans import ingestion
+from touchline.plans.ingestion import NEWS_FEED_REJECTS
 from touchline.queries.context import RUN_CLOCK, live, open_warehouse
 from touchline.seasons import LIVE_SEASON
 from touchline.session import materialize
@@ -15,8 +16,8 @@ from touchline.sources.warehouse import Source, Warehouse
 def match_feed_flatten(spark: SparkSession, source: Source) -> DataFrame:
     """One typed row per match in each landed payload; what cannot be read is quarantined."""
     warehouse = open_warehouse(spark, source)
-    parsed = match_feed.parse(warehouse.read_payloads(tables.MATCH_FEED))
-    return ingestion.quarantine(warehouse, parsed, ingestion.MATCH_FEED_REJECTS)
+    feed = warehouse.read_payloads(tables.MATCH_FEED)
+    return ingestion.quarantine(warehouse, feed, match_feed.parse, ingestion.MATCH_FEED_REJECTS)
 
 
 def match_feed_load(spark: SparkSession, source: Source) -> DataFrame:
@@ -32,8 +33,9 @@ def history_feed_load(spark: SparkSession, source: Source) -> DataFrame:
 def results_csv_scan(spark: SparkSession, source: Source) -> DataFrame:
     """The numbered matches of the result files; unusable files and records are quarantined."""
     warehouse = open_warehouse(spark, source)
-    parsed = result_files.parse(warehouse.read_payloads(tables.RESULT_FILES))
-    return result_files.number_matches(ingestion.quarantine(warehouse, parsed, ingestion.RESULT_FILE_REJECTS))
+    files = warehouse.read_payloads(tables.RESULT_FILES)
+    records = ingestion.quarantine(warehouse, files, result_files.parse, ingestion.RESULT_FILE_REJECTS)
+    return result_files.number_matches(records)
 
 
 def derive_rounds(spark: SparkSession, source: Source) -> DataFrame:
@@ -49,8 +51,9 @@ def history_csv_backfill(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _news_entries(warehouse: Warehouse, kind: str) -> DataFrame:
-    parsed = news_feed.parse(warehouse.read_payloads(tables.NEWS_FEED), [kind])
-    return ingestion.quarantine(warehouse, parsed, ingestion.NEWS_FEED_REJECTS).drop("kind")
+    feed = warehouse.read_payloads(tables.NEWS_FEED).where(f"kind = '{kind}'")
+    entries = ingestion.quarantine(warehouse, feed, lambda rows: news_feed.parse(rows, [kind]), NEWS_FEED_REJECTS)
+    return entries.drop("kind")
 
 
 def news_fulltext_flatten(spark: SparkSession, source: Source) -> DataFrame:
