@@ -1,6 +1,6 @@
 """Exchangeable text scorers. All of them score rows where they are, without a shuffle."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import batched
 from typing import Protocol
@@ -18,12 +18,15 @@ LABELS = ("NEGATIVE", "NEUTRAL", "POSITIVE")
 
 # Takes texts and returns a label and a confidence for each.
 Classifier = Callable[[list[str]], Sequence[tuple[str, float]]]
+# What a scorer's own labels mean, such as {"LABEL_0": "NEGATIVE"}.
+LabelMap = Mapping[str, str]
 
 
 class Scorer(Protocol):
     """Anything that can put a label on texts. `name` is stored with each score."""
 
     name: str
+    label_map: LabelMap | None
 
     def score(self, texts: DataFrame) -> DataFrame:
         """Add `raw_label` and `confidence`, from `scoring_text` alone."""
@@ -39,6 +42,7 @@ class BatchScorer:
     name: str
     load: Callable[[], Classifier]
     batch_size: int = 16
+    label_map: LabelMap | None = None
 
     def score(self, texts: DataFrame) -> DataFrame:
         load, batch_size = self.load, self.batch_size
@@ -47,7 +51,11 @@ class BatchScorer:
         def classify(chunks: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             classifier = load()
             for chunk in chunks:
-                verdicts = [verdict for batch in batched(chunk, batch_size) for verdict in classifier(list(batch))]
+                verdicts = []
+                for batch in batched(chunk, batch_size):
+                    if len(given := list(classifier(list(batch)))) != len(batch):
+                        raise ValueError(f"the classifier gave {len(given)} verdicts for {len(batch)} texts")
+                    verdicts += given
                 yield pd.DataFrame(verdicts, columns=["raw_label", "confidence"])
 
         return texts.withColumn("verdict", classify("scoring_text")).selectExpr(*texts.columns, "verdict.*")
@@ -60,6 +68,7 @@ class NaiveBayesScorer:
     model: NaiveBayesModel
     labels: tuple[str, ...]
     name: str = "naive-bayes-headlines"
+    label_map: LabelMap | None = None
 
     HASHED_WORDS = 2**16
 
@@ -88,6 +97,7 @@ class WordListScorer:
     """Counts cheerful against gloomy words: the last resort when there is nothing to learn from."""
 
     name: str = "word-list-fallback"
+    label_map: LabelMap | None = None
     positive: tuple[str, ...] = tuple(
         """boost brilliant celebrate confident delighted dominant excellent hail impressive praise praised
         proud stunning superb thrilled triumph unbeaten victory win wins""".split()

@@ -1,5 +1,6 @@
 """The table work around a sentiment scorer: what to score, and what its labels mean."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -7,26 +8,35 @@ from pyspark.sql import functions as F
 
 from touchline.functions.expressions import exprs
 from touchline.functions.text import headline, strip
-from touchline.models.sentiment import LABELS, Scorer
+from touchline.models.sentiment import LABELS, LabelMap, Scorer
 
 # The input length of a scorer, in code points.
 SCORING_LENGTH = 500
 
-# Pretrained classifiers number their classes. Models named like this have a neutral class.
+# Pretrained classifiers number their classes. Without a label map, only models named like this have a neutral one.
 THREE_CLASS_PREFIX = "tone3"
 THREE_CLASS_CODES = {"LABEL_0": "NEGATIVE", "LABEL_1": "NEUTRAL", "LABEL_2": "POSITIVE"}
 TWO_CLASS_CODES = {"LABEL_0": "NEGATIVE", "LABEL_1": "POSITIVE"}
 
 
-def normalized_label(label: str = "sentiment_label", model_name: str = "model_name") -> Column:
-    """The name behind a numbered class of the model; any other label in upper case."""
+def normalized_label(label: str = "sentiment_label", label_maps: Mapping[str, LabelMap | None] | None = None) -> Column:
+    """What a label means by the map of the row's `model_name`; a label outside that map in upper case."""
 
-    def decode(codes: dict[str, str]) -> str:
-        known = " ".join(f"WHEN '{code}' THEN '{name}'" for code, name in codes.items())
-        return f"CASE {label} {known} ELSE upper({label}) END"
+    def decode(codes: LabelMap) -> Column:
+        return F.coalesce(*(F.when(F.col(label) == code, name) for code, name in codes.items()), F.upper(label))
 
-    three_classes = f"startswith({model_name}, '{THREE_CLASS_PREFIX}')"
-    return F.expr(f"IF({three_classes}, {decode(THREE_CLASS_CODES)}, {decode(TWO_CLASS_CODES)})")
+    model = F.col("model_name")
+    own = (F.when(model == name, decode(codes)) for name, codes in (label_maps or {}).items() if codes is not None)
+    three_classes = F.when(model.startswith(THREE_CLASS_PREFIX), decode(THREE_CLASS_CODES))
+    return F.coalesce(*own, three_classes, decode(TWO_CLASS_CODES))
+
+
+def with_status(output: DataFrame, label_maps: Mapping[str, LabelMap | None]) -> DataFrame:
+    """Add to scorers' output the `sentiment_label` of its `raw_label`, and a `status`: whether it may be stored."""
+    status = f"""CASE WHEN (sentiment_label IN {LABELS}) IS NOT TRUE THEN 'bad_label'
+        WHEN (sentiment_score BETWEEN 0 AND 1) IS NOT TRUE THEN 'bad_confidence' ELSE 'ok' END"""
+    labelled = output.withColumn("sentiment_label", normalized_label("raw_label", label_maps))
+    return labelled.withColumn("status", F.expr(status))
 
 
 def with_scoring_text(articles: DataFrame) -> DataFrame:
@@ -45,12 +55,19 @@ def unscored(articles: DataFrame, scores: DataFrame) -> DataFrame:
     return due.drop("is_scored")
 
 
+def checked_verdicts(texts: DataFrame, scorer: Scorer) -> DataFrame:
+    """Add the scorer's `model_name`, `sentiment_label` and `sentiment_score`. Invalid output fails the job."""
+    output = scorer.score(texts).withColumns({"model_name": F.lit(scorer.name), "sentiment_score": F.col("confidence")})
+    complaint = "format_string('%s from scorer %s: %s with confidence %s', status, model_name, raw_label, confidence)"
+    label = F.expr(f"IF(status = 'ok', sentiment_label, raise_error({complaint}))")
+    judged = with_status(output, {scorer.name: scorer.label_map})
+    return judged.withColumn("sentiment_label", label).drop("raw_label", "confidence", "status")
+
+
 def score(texts: DataFrame, scorer: Scorer, clock: datetime) -> DataFrame:
     """Add the label, confidence, scorer name and time with which `scoring_text` is stored."""
-    scored = scorer.score(texts).withColumns({"model_name": F.lit(scorer.name), "scored_at": F.lit(clock)})
-    return scored.withColumns(
-        {"sentiment_label": normalized_label("raw_label"), "sentiment_score": F.bround("confidence", 4)}
-    ).drop("raw_label", "confidence")
+    stamps = {"sentiment_score": F.bround("sentiment_score", 4), "scored_at": F.lit(clock)}
+    return checked_verdicts(texts, scorer).withColumns(stamps)
 
 
 def run_summary(scores: DataFrame) -> DataFrame:

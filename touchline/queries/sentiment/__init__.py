@@ -28,6 +28,14 @@ def scoring_run_summary(spark: SparkSession, source: Source) -> DataFrame:
     return scoring.run_summary(live(spark, source).scores)
 
 
+def scorer_label_mapping(spark: SparkSession, source: Source) -> DataFrame:
+    """The stored scores read as raw output by each scorer's own label map, and whether each is valid."""
+    warehouse = open_warehouse(spark, source)
+    label_maps = {"tone3-base": scoring.THREE_CLASS_CODES, "tone2-small": scoring.TWO_CLASS_CODES}
+    output = warehouse.read(tables.SENTIMENT_SCORES, missing_ok=True)
+    return sentiment.import_scores(warehouse, output, label_maps, strict=False)
+
+
 def labelling_sample(spark: SparkSession, source: Source, size: int = 200, seed: int = 0) -> DataFrame:
     """A repeatable sample of headlines, which is also written as CSV for people to label."""
     warehouse = open_warehouse(spark, source)
