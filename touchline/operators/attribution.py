@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from touchline.functions.expressions import exprs
-from touchline.functions.text import contains_words, distinct_words, headline
-from touchline.operators.relational import first_per_key, lookup_join
+from touchline.functions.text import contains_words, headline
+from touchline.operators.relational import LeagueSalts
 
 # The position given to the club searched for when an article names no club.
 FALLBACK_POSITION = 100_000
@@ -12,48 +12,26 @@ FALLBACK_POSITION = 100_000
 TEAM_WEEK = ("league", "team_name", "matchweek_number")
 
 
-def mentions(articles: DataFrame, aliases: DataFrame) -> DataFrame:
+def mentions(articles: DataFrame, aliases: DataFrame, salts: LeagueSalts) -> DataFrame:
     """One row per article and club that its headline names by a whole-word alias.
 
     `first_pos` is where one of the club's matching aliases first occurs, even inside a longer
     word. An article that names nobody falls back on the club that was searched for.
 
-    Texts are not compared with every alias. An alias can only match if its rarest word is a
-    word of the text, so an equi-join on words finds the candidates, and only those are confirmed.
-    The text does not travel with every word but only with an extra, empty one, which keeps the
-    shuffled bytes linear in its length and also finds the aliases that have no word.
+    Each article gets its league's aliases as one array, as long as the roster makes it, and is matched
+    within its row. That is a single join, by league and salt.
     """
+    known = aliases.where("alias <> ''").groupBy("league")
+    known = known.agg(*exprs("collect_set(struct(canonical_name, lower(alias) AS alias)) AS candidates"))
     texts = articles.selectExpr("league", "article_url", "published_at", "team_name", f"lower({headline()}) AS text")
-    words = texts.selectExpr("*", f"explode_outer(array_append({distinct_words('text')}, '')) AS word").selectExpr(
-        "league", "article_url", "word", "IF(word = '', struct(text, published_at, team_name), NULL) AS article"
-    )
-    probed = lookup_join(words, _anchored(aliases), ["league", "word"]).where("word = '' OR candidate IS NOT NULL")
-    regrouped = probed.groupBy("league", "article_url").agg(
-        *exprs("first(article, true) AS article", "collect_list(candidate) AS candidates")
-    )
-    confirmed = f"filter(candidates, c -> {contains_words('article.text', 'c.alias')})"
-    hit = "struct(c.canonical_name AS team_name, instr(article.text, c.alias) AS first_pos, false AS is_fallback)"
-    fallback = f"struct(article.team_name AS team_name, {FALLBACK_POSITION} AS first_pos, true AS is_fallback)"
+    probed = salts.spread(texts, "article_url").join(salts.copy(known), ["league", "salt"], "left")
+    confirmed = f"filter(candidates, c -> {contains_words('text', 'c.alias')})"
+    hit = "struct(c.canonical_name AS team_name, instr(text, c.alias) AS first_pos, false AS is_fallback)"
+    fallback = f"struct(team_name, {FALLBACK_POSITION} AS first_pos, true AS is_fallback)"
     first_per_club = "filter(hits, (hit, at) -> at = 0 OR hit.team_name <> hits[at - 1].team_name)"
-    return regrouped.selectExpr("*", f"sort_array(transform({confirmed}, c -> {hit})) AS hits").selectExpr(
-        "league",
-        "article_url",
-        f"inline(IF(size(hits) = 0, array({fallback}), {first_per_club}))",
-        "article.published_at",
-    )
-
-
-def _anchored(aliases: DataFrame) -> DataFrame:
-    """Each distinct alias and club as a `candidate`, under the one `word` of it that the fewest aliases share."""
-    phrases = aliases.where("alias <> ''").selectExpr(
-        "league",
-        "struct(canonical_name, lower(alias) AS alias) AS candidate",
-        f"explode_outer({distinct_words('lower(alias)')}) AS word",
-    )
-    shared = phrases.selectExpr(
-        "league", "candidate", "coalesce(word, '') AS word", "count(*) OVER (PARTITION BY league, word) AS sharers"
+    return probed.selectExpr("*", f"sort_array(transform({confirmed}, c -> {hit})) AS hits").selectExpr(
+        "league", "article_url", f"inline(IF(size(hits) > 0, {first_per_club}, array({fallback})))", "published_at"
     )
-    return first_per_key(shared, ["league", "candidate"], "sharers, length(word) DESC, word").drop("sharers")
 
 
 def fixture_gaps(fixtures: DataFrame) -> DataFrame:
@@ -81,17 +59,20 @@ def fixture_gaps(fixtures: DataFrame) -> DataFrame:
     )
 
 
-def with_nearest_fixtures(mentioned: DataFrame, fixtures: DataFrame) -> DataFrame:
+def with_nearest_fixtures(mentioned: DataFrame, fixtures: DataFrame, salts: LeagueSalts) -> DataFrame:
     """Add the club's next fixture, at or after publication, and its previous one.
 
     Both as-of joins are one lookup in the club's `fixture_gaps`. Mentions are never sorted by
-    club and time, so a club that dominates the news does not end up in one task.
+    club and time, and the join is salted, so a club that dominates the news does not end up in one task.
     """
     inside_gap = """published_at IS NOT NULL
         AND (previous_kickoff IS NULL OR previous_kickoff < published_at)
         AND (next_kickoff IS NULL OR published_at <= next_kickoff)"""
-    placed = lookup_join(mentioned, fixture_gaps(fixtures), ["league", "team_name"], where=inside_gap)
-    return placed.drop("previous_kickoff")
+    key = ("league", "team_name", "salt")
+    gaps = salts.copy(fixture_gaps(fixtures)).withColumnsRenamed({name: f"gap_{name}" for name in key})
+    condition = " AND ".join([*(f"{name} = gap_{name}" for name in key), inside_gap])
+    placed = salts.spread(mentioned, "article_url").join(gaps, exprs(condition), "left")
+    return placed.drop("previous_kickoff", "salt", *(f"gap_{name}" for name in key))
 
 
 def polarity(placed_mentions: DataFrame) -> DataFrame:
@@ -129,18 +110,23 @@ def polarity(placed_mentions: DataFrame) -> DataFrame:
     )
 
 
-def signed_sentiment(polarities: DataFrame, scores: DataFrame) -> DataFrame:
-    """What each scored article adds to a club's coming matchweek, from -1 to 1."""
+def counted_mentions(polarities: DataFrame) -> DataFrame:
+    """The mentions that count towards a club's coming matchweek, once their article has a score."""
     counted = polarities.where("polarity <> 0 AND next_matchweek IS NOT NULL")
-    return counted.join(scores, ["league", "article_url"]).selectExpr(
+    return counted.selectExpr("league", "article_url", "team_name", "next_matchweek AS matchweek_number", "polarity")
+
+
+def signed_sentiment(counted: DataFrame, scores: DataFrame, how: str = "inner") -> DataFrame:
+    """Add to `counted_mentions` the `sentiment` that their article's score gives the club, from -1 to 1."""
+    tones = scores.selectExpr(
         "league",
         "article_url",
-        "team_name",
-        "next_matchweek AS matchweek_number",
-        """polarity * CASE sentiment_label
+        """CASE sentiment_label
             WHEN 'POSITIVE' THEN sentiment_score WHEN 'NEGATIVE' THEN -sentiment_score ELSE 0
-        END AS sentiment""",
+        END AS tone""",
     )
+    toned = counted.join(tones, ["league", "article_url"], how)
+    return toned.selectExpr("* EXCEPT (tone)", "polarity * tone AS sentiment")
 
 
 def team_week_sentiment(signed: DataFrame) -> DataFrame:

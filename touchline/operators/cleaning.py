@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import publication_time
-from touchline.operators.names import with_canonical_names, with_canonical_teams
-from touchline.operators.relational import latest_per_key
+from touchline.operators.names import with_canonical_teams
+from touchline.operators.relational import LeagueSalts, latest_per_key
 
 HAS_TITLE = "trim(title) <> ''"
 IS_FINISHED = "status = 'FINISHED'"
@@ -119,10 +119,17 @@ def current_articles(raw_articles: DataFrame) -> DataFrame:
     return latest_per_key(raw_articles.where(HAS_TITLE), "league", "url")
 
 
-def articles(raw_articles: DataFrame, spellings: DataFrame) -> DataFrame:
-    """`current_articles` that were found for a club, with that club's canonical name and a parsed date."""
-    searched = current_articles(raw_articles).where("team_query IS NOT NULL")
-    named = with_canonical_names(searched, spellings, team_name="team_query")
+def articles(raw_articles: DataFrame, spellings: DataFrame, salts: LeagueSalts) -> DataFrame:
+    """`current_articles` that were found for a club, with that club's canonical name and a parsed date.
+
+    The spellings of a league come as one row, so that looking up the name and choosing the latest
+    version share a single shuffle by league and salt, and no club's articles meet in one task.
+    """
+    known = spellings.where("name IS NOT NULL").groupBy("league")
+    known = known.agg(F.expr("map_from_entries(collect_list(struct(name, canonical_name))) AS canonical"))
+    versions = salts.spread(raw_articles.where(HAS_TITLE), "url").join(salts.copy(known), ["league", "salt"], "left")
+    versions = versions.selectExpr("* EXCEPT (canonical)", "coalesce(canonical[team_query], team_query) AS team_name")
+    named = latest_per_key(versions, "url", "league", "salt").where("team_query IS NOT NULL")
     return named.withColumn("published_at", publication_time("published_at")).selectExpr(
         "league",
         "url AS article_url",

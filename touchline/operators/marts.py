@@ -6,7 +6,7 @@ from touchline.functions.expressions import exprs
 from touchline.operators.attribution import TEAM_WEEK
 from touchline.operators.cleaning import IS_FINISHED, current_matches
 from touchline.operators.names import with_canonical_names
-from touchline.operators.relational import first_per_key, lookup_join
+from touchline.operators.relational import first_per_key
 
 # The order in which a club's results add up.
 FACT_ORDER = "matchweek_number, match_id, is_home DESC"
@@ -77,14 +77,14 @@ def team_results(finished: DataFrame) -> DataFrame:
 
 def with_sentiment(results: DataFrame, sentiment: DataFrame) -> DataFrame:
     """Add the press sentiment before each of the `team_results`, 0 without coverage: the fact less its keys."""
-    return lookup_join(results, sentiment, TEAM_WEEK).fillna(0, ["avg_sentiment_score", "article_count"])
+    return results.join(sentiment, list(TEAM_WEEK), "left").fillna(0, ["avg_sentiment_score", "article_count"])
 
 
 def sentiment_fact(press_results: DataFrame, teams: DataFrame, weeks: DataFrame) -> DataFrame:
     """Results `with_sentiment`, tied to both dimensions."""
-    fact = lookup_join(press_results, teams.select("league", "team_name", "team_key"), ["league", "team_name"])
+    fact = press_results.join(teams.select("league", "team_name", "team_key"), ["league", "team_name"], "left")
     week_keys = weeks.select("league", "matchweek_number", "matchweek_key")
-    return lookup_join(fact, week_keys, ["league", "matchweek_number"]).selectExpr(
+    return fact.join(week_keys, ["league", "matchweek_number"], "left").selectExpr(
         "league",
         "match_id",
         "is_home",

@@ -15,6 +15,9 @@ from touchline.session import task_count
 
 GroupScan = Callable[[tuple, Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
+ROWS_PER_SALT = 20_000
+MAX_SALTED_LEAGUES = 10_000
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The first row of each key in the SQL `order`.
@@ -69,6 +72,34 @@ def lookup_join(
     return joined.drop(*renamed.values())
 
 
+class LeagueSalts:
+    """Spreads the rows of large leagues over several tasks in joins by league.
+
+    A league gets one salt per `ROWS_PER_SALT` of its `rows`. Only the counts of the `MAX_SALTED_LEAGUES`
+    largest are broadcast; any other league has less than that fraction of the rows, and one salt.
+    """
+
+    def __init__(self, rows: DataFrame):
+        counts = rows.groupBy("league").agg(F.expr(f"ceil(count(*) / {ROWS_PER_SALT}) AS salts")).where("salts > 1")
+        self._counts = F.broadcast(counts.orderBy(F.desc("salts"), "league").limit(MAX_SALTED_LEAGUES))
+
+    def spread(self, rows: DataFrame, by: str) -> DataFrame:
+        """Add a `salt` that follows from the column `by`."""
+        return self._with_salt(rows, f"pmod(xxhash64({by}), nvl(salts, 1))")
+
+    def copy(self, lookup: DataFrame) -> DataFrame:
+        """Each row once for every `salt` of its league."""
+        return self._with_salt(lookup, "explode(sequence(0, nvl(salts, 1) - 1))")
+
+    def _with_salt(self, rows: DataFrame, salt: str) -> DataFrame:
+        return rows.join(self._counts, "league", "left").withColumn("salt", F.expr(salt)).drop("salts")
+
+
+def where_given(rows: DataFrame, **wanted: object) -> DataFrame:
+    """The rows in which each named column has the value given for it, unless that is None."""
+    return reduce(DataFrame.where, (F.col(name) == value for name, value in wanted.items() if value is not None), rows)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of `parts`, matching columns by name."""
     return reduce(DataFrame.unionByName, parts)

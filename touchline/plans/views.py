@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 
 from touchline.models import elo
 from touchline.operators import attribution, cleaning, form, history, marts, names
-from touchline.operators.relational import leagues_of
+from touchline.operators.relational import LeagueSalts, leagues_of, where_given
 from touchline.seasons import LIVE_SEASON, Season
 from touchline.session import concurrently, materialize
 from touchline.sources import tables
+from touchline.sources.tables import Table
 from touchline.sources.warehouse import Warehouse
 
 
@@ -26,45 +27,52 @@ class _Views:
 
 
 class LiveViews(_Views):
-    """The live season: clean tables, attribution, the star schema and the inputs of a forecast."""
+    """The live season: clean tables, attribution, the star schema and the inputs of a forecast.
 
-    def __init__(self, warehouse: Warehouse, season: Season = LIVE_SEASON):
+    Given a `league`, only its rows are read.
+    """
+
+    def __init__(self, warehouse: Warehouse, season: Season = LIVE_SEASON, league: str | None = None):
         self.warehouse = warehouse
         self.season = season
+        self.league = league
+
+    def _read(self, table: Table, missing_ok: bool = False) -> DataFrame:
+        return where_given(self.warehouse.read(table, missing_ok), league=self.league)
 
     @cached_property
     def raw_matches(self) -> DataFrame:
-        return self.warehouse.read(tables.RAW_MATCHES)
+        return self._read(tables.RAW_MATCHES)
 
     @cached_property
     def raw_articles(self) -> DataFrame:
-        return self.warehouse.read(tables.RAW_NEWS_ARTICLES)
+        return self._read(tables.RAW_NEWS_ARTICLES)
 
     @cached_property
     def history(self) -> DataFrame:
-        return self.warehouse.read(tables.HISTORICAL_MATCHES, missing_ok=True)
+        return self._read(tables.HISTORICAL_MATCHES, missing_ok=True)
 
     @cached_property
     def lookup(self) -> DataFrame:
-        return self.warehouse.read(tables.TEAM_NAME_LOOKUP)
+        return self._read(tables.TEAM_NAME_LOOKUP)
 
     @cached_property
     def aliases(self) -> DataFrame:
-        return self.warehouse.read(tables.TEAM_ALIASES)
+        return self._read(tables.TEAM_ALIASES)
 
     @cached_property
     def scores(self) -> DataFrame:
-        return self.warehouse.read(tables.SENTIMENT_SCORES, missing_ok=True)
+        return self._read(tables.SENTIMENT_SCORES, missing_ok=True)
 
     @cached_property
     def predictions(self) -> DataFrame:
-        return self.warehouse.read(tables.FIXTURE_PREDICTIONS, missing_ok=True)
+        return self._read(tables.FIXTURE_PREDICTIONS, missing_ok=True)
 
     @cached_property
     def forecast_runs(self) -> DataFrame:
         if self.warehouse.exists(tables.TITLE_FORECAST_HISTORY):
-            return self.warehouse.read(tables.TITLE_FORECAST_HISTORY)
-        return self.warehouse.read(tables.TITLE_FORECAST_RUNS, missing_ok=True)
+            return self._read(tables.TITLE_FORECAST_HISTORY)
+        return self._read(tables.TITLE_FORECAST_RUNS, missing_ok=True)
 
     @cached_property
     def leagues(self) -> DataFrame:
@@ -86,17 +94,21 @@ class LiveViews(_Views):
     def silver_matches(self) -> DataFrame:
         return cleaning.finished_matches(self.raw_matches, self.spellings)
 
+    @cached_property
+    def article_salts(self) -> LeagueSalts:
+        return LeagueSalts(self.raw_articles)
+
     @cached_property
     def silver_news_articles(self) -> DataFrame:
-        return cleaning.articles(self.raw_articles, self.spellings)
+        return cleaning.articles(self.raw_articles, self.spellings, self.article_salts)
 
     @cached_property
     def mentions(self) -> DataFrame:
-        return attribution.mentions(self.silver_news_articles, self.aliases)
+        return attribution.mentions(self.silver_news_articles, self.aliases, self.article_salts)
 
     @cached_property
     def placed_mentions(self) -> DataFrame:
-        return attribution.with_nearest_fixtures(self.mentions, self.silver_fixtures)
+        return attribution.with_nearest_fixtures(self.mentions, self.silver_fixtures, self.article_salts)
 
     @cached_property
     def article_polarity(self) -> DataFrame:
@@ -104,7 +116,8 @@ class LiveViews(_Views):
 
     @cached_property
     def team_week_sentiment(self) -> DataFrame:
-        return attribution.team_week_sentiment(attribution.signed_sentiment(self.article_polarity, self.scores))
+        counted = attribution.counted_mentions(self.article_polarity)
+        return attribution.team_week_sentiment(attribution.signed_sentiment(counted, self.scores))
 
     @cached_property
     def dim_team(self) -> DataFrame:

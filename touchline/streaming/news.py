@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -14,18 +15,18 @@ from touchline.plans import ingestion, sentiment
 from touchline.plans.views import LiveViews
 from touchline.seasons import LIVE_SEASON
 from touchline.session import materialize
-from touchline.sources import tables
+from touchline.sources import filesystem, tables
 from touchline.sources.tables import Table
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming import runner
 
 # What the newest version of each article gives to club-weeks. An article that gives nothing
-# has one row without a club, which still holds off older versions.
+# has one row without a club, which still holds off older versions. One that has no score yet has no sentiment.
 ARTICLE_CONTRIBUTIONS = Table(
     "state",
     "article_contributions",
     """league string, article_url string, ingested_at timestamp, team_name string, matchweek_number bigint,
-    sentiment double""",
+    polarity int, sentiment double""",
     key=("league", "article_url"),
 )
 TEAM_WEEK_SENTIMENT = Table(
@@ -44,29 +45,33 @@ def score_new_articles(warehouse: Warehouse, raw_articles: DataFrame, scorer: Sc
     urls = raw_articles.selectExpr("league", "url AS article_url")
     scores = warehouse.read(tables.SENTIMENT_SCORES, missing_ok=True).join(urls.distinct(), urls.columns, "semi")
     due = scoring.unscored(texts, scores)
-    warehouse.append(tables.SENTIMENT_SCORES, scoring.score(due, scorer, clock))
+    sentiment.add_scores(warehouse, scoring.score(due, scorer, clock))
 
 
-def update_team_weeks(views: LiveViews, raw_articles: DataFrame) -> None:
+def update_team_weeks(warehouse: Warehouse, fixtures: DataFrame, raw_articles: DataFrame) -> None:
     """Attribute only the articles of a batch, and recompute the club-weeks that they enter or leave.
 
-    The club-weeks are written before the contributions. Once those are replaced, nothing says
-    any more which club-weeks the older versions were in, and a repeated batch could not mend them.
+    Earlier articles whose score has landed since count from now on. The club-weeks are written before
+    the contributions. Once those are replaced, nothing says any more which club-weeks the older
+    versions were in, and a repeated batch could not mend them.
     """
-    warehouse, article = views.warehouse, list(ARTICLE_CONTRIBUTIONS.key)
-    mentions = attribution.mentions(cleaning.articles(raw_articles, views.spellings), views.aliases)
-    polarity = attribution.polarity(attribution.with_nearest_fixtures(mentions, views.silver_fixtures))
+    views, article = LiveViews(warehouse), list(ARTICLE_CONTRIBUTIONS.key)
+    views.raw_articles, views.silver_fixtures = raw_articles, fixtures
     versions = cleaning.current_articles(raw_articles).selectExpr("league", "url AS article_url", "ingested_at")
     stored = warehouse.read(ARTICLE_CONTRIBUTIONS, missing_ok=True)
     applied = loaded_since(stored, raw_articles).selectExpr(*article, "ingested_at AS applied_at")
     newer = lookup_join(versions, applied, article, "anti", "applied_at >= ingested_at")
-    incoming = materialize(newer.join(attribution.signed_sentiment(polarity, views.scores), article, "left"))
+    arrived = newer.join(attribution.counted_mentions(views.article_polarity), article, "left")
+    waiting = stored.where("polarity IS NOT NULL AND sentiment IS NULL").drop("sentiment").join(newer, article, "anti")
+    settled = attribution.signed_sentiment(waiting, views.scores)
+    incoming = materialize(attribution.signed_sentiment(arrived, views.scores, "left").unionByName(settled))
 
     changed = incoming.select(*article).distinct().selectExpr("*", "true AS is_replaced")
     earlier = stored.join(changed, article, "left")
     touched = earlier.where("is_replaced").select(*TEAM_WEEK).union(incoming.select(*TEAM_WEEK)).dropna().distinct()
     current = earlier.where("is_replaced IS NULL").drop("is_replaced").unionByName(incoming)
-    fresh = attribution.team_week_sentiment(lookup_join(current, touched, TEAM_WEEK, "inner"))
+    scored = current.where("sentiment IS NOT NULL")
+    fresh = attribution.team_week_sentiment(lookup_join(scored, touched, TEAM_WEEK, "inner"))
     warehouse.upsert(TEAM_WEEK_SENTIMENT, fresh, clear=touched)
     warehouse.upsert(ARTICLE_CONTRIBUTIONS, incoming)
 
@@ -95,7 +100,10 @@ def follow_scores(
 
 
 def follow_team_weeks(warehouse: Warehouse, raw_articles: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep `TEAM_WEEK_SENTIMENT` current with a stream of articles, given today's fixtures, aliases and scores."""
-    views = LiveViews(warehouse)
-    views.keep("silver_fixtures")
-    return runner.start(warehouse, "team_weeks", raw_articles, lambda batch: update_team_weeks(views, batch), every)
+    """Keep `TEAM_WEEK_SENTIMENT` current with a stream of articles and with their scores, given today's fixtures."""
+    spark, notices = warehouse.spark, sentiment.score_notices(warehouse)
+    filesystem.make_folder(spark, notices)
+    # A notice has no rows, but starts a batch.
+    stream = raw_articles.union(spark.readStream.schema(raw_articles.schema).json(notices))
+    update = partial(update_team_weeks, warehouse, materialize(LiveViews(warehouse).silver_fixtures))
+    return runner.start(warehouse, "team_weeks", stream, update, every)
