@@ -5,11 +5,20 @@ import pytest
 from tests import league
 from tests.support import values, write_inputs
 from touchline import cli
+from touchline.sources import tables
 from touchline.sources.tables import Table
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming import matches
 
 
+def constant_classifier(label: str):
+    """A loader that travels with the tasks, which cannot import this module."""
+    return lambda: lambda texts: [(label, 0.5)] * len(texts)
+
+
+load_classifier = constant_classifier("meh")
+
+
 @pytest.fixture
 def command(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
@@ -27,6 +36,22 @@ def test_a_query_is_stored_and_shown(command, capsys):
     assert "Ashford" in capsys.readouterr().out
 
 
+def test_a_query_is_narrowed_by_its_options_and_refuses_others(command):
+    stored = command("query", "matchweek_totals", "--league", "L", "--matchweek", 2)
+    assert values(stored.read(Table("queries", "matchweek_totals")), "matchweek_number") == [2]
+    with pytest.raises(SystemExit, match="cannot be narrowed by matchweek"):
+        command("query", "title_board", "--matchweek", 2)
+    with pytest.raises(SystemExit):
+        command("query", "title_board", "--season", 2020)
+
+
+def test_a_scorer_and_its_label_map_can_be_chosen(command, tmp_path):
+    write_inputs(tmp_path / "in", **league.TABLES | {"sentiment_scores": []})
+    stored = command("score", "--scorer", "tests.test_cli:load_classifier", "--label-map", '{"meh": "NEUTRAL"}')
+    scores = values(stored.read(tables.SENTIMENT_SCORES), "model_name", "sentiment_label")
+    assert scores == [("tests.test_cli:load_classifier", "NEUTRAL")] * len(league.ARTICLES)
+
+
 def test_options_reach_the_job(command, tmp_path):
     command("export-sample", tmp_path / "sample", "--size", 2)
     (written,) = (tmp_path / "sample").glob("*.csv")

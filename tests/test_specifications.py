@@ -2,8 +2,10 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import INPUT_TABLES, assert_same_rows, read_input, run_sql, write_inputs
 from touchline.queries import catalog, specifications
@@ -48,14 +50,24 @@ def folder(small, tiny, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, folder):
-    """The rows and plan of each selected query. Small queries mostly wait, so several run at once."""
+    """The rows of each selected query, and the plans of its result and of all that it writes on the way.
+
+    Small queries mostly wait, so several run at once.
+    """
+    computed, write = ContextVar("computed"), DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments):
+        computed.get([]).append(writer._df)
+        write(writer, *arguments)
 
     def run(name):
-        result = QUERIES[name](spark, folder)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        computed.set(frames := [])
+        frames.append(QUERIES[name](spark, folder))
+        return frames[-1].toArrow(), "".join(each._jdf.queryExecution().executedPlan().toString() for each in frames)
 
     selected = (item.callspec.params["name"] for item in request.session.items if "outcomes" in item.fixturenames)
-    with ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patched, ThreadPoolExecutor(4) as pool:
+        patched.setattr(DataFrameWriter, "parquet", note_and_write)
         yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
         pool.shutdown(cancel_futures=True)
 

@@ -1,17 +1,33 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import inspect
+import json
 import logging
+import pkgutil
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from touchline.plans import build, checks, evaluation, forecasting, ingestion, sentiment, training, weekly
+from touchline.models.sentiment import BatchScorer, Scorer, WordListScorer
+from touchline.plans import (
+    build,
+    checks,
+    evaluation,
+    forecasting,
+    ingestion,
+    publishing,
+    sentiment,
+    training,
+    tuning,
+    weekly,
+)
 from touchline.plans.views import LiveViews
 from touchline.quality.results import QualityError
 from touchline.queries import catalog
-from touchline.seasons import HISTORY_SEASONS, LIVE_SEASON, TEST_SEASONS, Season
+from touchline.seasons import HISTORY_SEASONS, LIVE_SEASON, TEST_SEASONS, VALIDATION_SEASONS, Season
 from touchline.session import build_session
 from touchline.sources import news_feed, tables
 from touchline.sources.tables import Table
@@ -28,98 +44,147 @@ STREAMS = {
 }
 
 
+class UsageError(ValueError):
+    """The options do not fit together."""
+
+
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
 def parser() -> argparse.ArgumentParser:
-    """The parser of all subcommands."""
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--input", required=True, help="folder with one <table>.parquet per input table; only read")
-    shared.add_argument("--output", required=True, help="folder of the tables that jobs write")
-    shared.add_argument("--season", type=int, default=LIVE_SEASON.year, help="first year of the live season")
-    shared.add_argument("--season-start", type=_instant, default=LIVE_SEASON.start, help="first day of that season")
-    shared.add_argument("--clock", type=_instant, default=datetime.now(UTC), help="time of the run; default now")
-    shared.add_argument("--warn-only", action="store_true", help="go on after a failed check")
-
+    """The parser of all subcommands. Each takes only the options that it acts on."""
+    options = {
+        "input": {"required": True, "help": "folder with one <table>.parquet per input table; only read"},
+        "output": {"required": True, "help": "folder of the tables that jobs write"},
+        "season": {"type": int, "default": LIVE_SEASON.year, "help": "first year of the live season"},
+        "season-start": {"type": _instant, "default": LIVE_SEASON.start, "help": "first day of the live season"},
+        "clock": {"type": _instant, "default": datetime.now(UTC), "help": "time of the run; default now"},
+        "warn-only": {"action": "store_false", "dest": "strict", "help": "go on after a failed check"},
+        "scorer": {"help": "word-list, or the module:function that loads a classifier; default: learned from labels"},
+        "label-map": {"type": json.loads, "help": 'what the labels of --scorer mean, like {"LABEL_0": "NEGATIVE"}'},
+        "league": {"help": "only this league"},
+        "matchweek": {"type": int, "help": "only this matchweek"},
+    }
     root = argparse.ArgumentParser(prog="touchline", description="League analytics on Spark.")
     commands = root.add_subparsers(dest="command", required=True)
 
-    def command(name: str, purpose: str) -> argparse.ArgumentParser:
-        return commands.add_parser(name, parents=[shared], help=purpose, description=purpose)
+    def command(name: str, purpose: str, shared: str = "") -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose, description=purpose, allow_abbrev=False)
+        for option in ("input", "output", *shared.split()):
+            added.add_argument(f"--{option}", **options[option])
+        return added
 
-    command("weekly-refresh", "from landed payloads to published forecasts")
-    command("load-matches", "merge the match feed into the raw matches").add_argument("--matchday", type=int)
-    load_news = command("load-news", "merge the news feed into the raw articles")
+    live, scorer = "season season-start clock warn-only", "scorer label-map"
+    command("weekly-refresh", "from landed payloads to published forecasts", f"{live} {scorer}")
+    command("load-matches", "merge the match feed into the raw matches", "season").add_argument("--matchday", type=int)
+    load_news = command("load-news", "merge the news feed into the raw articles", "season-start")
     load_news.add_argument("--sources", nargs="+", choices=news_feed.KINDS, default=news_feed.KINDS)
-    for name, purpose, seasons in (
-        ("load-history", "upsert past seasons from the match feed", HISTORY_SEASONS),
-        ("backfill-history", "add missing past seasons from result files", HISTORY_SEASONS),
-        ("retrain", "complete the history, rebuild the features and train the match model", HISTORY_SEASONS),
-        ("evaluate", "compare, tune and backtest the models on test seasons", TEST_SEASONS),
+    for name, purpose, shared, seasons in (
+        ("load-history", "upsert past seasons from the match feed", "", HISTORY_SEASONS),
+        ("backfill-history", "add missing past seasons from result files", "clock", HISTORY_SEASONS),
+        ("retrain", "complete the history, rebuild the features and train the match model", "clock", HISTORY_SEASONS),
+        ("evaluate", "compare, tune and backtest the models on test seasons", "", TEST_SEASONS),
+        ("tune", "judge all model settings on validation seasons", "", VALIDATION_SEASONS),
     ):
-        command(name, purpose).add_argument("--seasons", nargs="+", type=int, default=seasons)
+        command(name, purpose, shared).add_argument("--seasons", nargs="+", type=int, default=seasons)
     command("train", "validate and save the match model").add_argument("--holdout", type=int)
-    command("score", "score the articles that have no sentiment yet")
-    command("build", "rebuild and check the clean tables, dimensions and fact")
-    command("forecast", "forecast and publish the rest of the season")
-    command("audit", "count what is stored")
-    command("evaluate-scorer", "judge the scorer on labelled texts").add_argument("--labels", help="a CSV file")
+    command("score", "score the articles that have no sentiment yet", f"clock {scorer}")
+    imported = command("import-scores", "check and store the output of scorers that ran elsewhere", "warn-only")
+    imported.add_argument("scores", help="Parquet with the columns of the score table")
+    imported.add_argument("--label-maps", type=json.loads, default={}, help="a label map for each model_name, as JSON")
+    command("build", "rebuild and check the clean tables, dimensions and fact", live)
+    command("forecast", "forecast and publish the rest of the season", live)
+    command("publish", "store the five matchweek reports", "league matchweek")
+    command("audit", "count what is stored", "season")
+    judged = command("evaluate-scorer", "judge the scorer on labelled texts", f"warn-only {scorer}")
+    judged.add_argument("--labels", help="a CSV file")
     sample = command("export-sample", "write headlines as CSV for people to label")
     sample.add_argument("folder", help="a folder that does not exist yet")
     sample.add_argument("--size", type=int, default=200)
     sample.add_argument("--seed", type=int, default=0)
-    follow = command("follow", "keep a table current with the files that land in a folder")
+    follow = command("follow", "keep a table current with the files that land in a folder", f"season-start {scorer}")
     follow.add_argument("stream", choices=STREAMS)
     follow.add_argument("landing", help="the folder in which Parquet files land")
     follow.add_argument("--every", help='such as "5 minutes"; by default, stop when all landed files are done')
-    query = command("query", "run a query on the current tables, with the served settings, and store its result")
+    follow.add_argument("--tidy", action="store_true", help="remove the folders that this run wrote and superseded")
+    query = command("query", "run a query with the served settings and store its result", "league matchweek")
     query.add_argument("name", choices=catalog.by_name(), metavar="name")
+    query.add_argument("--club", help="only this club")
+    query.add_argument("--next-week", action="store_true", default=None, help="only the next week to play")
     return root
 
 
 def run(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame | None:
     """Run the job that `args` name and return its result, if it has one."""
-    season, strict = Season(args.season, args.season_start), not args.warn_only
+    spark = warehouse.spark
     match args.command:
         case "weekly-refresh":
-            return weekly.refresh(warehouse.spark, args.input, args.output, season, args.clock, strict)
+            return weekly.refresh(spark, args.input, args.output, _season(args), args.clock, args.strict, _scorer(args))
         case "load-matches":
-            return ingestion.load_matches(warehouse, season.year, args.matchday)
+            return ingestion.load_matches(warehouse, args.season, args.matchday)
         case "load-news":
-            return ingestion.load_news(warehouse, season.start, args.sources)
+            return ingestion.load_news(warehouse, args.season_start, args.sources)
         case "load-history":
             return ingestion.load_history(warehouse, args.seasons)
         case "backfill-history":
             return ingestion.backfill_history(warehouse, args.clock, args.seasons)
         case "retrain":
-            return training.retrain(warehouse.spark, args.input, args.output, args.seasons, args.clock)
+            return training.retrain(spark, args.input, args.output, args.seasons, args.clock)
         case "evaluate":
             return evaluation.evaluate_models(warehouse.read(tables.HISTORICAL_MATCHES), args.output, args.seasons)
+        case "tune":
+            return tuning.tune_models(warehouse.read(tables.HISTORICAL_MATCHES), args.output, args.seasons)
         case "train":
             training.train_model(warehouse, holdout_season=args.holdout)
             return warehouse.read(training.MODEL_METRICS)
         case "score":
-            return sentiment.score_articles(warehouse, args.clock).where("is_new")
+            return sentiment.score_articles(warehouse, args.clock, _scorer(args)).where("is_new")
+        case "import-scores":
+            output = spark.read.schema(tables.SENTIMENT_SCORES.schema).parquet(args.scores)
+            return sentiment.import_scores(warehouse, output, args.label_maps, args.strict)
         case "build":
-            return build.build_warehouse(LiveViews(warehouse, season), args.clock, strict)
+            return build.build_warehouse(LiveViews(warehouse, _season(args)), args.clock, args.strict)
         case "forecast":
-            return forecasting.forecast_season(LiveViews(warehouse, season), args.clock, strict)
+            return forecasting.forecast_season(LiveViews(warehouse, _season(args)), args.clock, args.strict)
+        case "publish":
+            return publishing.publish_matchweek_reports(spark, args.input, args.output, args.league, args.matchweek)
         case "audit":
-            return checks.audit_warehouse(warehouse, season.year)
+            return checks.audit_warehouse(warehouse, args.season)
         case "evaluate-scorer":
-            return sentiment.evaluate_scorer(warehouse, labels_csv=args.labels, strict=strict)
+            return sentiment.evaluate_scorer(warehouse, _scorer(args), args.labels, args.strict)
         case "export-sample":
             return sentiment.export_labelling_sample(warehouse, args.folder, args.size, args.seed)
         case "query":
-            result = catalog.by_name()[args.name](warehouse.spark, warehouse)
-            return warehouse.replace(Table("queries", args.name), result)
+            return warehouse.replace(Table("queries", args.name), _query(warehouse, args))
         case "follow":
             follow, table = STREAMS[args.stream]
-            options = {"season_start": season.start} if table is tables.NEWS_FEED else {}
-            stream = runner.read_landing(warehouse.spark, table, args.landing)
-            return follow(warehouse, stream, every=args.every, **options).awaitTermination()
+            options = {"news-feed": {"season_start": args.season_start}, "scores": {"scorer": _scorer(args)}}
+            stream = runner.read_landing(spark, table, args.landing)
+            return follow(warehouse, stream, every=args.every, **options.get(args.stream, {})).awaitTermination()
+
+
+def _season(args: argparse.Namespace) -> Season:
+    return Season(args.season, args.season_start)
+
+
+def _scorer(args: argparse.Namespace) -> Scorer | None:
+    if args.scorer is None:
+        if args.label_map is not None:
+            raise UsageError("--label-map needs --scorer")
+        return None
+    own = args.scorer != "word-list"
+    scorer = BatchScorer(args.scorer, pkgutil.resolve_name(args.scorer)) if own else WordListScorer()
+    return replace(scorer, label_map=args.label_map)
+
+
+def _query(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    query, offered = catalog.by_name()[args.name], ("league", "matchweek", "club", "next_week")
+    given = {name: value for name, value in vars(args).items() if name in offered and value is not None}
+    if unknown := sorted(given.keys() - inspect.signature(query).parameters.keys()):
+        raise UsageError(f"{args.name} cannot be narrowed by {' or '.join(unknown)}")
+    return query(warehouse.spark, warehouse, **given)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -127,8 +192,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
-        result = run(Warehouse(build_session(), args.input, args.output), args)
-    except (MissingTable, QualityError) as error:
+        result = run(Warehouse(build_session(), args.input, args.output, vars(args).get("tidy", False)), args)
+    except (MissingTable, QualityError, UsageError) as error:
         raise SystemExit(f"{args.command} stopped: {error}") from error
     if result is not None:
         result.show(truncate=30)

@@ -20,9 +20,9 @@ def open_warehouse(spark: SparkSession, source: Source) -> Warehouse:
     return Warehouse(spark, source, f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}")
 
 
-def live(spark: SparkSession, source: Source) -> LiveViews:
-    """The live season's views on `source`."""
-    return LiveViews(open_warehouse(spark, source))
+def live(spark: SparkSession, source: Source, league: str | None = None) -> LiveViews:
+    """The live season's views on `source`, or on one league of it."""
+    return LiveViews(open_warehouse(spark, source), league=league)
 
 
 def past(spark: SparkSession, source: Source, *kept: str) -> HistoryViews:

@@ -1,75 +1,110 @@
-"""The tables behind a site or dashboard."""
+"""The tables behind a site or dashboard.
+
+Every report can be asked for one `league`, whose rows alone are then read, and those by week for one
+`matchweek`. Either gives exactly those rows of the full report, and an unknown one gives none.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.queries.context import live
+from touchline.operators.relational import where_given
+from touchline.plans import publishing
+from touchline.queries.context import live, open_warehouse
 from touchline.reports import fixtures, press, title_race
 from touchline.sources import tables
 from touchline.sources.warehouse import Source
 
+League = str | None
+Week = int | None
+
 
-def team_timeline(spark: SparkSession, source: Source, club: str | None = None) -> DataFrame:
+def team_timeline(spark: SparkSession, source: Source, club: str | None = None, league: League = None) -> DataFrame:
     """Results and sentiment week by week, with the next week's coverage, of all clubs or of one in any case."""
-    return press.team_timeline(live(spark, source).press_results, club)
+    return press.team_timeline(live(spark, source, league).press_results, club)
 
 
-def matchweek_standings(spark: SparkSession, source: Source) -> DataFrame:
+def matchweek_standings(
+    spark: SparkSession, source: Source, league: League = None, matchweek: Week = None
+) -> DataFrame:
     """The table after every matchweek, with club details and sentiment."""
-    views = live(spark, source)
-    return press.matchweek_standings(views.press_results, views.dim_team)
+    views = live(spark, source, league)
+    return press.matchweek_standings(where_given(views.press_results, matchweek_number=matchweek), views.dim_team)
 
 
-def matchweek_totals(spark: SparkSession, source: Source) -> DataFrame:
+def matchweek_totals(spark: SparkSession, source: Source, league: League = None, matchweek: Week = None) -> DataFrame:
     """League-wide goals, articles and mean sentiment of every matchweek."""
-    return press.matchweek_totals(live(spark, source).press_results)
+    return where_given(press.matchweek_totals(live(spark, source, league).press_results), matchweek_number=matchweek)
 
 
-def sentiment_top_bottom(spark: SparkSession, source: Source) -> DataFrame:
+def sentiment_top_bottom(
+    spark: SparkSession, source: Source, league: League = None, matchweek: Week = None
+) -> DataFrame:
     """The five clubs with the best press and the five with the worst in every matchweek."""
-    return press.best_and_worst_press(live(spark, source).press_results)
+    ends = press.best_and_worst_press(live(spark, source, league).press_results)
+    return where_given(ends, matchweek_number=matchweek)
 
 
-def covered_sentiment(spark: SparkSession, source: Source) -> DataFrame:
+def covered_sentiment(spark: SparkSession, source: Source, league: League = None, matchweek: Week = None) -> DataFrame:
     """Sentiment beside results, where there are enough articles for it to mean something."""
-    return press.covered_sentiment(live(spark, source).press_results)
+    return where_given(press.covered_sentiment(live(spark, source, league).press_results), matchweek_number=matchweek)
 
 
-def sentiment_pivot(spark: SparkSession, source: Source) -> DataFrame:
+def sentiment_pivot(spark: SparkSession, source: Source, league: League = None) -> DataFrame:
     """The matrix of sentiment by club and matchweek."""
-    return press.sentiment_matrix(live(spark, source).press_results)
+    return press.sentiment_matrix(live(spark, source, league).press_results)
 
 
-def title_board(spark: SparkSession, source: Source) -> DataFrame:
+def title_board(spark: SparkSession, source: Source, league: League = None) -> DataFrame:
     """Each league's latest title forecast, ranked."""
-    return title_race.title_board(live(spark, source).forecast_runs)
+    return title_race.title_board(live(spark, source, league).forecast_runs)
 
 
-def prediction_history(spark: SparkSession, source: Source, model_version: str | None = None) -> DataFrame:
+def prediction_history(
+    spark: SparkSession, source: Source, model_version: str | None = None, league: League = None
+) -> DataFrame:
     """Every published season forecast of one model version, by default each league's most recent."""
-    published = title_race.latest_runs(live(spark, source).forecast_runs, tables.TITLE_FORECAST_HISTORY.key)
+    published = title_race.latest_runs(live(spark, source, league).forecast_runs, tables.TITLE_FORECAST_HISTORY.key)
     return title_race.version_history(published, model_version)
 
 
 def favourites_history(
-    spark: SparkSession, source: Source, model_version: str | None = None, followed_club: str | None = None
+    spark: SparkSession,
+    source: Source,
+    model_version: str | None = None,
+    followed_club: str | None = None,
+    league: League = None,
 ) -> DataFrame:
     """How every club's title odds moved week by week, with the current favourites marked."""
-    return title_race.favourites_history(prediction_history(spark, source, model_version), followed_club)
+    return title_race.favourites_history(prediction_history(spark, source, model_version, league), followed_club)
 
 
-def top_shares_with_rest(spark: SparkSession, source: Source, followed_club: str | None = None) -> DataFrame:
+def top_shares_with_rest(
+    spark: SparkSession, source: Source, followed_club: str | None = None, league: League = None
+) -> DataFrame:
     """The five favourites' parts of the title odds and of each week's coverage, and the rest in one row."""
-    views = live(spark, source)
+    views = live(spark, source, league)
     board = title_race.title_board(views.forecast_runs)
     return title_race.shares_with_rest(board, views.press_results, followed_club=followed_club)
 
 
-def fixture_board(spark: SparkSession, source: Source) -> DataFrame:
-    """The stored match forecasts beside status and score, with the next week to play marked."""
-    views = live(spark, source)
-    return fixtures.fixture_board(views.predictions, views.current_matches)
+def fixture_board(
+    spark: SparkSession, source: Source, league: League = None, matchweek: Week = None, next_week: bool = False
+) -> DataFrame:
+    """The stored match forecasts beside status and score, with the next week to play marked, or that week alone."""
+    views = live(spark, source, league)
+    board = fixtures.fixture_board(views.predictions, views.current_matches)
+    return where_given(board, matchday=matchweek, is_next_week=next_week or None)
 
 
-def matchweek_outlook(spark: SparkSession, source: Source) -> DataFrame:
+def matchweek_outlook(
+    spark: SparkSession, source: Source, league: League = None, matchweek: Week = None, next_week: bool = False
+) -> DataFrame:
     """Each matchweek's mean forecast, expected home wins and most confident call."""
-    return fixtures.matchweek_outlook(fixture_board(spark, source))
+    return fixtures.matchweek_outlook(fixture_board(spark, source, league, matchweek, next_week))
+
+
+def matchweek_reports_publish(
+    spark: SparkSession, source: Source, league: League = None, matchweek: Week = None
+) -> DataFrame:
+    """Store the five matchweek reports; per week the leader, the best and worst press, totals and fixtures."""
+    output_dir = open_warehouse(spark, source).output_dir
+    return publishing.publish_matchweek_reports(spark, source, output_dir, league, matchweek)
