@@ -2,13 +2,20 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and works on
 all that the stage before it kept. All but the last return the columns of the documents.
+
+    python corpus_pipeline.py <input folder> <output folder>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.llm import decontamination, jaccard_join, mixing, queries, toxicity
 from touchline.llm.columns import unused_name
-from touchline.llm.stages import stage
+from touchline.session import build_session, shared_folder
+from touchline.sources.filesystem import new_scratch_folder, scratch_scope
+from touchline.sources.tables import Table
+from touchline.sources.warehouse import Warehouse
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +53,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply `STAGES` to the documents in `sf_dir`. Each result is written to the shared folder and read again."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply `STAGES` to the documents in `sf_dir`, writing each result as Parquet and reading it again.
+
+    Results go to `<output_dir>/corpus/<stage>`, or else to a scratch folder. A stage that is complete there
+    is not repeated, so a stopped run resumes; new input needs a new `output_dir`.
+    """
+    output_dir = output_dir or new_scratch_folder(spark, shared_folder(spark))
+    results, docs = Warehouse(spark, output_dir, output_dir), queries.read_table(spark, sf_dir, "documents")
+    for name, apply in STAGES:
+        table = Table("corpus", name)
+        if not results.exists(table):
+            with scratch_scope(spark):
+                results.replace(table, apply(spark, docs, sf_dir))
+        docs = results.read(table)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and show the rows per shard."""
+    parser = argparse.ArgumentParser(description="From raw documents to shuffled training shards.")
+    parser.add_argument("input", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    args = parser.parse_args()
+    run(build_session(), args.input, args.output).groupBy("shard").count().orderBy("shard").show()
+
+
+if __name__ == "__main__":
+    main()
