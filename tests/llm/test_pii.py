@@ -53,7 +53,8 @@ def spans_of(row: dict) -> list[tuple]:
 
 def test_base_spans_of_random_fragments(spark, tmp_path):
     draw = random.Random(0)
-    pieces = [*"@.. -+_(😀é\n", "a", "x@y.z", "1", "007", "255", "256", "1.2.3.4", "4111 1111 1111 1111", "+1 555 0100"]
+    pieces = [*"@.. -+_(😀é\n", "a", "x@y.z", "1", "007", "255", "256", "1.2.3.4"]
+    pieces += ["4111 1111 1111 1111", "+1 555 0100"]
     texts = ["".join(draw.choices(pieces, k=25)) for _ in range(600)]
     texts += [None, "", "a@b.c_d@e.f", "+4111111111119", "4111111111111111@a.b", "😀 u@v.w, " * 3000]
     folder = write_tables(tmp_path, documents=arrow_table(DOCUMENTS, document_rows(texts)))
@@ -82,7 +83,8 @@ def test_checksums_confirm_and_context_adjusts(spark):
 
 
 def test_very_long_runs_neither_overflow_the_stack_nor_take_quadratic_time(spark):
-    texts = [*ODD_TEXTS, "7" * 300_000, "1 " * 150_000, "a" * 300_000 + " @", "+1" + "(" * 300_000, "a@b" + ".c" * 99_999]
+    texts = [*ODD_TEXTS, "7" * 300_000, "1 " * 150_000, "a" * 300_000 + " @", "+1" + "(" * 300_000]
+    texts.append("a@b" + ".c" * 99_999)
     rows = by_id(pii.find_personal_data(documents(spark, texts)))
     assert [spans_of(row) for row in rows] == [[]] * (len(texts) - 1) + [[("email", texts[-1], 0.8)]]
     assert pii.find_personal_data(documents(spark, [])).collect() == []

@@ -63,6 +63,7 @@ def test_of_two_equal_rules_the_blocking_one_wins_and_others_are_refused(spark,
 
 @pytest.mark.parametrize("examples, verdict", [([], "allow"), ([("http://a.test/", True)], "block")])
 def test_without_both_labels_the_model_is_constant(spark, examples, verdict):
-    pages, labelled = frame(spark, "page_id bigint, url string", [(None, "http://b/")]), frame(spark, LABELLED, examples)
+    pages = frame(spark, "page_id bigint, url string", [(None, "http://b.test/")])
+    labelled = frame(spark, LABELLED, examples)
     assert values(queries.url_verdicts(pages, labelled), "verdict") == [verdict]
     assert queries.url_verdicts(pages.limit(0), labelled).collect() == []
