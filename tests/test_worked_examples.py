@@ -109,7 +109,8 @@ def test_training_features(spark, folder):
 
 
 def test_outcome_prior(spark, folder):
-    assert values(features.outcome_prior(spark, folder), "n", "p_home", "p_draw", "p_away") == [(7, 3 / 7, 2 / 7, 2 / 7)]
+    prior = features.outcome_prior(spark, folder)
+    assert values(prior, "n", "p_home", "p_draw", "p_away") == [(7, 3 / 7, 2 / 7, 2 / 7)]
 
 
 def test_live_features(spark, folder):
@@ -174,7 +175,8 @@ def test_sentiment_label_agreement(spark, folder):
 
 
 def test_forecast_refresh_freeze(spark, folder):
-    assert values(forecasts.forecast_refresh_freeze(spark, folder), "match_id", "model_version", "p_home", "season") == [
+    stored = forecasts.forecast_refresh_freeze(spark, folder)
+    assert values(stored, "match_id", "model_version", "p_home", "season") == [
         (1, "elo_v2", 0.5, None),
         (2, "elo_v2", 0.5, None),
         (3, "elo_v2", 0, None),
