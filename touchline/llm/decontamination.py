@@ -79,6 +79,7 @@ def _search_in_parts(docs: DataFrame, items: DataFrame, parts: int, settings: Se
     digest, record = unused_name(docs, "digest"), unused_name(docs, "findings")
     keyed = docs.withColumn(digest, F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)))
     plain = keyed.select(digest, F.col(text).alias("text"))
+    items = stage(items.distinct())
     in_part = (items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part) for part in range(parts))
     found = reduce(DataFrame.union, (stage(_search(plain, some, settings, "text").drop("text")) for some in in_part))
     merged = F.struct(

@@ -64,24 +64,25 @@ class LanguageModel:
 def fit(
     docs: DataFrame, settings: LanguageSettings = LanguageSettings(), text: str = "text", language: str = "lang"
 ) -> LanguageModel:
-    """Fit on the rows that have a language and a letter. Languages get equal shares of the sample where they can."""
+    """Fit on the distinct texts that have a language and a letter. Languages get about equal shares of the sample."""
     width = settings.window_bytes
     labelled = docs.select(F.col(language).cast("string").alias("lang"), _lettered(text).cast("binary").alias("bytes"))
-    labelled = labelled.dropna()
-    sizes = stage(labelled.groupBy("lang").agg(F.sum(F.ceil(F.length("bytes") / width)).alias("windows")))
+    labelled = labelled.dropna().withColumn("hash", F.xxhash64(F.lit(settings.seed), "bytes"))
+    distinct_windows = F.approx_count_distinct("hash") * F.avg(F.ceil(F.length("bytes") / width))
+    sizes = stage(labelled.groupBy("lang").agg(distinct_windows.alias("windows")))
     if (languages := sizes.count()) > MAX_LANGUAGES:
         raise ValueError(f"{languages} languages are more than {MAX_LANGUAGES}")
-    if not languages:
-        return LanguageModel((), None, width)
 
     # A window's turn is its expected rank within its language, so the lowest turns are spread evenly over them.
-    hashed = labelled.join(F.broadcast(sizes), "lang").withColumn("hash", F.xxhash64(F.lit(settings.seed), "bytes"))
-    starts = hashed.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("bytes"), F.lit(width))))
+    sized = labelled.join(F.broadcast(sizes), "lang")
+    starts = sized.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("bytes"), F.lit(width))))
     turns = starts.withColumn("turn", uniform("hash", "start") * F.col("windows"))
     early = turns.where(F.col("turn") < settings.max_windows)
     cut_out = early.selectExpr("turn", "lang", f"substring(bytes, start, {width}) AS window").distinct()
     sample = stage(cut_out.orderBy("turn", "lang").limit(settings.max_windows)).toArrow()
     sample = sample.sort_by([("turn", "ascending"), ("lang", "ascending")])
+    if not len(sample):
+        return LanguageModel((), None, width)
 
     names, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     windows, _ = _windows(*texts.utf8(sample["window"]), width)

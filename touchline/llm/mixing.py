@@ -5,8 +5,8 @@ A source that should make up more of the mix than it does of the corpus has a re
 mean, so that every source meets its target in expectation.
 
 A null source is a source like any other. A null or negative size counts as 0, and a source without
-size or without a positive weight is left out, as is the weight of a source without rows. Draws
-depend only on the seed and the `identity` columns, so rows that agree in those get the same count.
+size or without a positive, finite weight is left out, as is the weight of a source without rows.
+Draws depend only on the seed and the `identity` columns, so rows that agree in those get the same count.
 """
 
 from collections.abc import Sequence
@@ -39,7 +39,7 @@ def repetition_rates(sizes: DataFrame, weights: DataFrame, epochs: float = 1.0)
     """
     both = sizes.select("source", "size").unionByName(weights.select("source", "weight"), allowMissingColumns=True)
     sources = stage(both.groupBy("source").agg(F.sum("size").alias("size"), F.sum("weight").alias("weight")))
-    wanted = F.expr("size > 0 AND weight > 0")
+    wanted = F.expr("size > 0 AND weight > 0 AND weight < double('inf')")
     size, weight = sources.agg(F.sum("size"), F.sum(F.when(wanted, F.col("weight").cast("double")))).first()
     size_per_weight = epochs * size / weight if weight else 0.0
     return sources.where(wanted).select("source", (F.col("weight") * size_per_weight / F.col("size")).alias("rate"))
