@@ -159,6 +159,8 @@ def run(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame | None:
         case "query":
             return warehouse.replace(Table("queries", args.name), _query(warehouse, args))
         case "follow":
+            if args.scorer and args.stream != "scores":
+                raise UsageError("only the scores stream takes --scorer")
             follow, table = STREAMS[args.stream]
             options = {"news-feed": {"season_start": args.season_start}, "scores": {"scorer": _scorer(args)}}
             stream = runner.read_landing(spark, table, args.landing)

@@ -26,7 +26,7 @@ from touchline.functions.expressions import exprs, int_array
 from touchline.models.trees import Booster, Forest, softmax
 from touchline.session import checkpoint, task_count
 
-# A fit with at most this many rows is trained by one task, which then needs about 200 MB.
+# A fit with at most this many rows is trained by one task, which then needs a few hundred megabytes.
 MAX_ROWS_IN_TASK = 500_000
 # Spread rows get the finished trees added to their stored margins after this many passes.
 PASSES_PER_CHECKPOINT = 20
