@@ -170,10 +170,6 @@ def _pair_key(previous_at: np.ndarray, word_at: np.ndarray) -> np.ndarray:
     return (previous_at + 1) << 32 | (word_at + 1)
 
 
-def _class_sums(counts: DataFrame) -> list[int]:
-    return [total or 0 for total in counts.agg(F.sum("toxic"), F.sum("ordinary")).first()]
-
-
 def _judged(counts: DataFrame, sums: Sequence[int], settings: ToxicitySettings) -> DataFrame:
     """Add the `shared` count and whether the expression is `clear`ly toxic, by a likelihood-ratio test.
 
@@ -199,15 +195,19 @@ def _toxic_stems(examples: DataFrame, settings: ToxicitySettings) -> list[str]:
     cuts = forms.selectExpr("*", f"explode(sequence({_SHORTEST_STEM}, {_LONGEST_STEM})) AS letters")
     by_stem = cuts.where("letters < length(word)").groupBy(F.expr("left(word, letters) AS stem"))
     stems = by_stem.agg(F.expr(f"sum(least(toxic, {_USES_PER_FORM})) AS toxic"), F.sum("ordinary").alias("ordinary"))
-    clear = _judged(stems, _class_sums(forms), settings).where("clear")
+    clear = _judged(stems, forms.agg(F.sum("toxic"), F.sum("ordinary")).fillna(0).first(), settings).where("clear")
     chosen = clear.orderBy(F.desc("toxic"), "stem").limit(MAX_STEMS).collect()
     return sorted((row["stem"] for row in chosen), key=len, reverse=True)
 
 
 def _entries(counts: DataFrame, key: list[str], settings: ToxicitySettings) -> tuple[pd.DataFrame, int, int]:
     """The rows of `counts` that the models keep, and the sums of all toxic and of all ordinary counts."""
-    sums = _class_sums(counts)
-    judged = _judged(counts, sums, settings)
+    # There are few distinct counts. They tell from which count on not all rows fit, and those need no ranking.
+    by_count = counts.groupBy(F.expr("toxic + ordinary")).agg(F.count("*"), F.sum("toxic"), F.sum("ordinary"))
+    shared, rows, *per_class = np.array(sorted(by_count.collect(), reverse=True), int).reshape(-1, 4).T
+    too_rare = shared[np.cumsum(rows) > settings.max_entries].max(initial=-1)
+    sums = [int(own.sum()) for own in per_class]
+    judged = _judged(counts, sums, settings).where(f"clear OR shared > {too_rare}")
     kept = judged.orderBy(F.desc("clear"), F.desc("shared"), *key).limit(settings.max_entries)
     return stage(kept).drop("toxic", "ordinary", "share", "clear").toArrow().to_pandas(), *sums
 
