@@ -1,5 +1,6 @@
 """Connected components of a graph given as a table of links."""
 
+import math
 from collections.abc import Iterator
 from itertools import batched
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from touchline.llm.stages import salted_join, stage
 
+# The more links a task merges, the fewer passes are needed.
+LINKS_PER_TASK = 500_000
 _BATCHES_AT_ONCE = 100
 
 
@@ -21,11 +24,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     the links that meet in a task, a bounded number at a time. These are the large-star and small-star
     steps of Kiveris et al. (2014), and even a chain needs only logarithmically many passes.
     """
-    stars = _merge_nearby(links)
+    downward = links.toDF("a", "b").where("a <> b").selectExpr("bigint(greatest(a, b)) a", "bigint(least(a, b)) b")
+    downward = stage(downward)
+    tasks = max(math.ceil(downward.count() / LINKS_PER_TASK), 1)
+    stars = _merge_nearby(downward, tasks)
     while not _are_stars(stars):
         lowest = stars.groupBy(F.col("id").alias("via")).agg(F.min("component").alias("lowest"))
         moved = salted_join(stars.toDF("id", "via"), lowest, "via", "id", "left")
-        stars = _merge_nearby(moved.select("id", F.coalesce("lowest", "via")))
+        stars = _merge_nearby(moved.select("id", F.coalesce("lowest", "via")), tasks)
     return stars
 
 
@@ -40,9 +46,8 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
     return labels
 
 
-def _merge_nearby(links: DataFrame) -> DataFrame:
-    downward = links.toDF("a", "b").where("a <> b").selectExpr("bigint(greatest(a, b)) a", "bigint(least(a, b)) b")
-    together = downward.hint("rebalance", "a").sortWithinPartitions("a")
+def _merge_nearby(downward: DataFrame, tasks: int) -> DataFrame:
+    together = downward.toDF("a", "b").hint("rebalance", "a").coalesce(tasks).sortWithinPartitions("a")
     return stage(together.mapInArrow(_local_stars, "id long, component long"))
 
 
