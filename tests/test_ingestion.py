@@ -97,6 +97,14 @@ def test_rss_text_is_decoded_and_broken_feeds_give_no_items(spark):
     assert values(payloads.rejected(parsed, "payload_id"), "payload_id") == [3, 4, 5, 6]
 
 
+def test_a_body_with_two_rss_documents_is_quarantined(spark):
+    one = rss("<item><title><![CDATA[</rss> ends a feed and <rss> opens it]]></title></item>")
+    seconds = [one, "\n<!-- again -->\n<rss version='2.0'></rss>", "\N{BYTE ORDER MARK}" + one]
+    parsed = news_feed.parse(frame(spark, tables.NEWS_FEED, news("rss", one, *(one + second for second in seconds))))
+    assert values(payloads.accepted(parsed), "payload_id") == [0]
+    assert values(payloads.rejected(parsed, "payload_id"), "payload_id") == [1, 2, 3]
+
+
 def test_rss_sample_agrees_with_an_xml_parser(spark, small):
     expected = []
     for payload in read_input(small, tables.NEWS_FEED):

@@ -28,7 +28,9 @@ _TEXTS = ("url", "title", "description", "content", "source_name")
 _DETAILS = ("source_id", "author", "published_at", "url_to_image")
 
 # What may follow the root element of a well-formed document. `from_xml` stops before it.
-_XML_END = r"(?s)</rss\s*>(?:\s++|<!--.*?-->|<\?.*?\?>)*+\z"
+_AFTER_ROOT = r"(?s)</rss\s*>(?:\s++|<!--.*?-->|<\?.*?\?>)*+"
+_XML_END = rf"{_AFTER_ROOT}\z"
+_SECOND_DOCUMENT = rf"{_AFTER_ROOT}\x{{FEFF}}?<(?:rss|!DOCTYPE|\?xml)[\s>]"
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,7 @@ def _headlines() -> str:
 def _rss() -> str:
     options = """map('ignoreSurroundingSpaces', 'false', 'excludeAttribute', 'true',
         'columnNameOfCorruptRecord', '_corrupt_record')"""
-    items = f"""CASE WHEN body RLIKE r'{_XML_END}' THEN transform(
+    items = f"""CASE WHEN body RLIKE r'{_XML_END}' AND body NOT RLIKE r'{_SECOND_DOCUMENT}' THEN transform(
         array(from_xml(body, '{RSS_SCHEMA}', {options})),
         feed -> IF(feed._corrupt_record IS NULL, flatten(array_compact(feed.channel.item)), NULL))[0] END"""
     return _articles(
