@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -48,12 +47,13 @@ def score_new_articles(warehouse: Warehouse, raw_articles: DataFrame, scorer: Sc
     sentiment.add_scores(warehouse, scoring.score(due, scorer, clock))
 
 
-def update_team_weeks(warehouse: Warehouse, fixtures: DataFrame, raw_articles: DataFrame) -> None:
+def update_team_weeks(warehouse: Warehouse, fixtures: DataFrame, raw_articles: DataFrame, rescored: DataFrame) -> None:
     """Attribute only the articles of a batch, and recompute the club-weeks that they enter or leave.
 
-    Earlier articles whose score has landed since count from now on. The club-weeks are written before
-    the contributions. Once those are replaced, nothing says any more which club-weeks the older
-    versions were in, and a repeated batch could not mend them.
+    Earlier articles whose score has landed since count from now on. The `rescored` ones, given as
+    `(league, article_url)`, count with their present score, or not at all if it was withdrawn.
+    The club-weeks are written before the contributions. Once those are replaced, nothing says any more
+    which club-weeks the older versions were in, and a repeated batch could not mend them.
     """
     views, article = LiveViews(warehouse), list(ARTICLE_CONTRIBUTIONS.key)
     views.raw_articles, views.silver_fixtures = raw_articles, fixtures
@@ -64,7 +64,9 @@ def update_team_weeks(warehouse: Warehouse, fixtures: DataFrame, raw_articles: D
     arrived = newer.join(attribution.counted_mentions(views.article_polarity), article, "left")
     waiting = stored.where("polarity IS NOT NULL AND sentiment IS NULL").drop("sentiment").join(newer, article, "anti")
     settled = attribution.signed_sentiment(waiting, views.scores)
-    incoming = materialize(attribution.signed_sentiment(arrived, views.scores, "left").unionByName(settled))
+    revised = stored.where("sentiment IS NOT NULL").drop("sentiment").join(rescored, article, "semi")
+    due = arrived.unionByName(revised.join(newer, article, "anti"))
+    incoming = materialize(attribution.signed_sentiment(due, views.scores, "left").unionByName(settled))
 
     changed = incoming.select(*article).distinct().selectExpr("*", "true AS is_replaced")
     earlier = stored.join(changed, article, "left")
@@ -103,7 +105,13 @@ def follow_team_weeks(warehouse: Warehouse, raw_articles: DataFrame, every: str
     """Keep `TEAM_WEEK_SENTIMENT` current with a stream of articles and with their scores, given today's fixtures."""
     spark, notices = warehouse.spark, sentiment.score_notices(warehouse)
     filesystem.make_folder(spark, notices)
-    # A notice has no rows, but starts a batch.
-    stream = raw_articles.union(spark.readStream.schema(raw_articles.schema).json(notices))
-    update = partial(update_team_weeks, warehouse, materialize(LiveViews(warehouse).silver_fixtures))
+    fixtures = materialize(LiveViews(warehouse).silver_fixtures)
+
+    def update(batch: DataFrame) -> None:
+        rescored = batch.where("rescored_url IS NOT NULL").selectExpr("league", "rescored_url AS article_url")
+        update_team_weeks(warehouse, fixtures, batch.where("rescored_url IS NULL").drop("rescored_url"), rescored)
+
+    # Even a notice without rows starts a batch.
+    noticed = spark.readStream.schema(sentiment.NOTICE_SCHEMA).json(notices)
+    stream = raw_articles.unionByName(noticed, allowMissingColumns=True)
     return runner.start(warehouse, "team_weeks", stream, update, every)
