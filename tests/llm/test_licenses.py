@@ -42,6 +42,22 @@ CASES = {
     f"{prose(1, 50_000)}\nreleased   under GPLv3": (["GPL-3.0-only"], "copyleft"),
     "Distributed under the Example Corp Evaluation License.": (["LicenseRef-Unknown"], "unknown"),
     "This is not licensed under the MIT License.": ([], "none"),
+    "This is not licensed under the MIT License or the GPL.": ([], "none"),
+    "Dual licensed under the MIT and GPL licenses.": (["MIT", "LicenseRef-GPL"], "copyleft"),
+    "Available under the GPL or the Apache License 2.0.": (["LicenseRef-GPL", "Apache-2.0"], "copyleft"),
+    "Licensed under either of Apache License, Version 2.0 or MIT license or zlib, at your option.": (
+        ["Apache-2.0", "MIT", "Zlib"],
+        "permissive",
+    ),
+    "Written at Example College and MIT and released under the ISC licence.": (["ISC"], "permissive"),
+    "/* SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR BSD-3-Clause AND MIT */": (
+        ["GPL-2.0-or-later", "BSD-3-Clause", "MIT"],
+        "copyleft",
+    ),
+    "# SPDX-License-Identifier: MIT\n# SPDX-License-Identifier: BUSL-1.1": (["MIT", "BUSL-1.1"], "restricted"),
+    "# SPDX-License-Identifier: GPL-2.0\n# to be tidied up later": (["GPL-2.0-only"], "copyleft"),
+    "# SPDX-License-Identifier: Apache 2.0": (["Apache-2.0"], "permissive"),
+    "Text is available under the GNU Free Documentation License.": (["LicenseRef-GFDL"], "copyleft"),
     "A student at MIT lost a driving licence.": ([], "none"),
 }
 

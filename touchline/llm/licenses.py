@@ -4,6 +4,7 @@ A text is split into sentences, and those with a legal term are normalised and m
 identifiers of known licence sentences. Rules then turn runs of identifiers into licences. They apply
 in order and use up their sentences, so a licence comes before those that it extends. A legal sentence
 that is not known interrupts a run: a licence with an added condition is not mistaken for the plain one.
+A sentence or SPDX expression that grants several licences counts as one sentence for each.
 """
 
 from collections.abc import Sequence
@@ -28,13 +29,19 @@ _SENTENCE_END = r"(?<=[.!?])(?<!\b(?:v|ver|inc|ltd|co|corp|no)\.)\s+|(?<=conditi
 # Rewritings that leave words and numbers between single spaces, with one spelling of "license" and of versions.
 _NORMAL_FORM = (
     ("©", " copyright "),
+    (r"(?<=[0-9])\+", " or later "),
     (r"[^\p{L}\p{N}]++", " "),
     ("licenc", "licens"),
     (r"(?:\b(?:version|ver|v) ?|(?<=gpl)v?)(?=[0-9])", " "),
     (" +", " "),
 )
 _UNDER = r"(?:\b(?:licensed|released|distributed|available|published|provided|modify it)\b.{0,40}\bunder|governed by)"
-_GRANT = rf"(?<!not )(?:{_UNDER}|subject to|^license|spdx license identifier) (?:the terms of )?(?:the |an? )?"
+_BEFORE_TITLE = "(?:the terms of )?(?:either (?:of )?)?(?:the |an? )?"
+_GRANT = rf"(?<!not )(?:{_UNDER}|subject to|^license|spdx license identifier) {_BEFORE_TITLE}"
+# One licence of an SPDX expression, with the tag or operator before it and any exception after it.
+_SPDX_TERM = (
+    r"(?:spdx-license-identifier:|\G(?!\A) ++(?:or|and) )[ \t(]*+([\w.+-]++(?: [0-9.+]++)?)(?: with [\w.-]++)?\)*+"
+)
 
 
 class Rule(NamedTuple):
@@ -73,11 +80,26 @@ def _named_licenses() -> list[tuple[str, str, str]]:
         ("ISC", "permissive", "isc"),
         ("BSD-3-Clause", "permissive", "(?:bsd 3 clause|(?:3 clause|new|modified) bsd)"),
         ("BSD-2-Clause", "permissive", "(?:bsd 2 clause|(?:2 clause|simplified) bsd)"),
+        ("BSL-1.0", "permissive", "(?:boost software license|bsl 1 0)"),
+        ("Zlib", "permissive", "zlib"),
+        ("MPL-1.1", "copyleft", "(?:mozilla public license|mpl) 1 1"),
         ("MPL-2.0", "copyleft", "(?:mozilla public license|mpl) 2"),
+        ("EPL-1.0", "copyleft", "(?:eclipse public license|epl) 1"),
         ("EPL-2.0", "copyleft", "(?:eclipse public license|epl) 2"),
+        ("ODbL-1.0", "copyleft", "(?:open database license|odbl)"),
+        ("LicenseRef-GFDL", "copyleft", "(?:gnu free documentation license|gfdl)"),
+        ("BUSL-1.1", "restricted", "(?:business source license|busl)"),
+        ("SSPL-1.0", "restricted", "(?:server side public license|sspl)"),
     ]
 
 
+_TITLES = "|".join(pattern for _, _, pattern in _named_licenses())
+# A grant up to the "or" or "and" that leads to the title of a further licence.
+_BEFORE_FURTHER_GRANT = (
+    rf"((?:{_GRANT}|\G(?!\A)).{{1,200}}?) (?:and or|or|and) (?:at your option )?(?:under )?{_BEFORE_TITLE}"
+    rf"(?=(?:{_TITLES})\b)"
+)
+
 # Identifiers of known sentences, and patterns for their normal form. The first that fits names a sentence.
 SENTENCES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy",
@@ -155,8 +177,12 @@ def _identifiers(lowered: Column, sentences: dict[str, str]) -> Column:
     def normalise(sentence: Column) -> Column:
         return F.trim(reduce(lambda so_far, step: F.regexp_replace(so_far, *step), _NORMAL_FORM, sentence))
 
-    legal = F.filter(F.split(lowered, _SENTENCE_END), _is_legal)
-    identifiers = F.transform(F.transform(legal, normalise), identify)
+    def single_grants(sentence: Column) -> Column:
+        return F.split(F.regexp_replace(normalise(sentence), _BEFORE_FURTHER_GRANT, "$1\nlicensed under "), "\n")
+
+    single_tags = F.regexp_replace(lowered, _SPDX_TERM, "\n\nspdx-license-identifier: $1\n\n")
+    legal = F.filter(F.split(single_tags, _SENTENCE_END), _is_legal)
+    identifiers = F.transform(F.flatten(F.transform(legal, single_grants)), identify)
     return F.when(_is_legal(lowered), identifiers).otherwise(F.array().cast("array<string>"))
 
 
