@@ -94,3 +94,16 @@ def test_redaction(spark):
     found = pii.find_personal_data(documents(spark, ["😀 a@b.c, +4111111111119 or 1.2.3.4!", "a@b.c", "plain", None]))
     redacted = by_id(found.withColumn("text", pii.redact(F.col("text"), F.col("pii_spans"))))
     assert [row["text"] for row in redacted] == ["😀 [EMAIL], [PHONE] or [IP]!", "[EMAIL]", "plain", None]
+
+
+def test_an_account_number_ends_at_the_length_of_its_country(spark):
+    spanish, belgian, unlisted = "ES91 2100 0418 4502 0005 1332", "BE68539007547034", "DZ58 0002 1000 0111 3000 0005 70"
+    cases = {
+        f"{spanish} BIC EXAMESBB": [spanish],
+        f"{belgian} 250 EUR": [belgian],
+        f"{spanish} {belgian}": [spanish, belgian],
+        f"{unlisted}.": [unlisted],
+        f"{spanish[:-1]}3 BIC": [],
+    }
+    rows = by_id(pii.find_personal_data(documents(spark, cases)))
+    assert [[found for kind, found, _ in spans_of(row) if kind == "iban"] for row in rows] == list(cases.values())
