@@ -1,6 +1,12 @@
-"""Intermediate tables and joins that stay within bounds when one key holds much of the data."""
+"""Intermediate tables, joins and running totals that stay within bounds when one key holds much of the data."""
 
-from pyspark.sql import Column, DataFrame
+import hashlib
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched, groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.columns import unused_name
@@ -8,6 +14,9 @@ from touchline.session import materialize, task_count
 
 MAX_HOT_KEYS = 10_000
 _ROWS_PER_SALT = 100
+IDS_PER_PIECE = 65_536
+# The aggregates that `running` knows, each with the SQL operator that joins two partial results.
+_COMBINED_BY = {"sum": "+", "bit_xor": "^"}
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -38,3 +47,53 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Column |
     spread = rows.join(hot, key, "left").withColumn(salt, F.pmod(F.xxhash64(spread_by), count))
     copied = table.join(hot, key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), count - 1)))
     return spread.drop(salts).join(copied.drop(salts), [key, salt], how).drop(salt)
+
+
+def running(
+    rows: DataFrame,
+    key: Sequence[str],
+    block: str,
+    order: Sequence[str],
+    values: Mapping[str, Column],
+    how: str = "sum",
+) -> DataFrame:
+    """Add the running `sum` or `bit_xor` of whole `values` within each `key`, in the order of `block` and `order`.
+
+    Blocks are scanned side by side, and only their totals, one row each, meet in the task of their key.
+    Neither key nor block may be null.
+    """
+    group, earlier = [*key, block], {name: unused_name(rows, f"before_{name}") for name in values}
+    before = Window.partitionBy(*key).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = rows.groupBy(*group).agg(*(F.call_function(how, value).alias(name) for name, value in values.items()))
+    offsets = totals.select(*group, *(F.expr(f"{how}({name})").over(before).alias(earlier[name]) for name in values))
+    joined = rows.join(offsets.dropna(), group, "left")
+    scanned = joined.withColumns({name: F.call_function(how, value).over(within) for name, value in values.items()})
+    combined = {name: F.expr(f"{name} {_COMBINED_BY[how]} coalesce({earlier[name]}, 0)") for name in values}
+    return scanned.withColumns(combined).drop(*earlier.values())
+
+
+def id_digests(rows: DataFrame, key: str, id_column: str) -> DataFrame:
+    """Per `key`, the `sha256` of its whole-number ids in ascending order, joined by commas.
+
+    The ids are joined in pieces of a bounded range, side by side. A digest is sequential, so a key's pieces
+    then stream through one task, which holds a batch of them at a time.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (piece for batch in batches for piece in zip(batch["key"], batch["ids"].to_pylist()))
+        for some in batched(((value, _sha256(own)) for value, own in groupby(pieces, itemgetter(0))), 10_000):
+            yield pa.record_batch([pa.array(column) for column in zip(*some)], [key, "sha256"])
+
+    named = rows.select(F.col(key).alias("key"), F.col(id_column).alias("id"))
+    pieces = named.groupBy("key", F.expr(f"id div {IDS_PER_PIECE} AS piece"))
+    pieces = pieces.agg(F.expr("array_join(CAST(sort_array(collect_list(id)) AS array<string>), ',') AS ids"))
+    ordered = pieces.repartition("key").sortWithinPartitions("key", "piece")
+    return ordered.mapInArrow(digest, f"{key} {rows.schema[key].dataType.simpleString()}, sha256 string")
+
+
+def _sha256(pieces: Iterator[tuple[object, str]]) -> str:
+    state = hashlib.sha256()
+    for number, (_, ids) in enumerate(pieces):
+        state.update(f",{ids}".encode() if number else ids.encode())
+    return state.hexdigest()
