@@ -8,6 +8,7 @@ from touchline.llm import (
     embedding_dedup,
     jaccard_join,
     language_id,
+    lexical_search,
     licenses,
     mixing,
     pii,
@@ -28,6 +29,31 @@ SHARDS = 16
 # The source is left out, so that every shard has the same mix of sources.
 SHARD_DIMENSIONS = ("n_chars", "lang")
 
+# `benchmark_search` for DuckDB, scoring every document that holds a term of an item.
+BENCHMARK_SEARCH_SQL = r"""
+WITH texts AS (
+    SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark),
+terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts),
+postings AS (SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE NOT is_item GROUP BY ALL),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM postings GROUP BY ALL),
+corpus AS (SELECT count(*) AS documents, sum(n) AS length FROM lengths),
+norms AS (SELECT doc_id, 50 + 50 * n * documents // length AS m FROM lengths, corpus),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * documents + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, corpus GROUP BY term, documents),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT id AS item_id, term FROM terms WHERE is_item)
+    JOIN weights USING (term) JOIN postings USING (term) JOIN norms USING (doc_id)
+    GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `<folder>/<name>.parquet`."""
@@ -119,6 +145,12 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents with the best BM25 scores for each benchmark item."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return lexical_search.search(lexical_search.invert(docs), benchmark)
+
+
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """The served toxicity model. A fifth of the labels is kept back for measuring it."""
     return toxicity.fit(docs, labels.where(~_in_fold(0, of=5)))

@@ -41,10 +41,10 @@ def text_function(function: Callable[[pa.Array], pa.Array], returns: str) -> Cal
     return F.arrow_udf(in_slices, returns)
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of `texts`, each with at most `SLICE_BYTES` plus one text."""
+def slices(texts: pa.Array, most_bytes: int | None = None) -> Iterator[slice]:
+    """Consecutive ranges of `texts`, each with at most `most_bytes`, or else `SLICE_BYTES`, plus one text."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
-    cuts = np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // (most_bytes or SLICE_BYTES))) + 1
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
