@@ -1,5 +1,6 @@
 """The Spark session and the sample data that tests share."""
 
+import re
 from contextlib import contextmanager
 
 import pytest
@@ -37,6 +38,30 @@ def settings(spark):
     return changed
 
 
+@pytest.fixture
+def shuffled_rows(spark, settings, tmp_path_factory):
+    """Call with an action to learn from Spark's event log how many rows it shuffles when nothing is broadcast."""
+
+    def count(action) -> int:
+        folder, context, jvm = tmp_path_factory.mktemp("events"), spark._jsc.sc(), spark._jvm
+        plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+        place = jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("log", *place, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+                action()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        return sum(map(int, re.findall(r'"Shuffle Records Written":(\d+)', (folder / "log").read_text())))
+
+    return count
+
+
 @pytest.fixture(scope="session")
 def tiny():
     return sample_folder("sf0.001")

@@ -25,6 +25,7 @@ INPUT_TABLES = (
     tables.RAW_NEWS_ARTICLES,
     tables.HISTORICAL_MATCHES,
     tables.SENTIMENT_SCORES,
+    tables.SCORE_UPDATES,
     tables.FIXTURE_PREDICTIONS,
     tables.TITLE_FORECAST_RUNS,
 )
@@ -33,6 +34,9 @@ INPUT_TABLES = (
 MATCHES = """league string, id bigint, season bigint, matchday bigint, home_team string, away_team string,
     score_home bigint, score_away bigint"""
 
+# Settings under which a plan has the shape that it gets when all tables are large.
+UNAIDED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -89,6 +93,15 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def steps(rows: DataFrame) -> list:
+    """The nodes of the physical plan."""
+
+    def below(node) -> list:
+        return [node, *(step for at in range(node.children().size()) for step in below(node.children().apply(at)))]
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def records(result) -> list[dict]:
     """A DataFrame, an Arrow table or a list as a list of dicts, with timestamps in UTC."""
     if isinstance(result, DataFrame):

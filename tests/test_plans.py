@@ -4,23 +4,12 @@ import re
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import UNAIDED, assert_same_rows, run_sql, steps
 from touchline.operators import relational
 from touchline.queries import reports
 from touchline.queries.context import live
 from touchline.queries.specifications import specification
 
-UNAIDED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-
-
-def steps(rows) -> list:
-    """The nodes of the physical plan."""
-
-    def below(node) -> list:
-        return [node, *(step for at in range(node.children().size()) for step in below(node.children().apply(at)))]
-
-    return below(rows._jdf.queryExecution().executedPlan())
-
 
 def article_shuffles(rows) -> list[list[str]]:
     """The keys of every shuffle that carries articles."""

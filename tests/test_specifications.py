@@ -17,6 +17,7 @@ SPECIFIED = [name for name in specifications.names() if name in QUERIES]
 FILLED = {
     "raw_news_articles": "url ingested_at",
     "sentiment_scores": "article_url model_name scored_at sentiment_label sentiment_score",
+    "score_updates": "article_url model_name scored_at sentiment_label sentiment_score",
     "labelled_headlines": "",
     "news_feed": "kind payload_id request_url run_at",
     "raw_matches": "id ingested_at season",
@@ -54,11 +55,11 @@ def outcomes(request, spark, folder):
 
     Small queries mostly wait, so several run at once.
     """
-    computed, write = ContextVar("computed"), DataFrameWriter.parquet
+    computed, open_writer = ContextVar("computed"), DataFrameWriter.__init__
 
-    def note_and_write(writer, *arguments):
-        computed.get([]).append(writer._df)
-        write(writer, *arguments)
+    def note_and_write(writer, rows):
+        computed.get([]).append(rows)
+        open_writer(writer, rows)
 
     def run(name):
         computed.set(frames := [])
@@ -67,7 +68,7 @@ def outcomes(request, spark, folder):
 
     selected = (item.callspec.params["name"] for item in request.session.items if "outcomes" in item.fixturenames)
     with pytest.MonkeyPatch.context() as patched, ThreadPoolExecutor(4) as pool:
-        patched.setattr(DataFrameWriter, "parquet", note_and_write)
+        patched.setattr(DataFrameWriter, "__init__", note_and_write)
         yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
         pool.shutdown(cancel_futures=True)
 

@@ -1,5 +1,6 @@
 """Stored tables: what each kind of write does, and that a failed write does nothing."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,6 +16,11 @@ from touchline.sources.warehouse import MissingTable, Warehouse
 NOTES = Table("silver", "notes", "league string, id bigint, note string, ingested_at timestamp", key=("league", "id"))
 
 
+@pytest.fixture(params=[{}, {"bucketed": True}, {"partitioned_by": ("league",)}], ids=str)
+def any_layout(request, monkeypatch):
+    monkeypatch.setitem(globals(), "NOTES", replace(NOTES, **request.param))
+
+
 def notes(spark, *rows):
     return frame(spark, NOTES, [("L", number, note, at(f"2026-09-{day:02d}")) for number, note, day in rows])
 
@@ -26,7 +32,7 @@ def test_a_missing_table_is_an_error_unless_it_may_be_empty(warehouse):
     assert (empty.columns, empty.count()) == (NOTES.columns, 0)
 
 
-def test_writes_apply_in_order(spark, warehouse):
+def test_writes_apply_in_order(spark, warehouse, any_layout):
     warehouse.append(NOTES, notes(spark, (1, "a", 1), (2, "b", 1), (2, "c", 1), (3, "d", 1)))
     before = warehouse.upsert(NOTES, notes(spark, (2, "e", 1), (4, "f", 1)), clear=notes(spark, (3, "", 1)))
     warehouse.append(NOTES, notes(spark, (2, "g", 1)))
@@ -36,7 +42,7 @@ def test_writes_apply_in_order(spark, warehouse):
     assert len(warehouse.superseded(NOTES)) == 4
 
 
-def test_the_latest_load_wins_and_a_tie_goes_to_the_incoming_row(spark, warehouse):
+def test_the_latest_load_wins_and_a_tie_goes_to_the_incoming_row(spark, warehouse, any_layout):
     warehouse.merge_latest(NOTES, notes(spark, (1, "kept", 5), (2, "tied", 5), (3, "outdated", 5)))
     merged = warehouse.merge_latest(
         NOTES, notes(spark, (1, "late", 4), (2, "resent", 5), (3, "fresh", 6), (4, "new", 1))
@@ -65,6 +71,7 @@ def test_forty_small_upserts_never_rewrite_a_large_table(spark, warehouse):
     assert values(stored.dropna(), "id", "note") == sorted((number % 25, str(number)) for number in range(15, 40))
 
 
+@pytest.mark.usefixtures("any_layout")
 def test_merged_changes_keep_their_removals_and_appends_and_only_own_folders_go(spark, warehouse, monkeypatch):
     monkeypatch.setattr(storage, "MAX_PARTIAL_WRITES", 2)
     monkeypatch.setattr(storage, "MERGE_RATIO", 0)
@@ -76,11 +83,11 @@ def test_merged_changes_keep_their_removals_and_appends_and_only_own_folders_go(
         warehouse.append(NOTES, notes(spark, (2, note, 1)))
     warehouse.remove_superseded()
     assert values(warehouse.read(NOTES), "note") == list("adefg")
-    assert [Path(folder).name for folder in warehouse.superseded(NOTES)] == ["000000002-append"]
+    assert [Path(folder).stem for folder in warehouse.superseded(NOTES)] == ["000000002-append"]
 
 
 @pytest.mark.parametrize("write", [Warehouse.replace, Warehouse.append, Warehouse.upsert, Warehouse.merge_latest])
-def test_a_write_that_stops_leaves_the_table_as_it_was(spark, warehouse, write):
+def test_a_write_that_stops_leaves_the_table_as_it_was(spark, warehouse, any_layout, write):
     warehouse.replace(NOTES, notes(spark, (1, "a", 1)))
     failing = spark.range(1, 3, 1, 2).selectExpr(
         "'L' AS league",

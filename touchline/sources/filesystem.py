@@ -15,6 +15,17 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and from the root. Spark's catalog would take a relative one for its own."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names in the `qualified` `path`."""
+    return _locate(spark, path)[1].depth()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, location = _locate(spark, path)
@@ -41,12 +52,21 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def add_empty_file(spark: SparkSession, folder: str) -> None:
-    """Put an empty file with a new name into `folder`."""
-    system, location = _locate(spark, f"{folder}/{uuid.uuid4().hex}")
+def add_empty_file(spark: SparkSession, folder: str, name: str | None = None) -> None:
+    """Put an empty file into `folder`, by default under a new name."""
+    system, location = _locate(spark, f"{folder}/{name or uuid.uuid4().hex}")
     system.createNewFile(location)
 
 
+def move_parts(spark: SparkSession, folder: str, target: str) -> None:
+    """Move the finished files that Spark has written to `folder` into the folder `target`."""
+    make_folder(spark, target)
+    for name in children(spark, folder):
+        system, location = _locate(spark, f"{folder}/{name}")
+        if name.startswith("part-") and not system.rename(location, _locate(spark, f"{target}/{name}")[1]):
+            raise OSError(f"cannot move {name} from {folder} to {target}")
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller has made itself."""
     system, location = _locate(spark, path)

@@ -3,6 +3,7 @@
 Every table carries `league`, and names, ids and urls mean something only within their league.
 """
 
+import re
 from dataclasses import dataclass
 
 
@@ -12,18 +13,28 @@ class Table:
 
     `schema` is a DDL list of columns; columns that stored files lack read as null. Tables
     that are always rebuilt whole may leave it out. An upsert replaces all rows that share a
-    `key` with an incoming row, so a key can name one row or a slice of rows.
+    `key` with an incoming row, so a key can name one row or a slice of rows. Types are written without spaces.
+
+    A large table that changes by key should be `bucketed` by it: then neither reading it after upserts nor looking up
+    some keys shuffles its rows. Any other can be `partitioned_by` columns that readers filter on, if these
+    have few values and no empty text.
     """
 
     layer: str
     name: str
     schema: str | None = None
     key: tuple[str, ...] = ()
+    bucketed: bool = False
+    partitioned_by: tuple[str, ...] = ()
+
+    def __post_init__(self):
+        if self.bucketed and (self.partitioned_by or not self.key):
+            raise ValueError(f"the bucketed table {self.name} must have a key and no partitions")
 
     @property
     def types(self) -> dict[str, str]:
         """The SQL type of each declared column."""
-        return dict(field.split() for field in self.schema.split(","))
+        return dict(field.split() for field in re.split(r",\s", self.schema))
 
     @property
     def columns(self) -> list[str]:
@@ -69,6 +80,7 @@ RAW_MATCHES = Table(
     score_winner string, score_home bigint, score_away bigint, score_home_ht bigint, score_away_ht bigint,
     last_updated string, ingested_at timestamp""",
     key=("league", "id"),
+    bucketed=True,
 )
 RAW_NEWS_ARTICLES = Table(
     "bronze",
@@ -77,6 +89,7 @@ RAW_NEWS_ARTICLES = Table(
     source_id string, author string, published_at string, url_to_image string, team_query string,
     url_hash string, ingested_at timestamp""",
     key=("league", "url"),
+    bucketed=True,
 )
 HISTORICAL_MATCHES = Table(
     "training",
@@ -86,6 +99,7 @@ HISTORICAL_MATCHES = Table(
     away_team_id bigint, away_team_name string, away_team_short string,
     score_home bigint, score_away bigint, score_winner string, ingested_at timestamp""",
     key=("league", "id"),
+    bucketed=True,
 )
 # An article is scored once but may be edited later, so a score is stored with the text that it is for.
 SENTIMENT_SCORES = Table(
@@ -94,7 +108,9 @@ SENTIMENT_SCORES = Table(
     """article_url string, league string, sentiment_label string, sentiment_score double,
     model_name string, scored_at timestamp, scoring_text string""",
     key=("league", "article_url"),
+    bucketed=True,
 )
+SCORE_UPDATES = Table("landing", "score_updates", SENTIMENT_SCORES.schema)
 FIXTURE_PREDICTIONS = Table(
     "gold",
     "fixture_predictions",
@@ -102,6 +118,7 @@ FIXTURE_PREDICTIONS = Table(
     home_team_name string, away_team_name string, p_home double, p_draw double, p_away double,
     predicted_at timestamp""",
     key=("league", "match_id", "model_version"),
+    bucketed=True,
 )
 
 _TITLE_FORECAST = """league string, team_name string, season int, matchweek int, model_version string,
@@ -116,4 +133,5 @@ TITLE_FORECAST_HISTORY = Table(
     "title_forecast_history",
     _TITLE_FORECAST,
     key=("league", "season", "matchweek", "model_version"),
+    partitioned_by=("model_version", "season"),
 )

@@ -7,25 +7,36 @@ put its `_SUCCESS` marker there. A table is its newest `replace` folder plus the
 are combined into one `merge` folder, together with the older ones that are not much larger. So a row
 is rewritten only when about as much has changed after it, and small changes never rewrite a large
 table. There must be one writer per table. Nothing is deleted unless `remove_superseded` is called.
+
+All folders of a bucketed table since its last `replace` have the same number of buckets, which ends their names.
+So Spark joins them bucket by bucket, and only ever shuffles keys: those that changed, or those looked up.
 """
 
-from collections.abc import Iterable
-from functools import reduce
+import math
+import re
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.operators.relational import first_per_key, loaded_since, lookup_join
+from touchline.operators import bloom
+from touchline.operators.relational import first_per_key, lookup_join, union_all
 from touchline.session import task_count
-from touchline.sources import csv_files, filesystem
+from touchline.sources import buckets, csv_files, filesystem
 from touchline.sources.tables import Table
 
 # After this many appends and upserts some of them are merged, which keeps reads simple.
 MAX_PARTIAL_WRITES = 8
 # An older write joins a merge if it has at most this many times the bytes of all newer ones.
 MERGE_RATIO = 2
+# A table that is written whole gets a bucket per task, or more if its buckets would be larger than this.
+BUCKET_BYTES = 256 << 20
+# Changed keys are held in a hash table, which spares sorting the table, up to this many changed bytes per bucket.
+MAX_HASHED_BYTES = 16 << 20
+
+_FOLDER_NAME = re.compile(r"(\d+)-([a-z]+)(?:-(\d+))?(?:\.(\d+)buckets)?")
 
 
 class MissingTable(LookupError):
@@ -38,12 +49,22 @@ class _Write(NamedTuple):
     path: str
     # The oldest write whose place this one takes.
     covers_from: int
+    buckets: int
+
+    @property
+    def replaces_keys(self) -> bool:
+        return self.mode in ("upsert", "merge")
 
 
 def _scan(spark: SparkSession, schema: StructType | str | None, *paths: str) -> DataFrame:
     return (spark.read.schema(schema) if schema else spark.read).parquet(*paths)
 
 
+def _with_key_types(table: Table, rows: DataFrame) -> DataFrame:
+    """`rows` with the declared types in the key, on which its hash depends."""
+    return rows.withColumns({name: F.col(name).cast(table.types[name]) for name in table.key})
+
+
 class _InputFolder(NamedTuple):
     spark: SparkSession
     folder: str
@@ -51,6 +72,9 @@ class _InputFolder(NamedTuple):
     def exists(self, table: Table) -> bool:
         return self._find(table) is not None
 
+    def size(self, table: Table) -> int:
+        return filesystem.size(self.spark, path) if (path := self._find(table)) else 0
+
     def read(self, table: Table, missing_ok: bool) -> DataFrame:
         path = self._find(table)
         if path is None and missing_ok:
@@ -81,16 +105,42 @@ class Warehouse:
         self.output_dir = output_dir and str(output_dir)
         self.tidy = tidy
         self._own_folders: dict[str, Table] = {}
+        self._scans: dict[Table, dict[_Write, DataFrame]] = {}
 
     def exists(self, table: Table) -> bool:
         """Whether `table` has been written or supplied."""
         return bool(self._current_writes(table)) or self.source.exists(table)
 
+    def size(self, table: Table) -> int:
+        """The bytes of the files that make up `table` now."""
+        writes = self._current_writes(table)
+        return sum(filesystem.size(self.spark, write.path) for write in writes) if writes else self.source.size(table)
+
     def read(self, table: Table, missing_ok: bool = False) -> DataFrame:
         """The rows of `table` now; later writes do not change the returned DataFrame."""
         writes = self._current_writes(table)
         return self._combine(table, writes) if writes else self.source.read(table, missing_ok)
 
+    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows of `table` whose key is in `keys`; none if it does not exist. Its other rows are not shuffled.
+
+        The keys go to the buckets, or, where a table has none, a Bloom filter of them goes to its files.
+        """
+        writes, keys = self._current_writes(table), _with_key_types(table, keys).selectExpr(*table.key)
+        if writes and writes[0].buckets:
+            # The generator hides what Spark knows of the keys. For a partitioning of their own, or a column that
+            # is constant and so drops out of the join, it would shuffle the table instead.
+            keys = keys.selectExpr("inline(array(struct(*)))")
+            return self._newest(table, writes, lambda rows: rows.join(keys, list(table.key), "semi"))
+        if not writes and isinstance(self.source, Warehouse):
+            return self.source.lookup(table, keys)
+        rows = self.read(table, missing_ok=True)
+        return bloom.semi_join(rows, keys) if self.exists(table) else rows
+
+    def newest_folder(self, table: Table) -> str | None:
+        """The folder of the last finished write of `table`, if it has been written."""
+        return max((write.path for write in self._current_writes(table)), default=None)
+
     def read_payloads(self, table: Table) -> DataFrame:
         """A table of landed payloads, over at least as many tasks as there are cores.
 
@@ -104,7 +154,8 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and read it back."""
-        return _scan(self.spark, table.schema or rows.schema, self._write(table, rows, "replace"))
+        path = self._write(table, rows, "replace")
+        return self.read(table) if table.schema else _scan(self.spark, rows.schema, path)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table, creating it if need be, and read it back."""
@@ -132,18 +183,18 @@ class Warehouse:
         self._write(table, changes, "upsert")
         return self.read(table)
 
-    def merge_latest(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Keep the row with the latest `ingested_at` per key, the incoming one on a tie.
+    def merge_latest(self, table: Table, rows: DataFrame, time: str = "ingested_at") -> DataFrame:
+        """Keep the row with the latest `time` per key, the incoming one on a tie.
 
         `rows` must hold one row per key. Late or repeated deliveries never undo a newer row.
         """
-        stored = self.read(table, missing_ok=True)
         rows = rows.selectExpr(*table.columns)
         if self._current_writes(table):
-            rivals = loaded_since(stored, rows).selectExpr(*table.key, "ingested_at AS _stored_at")
-            return self.upsert(table, lookup_join(rows, rivals, table.key, "anti", "_stored_at > ingested_at"))
+            rivals = self.lookup(table, rows).selectExpr(*table.key, f"{time} AS _stored_at")
+            return self.upsert(table, lookup_join(rows, rivals, table.key, "anti", f"_stored_at > {time}"))
+        stored = self.read(table, missing_ok=True)
         both = stored.withColumn("_incoming", F.lit(False)).union(rows.withColumn("_incoming", F.lit(True)))
-        merged = first_per_key(both, table.key, "ingested_at DESC, _incoming DESC")
+        merged = first_per_key(both, table.key, f"{time} DESC, _incoming DESC")
         return self.replace(table, merged.drop("_incoming"))
 
     def superseded(self, table: Table) -> list[str]:
@@ -165,10 +216,10 @@ class Warehouse:
     def _all_writes(self, table: Table) -> list[_Write]:
         writes = []
         for name in filesystem.children(self.spark, self._folder(table)) if self.output_dir else []:
-            if name[0].isdigit():
-                number, mode, *merged_from = name.split("-")
-                covers_from = 0 if mode == "replace" else int(merged_from[0] if merged_from else number)
-                writes.append(_Write(int(number), mode, f"{self._folder(table)}/{name}", covers_from))
+            if parts := _FOLDER_NAME.fullmatch(name):
+                number, mode, merged_from, count = parts.groups()
+                covers_from = 0 if mode == "replace" else int(merged_from or number)
+                writes.append(_Write(int(number), mode, f"{self._folder(table)}/{name}", covers_from, int(count or 0)))
         return writes
 
     def _current_writes(self, table: Table) -> list[_Write]:
@@ -189,8 +240,8 @@ class Warehouse:
         while kept and (len(merged) < 2 or sizes[kept[-1]] <= MERGE_RATIO * sum(map(sizes.get, merged))):
             merged.insert(0, kept.pop())
         rows = self._combine(table, merged)
-        if kept and table.key and any(write.mode != "append" for write in merged):
-            removals = self._replaced_keys(table, merged).selectExpr(*table.key, "true AS _removed")
+        if kept and any(write.replaces_keys for write in merged):
+            removals = self._replaced_keys(table, merged).distinct().selectExpr("*", "true AS _removed")
             rows = rows.unionByName(removals, allowMissingColumns=True)
         self._write(table, rows, f"merge-{merged[0].covers_from}" if kept else "replace")
 
@@ -198,28 +249,69 @@ class Warehouse:
         if self.output_dir is None:
             raise ValueError(f"cannot write {table.name}: this warehouse has no output folder")
         number = 1 + max((write.number for write in self._all_writes(table)), default=0)
-        path = f"{self._folder(table)}/{number:09d}-{mode}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        path, count = f"{self._folder(table)}/{number:09d}-{mode}", self._bucket_count(table, mode)
+        rows = _with_key_types(table, rows).repartition(count, *table.key) if count else rows
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        if count:
+            path += f".{count}buckets"
+            buckets.save(self.spark, writer, filesystem.qualified(self.spark, path), table.key, count)
+        else:
+            writer.partitionBy(*table.partitioned_by).parquet(path)
         self._own_folders[path] = table
         return path
 
+    def _bucket_count(self, table: Table, mode: str) -> int:
+        if not table.bucketed:
+            return 0
+        if mode != "replace":
+            return self._current_writes(table)[0].buckets
+        needed = max(task_count(self.spark), math.ceil(self.size(table) / BUCKET_BYTES))
+        return min(needed, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
     def _combine(self, table: Table, writes: list[_Write]) -> DataFrame:
-        """The rows of all `writes` whose key no later one replaces."""
-        if not table.key or all(write.mode in ("replace", "append") for write in writes):
-            return _scan(self.spark, table.schema, *(write.path for write in writes))
-        rows = self._changes(table, writes).where("_removed IS NOT TRUE")
-        current = lookup_join(rows, self._replaced_keys(table, writes), table.key)
-        return current.where("_replaced IS NULL OR _replaced <= _write").selectExpr(*table.columns)
+        """The rows of all `writes` whose key no later one replaces. The first, and largest, meets only their keys."""
+        if not table.schema:
+            return _scan(self.spark, None, *(write.path for write in writes))
+        first, *later = writes
+        if not any(write.replaces_keys for write in later):
+            return self._newest(table, writes)
+        changed = self._replaced_keys(table, later)
+        if sum(filesystem.size(self.spark, write.path) for write in later) < first.buckets * MAX_HASHED_BYTES:
+            changed = changed.hint("shuffle_hash")
+        unchanged = self._newest(table, [first], lambda rows: rows.join(changed, list(table.key), "anti"))
+        return unchanged.union(self._newest(table, later))
+
+    def _newest(
+        self, table: Table, writes: list[_Write], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Of the rows that `narrow` leaves of each write, those whose key no later row of an upsert replaces."""
+        rows = union_all(narrow(self._rows_of(table, write)) for write in writes)
+        if any(write.replaces_keys for write in writes[1:]):
+            replaces = " AND ".join(f"{name} IS NOT NULL" for name in ("_removed", *table.key))
+            last = f"max(IF({replaces}, _write, 0)) OVER (PARTITION BY {', '.join(table.key)}) AS _replaced"
+            rows = rows.selectExpr("*", last).where("_replaced <= _write")
+        if any(write.replaces_keys for write in writes):
+            rows = rows.where("_removed IS NOT TRUE")
+        return rows.selectExpr(*table.columns)
 
     def _replaced_keys(self, table: Table, writes: list[_Write]) -> DataFrame:
-        """Each key with the last write that `_replaced` its older rows: by any row of an upsert, or by a removal."""
-        changes = self._changes(table, (write for write in writes if write.mode in ("upsert", "merge")))
-        return changes.where("_removed IS NOT NULL").groupBy(*table.key).agg(F.max("_write").alias("_replaced"))
-
-    def _changes(self, table: Table, writes: Iterable[_Write]) -> DataFrame:
-        schema = f"{table.schema}, _removed boolean"
-        parts = (_scan(self.spark, schema, write.path).withColumn("_write", F.lit(write.number)) for write in writes)
-        return reduce(DataFrame.union, parts)
+        """The keys whose older rows one of `writes` replaces: by any row of an upsert, or by a removal."""
+        changes = union_all(self._rows_of(table, write) for write in writes if write.replaces_keys)
+        return changes.where("_removed IS NOT NULL").selectExpr(*table.key)
+
+    def _rows_of(self, table: Table, write: _Write) -> DataFrame:
+        """The rows and removals in a folder. It never changes, so it is opened once while it is current."""
+        opened = self._scans.get(table, {})
+        if write not in opened:
+            schema, path = f"{table.schema}, _removed boolean", filesystem.qualified(self.spark, write.path)
+            if write.buckets:
+                rows = buckets.scan(self.spark, schema, path, table.key, write.buckets)
+            else:
+                rows = _scan(self.spark, schema, path)
+            opened = {old: scan for old, scan in opened.items() if not write.covers_from <= old.number < write.number}
+            opened[write] = rows.withColumn("_write", F.lit(write.number))
+            self._scans[table] = opened
+        return opened[write]
 
 
 # Where tables come from: a folder of input tables, or a warehouse.

@@ -16,12 +16,13 @@ from touchline.sources.tables import Table
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming import runner
 
-FINISHED_MATCHES = Table("state", "finished_matches", tables.RAW_MATCHES.schema, tables.RAW_MATCHES.key)
+FINISHED_MATCHES = Table("state", "finished_matches", tables.RAW_MATCHES.schema, tables.RAW_MATCHES.key, bucketed=True)
 MATCH_STATES = Table(
     "state",
     "match_states",
     "league string, id bigint, status string, score_home bigint, score_away bigint, ingested_at timestamp",
     key=("league", "id"),
+    bucketed=True,
 )
 LIVE_STANDINGS = Table(
     "gold",
