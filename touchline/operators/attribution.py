@@ -11,6 +11,11 @@ FALLBACK_POSITION = 100_000
 
 TEAM_WEEK = ("league", "team_name", "matchweek_number")
 
+INSIDE_GAP = """published_at IS NOT NULL
+    AND (previous_kickoff IS NULL OR previous_kickoff < published_at)
+    AND (next_kickoff IS NULL OR published_at <= next_kickoff)"""
+IS_COUNTED = "polarity <> 0 AND next_matchweek IS NOT NULL"
+
 
 def mentions(articles: DataFrame, aliases: DataFrame, salts: LeagueSalts) -> DataFrame:
     """One row per article and club that its headline names by a whole-word alias.
@@ -65,18 +70,20 @@ def with_nearest_fixtures(mentioned: DataFrame, fixtures: DataFrame, salts: Leag
     Both as-of joins are one lookup in the club's `fixture_gaps`. Mentions are never sorted by
     club and time, and the join is salted, so a club that dominates the news does not end up in one task.
     """
-    inside_gap = """published_at IS NOT NULL
-        AND (previous_kickoff IS NULL OR previous_kickoff < published_at)
-        AND (next_kickoff IS NULL OR published_at <= next_kickoff)"""
+    return in_gaps(mentioned, fixture_gaps(fixtures), salts)
+
+
+def in_gaps(mentioned: DataFrame, gaps: DataFrame, salts: LeagueSalts) -> DataFrame:
+    """`with_nearest_fixtures`, given the `fixture_gaps`."""
     key = ("league", "team_name", "salt")
-    gaps = salts.copy(fixture_gaps(fixtures)).withColumnsRenamed({name: f"gap_{name}" for name in key})
-    condition = " AND ".join([*(f"{name} = gap_{name}" for name in key), inside_gap])
+    gaps = salts.copy(gaps).withColumnsRenamed({name: f"gap_{name}" for name in key})
+    condition = " AND ".join([*(f"{name} = gap_{name}" for name in key), INSIDE_GAP])
     placed = salts.spread(mentioned, "article_url").join(gaps, exprs(condition), "left")
     return placed.drop("previous_kickoff", "salt", *(f"gap_{name}" for name in key))
 
 
-def polarity(placed_mentions: DataFrame) -> DataFrame:
-    """The sign with which an article's tone counts for each club that it names.
+def polarity(placed_mentions: DataFrame, *kept: str) -> DataFrame:
+    """The sign with which an article's tone counts for each club that it names, beside any `kept` columns.
 
     The club named first is the subject and gets +1. A second club gets -1 if the two are about
     to meet or have just met, and 0 otherwise. Round-ups of three or more clubs count for nobody.
@@ -107,25 +114,30 @@ def polarity(placed_mentions: DataFrame) -> DataFrame:
         "next_fixture_id",
         "next_matchweek",
         "next_kickoff",
+        *kept,
     )
 
 
 def counted_mentions(polarities: DataFrame) -> DataFrame:
     """The mentions that count towards a club's coming matchweek, once their article has a score."""
-    counted = polarities.where("polarity <> 0 AND next_matchweek IS NOT NULL")
+    counted = polarities.where(IS_COUNTED)
     return counted.selectExpr("league", "article_url", "team_name", "next_matchweek AS matchweek_number", "polarity")
 
 
-def signed_sentiment(counted: DataFrame, scores: DataFrame, how: str = "inner") -> DataFrame:
-    """Add to `counted_mentions` the `sentiment` that their article's score gives the club, from -1 to 1."""
-    tones = scores.selectExpr(
+def tones(scores: DataFrame) -> DataFrame:
+    """The `tone` of each scored article, from -1 to 1."""
+    return scores.selectExpr(
         "league",
         "article_url",
         """CASE sentiment_label
             WHEN 'POSITIVE' THEN sentiment_score WHEN 'NEGATIVE' THEN -sentiment_score ELSE 0
         END AS tone""",
     )
-    toned = counted.join(tones, ["league", "article_url"], how)
+
+
+def signed_sentiment(counted: DataFrame, scores: DataFrame) -> DataFrame:
+    """The `counted_mentions` of scored articles, with the `sentiment` that the score gives the club."""
+    toned = counted.join(tones(scores), ["league", "article_url"])
     return toned.selectExpr("* EXCEPT (tone)", "polarity * tone AS sentiment")
 
 

@@ -14,6 +14,7 @@ from touchline.operators.names import with_canonical_teams
 from touchline.operators.relational import LeagueSalts, latest_per_key
 
 HAS_TITLE = "trim(title) <> ''"
+IS_DATED = "matchday IS NOT NULL AND utc_date IS NOT NULL"
 IS_FINISHED = "status = 'FINISHED'"
 HAS_SCORE = "score_home IS NOT NULL AND score_away IS NOT NULL"
 
@@ -35,7 +36,7 @@ def current_matches(raw_matches: DataFrame) -> DataFrame:
 
 def fixtures(raw_matches: DataFrame, spellings: DataFrame) -> DataFrame:
     """Every match with a matchday and a kickoff, played or not."""
-    dated = current_matches(raw_matches.where("matchday IS NOT NULL AND utc_date IS NOT NULL"))
+    dated = current_matches(raw_matches.where(IS_DATED))
     return with_canonical_teams(dated, spellings).selectExpr(
         "league", "id", "matchday", "status", "utc_date AS match_date", "home_team", "away_team", "season"
     )

@@ -34,13 +34,15 @@ def latest_per_key(rows: DataFrame, *key: str) -> DataFrame:
     return first_per_key(rows, key, "ingested_at DESC")
 
 
-def loaded_since(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The `stored` rows that are not older than all `incoming` ones, and so could beat one of them.
+def signed_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of each `key` that differs between two sets of distinct rows, with a `sign`.
 
-    When loads arrive in order there are next to none, so comparing does not shuffle a whole table.
+    It is -1 for a row that went, 1 for one that came, and 0 for one that stayed beside those.
     """
-    (oldest,) = incoming.agg(F.min(F.unix_micros("ingested_at"))).first()
-    return stored.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(oldest)))
+    both = before.selectExpr("*", "-1 AS sign").unionByName(after.selectExpr("*", "1 AS sign")).repartition(*key)
+    net = both.groupBy(*before.columns).agg(F.expr("int(sum(sign)) AS sign"))
+    judged = net.selectExpr("*", f"any(sign <> 0) OVER (PARTITION BY {', '.join(key)}) AS _differs")
+    return judged.where("_differs").drop("_differs")
 
 
 def lookup_join(
@@ -137,7 +139,7 @@ def scan_groups(
     """
 
     def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = (run for batch in batches for run in _runs_of_equal_key(batch, key))
+        runs = (run for batch in batches for run in runs_of_equal_key(batch, key))
         for values, group in groupby(runs, key=itemgetter(0)):
             yield from scan(values, map(itemgetter(1), group))
 
@@ -145,7 +147,8 @@ def scan_groups(
     return spread.sortWithinPartitions(*key, *order).mapInArrow(scan_partition, schema)
 
 
-def _runs_of_equal_key(batch: pa.RecordBatch, key: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+def runs_of_equal_key(batch: pa.RecordBatch, key: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """The stretches of `batch` whose rows agree in `key`, each with those values."""
     if batch.num_rows == 0:
         return
     changes = reduce(pc.or_, (pc.not_equal(batch[name][1:], batch[name][:-1]) for name in key))

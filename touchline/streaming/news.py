@@ -7,75 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.models.sentiment import Scorer
-from touchline.operators import attribution, cleaning, scoring
-from touchline.operators.attribution import TEAM_WEEK
-from touchline.operators.relational import latest_per_key, loaded_since, lookup_join
+from touchline.operators import cleaning, scoring
+from touchline.operators.relational import latest_per_key
 from touchline.plans import ingestion, sentiment
-from touchline.plans.views import LiveViews
 from touchline.seasons import LIVE_SEASON
 from touchline.session import materialize
-from touchline.sources import filesystem, tables
-from touchline.sources.tables import Table
+from touchline.sources import tables
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming import runner
 
-# What the newest version of each article gives to club-weeks. An article that gives nothing
-# has one row without a club, which still holds off older versions. One that has no score yet has no sentiment.
-ARTICLE_CONTRIBUTIONS = Table(
-    "state",
-    "article_contributions",
-    """league string, article_url string, ingested_at timestamp, team_name string, matchweek_number bigint,
-    polarity int, sentiment double""",
-    key=("league", "article_url"),
-)
-TEAM_WEEK_SENTIMENT = Table(
-    "gold",
-    "team_week_sentiment",
-    "league string, team_name string, matchweek_number bigint, avg_sentiment_score double, article_count bigint",
-    key=TEAM_WEEK,
-)
-
 
 def score_new_articles(warehouse: Warehouse, raw_articles: DataFrame, scorer: Scorer, clock: datetime) -> None:
-    """Add a score for each article of a batch that has none, in one write."""
+    """Add a score for each article of a batch that has none, in one write. Only their own scores are looked up."""
     usable = scoring.with_scoring_text(raw_articles.where(f"{cleaning.HAS_TITLE} AND team_query IS NOT NULL"))
     texts = latest_per_key(usable, "league", "url").selectExpr("league", "url AS article_url", "scoring_text")
-    # Narrowing the stored scores to the batch first lets Spark stream them past its few urls.
-    urls = raw_articles.selectExpr("league", "url AS article_url")
-    scores = warehouse.read(tables.SENTIMENT_SCORES, missing_ok=True).join(urls.distinct(), urls.columns, "semi")
-    due = scoring.unscored(texts, scores)
-    sentiment.add_scores(warehouse, scoring.score(due, scorer, clock))
-
-
-def update_team_weeks(warehouse: Warehouse, fixtures: DataFrame, raw_articles: DataFrame, rescored: DataFrame) -> None:
-    """Attribute only the articles of a batch, and recompute the club-weeks that they enter or leave.
-
-    Earlier articles whose score has landed since count from now on. The `rescored` ones, given as
-    `(league, article_url)`, count with their present score, or not at all if it was withdrawn.
-    The club-weeks are written before the contributions. Once those are replaced, nothing says any more
-    which club-weeks the older versions were in, and a repeated batch could not mend them.
-    """
-    views, article = LiveViews(warehouse), list(ARTICLE_CONTRIBUTIONS.key)
-    views.raw_articles, views.silver_fixtures = raw_articles, fixtures
-    versions = cleaning.current_articles(raw_articles).selectExpr("league", "url AS article_url", "ingested_at")
-    stored = warehouse.read(ARTICLE_CONTRIBUTIONS, missing_ok=True)
-    applied = loaded_since(stored, raw_articles).selectExpr(*article, "ingested_at AS applied_at")
-    newer = lookup_join(versions, applied, article, "anti", "applied_at >= ingested_at")
-    arrived = newer.join(attribution.counted_mentions(views.article_polarity), article, "left")
-    waiting = stored.where("polarity IS NOT NULL AND sentiment IS NULL").drop("sentiment").join(newer, article, "anti")
-    settled = attribution.signed_sentiment(waiting, views.scores)
-    revised = stored.where("sentiment IS NOT NULL").drop("sentiment").join(rescored, article, "semi")
-    due = arrived.unionByName(revised.join(newer, article, "anti"))
-    incoming = materialize(attribution.signed_sentiment(due, views.scores, "left").unionByName(settled))
-
-    changed = incoming.select(*article).distinct().selectExpr("*", "true AS is_replaced")
-    earlier = stored.join(changed, article, "left")
-    touched = earlier.where("is_replaced").select(*TEAM_WEEK).union(incoming.select(*TEAM_WEEK)).dropna().distinct()
-    current = earlier.where("is_replaced IS NULL").drop("is_replaced").unionByName(incoming)
-    scored = current.where("sentiment IS NOT NULL")
-    fresh = attribution.team_week_sentiment(lookup_join(scored, touched, TEAM_WEEK, "inner"))
-    warehouse.upsert(TEAM_WEEK_SENTIMENT, fresh, clear=touched)
-    warehouse.upsert(ARTICLE_CONTRIBUTIONS, incoming)
+    texts = materialize(texts)
+    due = scoring.unscored(texts, warehouse.lookup(tables.SENTIMENT_SCORES, texts))
+    sentiment.add_scores(warehouse, materialize(scoring.score(due, scorer, clock)))
 
 
 def follow_news_feed(
@@ -99,19 +47,3 @@ def follow_scores(
     return runner.start(
         warehouse, "scores", raw_articles, lambda batch: score_new_articles(warehouse, batch, scorer, clock()), every
     )
-
-
-def follow_team_weeks(warehouse: Warehouse, raw_articles: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep `TEAM_WEEK_SENTIMENT` current with a stream of articles and with their scores, given today's fixtures."""
-    spark, notices = warehouse.spark, sentiment.score_notices(warehouse)
-    filesystem.make_folder(spark, notices)
-    fixtures = materialize(LiveViews(warehouse).silver_fixtures)
-
-    def update(batch: DataFrame) -> None:
-        rescored = batch.where("rescored_url IS NOT NULL").selectExpr("league", "rescored_url AS article_url")
-        update_team_weeks(warehouse, fixtures, batch.where("rescored_url IS NULL").drop("rescored_url"), rescored)
-
-    # Even a notice without rows starts a batch.
-    noticed = spark.readStream.schema(sentiment.NOTICE_SCHEMA).json(notices)
-    stream = raw_articles.unionByName(noticed, allowMissingColumns=True)
-    return runner.start(warehouse, "team_weeks", stream, update, every)
