@@ -7,8 +7,11 @@ import pyarrow as pa
 import pytest
 
 from tests.plain_models import boosted_probabilities
+from tests.support import assert_same_rows
 from touchline.models import boosting
 from touchline.models.boosting import BoostingSettings, Fit, TrainingSet
+from touchline.models.fit_store import FitStore
+from touchline.models.growth import Growth
 from touchline.plans import training
 
 CLASSES = ("W", "D", "L")
@@ -19,6 +22,7 @@ FITS = {
     "served": Fit((1, 2), FEATURES, WHOLE),
     "stumps": Fit((1, 2), FEATURES, replace(COARSE, rounds=6, depth=1)),
     "deep": Fit((1, 2), FEATURES, replace(COARSE, rounds=3, depth=4)),
+    "fine": Fit((1, 2), FEATURES, replace(COARSE, rounds=2, bins=400)),
     "balanced": Fit((1, 2), FEATURES, replace(COARSE, rounds=2, depth=3), balanced=True),
     "sampled": Fit((1, 2), FEATURES, BoostingSettings(rounds=44)),
     "sampled, fewer rounds": Fit((1, 2), FEATURES, BoostingSettings(rounds=5)),
@@ -54,7 +58,7 @@ def boosters(training_set):
     return training_set.train(FITS)
 
 
-@pytest.mark.parametrize("name", ["served", "stumps", "deep", "balanced"])
+@pytest.mark.parametrize("name", ["served", "stumps", "deep", "fine", "balanced"])
 def test_without_sampling_the_trees_are_the_textbook_ones(name, data, training_set, boosters):
     columns, labels, seasons = data
     columns, labels = columns[:, seasons < 3], labels[seasons < 3]
@@ -72,10 +76,15 @@ def test_cuts_are_quantiles_or_all_values_of_the_fits_own_seasons(data, training
 
 
 def test_every_round_draws_its_own_rows():
-    growth = boosting._Growth(FITS["sampled"], FEATURES, [], np.ones(3))
+    growth = Growth(BoostingSettings(depth=1), [np.arange(3.0)], np.ones(3))
     keys = np.random.default_rng(0).integers(2**64, size=20_000, dtype=np.uint64)
-    batch = boosting._Batch(None, None, np.zeros(len(keys), int), keys)
-    first, second = (growth.slopes(batch, np.zeros((3, len(keys))), number)[1, 0] > 0 for number in range(2))
+
+    def next_draw() -> np.ndarray:
+        level = growth.level(0)
+        growth.split(np.zeros(level.shape))
+        return level.slopes(np.zeros(len(keys), int), keys, np.zeros((3, len(keys))))[1, 0] > 0
+
+    first, second = next_draw(), next_draw()
     assert [first.mean(), second.mean(), (first & second).mean()] == pytest.approx([0.8, 0.8, 0.64], abs=0.015)
 
 
@@ -99,13 +108,48 @@ def test_the_model_depends_neither_on_partitioning_nor_on_later_seasons(rows, bo
     assert earlier.train({0: FITS["sampled"]})[0].to_table() == boosters["sampled"].to_table()
 
 
-def test_fits_too_large_for_a_task_get_the_same_trees(data, training_set, boosters, monkeypatch):
-    monkeypatch.setattr(boosting, "MAX_ROWS_IN_TASK", 0)
+def test_fits_too_large_for_a_task_get_the_same_trees(data, training_set, boosters, monkeypatch, settings):
     monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 5)
+    # The first passes go through the aggregate; the last, with fewer fits left, do not.
+    monkeypatch.setattr(boosting, "MAX_FETCHED_CELLS", 12_000)
     short = {name: fit for name, fit in FITS.items() if fit.settings.rounds < 10}
-    for name, spread in training_set.train(short).items():
-        assert np.array_equal(spread.forest.cut, boosters[name].forest.cut)
-        assert spread.probabilities(data[0]) == pytest.approx(boosters[name].probabilities(data[0]), abs=1e-12)
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        for name, spread in training_set.train(short, max_rows_in_task=0).items():
+            assert np.array_equal(spread.forest.cut, boosters[name].forest.cut)
+            assert spread.probabilities(data[0]) == pytest.approx(boosters[name].probabilities(data[0]), abs=1e-12)
+
+
+def test_a_spread_fit_survives_the_loss_of_its_cached_rows(spark, training_set, boosters, monkeypatch):
+    split = Growth.split
+    monkeypatch.setattr(Growth, "split", lambda *arguments: (split(*arguments), spark.catalog.clearCache()))
+    spread = training_set.train({0: FITS["balanced"]}, max_rows_in_task=0)[0]
+    assert_same_rows(spread.splits(), boosters["balanced"].splits())
+
+
+def test_below_the_root_at_most_half_of_the_weight_is_summed(data):
+    columns, labels, _ = data
+    cuts = [np.quantile(column, np.arange(1, 16) / 16) for column in columns]
+    bins = np.stack([own.searchsorted(column) for own, column in zip(cuts, columns)])
+    growth, weights = Growth(replace(COARSE, rounds=1, depth=4), cuts, np.ones(3)), []
+    while not growth.is_finished:
+        level = growth.level(0)
+        histograms = level.histograms(bins, level.slopes(labels, np.arange(len(labels)), np.zeros((3, len(labels)))))
+        weights.append(histograms[1].sum())
+        growth.split(histograms)
+    assert len(weights) == 4 and 0 < min(weights[1:]) <= max(weights[1:]) <= weights[0] / 2
+
+
+def test_a_stored_fit_is_used_again_until_its_own_rows_or_settings_change(rows, training_set, warehouse, monkeypatch):
+    fits = {name: FITS[name] for name in ("stumps", "one season", "no rows")}
+    first, grown = training_set.train(fits, FitStore(warehouse)), []
+    monkeypatch.setattr(boosting, "_grow_side_by_side", lambda _, growths: grown.extend(growths))
+    again = TrainingSet(rows.repartition(3), "result", CLASSES, ["id"], FEATURES).train(fits, FitStore(warehouse))
+    assert not grown and all(again[name].to_table() == first[name].to_table() for name in fits)
+
+    corrected = rows.selectExpr("* EXCEPT (weak)", "IF(id = 2, weak + 1, weak) AS weak")
+    longer = {"longer": replace(fits["stumps"], settings=replace(COARSE, rounds=7, depth=1))}
+    TrainingSet(corrected, "result", CLASSES, ["id"], FEATURES).train(fits | longer, FitStore(warehouse))
+    assert [growth.settings for growth in grown] == [fits["one season"].settings, longer["longer"].settings]
 
 
 def test_senseless_settings_are_refused():

@@ -4,17 +4,16 @@ MLlib boosts only two classes and has neither a penalty on leaves nor a least le
 every level of every round is split on the gradients of all earlier rounds, summed over all rows by
 tree node and feature bin.
 
-Spark shares out the work in one of two ways, which give the same trees. Fits that are small enough
-for a task run side by side, one per task, as is usual for folds and grids. Larger ones stay spread
-over the executors and share one pass per level: tasks sum their rows, and an aggregate adds them up.
+The rows are binned once, into a table with a row per fit and training row and a byte per feature. Spark then
+shares out the work in one of two ways, which give the same trees. Fits that are small enough for a task run
+side by side, one per task, as is usual for folds and grids. Larger ones stay spread over the executors and
+share one pass per level: tasks sum their rows, and their sums are added up.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Hashable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,42 +21,29 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.expressions import exprs, int_array
-from touchline.models.trees import Booster, Forest, softmax
+from touchline.functions.expressions import exprs
+from touchline.models.fit_store import CHECKSUM, UNSTORED, FitStore, digest
+from touchline.models.growth import BoostingSettings, Growth, Level
+from touchline.models.trees import Booster
+from touchline.operators.relational import runs_of_equal_key
 from touchline.session import checkpoint, task_count
 
-# A fit with at most this many rows is trained by one task, which then needs a few hundred megabytes.
+# By default a fit with at most this many rows is trained by one task, which then needs about 200 megabytes.
 MAX_ROWS_IN_TASK = 500_000
-# Spread rows get the finished trees added to their stored margins after this many passes.
-PASSES_PER_CHECKPOINT = 20
+# Spread rows get the finished trees added to their stored margins after this many passes. In between, each pass
+# looks those trees up again, which costs a few comparisons of bytes per row and far less than storing the row.
+PASSES_PER_CHECKPOINT = 40
+# Up to this many histogram cells from all tasks of a pass together are fetched as they are, which saves a stage.
+MAX_FETCHED_CELLS = 500_000
 
 # Quantiles are read from counts of values rounded up to this many binary digits. Unlike a sample
 # or a sketch, such counts do not depend on partitioning. Rows are binned by their exact values.
 _CUT_DIGITS = 10
+# Arrays of this many rows stay in the processor's cache.
+_ROWS_AT_ONCE = 10_000
 _TREES = ", ".join(f"{name} array<double>" for name in ("feature", "cut", "gain", "leaf"))
 
 
-@dataclass(frozen=True)
-class BoostingSettings:
-    """The defaults are the served settings. Each feature is cut at quantiles into at most `bins` ranges."""
-
-    rounds: int = 200
-    depth: int = 2
-    learning_rate: float = 0.03
-    row_sample: float = 0.8
-    column_sample: float = 0.8
-    min_leaf_weight: float = 30
-    l2_penalty: float = 5
-    bins: int = 64
-    seed: int = 42
-
-    def __post_init__(self):
-        if min(self.rounds, self.depth, self.learning_rate, self.bins) <= 0:
-            raise ValueError("rounds, depth, learning_rate and bins must be positive")
-        if not (0 < self.row_sample <= 1 and 0 < self.column_sample <= 1):
-            raise ValueError("row_sample and column_sample must be above 0 and at most 1")
-
-
 @dataclass(frozen=True)
 class Fit:
     """A model to train on the rows of `seasons`. If `balanced`, every class weighs the same in total."""
@@ -80,12 +66,14 @@ class TrainingSet:
         self.classes, self.features = tuple(classes), tuple(features)
         self._rows = rows.select(
             "season",
-            (F.array_position(F.lit(list(classes)), F.col(label)) - 1).alias("label"),
+            (F.array_position(F.lit(list(classes)), F.col(label)) - 1).cast("smallint").alias("label"),
             F.xxhash64(*key).alias("key"),
             F.array(*features).cast("array<double>").alias("values"),
         )
-        per_season = self._rows.groupBy("season").pivot("label", list(range(len(classes)))).count().fillna(0)
-        self._class_counts = {season: np.array(counts) for season, *counts in per_season.collect()}
+        per_class = (f"count_if(label = {number})" for number in range(len(classes)))
+        per_season = self._rows.groupBy("season").agg(*exprs(CHECKSUM, *per_class)).collect()
+        self._class_counts = {season: np.array(counts) for season, _, *counts in per_season}
+        self._checksums = {season: checksum for season, checksum, *_ in per_season}
         self.seasons = tuple(sorted(self._class_counts))
 
         step = f"pow(2, floor(log2(greatest(abs(value), 1e-9))) - {_CUT_DIGITS - 1})"
@@ -114,193 +102,147 @@ class TrainingSet:
             cuts.append(values[:-1])
         return cuts
 
-    def train(self, fits: Mapping[Hashable, Fit]) -> dict[Hashable, Booster]:
-        """Train all `fits` together. One without rows gives every class the same probability."""
-        growths = {
-            fit: _Growth(fit, self.features, self.cuts(fit), self.class_counts(fit.seasons))
-            for fit in dict.fromkeys(fits.values())
-        }
-        if small := [growth for growth in growths.values() if 0 < growth.rows <= MAX_ROWS_IN_TASK]:
-            _grow_side_by_side(self._rows, small)
-        if large := [growth for growth in growths.values() if growth.rows > MAX_ROWS_IN_TASK]:
-            _grow_in_passes(self._rows, large)
-        return {name: growths[fit].booster(self.classes) for name, fit in fits.items()}
-
-
-class _Batch(NamedTuple):
-    """Some rows of one fit, and where they lie among the rows that they were taken from."""
-
-    taken: np.ndarray
-    bins: np.ndarray
-    labels: np.ndarray
-    keys: np.ndarray
-
-
-class _Growth:
-    """One model in training. Its trees cut between bins until it is finished."""
-
-    def __init__(self, fit: Fit, features: tuple[str, ...], cuts: list[np.ndarray], class_counts: np.ndarray):
-        self.fit, self.settings, self.cuts = fit, fit.settings, cuts
-        self.positions = [features.index(name) for name in fit.features]
-        self.rows = int(class_counts.sum())
-        balancing = self.rows / (len(class_counts) * np.maximum(class_counts, 1))
-        self.class_weights = balancing if fit.balanced else np.ones(len(class_counts))
-
-        trees, leaves = (self.settings.rounds, len(class_counts)), 2**self.settings.depth
-        self.forest = Forest(
-            feature=np.zeros((*trees, leaves - 1), int),
-            cut=np.full((*trees, leaves - 1), self.settings.bins - 1),
-            gain=np.zeros((*trees, leaves - 1)),
-            leaf=np.zeros((*trees, leaves)),
-        )
-        for_columns, for_rows = np.random.default_rng(self.settings.seed).spawn(2)
-        sampled = max(1, int(self.settings.column_sample * len(fit.features)))
-        self.columns = np.sort(for_columns.random((*trees, len(fit.features))).argsort()[..., :sampled])
-        self.multipliers = for_rows.integers(2**64, size=self.settings.rounds, dtype=np.uint64) | 1
-
-    def own_rows(self, rows: pa.Table | pa.RecordBatch) -> _Batch:
-        """The rows of this fit's seasons, binned."""
-        taken = np.isin(rows["season"], self.fit.seasons)
-        values = _matrix(rows["values"])[taken]
-        bins = np.stack([np.searchsorted(cuts, values[:, at]) for at, cuts in zip(self.positions, self.cuts)])
-        return _Batch(taken, bins, np.asarray(rows["label"])[taken], np.asarray(rows["key"])[taken].view(np.uint64))
-
-    def slopes(self, batch: _Batch, margins: np.ndarray, number: int) -> np.ndarray:
-        """Gradient and curvature by class and row; 0 for a row whose hashed key leaves it out of round `number`."""
-        sampled = batch.keys * self.multipliers[number] >> 32 < self.settings.row_sample * 2**32
-        weights, p = self.class_weights[batch.labels] * sampled, softmax(margins)
-        return np.stack([p - (np.arange(len(p))[:, None] == batch.labels), 2 * p * (1 - p)]) * weights
-
-    def shape(self, level: int) -> tuple[int, ...]:
-        """The axes of a level's histograms: gradient or curvature, class, sampled feature, node and bin."""
-        return 2, *self.columns.shape[1:], 2**level, self.settings.bins
-
-    def histograms(self, batch: _Batch, slopes: np.ndarray, nodes: np.ndarray, number: int, level: int) -> np.ndarray:
-        """The `slopes` of rows that have reached `nodes` of a level, summed in its `shape`."""
-        sums = np.empty((*self.shape(level)[:3], 2**level * self.settings.bins))
-        for label, features in enumerate(self.columns[number]):
-            first_cell = (nodes[label] - (2**level - 1)) * self.settings.bins
-            for slot, feature in enumerate(features):
-                cells = first_cell + batch.bins[feature]
-                sums[:, label, slot] = [np.bincount(cells, slope[label], sums.shape[-1]) for slope in slopes]
-        return sums.reshape(self.shape(level))
-
-    def split(self, sums: np.ndarray, number: int, level: int) -> None:
-        """Give each node of a level its best split, and set the leaves if it is the last level."""
-        settings = self.settings
-        left = sums.cumsum(axis=-1).swapaxes(2, 3).reshape(2, -1, 2**level, sums.shape[2] * settings.bins)
-        whole = left[..., -1:]
-        right = whole - left
-
-        def value(side: np.ndarray) -> np.ndarray:
-            return -side[0] / np.maximum(side[1] + settings.l2_penalty, 1e-9)
-
-        gains = whole[0] * value(whole) - left[0] * value(left) - right[0] * value(right)
-        gains[np.minimum(left[1], right[1]) < settings.min_leaf_weight] = 0
-        most = gains.max(axis=-1)
-        is_split = most > 1e-6
-        # The first of the gains that differ only by rounding wins, so the order of summation does not matter.
-        best = np.where(is_split, (gains >= most[..., None] * (1 - 1e-9)).argmax(axis=-1), settings.bins - 1)
-        nodes = np.s_[number, :, 2**level - 1 : 2 ** (level + 1) - 1]
-        self.forest.feature[nodes] = np.take_along_axis(self.columns[number], best // settings.bins, axis=-1)
-        self.forest.cut[nodes] = best % settings.bins
-        self.forest.gain[nodes] = most * is_split
-        if level == settings.depth - 1:
-            for parity, side in enumerate((left, right)):
-                chosen = np.take_along_axis(side, best[None, ..., None], axis=-1)[..., 0]
-                self.forest.leaf[number, :, parity::2] = settings.learning_rate * value(chosen)
-
-    def booster(self, classes: tuple[str, ...]) -> Booster:
-        """The finished model, with cuts as feature values instead of bins."""
-        values = [np.pad(cuts, (0, self.settings.bins - len(cuts)), constant_values=np.inf) for cuts in self.cuts]
-        cuts = np.stack(values)[self.forest.feature, self.forest.cut]
-        return Booster(self.fit.features, classes, replace(self.forest, cut=cuts))
-
-
-def _matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.array(pc.list_flatten(arrays)).reshape(len(arrays), -1)
-
-
-def _grow_side_by_side(rows: DataFrame, growths: Sequence[_Growth]) -> None:
+    def train(
+        self, fits: Mapping[Hashable, Fit], store: FitStore = UNSTORED, max_rows_in_task: int = MAX_ROWS_IN_TASK
+    ) -> dict[Hashable, Booster]:
+        """Train all `fits` together, but for those that `store` holds for the same rows and settings.
+
+        A fit with more than `max_rows_in_task` rows stays spread over the executors. One without rows gives
+        every class the same probability.
+        """
+        digests = {fit: digest(fit, self.classes, *map(self._checksums.get, fit.seasons)) for fit in fits.values()}
+        boosters = store.boosters(digests.values())
+        growths = {fit: self._growth(fit) for fit in digests if digests[fit] not in boosters}
+        sizes = {fit: self.class_counts(fit.seasons).sum() for fit in growths}
+        small = {fit: growth for fit, growth in growths.items() if 0 < sizes[fit] <= max_rows_in_task}
+        large = {fit: growth for fit, growth in growths.items() if sizes[fit] > max_rows_in_task}
+        for grow, own in ((_grow_side_by_side, small), (_grow_in_passes, large)):
+            if own:
+                grow(self._binned(own), list(own.values()))
+
+        new = {digests[fit]: Booster(fit.features, self.classes, growths[fit].finished_forest()) for fit in growths}
+        store.add_boosters(new)
+        return {name: (boosters | new)[digests[fit]] for name, fit in fits.items()}
+
+    def _growth(self, fit: Fit) -> Growth:
+        counts = self.class_counts(fit.seasons)
+        balancing = counts.sum() / (len(counts) * np.maximum(counts, 1))
+        return Growth(fit.settings, self.cuts(fit), balancing if fit.balanced else np.ones(len(counts)))
+
+    def _binned(self, growths: Mapping[Fit, Growth]) -> DataFrame:
+        """The rows of each fit, which is named by its place in `growths`, with its features as `bins`."""
+        recipes = [
+            (fit.seasons, list(zip(map(self.features.index, fit.features), growth.cuts)), _bin_type(fit.settings.bins))
+            for fit, growth in growths.items()
+        ]
+
+        def bin_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for fit, (seasons, features, bin_type) in enumerate(recipes):
+                    if own := batch.filter(np.isin(batch["season"], seasons)):
+                        values = pc.list_flatten(own["values"]).to_numpy(False).reshape(len(own), -1)
+                        bins = np.column_stack([cuts.searchsorted(values[:, at]) for at, cuts in features])
+                        columns = {"fit": np.full(len(own), fit, np.int32), "label": own["label"], "key": own["key"]}
+                        yield pa.record_batch(columns | {"bins": _packed(bins.astype(bin_type))})
+
+        return self._rows.mapInArrow(bin_rows, "fit int, label smallint, key long, bins binary")
+
+
+def _bin_type(bins: int) -> np.dtype:
+    return np.min_scalar_type(bins - 1)
+
+
+def _packed(bins: np.ndarray) -> pa.Array:
+    """Rows by features as one binary value per row."""
+    return pa.Array.from_buffers(pa.binary(bins[0].nbytes), len(bins), [None, pa.py_buffer(bins)]).cast(pa.binary())
+
+
+def _bins_of(rows: pa.RecordBatch, bins: int) -> np.ndarray:
+    """The `bins` of some rows of one fit, as features by rows."""
+    _, offsets, data = rows["bins"].buffers()
+    start, end = np.frombuffer(offsets, np.int32)[[rows["bins"].offset, rows["bins"].offset + len(rows)]]
+    return np.frombuffer(data[start:end], _bin_type(bins)).reshape(len(rows), -1).T.copy()
+
+
+def _slopes(level: Level, rows: pa.RecordBatch, margins: np.ndarray) -> np.ndarray:
+    return level.slopes(rows["label"].to_numpy(), rows["key"].to_numpy(), margins)
+
+
+def _grow_side_by_side(binned: DataFrame, growths: Sequence[Growth]) -> None:
     """Send each fit's rows to a task of its own, which grows all its trees."""
 
     def grow(own: pa.Table) -> pa.Table:
-        growth = growths[own["fit"][0].as_py()]
-        forest, batch = growth.forest, growth.own_rows(own.sort_by("key"))
-        margins = forest[:0].margins(batch.bins)
+        growth, batches = growths[own["fit"][0].as_py()], own.sort_by("key").combine_chunks().to_batches(_ROWS_AT_ONCE)
+        bins = [_bins_of(rows, growth.settings.bins) for rows in batches]
+        margins = [np.zeros((len(growth.class_weights), len(rows))) for rows in batches]
         for number in range(growth.settings.rounds):
-            slopes, nodes = growth.slopes(batch, margins, number), forest.descend(batch.bins, number, 0)
-            for level in range(growth.settings.depth):
-                growth.split(growth.histograms(batch, slopes, nodes, number, level), number, level)
-                nodes = forest.descend(batch.bins, number, 1, nodes)
-            margins += forest.leaf_values(number, nodes)
-        return pa.table({"fit": own["fit"][:1]} | {name: [1.0 * part.ravel()] for name, part in vars(forest).items()})
-
-    seasons = ", ".join(int_array(growth.fit.seasons, "bigint") for growth in growths)
-    per_fit = rows.selectExpr("*", f"posexplode(array({seasons})) AS (fit, seasons)")
-    per_fit = per_fit.where("array_contains(seasons, season)").drop("seasons").repartitionById(len(growths), "fit")
-    for trees in per_fit.groupBy("fit").applyInArrow(grow, f"fit int, {_TREES}").toArrow().to_pylist():
+            slopes = [_slopes(growth.level(number), *batch) for batch in zip(batches, margins)]
+            while growth.number == number:
+                growth.split(sum(map(growth.level(number).histograms, bins, slopes)))
+            margins = [sums + growth.forest[number : number + 1].margins(part) for sums, part in zip(margins, bins)]
+        trees = {name: [1.0 * part.ravel()] for name, part in vars(growth.forest).items()}
+        return pa.table({"fit": own["fit"][:1]} | trees)
+
+    per_fit = binned.repartitionById(len(growths), "fit").groupBy("fit")
+    for trees in per_fit.applyInArrow(grow, f"fit int, {_TREES}").toArrow().to_pylist():
         for name, part in vars(growths[trees["fit"]].forest).items():
             part.flat = trees[name]
 
 
-def _grow_in_passes(rows: DataFrame, growths: Sequence[_Growth]) -> None:
-    """Grow one level of every fit per pass over one table of all rows, which holds a column of margins per fit."""
-    seasons = sorted({season for growth in growths for season in growth.fit.seasons})
-    zeros = F.array_repeat(F.lit(0.0), len(growths[0].class_weights))
-    state = rows.where(F.col("season").isin(seasons)).repartition(task_count(rows.sparkSession), "key")
-    state = state.withColumns({f"margins_{fit}": zeros for fit in range(len(growths))})
-    stored = [0] * len(growths)
+def _grow_in_passes(binned: DataFrame, growths: Sequence[Growth]) -> None:
+    """Grow one level of every unfinished fit per pass over the binned rows, which carry a margin per class.
+
+    The rows are cached over a checkpoint, so a lost executor costs only reading its partitions again.
+    """
+    zeros = {f"margin_{label}": F.lit(0.0) for label in range(len(growths[0].class_weights))}
+    tasks = task_count(binned.sparkSession)
+    state = binned.repartition(tasks, "key").sortWithinPartitions("fit").withColumns(zeros)
+    stored_rounds, sums = [0] * len(growths), exprs("sum(gradient) AS gradient", "sum(curvature) AS curvature")
+
+    def next_levels() -> dict[int, Level]:
+        return {fit: growth.level(stored_rounds[fit]) for fit, growth in enumerate(growths) if not growth.is_finished}
+
     try:
         for step in range(max(growth.settings.rounds * growth.settings.depth for growth in growths)):
-            places = {fit: divmod(step, growth.settings.depth) for fit, growth in enumerate(growths)}
-            places = {fit: place for fit, place in places.items() if place[0] < growths[fit].settings.rounds}
             if step % PASSES_PER_CHECKPOINT == 0:
-                finished = {fit: growths[fit].forest[stored[fit] : number] for fit, (number, _) in places.items()}
-                updated = checkpoint(state.mapInArrow(partial(_add_margins, growths, finished), state.schema))
+                updated = checkpoint(state.mapInArrow(partial(_add_margins, next_levels()), state.schema))
                 state.unpersist()
-                state, stored = updated.persist(), [step // growth.settings.depth for growth in growths]
-
-            partial_sums = partial(_partial_histograms, growths, stored, places)
+                state, stored_rounds[:] = updated.persist(), (growth.number for growth in growths)
+            levels = next_levels()
+            partial_sums = partial(_partial_histograms, levels)
             cells = state.mapInArrow(partial_sums, "fit long, cell long, gradient double, curvature double")
-            totals = cells.groupBy("fit", "cell").agg(*exprs("sum(gradient) gradient", "sum(curvature) curvature"))
-            for fit, own in totals.toArrow().to_pandas().groupby("fit"):
-                shape = growths[fit].shape(places[fit][1])
-                sums = np.zeros((2, math.prod(shape[1:])))
-                sums[:, own["cell"]] = own["gradient"], own["curvature"]
-                growths[fit].split(sums.reshape(shape), *places[fit])
+            if tasks * sum(level.cells for level in levels.values()) > MAX_FETCHED_CELLS:
+                cells = cells.groupBy("fit", "cell").agg(*sums)
+            fits, places, *totals = map(np.asarray, cells.toArrow().columns)
+            for fit, level in levels.items():
+                histograms = [np.bincount(places[fits == fit], total[fits == fit], level.cells) for total in totals]
+                growths[fit].split(np.reshape(histograms, level.shape))
     finally:
         state.unpersist()
 
 
-def _add_margins(
-    growths: Sequence[_Growth], finished: Mapping[int, Forest], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for rows in batches:
-        for fit, forest in finished.items():
-            name, batch = f"margins_{fit}", growths[fit].own_rows(rows)
-            margins = _matrix(rows[name])
-            margins[batch.taken] += forest.margins(batch.bins).T
-            column = pa.FixedSizeListArray.from_arrays(margins.ravel(), margins.shape[1]).cast(rows[name].type)
-            rows = rows.set_column(rows.schema.get_field_index(name), rows.schema.field(name), column)
-        yield rows
-
-
-def _partial_histograms(
-    growths: Sequence[_Growth],
-    stored: Sequence[int],
-    places: Mapping[int, tuple[int, int]],
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    """A task's sums for each fit's round and level in `places`. Its margins include the `stored` rounds."""
+def _with_margins(
+    levels: Mapping[int, Level], batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Runs of rows of one unfinished fit, with their bins and their margins over all finished rounds."""
+    for batch in batches:
+        for (fit,), rows in runs_of_equal_key(batch, ["fit"]):
+            if level := levels.get(fit):
+                bins = _bins_of(rows, level.bins)
+                stored = np.stack([rows[f"margin_{label}"] for label in range(len(level.class_weights))])
+                yield fit, rows, bins, stored + level.finished.margins(bins)
+
+
+def _add_margins(levels: Mapping[int, Level], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, rows, _, margins in _with_margins(levels, batches):
+        yield pa.record_batch([*rows.columns[: -len(margins)], *margins], rows.schema)
+
+
+def _partial_histograms(levels: Mapping[int, Level], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's sums for each of the `levels`, without the empty cells."""
     totals = defaultdict(float)
-    for rows in batches:
-        for fit, (number, level) in places.items():
-            growth, batch = growths[fit], growths[fit].own_rows(rows)
-            margins = _matrix(rows[f"margins_{fit}"])[batch.taken].T
-            slopes = growth.slopes(batch, margins + growth.forest[stored[fit] : number].margins(batch.bins), number)
-            nodes = growth.forest.descend(batch.bins, number, level)
-            totals[fit] += growth.histograms(batch, slopes, nodes, number, level).reshape(2, -1)
+    for fit, rows, bins, margins in _with_margins(levels, batches):
+        totals[fit] += levels[fit].histograms(bins, _slopes(levels[fit], rows, margins)).reshape(2, -1)
     for fit, (gradient, curvature) in totals.items():
         cells = {"fit": np.full(len(gradient), fit), "cell": np.arange(len(gradient))}
         sums = pa.record_batch(cells | {"gradient": gradient, "curvature": curvature})

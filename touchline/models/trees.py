@@ -22,26 +22,31 @@ class Forest:
     def __getitem__(self, rounds: slice) -> "Forest":
         return Forest(self.feature[rounds], self.cut[rounds], self.gain[rounds], self.leaf[rounds])
 
-    def descend(self, columns: np.ndarray, number: int, levels: int, start: np.ndarray | None = None) -> np.ndarray:
-        """The nodes of round `number`, as classes by rows, that lie `levels` below `start` or the roots."""
-        rows = np.arange(columns.shape[1])
-        nodes = np.zeros((self.leaf.shape[1], len(rows)), np.intp) if start is None else start.copy()
-        for node, features, cuts in zip(nodes, self.feature[number], self.cut[number]):
-            for _ in range(levels):
-                node += node + 1 + (columns.take((features * len(rows))[node] + rows) > cuts[node])
+    def descend(self, columns: np.ndarray, number: int, levels: int) -> np.ndarray:
+        """The nodes of round `number`, as classes by rows, that lie `levels` below the roots.
+
+        Comparing whole columns at every node that splits is much faster than fetching one value per row.
+        """
+        nodes = np.zeros((self.leaf.shape[1], columns.shape[1]), np.min_scalar_type(2 ** (levels + 1)))
+        trees = zip(nodes, self.feature[number], self.cut[number].tolist(), self.gain[number].tolist())
+        for node, features, cuts, gains in trees:
+            for level in range(levels):
+                goes_right = np.zeros(len(node), bool)
+                for at in range(2**level - 1, 2 ** (level + 1) - 1):
+                    if gains[at]:
+                        goes_right |= (node == at) & (columns[features[at]] > cuts[at])
+                node += node + 1 + goes_right
         return nodes
 
-    def leaf_values(self, number: int, nodes: np.ndarray) -> np.ndarray:
-        """What round `number` adds to the margins of rows that have reached these last `nodes`."""
-        return np.stack([leaves[node - self.cut.shape[-1]] for leaves, node in zip(self.leaf[number], nodes)])
-
     def margins(self, columns: np.ndarray) -> np.ndarray:
         """The summed leaves of all rounds, as classes by rows."""
         rounds, classes, leaves = self.leaf.shape
-        columns, total = np.ascontiguousarray(columns), np.zeros((classes, columns.shape[1]))
+        columns, totals = np.ascontiguousarray(columns), np.zeros((classes, columns.shape[1]))
         for number in range(rounds):
-            total += self.leaf_values(number, self.descend(columns, number, leaves.bit_length() - 1))
-        return total
+            reached = self.descend(columns, number, leaves.bit_length() - 1) - (leaves - 1)
+            for total, values, leaf in zip(totals, self.leaf[number], reached):
+                total += values.take(leaf)
+        return totals
 
 
 def softmax(margins: np.ndarray) -> np.ndarray:
@@ -73,6 +78,13 @@ class Booster:
         means = np.bincount(used, self.forest.gain[is_split], width) / np.maximum(np.bincount(used, None, width), 1)
         return dict(zip(self.features, (means / (means.sum() or 1)).tolist()))
 
+    def splits(self) -> pa.Table:
+        """One row per split: its `round` from 1, the `label` of its tree, its `node`, `feature`, `cut` and `gain`."""
+        at = rounds, labels, nodes = np.nonzero(self.forest.gain)
+        names = {"label": pa.array(self.classes).take(labels), "node": nodes}
+        tests = {"feature": pa.array(self.features).take(self.forest.feature[at]), "cut": self.forest.cut[at]}
+        return pa.table({"round": rounds + 1, **names, **tests, "gain": self.forest.gain[at]})
+
     def to_table(self) -> pa.Table:
         """The classifier as one row, with its feature and class order."""
         arrays = {name: [values.tolist()] for name, values in vars(self.forest).items()}

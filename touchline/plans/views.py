@@ -9,6 +9,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 
 from touchline.models import elo
+from touchline.models.fit_store import UNSTORED, FitStore
 from touchline.operators import attribution, cleaning, form, history, marts, names
 from touchline.operators.relational import LeagueSalts, leagues_of, where_given
 from touchline.seasons import LIVE_SEASON, Season
@@ -174,10 +175,11 @@ class LiveViews(_Views):
 
 
 class HistoryViews(_Views):
-    """Past seasons, as models are trained and judged on them."""
+    """Past seasons, as models are trained and judged on them, and the store of the `fits` to them."""
 
-    def __init__(self, historical_matches: DataFrame):
+    def __init__(self, historical_matches: DataFrame, fits: FitStore = UNSTORED):
         self.history = historical_matches
+        self.fits = fits
 
     @cached_property
     def matches(self) -> DataFrame:

@@ -24,6 +24,12 @@ def feature_importances(spark: SparkSession, source: Source) -> DataFrame:
     return warehouse.read(training.MODEL_IMPORTANCES)
 
 
+def match_model_splits(spark: SparkSession, source: Source) -> DataFrame:
+    """Every split of the match model, fitted with its rows spread over all executors however few they are."""
+    model = training.fit_on_all_seasons(open_warehouse(spark, source), max_rows_in_task=0)
+    return spark.createDataFrame(model.splits())
+
+
 def monthly_retraining(spark: SparkSession, source: Source) -> DataFrame:
     """Complete the history from feed and files, then retrain; what each league and season contributed."""
     return training.retrain(spark, source, open_warehouse(spark, source).output_dir, clock=RUN_CLOCK)
