@@ -40,6 +40,8 @@ RESULT_FILE_REJECTS = Table(
 FAILED_SEASONS = Table("reports", "history_failed_seasons")
 SKIPPED_SEASONS = Table("reports", "backfill_skipped_seasons")
 REFUSED_LEAGUES = Table("reports", "backfill_refused_leagues")
+RECONCILIATION = Table("reports", "history_reconciliation")
+RECONCILED_SEASONS = Table("reports", "history_reconciliation_seasons")
 
 
 def quarantine(
@@ -72,10 +74,14 @@ def load_news(
     feed = warehouse.read_payloads(tables.NEWS_FEED) if feed is None else feed
     wanted = feed.where(F.col("kind").isin(*sources))
     entries = quarantine(warehouse, wanted, lambda rows: news_feed.parse(rows, sources, publishers), NEWS_FEED_REJECTS)
+    return warehouse.merge_latest(tables.RAW_NEWS_ARTICLES, newest_articles(warehouse, entries, season_start))
+
+
+def newest_articles(warehouse: Warehouse, entries: DataFrame, season_start: datetime) -> DataFrame:
+    """Per url, the in-season entry that the latest daily run chose, as a raw article."""
     terms = names.search_terms(warehouse.read(tables.TEAM_NAME_LOOKUP))
     chosen = news_selection.choose_articles(news_selection.in_season(entries, season_start), terms)
-    articles = latest_per_key(news_selection.as_raw_articles(chosen), "league", "url")
-    return warehouse.merge_latest(tables.RAW_NEWS_ARTICLES, articles)
+    return latest_per_key(news_selection.as_raw_articles(chosen), "league", "url")
 
 
 def load_history(warehouse: Warehouse, seasons: Sequence[int] = HISTORY_SEASONS) -> DataFrame:
@@ -83,12 +89,11 @@ def load_history(warehouse: Warehouse, seasons: Sequence[int] = HISTORY_SEASONS)
     wanted = F.col("season").isin(list(seasons))
     feed = warehouse.read_payloads(tables.MATCH_FEED).where(wanted)
     matches = quarantine(warehouse, feed, match_feed.parse, MATCH_FEED_REJECTS)
-    finished = match_feed.newest(matches.where(IS_FINISHED)).withColumn("season_label", F.expr(season_label("season")))
     unreadable = warehouse.read(MATCH_FEED_REJECTS).where(wanted & F.col("position").isNull())
     failed = unreadable.groupBy("league", "season").agg(F.expr("count(*) AS payloads"))
     stored, _ = concurrently(
         warehouse.spark,
-        lambda: warehouse.upsert(tables.HISTORICAL_MATCHES, finished.selectExpr(*tables.HISTORICAL_MATCHES.columns)),
+        lambda: warehouse.upsert(tables.HISTORICAL_MATCHES, _as_history(matches)),
         lambda: warehouse.replace(FAILED_SEASONS, failed),
     )
     return stored
@@ -126,3 +131,29 @@ def backfill_history(warehouse: Warehouse, clock: datetime, seasons: Sequence[in
     )
     warehouse.append(tables.HISTORICAL_MATCHES, added.withColumn("ingested_at", F.lit(clock)))
     return added
+
+
+def reconcile_history(warehouse: Warehouse, seasons: Sequence[int] = HISTORY_SEASONS) -> DataFrame:
+    """Store and return how the result files compare with the history that `load_history` would leave.
+
+    The pairings per league, season and status are stored too. The history itself is left as it is.
+    """
+    key, stored = list(tables.HISTORICAL_MATCHES.key), warehouse.read(tables.HISTORICAL_MATCHES, missing_ok=True)
+    feed = warehouse.read_payloads(tables.MATCH_FEED).where(F.col("season").isin(list(seasons)))
+    fed, records = concurrently(
+        warehouse.spark,
+        lambda: materialize(_as_history(payloads.accepted(match_feed.parse(feed)))),
+        lambda: materialize(payloads.accepted(result_files.parse(warehouse.read_payloads(tables.RESULT_FILES)))),
+    )
+    history = stored.join(fed, key, "anti").unionByName(fed)
+    files = backfill.with_provider_names(records, names.provider_spellings(warehouse.read(tables.TEAM_NAME_LOOKUP)))
+    pairings = warehouse.replace(RECONCILIATION, backfill.reconcile(history, files))
+    by_status = pairings.groupBy("league", "season", "status").agg(F.expr("count(*) AS pairings"))
+    warehouse.replace(RECONCILED_SEASONS, by_status)
+    return pairings
+
+
+def _as_history(matches: DataFrame) -> DataFrame:
+    """The feed's last word on each finished match, in the columns of the history."""
+    finished = match_feed.newest(matches.where(IS_FINISHED)).withColumn("season_label", F.expr(season_label("season")))
+    return finished.selectExpr(*tables.HISTORICAL_MATCHES.columns)

@@ -50,6 +50,11 @@ def history_csv_backfill(spark: SparkSession, source: Source) -> DataFrame:
     return ingestion.backfill_history(open_warehouse(spark, source), RUN_CLOCK)
 
 
+def history_source_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether the match provider and the result files agree on each pairing of clubs in the seasons they share."""
+    return ingestion.reconcile_history(open_warehouse(spark, source))
+
+
 def _news_entries(warehouse: Warehouse, kind: str) -> DataFrame:
     feed = warehouse.read_payloads(tables.NEWS_FEED).where(f"kind = '{kind}'")
     entries = ingestion.quarantine(warehouse, feed, lambda rows: news_feed.parse(rows, [kind]), NEWS_FEED_REJECTS)
