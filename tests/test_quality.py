@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests import league
 from tests.league import article, match
-from tests.support import at, frame, values, write_inputs
+from tests.support import UNAIDED, at, frame, steps, values, write_inputs
 from touchline.plans import build, checks
 from touchline.plans.views import LiveViews
 from touchline.quality import constraints, gates
@@ -100,3 +100,22 @@ def test_the_audit_reports_a_missing_table_and_goes_on(spark, tmp_path):
     assert {
         ("missing_table", "historical_matches", 1), ("rows", "raw_matches", 6), ("week1_fact_teams", "", 4)
     } < set(found)
+
+
+def test_row_rules_are_observed_during_the_writes_and_add_no_scan(spark, tmp_path, settings, monkeypatch):
+    nameless = league.match(7, 4, "09-20", "Ashford", "Calder", away_team_name=None)
+    folder = write_inputs(tmp_path / "in", **league.TABLES | {"raw_matches": [*league.MATCHES, nameless]})
+    views, row_totals, scans = LiveViews(Warehouse(spark, folder, tmp_path / "out")), constraints.row_totals, []
+    monkeypatch.setattr(constraints, "row_totals", lambda *arguments: scans.append(row_totals(*arguments)) or scans[0])
+    with pytest.raises(QualityError, match="'silver_fixtures', 'column_name': 'away_team', 'rule': 'not_null'"):
+        build.build_warehouse(views, league.LOADED)
+
+    (counts,) = scans
+    with settings(UNAIDED):
+        read = [step.schema().fieldNames() for step in steps(counts.select("*")) if step.nodeName().startswith("Scan")]
+    assert sorted(map(list, read)) == [["league"]] * 6 + [["league", "away_team"]]
+
+
+def test_empty_tables_can_be_built_and_observed(spark, tmp_path):
+    views = LiveViews(Warehouse(spark, write_inputs(tmp_path / "in"), tmp_path / "out"))
+    assert build.build_warehouse(views, league.LOADED).collect() == []

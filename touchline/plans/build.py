@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from touchline.operators.relational import league_totals
 from touchline.plans import checks
 from touchline.plans.views import LiveViews
-from touchline.quality import gates
-from touchline.session import concurrently
+from touchline.quality import constraints, gates
+from touchline.quality.constraints import RowWatch
+from touchline.session import concurrently, materialize
 from touchline.sources.tables import Table
 
 SILVER_FIXTURES = Table("silver", "silver_fixtures")
@@ -25,9 +26,9 @@ FROM_RAW = (SILVER_FIXTURES, SILVER_MATCHES, SILVER_NEWS_ARTICLES, DIM_TEAM, DIM
 BUILT = (*FROM_RAW, ARTICLE_POLARITY, FACT)
 
 
-def store(views: LiveViews, table: Table) -> DataFrame:
+def store(views: LiveViews, watch: RowWatch, table: Table) -> DataFrame:
     """Replace `table` with the view of the same name, which from then on reads the stored rows."""
-    stored = views.warehouse.replace(table, getattr(views, table.name))
+    stored = views.warehouse.replace(table, watch.attach(table.name, getattr(views, table.name)))
     setattr(views, table.name, stored)
     return stored
 
@@ -35,22 +36,25 @@ def store(views: LiveViews, table: Table) -> DataFrame:
 def build_warehouse(views: LiveViews, clock: datetime, strict: bool = True) -> DataFrame:
     """Replace and check the seven built tables; return their rows and failed column rules per league.
 
-    Freshness is recorded too, but stale data never stops a build.
+    Rules on single rows are observed during the writes. Only those that turn out broken are counted by league,
+    in the scan that counts the rows anyway. Freshness is recorded too, but stale data never stops a build.
     """
     spark, freshness = views.warehouse.spark, gates.source_freshness(views.raw_matches, views.raw_articles, clock)
-    store_freshness = partial(views.warehouse.replace, SOURCE_FRESHNESS, freshness)
-    freshness, *_ = concurrently(spark, store_freshness, *(partial(store, views, table) for table in FROM_RAW))
+    watch, store_freshness = RowWatch(), partial(views.warehouse.replace, SOURCE_FRESHNESS, freshness)
+    freshness, *_ = concurrently(spark, store_freshness, *(partial(store, views, watch, table) for table in FROM_RAW))
     views.leagues = freshness.select("league").distinct()
-    store(views, ARTICLE_POLARITY)
-    store(views, FACT)
-    columns, _ = concurrently(
-        spark, partial(checks.check_columns, views, strict), partial(checks.check_invariants, views, strict)
-    )
+    store(views, watch, ARTICLE_POLARITY)
+    store(views, watch, FACT)
+
+    def count_and_check() -> tuple[DataFrame, DataFrame]:
+        counts = materialize(constraints.row_totals(checks.built_tables(views), watch.broken()))
+        return counts, checks.check_columns(views, strict, counts)
 
+    (counts, columns), _ = concurrently(spark, count_and_check, partial(checks.check_invariants, views, strict))
     names = [table.name for table in BUILT]
     totals = league_totals(
         columns.selectExpr("league", *(f"table_name = '{name}' AND NOT passed AS failed_{name}" for name in names)),
-        *(getattr(views, name).groupBy("league").count().withColumnRenamed("count", name) for name in names),
+        counts.select("league", *names),
     )
     rows = ", ".join(f"'{name}', {name}, failed_{name}" for name in names)
     return totals.selectExpr("league", f"stack({len(names)}, {rows}) AS (table_name, row_count, failed_constraints)")

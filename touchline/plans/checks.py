@@ -35,15 +35,15 @@ def gate_news(views: LiveViews, strict: bool) -> DataFrame:
     return record(views.warehouse, "news_gate", results, strict)
 
 
-def check_columns(views: LiveViews, strict: bool) -> DataFrame:
+def check_columns(views: LiveViews, strict: bool, row_totals: DataFrame | None = None) -> DataFrame:
     """Check the column rules of the built tables."""
-    results = constraints.column_constraints(_built_tables(views), views.leagues)
+    results = constraints.column_constraints(built_tables(views), views.leagues, row_totals)
     return record(views.warehouse, "column_constraints", results, strict)
 
 
 def check_invariants(views: LiveViews, strict: bool) -> DataFrame:
     """Check the rules that span rows of the built tables."""
-    results = constraints.invariants(_built_tables(views), views.aliases, views.leagues)
+    results = constraints.invariants(built_tables(views), views.aliases, views.leagues)
     return record(views.warehouse, "model_invariants", results, strict)
 
 
@@ -61,5 +61,6 @@ def audit_warehouse(warehouse: Warehouse, live_season: int = LIVE_SEASON.year) -
     return report
 
 
-def _built_tables(views: LiveViews) -> dict[str, DataFrame]:
+def built_tables(views: LiveViews) -> dict[str, DataFrame]:
+    """The tables that a build makes, by name."""
     return {name: getattr(views, name) for name in constraints.NOT_NULL}

@@ -1,10 +1,12 @@
 """Checks on the built tables: rules on single columns, and rules that span rows."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from touchline.functions.expressions import exprs
 from touchline.operators.marts import BY_CLUB
 from touchline.operators.relational import league_totals
 from touchline.quality.results import one_row_per_check
@@ -39,37 +41,76 @@ RELATIONSHIPS = {
 }
 
 
-def column_constraints(tables: Mapping[str, DataFrame], leagues: DataFrame) -> DataFrame:
-    """The offences against each column rule per league. Only `not_null` minds nulls.
+class Rule(NamedTuple):
+    """A rule on a column of a table."""
 
-    All rules that look at one row at a time share a single scan of their table.
+    table: str
+    column: str
+    kind: str
+
+    @property
+    def name(self) -> str:
+        return "__".join(self)
+
+
+# The rules that look at one row at a time, each with the SQL for a row that offends.
+ROW_RULES = {Rule(table, name, "not_null"): f"{name} IS NULL" for table in NOT_NULL for name in NOT_NULL[table]} | {
+    Rule(table, name, "accepted_values"): f"{name} NOT IN {values}" for (table, name), values in ACCEPTED_VALUES.items()
+}
+
+
+class RowWatch:
+    """Finds out which `ROW_RULES` are broken while the tables are being written, without reading them."""
+
+    def __init__(self):
+        self._observations: dict[str, Observation] = {}
+
+    def attach(self, table: str, rows: DataFrame) -> DataFrame:
+        """`rows` with counters of offences, which the one action that must follow fills."""
+        counts = (f"count_if({offends}) AS {rule.name}" for rule, offends in ROW_RULES.items() if rule.table == table)
+        self._observations[table] = Observation()
+        return rows.observe(self._observations[table], *exprs(*counts))
+
+    def broken(self) -> list[Rule]:
+        """The rules that some written row breaks, and those of tables that were not watched."""
+        offences = {name: count for each in self._observations.values() for name, count in each.get.items()}
+        return [rule for rule in ROW_RULES if offences.get(rule.name, 1)]
+
+
+def row_totals(tables: Mapping[str, DataFrame], broken: Collection[Rule] = ROW_RULES) -> DataFrame:
+    """Per league the rows of each table, under its name, and the offences against each row rule, in one scan each.
+
+    Rules that are not `broken` are known to have none, so their columns are not read.
+    """
+
+    def totals(table: str) -> DataFrame:
+        own = {rule.name: sql if rule in broken else "false" for rule, sql in ROW_RULES.items() if rule.table == table}
+        return tables[table].selectExpr("league", f"1 AS {table}", *(f"{sql} AS {name}" for name, sql in own.items()))
+
+    return league_totals(*(league_totals(totals(table)) for table in NOT_NULL))
+
+
+def column_constraints(
+    tables: Mapping[str, DataFrame], leagues: DataFrame, totals: DataFrame | None = None
+) -> DataFrame:
+    """The offences against each column rule per league, given the `row_totals` if they are known.
+
+    Only `not_null` minds nulls.
     """
-    checks = []
-
-    def check(table: str, column: str, rule: str, offences: str) -> str:
-        checks.append((table, column, rule))
-        return f"{offences} AS check_{len(checks) - 1}"
-
-    parts = [leagues]
-    for table, required in NOT_NULL.items():
-        nulls = [check(table, column, "not_null", f"{column} IS NULL") for column in required]
-        strays = [
-            check(table, column, "accepted_values", f"{column} NOT IN {values}")
-            for (owner, column), values in ACCEPTED_VALUES.items()
-            if owner == table
-        ]
-        parts.append(league_totals(tables[table].selectExpr("league", *nulls, *strays)))
+    rules, parts = list(ROW_RULES), [leagues, row_totals(tables) if totals is None else totals]
     for table, column in UNIQUE:
+        rules.append(Rule(table, column, "unique"))
         repeated = _value_counts(tables[table], column).where("count > 1")
-        parts.append(repeated.selectExpr("league", check(table, column, "unique", "1")))
+        parts.append(repeated.selectExpr("league", f"1 AS {rules[-1].name}"))
     for (table, column), (parent, key) in RELATIONSHIPS.items():
+        rules.append(Rule(table, column, "relationship"))
         known = tables[parent].selectExpr("league", f"{key} AS {column}", "true AS is_known")
         orphans = _value_counts(tables[table], column).join(known, ["league", column], "left").where("is_known IS NULL")
-        parts.append(orphans.selectExpr("league", check(table, column, "relationship", "count")))
+        parts.append(orphans.selectExpr("league", f"count AS {rules[-1].name}"))
 
-    rows = ", ".join(f"'{table}', '{column}', '{rule}', check_{at}" for at, (table, column, rule) in enumerate(checks))
+    rows = ", ".join(f"'{rule.table}', '{rule.column}', '{rule.kind}', {rule.name}" for rule in rules)
     listed = league_totals(*parts).selectExpr(
-        "league", f"stack({len(checks)}, {rows}) AS (table_name, column_name, rule, observed)"
+        "league", f"stack({len(rules)}, {rows}) AS (table_name, column_name, rule, observed)"
     )
     return listed.selectExpr("*", "observed = 0 AS passed")
 
