@@ -1,5 +1,8 @@
 """Queries on made-up leagues whose results are worked out by hand, each with ties and nulls."""
 
+from datetime import timedelta
+from math import log
+
 import pytest
 
 from tests import league
@@ -7,6 +10,7 @@ from tests.league import article, match, score
 from tests.support import at, records, values, write_inputs
 from touchline.plans import publishing
 from touchline.queries import evaluation, features, forecasts, quality, reports, sentiment, warehouse
+from touchline.queries.context import FRESHNESS_CLOCK
 from touchline.sources.warehouse import Warehouse
 
 
@@ -280,3 +284,49 @@ def test_publishing_one_week_replaces_that_week_alone(spark, folder, tmp_path):
     assert values(stored(publishing.OUTLOOK), "matchday") == [1]
     assert values(stored(publishing.STANDINGS).where("matchweek_number = 3"), "cumulative_points") == [5, 7]
     assert [len(records(stored(table))) for table in (publishing.TOP_BOTTOM, publishing.FIXTURE_BOARD)] == [20, 2]
+
+
+def test_live_accuracy_overall_per_matchweek_and_for_the_base_rates(spark, tmp_path):
+    history = [past(number, 1, "A", "B", goals) for number, goals in enumerate([(1, 0), (2, 0), (1, 1), (0, 1)])]
+    odds = [(1, 1, (0.5, 0.25, 0.25)), (2, 1, (0.4, 0.4, 0.2)), (3, 2, (0, 0.2, 0.8)), (4, None, (0, 0, 1))]
+    stored = [forecast(*row) for row in [*odds, (5, 3, (1, 0, 0))]]
+    folder = write_inputs(tmp_path, **league.TABLES, historical_matches=history, fixture_predictions=stored)
+    rows = values(evaluation.live_accuracy(spark, folder), "scope", "matchweek", "n", "log_loss", "rps", "brier", "accuracy")
+    # The results are a home win, a draw and two away wins. The base rates are a half, a quarter and a quarter.
+    assert {row[:2]: row[2:] for row in rows} == {
+        ("overall", 0): pytest.approx((4, -log(0.5 * 0.4 * 0.8) / 4, 0.27625 / 4, 1.015 / 4, 0.75)),
+        ("matchweek", 1): pytest.approx((2, -log(0.5 * 0.4) / 2, (0.15625 + 0.1) / 2, (0.375 + 0.56) / 2, 0.5)),
+        ("matchweek", 2): pytest.approx((1, -log(0.8), 0.02, 0.08, 1)),
+        ("baseline", 0): pytest.approx((4, log(2 * 4**3) / 4, (0.15625 + 0.40625) / 2, (0.375 + 3 * 0.875) / 4, 0.25)),
+    }
+
+
+def test_class_weights_even_out_unequal_classes(spark, tmp_path):
+    # Each club's first and last match are never a next match. Of the five between, four have a winner.
+    goals = [(0, 0), (1, 0), (2, 0), (0, 1), (3, 1), (2, 2), (0, 0)]
+    history = [past(week, week, "A", "B", own) for week, own in enumerate(goals, 1)]
+    rows = features.model_training_frame(spark, write_inputs(tmp_path, historical_matches=history))
+    assert values(rows, "next_result", "class_weight") == [("D", 10 / 6)] * 2 + [("L", 10 / 12)] * 4 + [("W", 10 / 12)] * 4
+
+
+def test_prediction_history_has_the_last_run_of_each_week_of_one_model_version(spark, tmp_path):
+    def run(version, week, day, **odds) -> list[dict]:
+        stamp = RUN | {"model_version": version, "matchweek": week, "scored_at": at(f"2026-09-{day}")}
+        return [stamp | {"team_name": club, "win_probability": chance} for club, chance in odds.items()]
+
+    runs = run("old", 3, 12, A=0.9, B=0.1) + run("new", 1, 10, A=0.5, B=0.5)
+    runs += run("new", 2, 11, A=0.6, B=0.4) + run("new", 2, 13, A=1.0)
+    folder, columns = write_inputs(tmp_path, title_forecast_runs=runs), ("matchweek", "team_name", "win_probability")
+    assert values(reports.prediction_history(spark, folder), *columns) == [(1, "A", 0.5), (1, "B", 0.5), (2, "A", 1.0)]
+    assert values(reports.prediction_history(spark, folder, "old"), *columns) == [(3, "A", 0.9), (3, "B", 0.1)]
+
+
+def test_a_source_passes_up_to_its_first_limit_and_warns_up_to_its_second(spark, tmp_path):
+    def loaded(name, days, seconds) -> dict:
+        return {"league": name, "ingested_at": FRESHNESS_CLOCK - timedelta(days, seconds)}
+
+    ages = {"1 pass": (8, 2, 0), "2 warn": (8, 2, 1), "3 warn": (30, 14, 0), "4 error": (30, 14, 1), "5 pass": (-1, -1, 0)}
+    matches = [league.MATCHES[0] | loaded(name, days, seconds) for name, (days, _, seconds) in ages.items()]
+    articles = [league.ARTICLES[0] | loaded(name, days, seconds) for name, (_, days, seconds) in ages.items()]
+    found = quality.source_freshness(spark, write_inputs(tmp_path, raw_matches=matches, raw_news_articles=articles))
+    assert values(found, "league", "status") == sorted([(name, name[2:]) for name in ages] * 2)
