@@ -8,7 +8,7 @@ from touchline import cli
 from touchline.sources import tables
 from touchline.sources.tables import Table
 from touchline.sources.warehouse import Warehouse
-from touchline.streaming import matches
+from touchline.streaming import matches, team_weeks
 
 
 def constant_classifier(label: str):
@@ -63,6 +63,13 @@ def test_a_stream_stops_when_all_landed_files_are_done(command, tmp_path):
     assert values(warehouse.read(matches.LIVE_STANDINGS), "current_points") == [0, 1, 4, 6]
 
 
+def test_the_club_week_stream_can_follow_the_calendar_too(command, tmp_path):
+    landed = [tmp_path / "in" / "raw_news_articles*", "--matches", tmp_path / "in" / "raw_matches*"]
+    assert sum(values(team_weeks.current(command("follow", "team-weeks", *landed)), "article_count")) == 7
+    with pytest.raises(SystemExit, match="only the team-weeks stream"):
+        command("follow", "scores", *landed)
+
+
 def test_a_job_that_cannot_run_says_why(command):
     with pytest.raises(SystemExit, match="forecast stopped: there is no saved match model"):
         command("forecast")

@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from touchline.models.boosting import MAX_ROWS_IN_TASK
 from touchline.models.sentiment import BatchScorer, Scorer, WordListScorer
 from touchline.plans import (
     build,
@@ -18,6 +19,7 @@ from touchline.plans import (
     evaluation,
     forecasting,
     ingestion,
+    landing,
     publishing,
     sentiment,
     training,
@@ -32,16 +34,18 @@ from touchline.session import build_session
 from touchline.sources import news_feed, tables
 from touchline.sources.tables import Table
 from touchline.sources.warehouse import MissingTable, Warehouse
-from touchline.streaming import matches, news, runner
+from touchline.streaming import matches, news, runner, team_weeks
 
 # Each streaming job with the table whose rows it follows.
 STREAMS = {
     "news-feed": (news.follow_news_feed, tables.NEWS_FEED),
     "scores": (news.follow_scores, tables.RAW_NEWS_ARTICLES),
-    "team-weeks": (news.follow_team_weeks, tables.RAW_NEWS_ARTICLES),
+    "team-weeks": (team_weeks.follow, tables.RAW_NEWS_ARTICLES),
     "standings": (matches.follow_standings, tables.RAW_MATCHES),
     "accuracy": (matches.follow_accuracy, tables.RAW_MATCHES),
 }
+# The further streams that `team-weeks` can follow, by its parameter.
+SIDE_STREAMS = {"scores": tables.SCORE_UPDATES, "raw_matches": tables.RAW_MATCHES}
 
 
 class UsageError(ValueError):
@@ -81,15 +85,20 @@ def parser() -> argparse.ArgumentParser:
     command("load-matches", "merge the match feed into the raw matches", "season").add_argument("--matchday", type=int)
     load_news = command("load-news", "merge the news feed into the raw articles", "season-start")
     load_news.add_argument("--sources", nargs="+", choices=news_feed.KINDS, default=news_feed.KINDS)
+    load_files = command("load-files", "merge a folder of JSON and RSS files into the raw tables", "season season-start")
+    load_files.add_argument("folder", help="the folder that holds bodies/ and manifest/")
     for name, purpose, shared, seasons in (
         ("load-history", "upsert past seasons from the match feed", "", HISTORY_SEASONS),
         ("backfill-history", "add missing past seasons from result files", "clock", HISTORY_SEASONS),
+        ("reconcile-history", "compare the history and the feed with the result files", "", HISTORY_SEASONS),
         ("retrain", "complete the history, rebuild the features and train the match model", "clock", HISTORY_SEASONS),
         ("evaluate", "compare, tune and backtest the models on test seasons", "", TEST_SEASONS),
         ("tune", "judge all model settings on validation seasons", "", VALIDATION_SEASONS),
     ):
         command(name, purpose, shared).add_argument("--seasons", nargs="+", type=int, default=seasons)
-    command("train", "validate and save the match model").add_argument("--holdout", type=int)
+    train = command("train", "validate and save the match model")
+    train.add_argument("--holdout", type=int)
+    train.add_argument("--rows-in-task", type=int, default=MAX_ROWS_IN_TASK, help="spread fits that have more rows")
     command("score", "score the articles that have no sentiment yet", f"clock {scorer}")
     imported = command("import-scores", "check and store the output of scorers that ran elsewhere", "warn-only")
     imported.add_argument("scores", help="Parquet with the columns of the score table")
@@ -107,6 +116,8 @@ def parser() -> argparse.ArgumentParser:
     follow = command("follow", "keep a table current with the files that land in a folder", f"season-start {scorer}")
     follow.add_argument("stream", choices=STREAMS)
     follow.add_argument("landing", help="the folder in which Parquet files land")
+    follow.add_argument("--scores", help="for team-weeks: a folder in which scores land")
+    follow.add_argument("--matches", dest="raw_matches", help="for team-weeks: a folder in which the calendar lands")
     follow.add_argument("--every", help='such as "5 minutes"; by default, stop when all landed files are done')
     follow.add_argument("--tidy", action="store_true", help="remove the folders that this run wrote and superseded")
     query = command("query", "run a query with the served settings and store its result", "league matchweek")
@@ -126,6 +137,10 @@ def run(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame | None:
             return ingestion.load_matches(warehouse, args.season, args.matchday)
         case "load-news":
             return ingestion.load_news(warehouse, args.season_start, args.sources)
+        case "load-files":
+            return landing.load_files(warehouse, args.folder, _season(args))
+        case "reconcile-history":
+            return ingestion.reconcile_history(warehouse, args.seasons).where("status <> 'agree'")
         case "load-history":
             return ingestion.load_history(warehouse, args.seasons)
         case "backfill-history":
@@ -137,7 +152,7 @@ def run(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame | None:
         case "tune":
             return tuning.tune_models(warehouse.read(tables.HISTORICAL_MATCHES), args.output, args.seasons)
         case "train":
-            training.train_model(warehouse, holdout_season=args.holdout)
+            training.train_model(warehouse, holdout_season=args.holdout, max_rows_in_task=args.rows_in_task)
             return warehouse.read(training.MODEL_METRICS)
         case "score":
             return sentiment.score_articles(warehouse, args.clock, _scorer(args)).where("is_new")
@@ -159,12 +174,23 @@ def run(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame | None:
         case "query":
             return warehouse.replace(Table("queries", args.name), _query(warehouse, args))
         case "follow":
-            if args.scorer and args.stream != "scores":
-                raise UsageError("only the scores stream takes --scorer")
-            follow, table = STREAMS[args.stream]
-            options = {"news-feed": {"season_start": args.season_start}, "scores": {"scorer": _scorer(args)}}
-            stream = runner.read_landing(spark, table, args.landing)
-            return follow(warehouse, stream, every=args.every, **options.get(args.stream, {})).awaitTermination()
+            return _follow(warehouse, args)
+
+
+def _follow(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    folders = {name: vars(args)[name] for name in SIDE_STREAMS if vars(args)[name]}
+    if args.scorer and args.stream != "scores":
+        raise UsageError("only the scores stream takes --scorer")
+    if folders and args.stream != "team-weeks":
+        raise UsageError("only the team-weeks stream takes --scores and --matches")
+    spark, (follow, table) = warehouse.spark, STREAMS[args.stream]
+    options = {
+        "news-feed": {"season_start": args.season_start},
+        "scores": {"scorer": _scorer(args)},
+        "team-weeks": {name: runner.read_landing(spark, SIDE_STREAMS[name], folders[name]) for name in folders},
+    }
+    stream = runner.read_landing(spark, table, args.landing)
+    follow(warehouse, stream, every=args.every, **options.get(args.stream, {})).awaitTermination()
 
 
 def _season(args: argparse.Namespace) -> Season:
