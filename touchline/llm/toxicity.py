@@ -1,20 +1,21 @@
-"""Toxicity from two Kneser-Ney language models, one of toxic and one of ordinary text.
+"""Toxicity from two class-conditional Kneser-Ney language models, one of toxic and one of ordinary text.
 
-Both are interpolated word-pair models. A text is toxic if the toxic model explains it better, after
-allowing for how rare toxic text is. Its score is a logistic function of that lead per word.
+Each class has its own counts of every pair of tokens, taken once per distinct token before the pair, so that copies and
+boilerplate weigh as much as one document. Every count gives up a fixed discount, and what it gives up is counted at the
+next level: pairs back off to the class's tokens, those to counts that both classes share, and those to the uniform
+distribution. So a frequent expression is judged by the counts of each class, and a rare one by the shared counts.
+Those have the same weight in both classes, or the smaller class would claim every rare word.
 
-Toxic text is scarce, so two models with separate counts would differ mostly by chance. Here a word
-pair has counts of its own in each class only if it is clearly more common in toxic text. Any other
-pair backs off to the count that the classes share, divided between them like its last word, and a
-word that is not clearly toxic has the shared count in both. At both levels an expression is counted
-once per distinct word before it, so that copies and boilerplate weigh as much as one document.
+Most of a toxic text is ordinary, and the scarce toxic texts also differ by chance, in language for instance. So the
+model of toxic text draws only a share of its tokens from the toxic counts, and the rest as ordinary text does. The
+score is a logistic function of the lead of that model's log-likelihood per token.
 
-Words are runs of letters and digits in lower case. Those that begin with a clearly toxic stem are
-read as one word, so that rare and unseen forms of it share their counts. A null text or one without
-words scores 0.
+Words are runs of letters and digits in lower case, and tokens are their pieces of a few characters, so that the
+forms of a stem share counts. Tokens are told apart by 32 bits of hash. A null text or one without words scores 0.
+A very long text is scored whole, in about forty times its bytes of memory.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,70 +23,58 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.expressions import exprs
 from touchline.llm import texts
-from touchline.llm.columns import with_fields
-from touchline.llm.stages import stage
+from touchline.llm.columns import sigmoid, unused_name
+from touchline.llm.stages import salted_join, stage
+from touchline.operators.relational import first_per_key, lookup_join
 
-_SCORES = "ordinary_log_likelihood double, toxic_log_likelihood double, score double"
+CLASSES = ("ordinary", "toxic")
+# A model with at most this many rows, of 24 to 36 bytes, goes to the texts. A larger one is joined to their pairs.
+MAX_BROADCAST_ROWS = 2_000_000
 
-MAX_STEMS = 2000
-_SHORTEST_STEM, _LONGEST_STEM = 3, 10
-# One form of a stem counts as toxic at most this often, so that it takes several forms to make a stem.
-_USES_PER_FORM = 3
+_SUMS = "ordinary double, toxic double, tokens long"
+_TOKEN, _PREVIOUS = "int(shiftright(shiftleft(pair, 32), 32))", "int(shiftright(pair, 32))"
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """How the models are fitted.
+    """How the models are fitted and compared.
 
-    At most `max_labelled` ids of each class are learned from, picked by hash. The models hold at most
-    `max_entries` words and as many pairs; the mass of the rest goes to the backoff. An expression is
-    clearly toxic if its counts show, with `evidence` nats to spare, more than `odds_ratio` times the
-    usual odds of standing in toxic text. `sharpness` is the log-odds of the score per nat of lead.
+    At most `max_labelled` ids of each class are learned from, picked by hash; all their counts are used. Tokens have
+    up to `piece` characters. A class's counts lose `discount` and the shared ones `shared_discount`. `toxic_share` is
+    the share of a toxic text that comes from the toxic counts. A text is toxic if that model leads by `handicap`
+    nats and then by `margin` more per token, and `sharpness` is the log-odds of the score per nat beyond that.
     """
 
     max_labelled: int = 20_000
-    max_entries: int = 200_000
-    discount: float = 0.75
-    odds_ratio: float = 4.0
-    evidence: float = 4.0
-    sharpness: float = 100.0
+    piece: int = 4
+    discount: float = 3.0
+    shared_discount: float = 0.75
+    toxic_share: float = 0.015
+    handicap: float = 0.5
+    margin: float = 0.0125
+    sharpness: float = 200.0
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two models. Probabilities have a row per class, ordinary first, and a last column for the unknown."""
-
-    stems: Sequence[str]
-    words: np.ndarray
-    word_probability: np.ndarray
-    backoff_weight: np.ndarray
-    pairs: np.ndarray
-    pair_probability: np.ndarray
-    log_prior_odds: float
-    sharpness: float
-
-    def score(self, batch: pa.Array) -> pa.StructArray:
-        """Per text the mean log-probability of its words under each model, null if it has none, and the score."""
-        words, (word, previous) = _with_predecessors(batch, self.stems, 1)
-        known = pd.Index(self.words)
-        word_at, previous_at = known.get_indexer(word), known.get_indexer(previous)
-        pair_at = pd.Index(self.pairs).get_indexer(_pair_key(previous_at, word_at))
-        ordinary, toxic = (
-            np.bincount(words.text_numbers(), np.log(own[pair_at] + weight[previous_at] * lower[word_at]), len(batch))
-            for own, weight, lower in zip(self.pair_probability, self.backoff_weight, self.word_probability)
-        )
-        wordless, length = words.per_text == 0, np.maximum(words.per_text, 1)
-        lead = (toxic - ordinary + self.log_prior_odds) / length
-        return texts.records(
-            ordinary_log_likelihood=pa.array(ordinary / length, mask=wordless),
-            toxic_log_likelihood=pa.array(toxic / length, mask=wordless),
-            score=np.where(wordless, 0, np.exp(-np.logaddexp(0, -self.sharpness * lead))),
-        )
+    """The two models as stored tables with a column per class.
+
+    A token's probability after another is that of their `pair`, plus the other's backoff weight times its own
+    probability in `tokens`. A pair that is not listed has none of its own; a token that is not has the weight 1 and
+    the probability `unknown`.
+    """
+
+    pairs: DataFrame
+    tokens: DataFrame
+    unknown: dict[str, float]
+    has_both_classes: bool
+    settings: ToxicitySettings
 
 
 def fit(
@@ -108,16 +97,20 @@ def fit(
     examples = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     examples = examples.join(F.broadcast(stage(toxic.union(ordinary))), "id").drop("id")
 
-    stems = _toxic_stems(examples, settings)
-    triples = examples.mapInArrow(partial(_word_triples, stems), "toxic boolean, before long, previous long, word long")
-    pairs = stage(triples.distinct().groupBy("previous", "word").agg(*_by_class(F.col("toxic"), ~F.col("toxic"))))
-    return _estimate(pairs, stems, settings)
+    triples = examples.mapInArrow(partial(_triples, settings.piece), "is_toxic boolean, before int, pair long")
+    counts = exprs("count_if(NOT is_toxic) AS ordinary", "count_if(is_toxic) AS toxic")
+    return _estimate(stage(triples.distinct().groupBy("pair").agg(*counts)), settings)
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """`docs` with both log-likelihoods per word, a `score` from 0 to 1, and `predicted`: 1 from 0.5 on."""
-    scored = with_fields(docs, texts.text_function(model.score, _SCORES)(text))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    """`docs` with both log-likelihoods per token, null without any, a `score` and `predicted`: 1 from 0.5 on."""
+    settings, name = model.settings, unused_name(docs, "sums")
+    is_small = model.pairs.count() + model.tokens.count() <= MAX_BROADCAST_ROWS
+    summed, sums = (_sum_in_tasks if is_small else _sum_by_join)(docs, model, text, name), F.col(name)
+    lead = F.try_divide(sums["toxic"] - sums["ordinary"] - settings.handicap, sums["tokens"]) - settings.margin
+    chance = F.coalesce(F.when(F.lit(model.has_both_classes), sigmoid(settings.sharpness * lead)), F.lit(0.0))
+    likelihoods = {f"{kind}_log_likelihood": F.try_divide(sums[kind], sums["tokens"]) for kind in CLASSES}
+    return summed.withColumns(likelihoods | {"score": chance, "predicted": (chance >= 0.5).cast("int")}).drop(name)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -126,127 +119,124 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text") -> Dat
     return score(packed, model).where("predicted = 0").select("row.*")
 
 
-def _spelled_words(batch: pa.Array) -> tuple[texts.Words, pa.Array]:
-    """The words of `batch`, and their vocabulary in lower case and without punctuation beyond ASCII too."""
+def _per_class(*templates: str) -> list[str]:
+    """Each piece of SQL once for every class, which it calls `$`."""
+    return [template.replace("$", kind) for template in templates for kind in CLASSES]
+
+
+def _estimate(counts: DataFrame, settings: ToxicitySettings) -> ToxicityModel:
+    """The probabilities that follow from each class's `counts` of the pairs."""
+    most, least = f"{settings.discount}D", f"{settings.shared_discount}D"
+    as_token = counts.selectExpr(f"{_TOKEN} AS token", *_per_class(f"least($, {most}) AS $"))
+    as_context = counts.selectExpr(f"{_PREVIOUS} AS token", *_per_class("$ AS after_$", f"least($, {most}) AS freed_$"))
+    roles = as_token.unionByName(as_context, allowMissingColumns=True)
+    tokens = stage(roles.groupBy("token").agg(*exprs(*(f"nvl(sum({name}), 0) {name}" for name in roles.columns[1:]))))
+    tokens = tokens.withColumn("shared", F.expr(" + ".join(_per_class(f"least($, {most})"))))
+
+    sums = _per_class("sum($) AS $", f"sum(least($, {most})) AS freed_$")
+    sums += ["sum(shared) AS shared", f"sum(least(shared, {least})) AS freed_shared", "count_if(shared > 0) AS known"]
+    total = tokens.selectExpr(*sums).fillna(0).first()
+    pooled, uniform = total["shared"] / max(sum(total[kind] for kind in CLASSES), 1), 1 / (total["known"] + 1)
+    weight = {kind: pooled if total[kind] > total[f"freed_{kind}"] else 1.0 for kind in CLASSES}
+    weight["shared"] = total["freed_shared"] / total["shared"] if total["shared"] else 1.0
+
+    def probability(level: str, discount: str, below: str) -> str:
+        per_count = (1 - weight[level]) / (total[level] - total[f"freed_{level}"] or 1)
+        return f"(greatest({level} - {discount}, 0) * {per_count}D + {weight[level]}D * {below})"
+
+    shared = probability("shared", least, f"{uniform}D")
+    own = [f"{probability(kind, most, shared)} AS {kind}" for kind in CLASSES]
+    own += _per_class("nvl(try_divide(freed_$, after_$), 1) AS backoff_$")
+    # The discount leaves any other pair nothing of its own in either class.
+    frequent = counts.where(" OR ".join(_per_class(f"$ > {most}"))).selectExpr("*", f"{_PREVIOUS} AS token")
+    pairs = lookup_join(frequent, tokens.selectExpr("token", *_per_class("after_$")), ["token"])
+    return ToxicityModel(
+        pairs=stage(pairs.selectExpr("pair", *_per_class(f"greatest($ - {most}, 0) / greatest(after_$, 1) AS $"))),
+        tokens=stage(tokens.selectExpr("token", *own)),
+        unknown={kind: weight[kind] * weight["shared"] * uniform for kind in CLASSES},
+        has_both_classes=all(total[kind] for kind in CLASSES),
+        settings=settings,
+    )
+
+
+def _sum_in_tasks(docs: DataFrame, model: ToxicityModel, text: str, name: str) -> DataFrame:
+    """Add the struct `name` of both log-likelihoods and the number of tokens, without a shuffle."""
+    pairs, tokens = (table.toArrow().to_pandas().set_index(table.columns[0]) for table in (model.pairs, model.tokens))
+    unknown, piece, share = model.unknown, model.settings.piece, model.settings.toxic_share
+
+    def sums(batch: pa.Array) -> pa.StructArray:
+        token, per_text = _tokens(batch, piece)
+        uses, pair = pd.factorize(_pairs(token, per_text))
+        pair_at = pairs.index.get_indexer(pair)
+        previous_at, token_at = (tokens.index.get_indexer(half.astype(np.int32)) for half in (pair >> 32, pair))
+        ordinary, toxic = (
+            np.append(pairs[kind], 0)[pair_at]
+            + np.append(tokens[f"backoff_{kind}"], 1)[previous_at] * np.append(tokens[kind], unknown[kind])[token_at]
+            for kind in CLASSES
+        )
+        logs, owner = np.log([ordinary, share * toxic + (1 - share) * ordinary]), np.arange(len(batch)).repeat(per_text)
+        summed = {kind: np.bincount(owner, own[uses], len(batch)).astype(float) for kind, own in zip(CLASSES, logs)}
+        return texts.records(**summed, tokens=per_text)
+
+    return docs.withColumn(name, texts.text_function(sums, _SUMS)(text))
+
+
+def _sum_by_join(docs: DataFrame, model: ToxicityModel, text: str, name: str) -> DataFrame:
+    """`_sum_in_tasks` for a model of any size: distinct texts are cut into pairs, which meet it in salted joins."""
+    digest, share = unused_name(docs, "digest"), model.settings.toxic_share
+    keyed = docs.withColumn(digest, F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)))
+    distinct = first_per_key(keyed.select(digest, F.col(text).alias("text")), [digest], digest)
+    uses = distinct.mapInArrow(partial(_pair_uses, model.settings.piece), f"{digest} binary, pair long, uses long")
+    uses = stage(uses)
+
+    parts = uses.select("pair").distinct().join(model.pairs, "pair", "left")
+    parts = parts.selectExpr("pair", f"{_TOKEN} token", f"{_PREVIOUS} previous", *_per_class("nvl($, 0) AS own_$"))
+    parts = lookup_join(parts, model.tokens.select("token", *CLASSES), ["token"]).fillna(model.unknown)
+    parts = lookup_join(parts, model.tokens.drop(*CLASSES), {"previous": "token"})
+    chances = parts.selectExpr("pair", *_per_class("own_$ + nvl(backoff_$, 1) * $ AS $"))
+    sums = f"""struct(sum(uses * ln(ordinary)) AS ordinary,
+        sum(uses * ln({share}D * toxic + {1 - share}D * ordinary)) AS toxic, sum(uses) AS tokens) AS {name}"""
+    summed = salted_join(uses, chances, "pair", digest).groupBy(digest).agg(F.expr(sums))
+    return lookup_join(keyed, stage(summed), [digest]).drop(digest)
+
+
+def _tokens(batch: pa.Array, piece: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the tokens of all texts in a row, and their number per text. Later pieces of a word get a plus."""
     words = texts.split_words(batch, texts.ASCII_NON_ALPHANUMERIC)
     spelled = pa.array([word.decode(errors="replace") for word in words.vocabulary.to_numpy(False)], pa.string())
-    return words, pc.replace_substring_regex(pc.utf8_lower(spelled), r"[^\pL\pN\pM]", "")
+    plain = pc.replace_substring_regex(pc.utf8_lower(spelled), r"[^\pL\pN\pM]", "")
+    cut = pc.utf8_rtrim(pc.replace_substring_regex(plain, f".{{{piece}}}", r"\0 +"), " +")
+    pieces = pc.split_pattern(pc.if_else(pc.equal(cut, ""), None, cut), " ")
+    kinds, bounds = pieces.flatten().cast(pa.binary()).dictionary_encode(), pieces.offsets.to_numpy()
+    hashes, lengths = texts.hash_words(kinds.dictionary).astype(np.int32)[kinds.indices], np.diff(bounds)[words.ids]
+    per_text = np.bincount(words.text_numbers(), lengths, len(batch)).astype(np.int64)
+    return hashes[texts.ranges(bounds[words.ids], lengths)], per_text
 
 
-def _with_predecessors(batch: pa.Array, stems: Sequence[str], depth: int) -> tuple[texts.Words, list[np.ndarray]]:
-    """The hash of each word and of the `depth` words before it, which are 0 at the start of a text."""
-    words, plain = _spelled_words(batch)
-    if stems:
-        plain = pc.replace_substring_regex(plain, f"^({'|'.join(stems)}).+", r"\1-")
-    columns = [texts.hash_words(plain.cast(pa.binary())).view(np.int64)[words.ids]]
-    for _ in range(depth):
-        columns.append(np.roll(columns[-1], 1))
-        columns[-1][words.firsts()[words.per_text > 0]] = 0
-    return words, columns
+def _shifted(values: np.ndarray, per_text: np.ndarray) -> np.ndarray:
+    """The value before each one in its text, and 0 at the start."""
+    before = np.roll(values, 1)
+    before[(per_text.cumsum() - per_text)[per_text > 0]] = 0
+    return before
 
 
-def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in texts.slices(batch["text"]):
-            words, plain = _spelled_words(batch["text"][rows])
-            is_toxic = np.repeat(batch["toxic"][rows], words.per_text)
-            toxic, ordinary = (np.bincount(words.ids[side], minlength=len(plain)) for side in (is_toxic, ~is_toxic))
-            yield pa.record_batch({"word": plain, "toxic": toxic, "ordinary": ordinary})
+def _pairs(token: np.ndarray, per_text: np.ndarray) -> np.ndarray:
+    return _shifted(token, per_text).astype(np.int64) << 32 | token.view(np.uint32)
 
 
-def _word_triples(stems: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _triples(piece: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in texts.slices(batch["text"]):
-            words, (word, previous, before) = _with_predecessors(batch["text"][rows], stems, 2)
-            toxic = batch["toxic"][rows].take(words.text_numbers())
-            yield pa.record_batch({"toxic": toxic, "before": before, "previous": previous, "word": word})
+            token, per_text = _tokens(batch["text"][rows], piece)
+            is_toxic, before = np.repeat(batch["toxic"][rows], per_text), _shifted(_shifted(token, per_text), per_text)
+            yield pa.record_batch({"is_toxic": is_toxic, "before": before, "pair": _pairs(token, per_text)})
 
 
-def _by_class(toxic: Column, ordinary: Column) -> list[Column]:
-    return [F.count_if(toxic).alias("toxic"), F.count_if(ordinary).alias("ordinary")]
-
-
-def _pair_key(previous_at: np.ndarray, word_at: np.ndarray) -> np.ndarray:
-    return (previous_at + 1) << 32 | (word_at + 1)
-
-
-def _judged(counts: DataFrame, sums: Sequence[int], settings: ToxicitySettings) -> DataFrame:
-    """Add the `shared` count and whether the expression is `clear`ly toxic, by a likelihood-ratio test.
-
-    Clear rows have a `lift` per class, by which the shared count is multiplied; other rows have nulls.
-    """
-    toxic, ordinary = (max(total, 1) for total in sums)
-    total, bar = toxic + ordinary, settings.odds_ratio * toxic / (settings.odds_ratio * toxic + ordinary)
-    return counts.selectExpr(
-        "*",
-        "toxic + ordinary AS shared",
-        "toxic / greatest(shared, 1) AS share",
-        f"""share > {bar}D AND toxic * ln(share / {bar}D) + coalesce(ordinary * ln((1 - share) / {1 - bar}D), 0)
-            > {settings.evidence} AS clear""",
-        f"if(clear, (1 - share) * {total / ordinary}D, NULL) AS ordinary_lift",
-        f"if(clear, share * {total / toxic}D, NULL) AS toxic_lift",
-    )
-
-
-def _toxic_stems(examples: DataFrame, settings: ToxicitySettings) -> list[str]:
-    """The clearly toxic beginnings of words, longest first."""
-    uses = examples.mapInArrow(_word_uses, "word string, toxic long, ordinary long").groupBy("word")
-    forms = stage(uses.agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
-    cuts = forms.selectExpr("*", f"explode(sequence({_SHORTEST_STEM}, {_LONGEST_STEM})) AS letters")
-    by_stem = cuts.where("letters < length(word)").groupBy(F.expr("left(word, letters) AS stem"))
-    stems = by_stem.agg(F.expr(f"sum(least(toxic, {_USES_PER_FORM})) AS toxic"), F.sum("ordinary").alias("ordinary"))
-    clear = _judged(stems, forms.agg(F.sum("toxic"), F.sum("ordinary")).fillna(0).first(), settings).where("clear")
-    chosen = clear.orderBy(F.desc("toxic"), "stem").limit(MAX_STEMS).collect()
-    return sorted((row["stem"] for row in chosen), key=len, reverse=True)
-
-
-def _entries(counts: DataFrame, key: list[str], settings: ToxicitySettings) -> tuple[pd.DataFrame, int, int]:
-    """The rows of `counts` that the models keep, and the sums of all toxic and of all ordinary counts."""
-    # There are few distinct counts. They tell from which count on not all rows fit, and those need no ranking.
-    by_count = counts.groupBy(F.expr("toxic + ordinary")).agg(F.count("*"), F.sum("toxic"), F.sum("ordinary"))
-    shared, rows, *per_class = np.array(sorted(by_count.collect(), reverse=True), int).reshape(-1, 4).T
-    too_rare = shared[np.cumsum(rows) > settings.max_entries].max(initial=-1)
-    sums = [int(own.sum()) for own in per_class]
-    judged = _judged(counts, sums, settings).where(f"clear OR shared > {too_rare}")
-    kept = judged.orderBy(F.desc("clear"), F.desc("shared"), *key).limit(settings.max_entries)
-    return stage(kept).drop("toxic", "ordinary", "share", "clear").toArrow().to_pandas(), *sums
-
-
-def _estimate(pair_counts: DataFrame, stems: Sequence[str], settings: ToxicitySettings) -> ToxicityModel:
-    roles = "stack(2, word, toxic > 0, ordinary > 0, 0L, previous, false, false, toxic + ordinary)"
-    by_word = pair_counts.selectExpr(f"{roles} AS (word, toxic, ordinary, followers)").groupBy("word")
-    word_counts = by_word.agg(*_by_class(F.col("toxic"), F.col("ordinary")), F.sum("followers").alias("followers"))
-    words, *word_sums = _entries(stage(word_counts), ["word"], settings)
-    pairs, toxic, ordinary = _entries(pair_counts, ["previous", "word"], settings)
-    lifts, known = ["ordinary_lift", "toxic_lift"], pd.Index(words["word"])
-
-    word_lift, shared = words[lifts].fillna(1.0).to_numpy().T, words["shared"].to_numpy()
-    counts = word_lift * shared
-    own = np.maximum(counts - settings.discount, 0) / (sum(word_sums) + (counts - shared).sum(axis=1, keepdims=True))
-    word_probability = _with_unknown(own, 0) + (1 - own.sum(axis=1, keepdims=True)) / (len(words) + 1)
-
-    pairs = pairs[pairs["previous"].isin(known) & pairs["word"].isin(known)]
-    previous_at, word_at = known.get_indexer(pairs["previous"]), known.get_indexer(pairs["word"])
-    pair_lift, shared = pairs[lifts].to_numpy().T, pairs["shared"].to_numpy()
-    counts = np.where(np.isnan(pair_lift), word_lift[:, word_at], pair_lift) * shared
-
-    def per_previous(values: np.ndarray) -> np.ndarray:
-        return np.array([np.bincount(previous_at, of_class, len(words)) for of_class in values])
-
-    totals = words["followers"].to_numpy() + per_previous(counts - shared)
-    own = np.maximum(counts - settings.discount, 0) / totals[:, previous_at].clip(settings.discount)
-    return ToxicityModel(
-        stems=stems,
-        words=known.to_numpy(),
-        word_probability=word_probability,
-        backoff_weight=_with_unknown(1 - per_previous(own), 1),
-        pairs=_pair_key(previous_at, word_at),
-        pair_probability=_with_unknown(own, 0),
-        # A text without evidence counts as ordinary, even if most of the labelled text is toxic.
-        log_prior_odds=min(np.log(toxic / ordinary), -1.0) if toxic and ordinary else -np.inf,
-        sharpness=settings.sharpness,
-    )
-
-
-def _with_unknown(values: np.ndarray, unknown: float) -> np.ndarray:
-    return np.pad(values.astype(float), [(0, 0), (0, 1)], constant_values=unknown)
+def _pair_uses(piece: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in texts.slices(batch["text"]):
+            token, per_text = _tokens(batch["text"][rows], piece)
+            used = pa.table({"text": np.arange(len(per_text)).repeat(per_text), "pair": _pairs(token, per_text)})
+            for counted in used.group_by(used.column_names).aggregate([([], "count_all")]).to_batches():
+                columns = [batch[0][rows].take(counted["text"]), counted["pair"], counted["count_all"]]
+                yield pa.record_batch(columns, [batch.schema.names[0], "pair", "uses"])
