@@ -1,5 +1,9 @@
 """Licence notices, whole and altered."""
 
+import random
+
+import regex
+
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, by_id, documents, prose, with_clashes
 from tests.support import records
 from touchline.llm import licenses, queries
@@ -21,6 +25,20 @@ GPL = """# This program is free software; you can redistribute it and/or modify
 # it under the terms of the GNU General Public License as published by the Free Software Foundation;
 # either version 2 of the License, or (at your option) any later version."""
 
+# Abridged: the title, a sentence that would mislead on its own, and the end.
+FULL_TEXTS = {
+    """Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/\n\n"Work" shall mean the work made
+    available under the License.\n\nEND OF TERMS AND CONDITIONS""": (["Apache-2.0"], "permissive"),
+    """GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\n"The Library" refers to a covered work governed by
+    this License. A proxy's acceptance of any version of the License is permanent authorization for you to choose that
+    version for the Library.""": (["LGPL-3.0-only"], "copyleft"),
+    """GNU Free Documentation License\nVersion 1.3, 3 November 2008\n\nAn MMC Site may be published under CC-BY-SA.
+    We recommend releasing these examples in parallel under your choice of free software
+    license.""": (["GFDL-1.3"], "copyleft"),
+    """MOZILLA PUBLIC LICENSE\nVersion 1.1\n\nPortions are Copyright (C) ______. All Rights Reserved. A recipient may
+    use your version of this file under either the MPL or the [___] License.""": (["MPL-1.1"], "copyleft"),
+    'The "Artistic License"\n\nPreamble': (["Artistic-1.0"], "permissive"),
+}
 ONE_LINERS = {
     "Licensed under CC BY-NC 4.0.": (["CC-BY-NC-4.0"], "restricted"),
     "This work is licensed under the GNU General Public License, version 3.": (["GPL-3.0-only"], "copyleft"),
@@ -30,6 +48,19 @@ ONE_LINERS = {
 }
 CASES = {
     **ONE_LINERS,
+    **FULL_TEXTS,
+    f"{next(iter(FULL_TEXTS))}\n\n{GPL}": (["Apache-2.0", "GPL-2.0-or-later"], "copyleft"),
+    "The code was never released under the MIT License.": ([], "none"),
+    "This isn't licensed or distributed under the MIT License.": ([], "none"),
+    "Admission is subject to MIT approval and all rights of appeal.": ([], "none"),
+    "MIT License": (["MIT"], "permissive"),
+    "This project is MIT licensed.": (["MIT"], "permissive"),
+    "All rights reserved. This file parses dates. Released under the MIT License.": (["MIT"], "permissive"),
+    MIT.replace("copies.", "copies. The Software may not be used for commercial purposes."): (
+        ["LicenseRef-Unknown", "LicenseRef-Non-Commercial"],
+        "restricted",
+    ),
+    "MIT License\n\n" + MIT.replace("copies.", "copies. Use it only for good."): (["LicenseRef-Unknown"], "unknown"),
     **dict.fromkeys(ODD_TEXTS, ([], "none")),
     BSD.format(""): (["BSD-2-Clause"], "permissive"),
     BSD.format(ENDORSEMENT): (["BSD-3-Clause"], "permissive"),
@@ -62,6 +93,48 @@ CASES = {
 }
 
 
+def plain_identifiers(text: str) -> list[str]:
+    tagged, found = regex.sub(licenses._SPDX_TERM, r"\n\nspdx-license-identifier: \1\n\n", text.lower()), []
+    for sentence in regex.split(licenses._SENTENCE_END, tagged):
+        if any(term in sentence for term in licenses._LEGAL_TERMS):
+            for step in licenses._NORMAL_FORM:
+                sentence = regex.sub(*step, sentence)
+            grants = regex.sub(licenses._BEFORE_FURTHER_GRANT, r"\1\nlicensed under ", sentence.strip())
+            for grant in grants.split("\n"):
+                known = (name for name, pattern in licenses.SENTENCES.items() if regex.search(pattern, grant))
+                found.append(next(known, "unknown"))
+        elif len(regex.findall(r"\pL+", sentence)) > 2 and found[-1:] != ["prose"]:
+            found.append("prose")
+    return found
+
+
+def plain_licenses(text: str | None) -> list[str]:
+    """Each rule tried at each sentence by backtracking. A run that it matches is replaced by the rule."""
+    items = plain_identifiers(text or "")
+
+    def end_of(steps: list[str], at: int) -> int | None:
+        if not steps:
+            return at
+        item = items[at] if at < len(items) and isinstance(items[at], str) else "title-none"
+        if steps[0] == "...":
+            return (not item.startswith("title-") and end_of(steps, at + 1)) or end_of(steps[1:], at)
+        fits, is_optional = item in steps[0].rstrip("?").split("|"), steps[0].endswith("?")
+        return (fits and end_of(steps[1:], at + 1)) or (is_optional and end_of(steps[1:], at))
+
+    for rule in licenses.RULES:
+        for at in range(len(items)):
+            if end := end_of(rule.sentences.split(), at):
+                items[at:end] = [rule]
+    return list(dict.fromkeys(item.license for item in items if not isinstance(item, str)))
+
+
+def test_mixed_and_repeated_notices_give_what_a_plain_matcher_does(spark):
+    draw, notices = random.Random(0), [text for text in CASES if text and len(text) < 2000]
+    texts = [draw.choice(["\n\n", " "]).join(draw.choices(notices, k=3)) for _ in range(150)] + [None]
+    rows = by_id(licenses.scan_licenses(documents(spark, texts).union(documents(spark, texts))))
+    assert [row["licenses"] for row in rows] == [found for found in map(plain_licenses, texts) for _ in range(2)]
+
+
 def test_notices_are_recognised_by_their_sentences_and_order(spark):
     rows = by_id(licenses.scan_licenses(with_clashes(documents(spark, CASES), "licenses")))
     assert [(row["licenses"], row["license_category"]) for row in rows] == list(CASES.values())
@@ -71,7 +144,8 @@ def test_notices_are_recognised_by_their_sentences_and_order(spark):
 
 
 def test_rules_name_only_known_sentences_and_categories():
-    assert {name.rstrip("?") for rule in licenses.RULES for name in rule.sentences.split()} <= licenses.SENTENCES.keys()
+    named = {name for rule in licenses.RULES for name in regex.findall(r"[^ |?]+", rule.sentences)}
+    assert named <= {*licenses.SENTENCES, licenses.PROSE, "..."}
     assert {rule.category for rule in licenses.RULES} <= set(licenses.CATEGORIES)
 
 

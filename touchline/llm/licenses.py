@@ -2,9 +2,11 @@
 
 A text is split into sentences, and those with a legal term are normalised and mapped to the
 identifiers of known licence sentences. Rules then turn runs of identifiers into licences. They apply
-in order and use up their sentences, so a licence comes before those that it extends. A legal sentence
-that is not known interrupts a run: a licence with an added condition is not mistaken for the plain one.
-A sentence or SPDX expression that grants several licences counts as one sentence for each.
+in order and use up their sentences, so a licence comes before those that it extends. Any other sentence
+interrupts a run: a licence with an added condition is not mistaken for the plain one. The full text of a
+licence is one run from its title to its end, whatever it says of other licences in between. A sentence or
+SPDX expression that grants several licences counts as one sentence for each, and a denied grant as none.
+A text is scanned within its row, in time proportional to its length.
 """
 
 from collections.abc import Sequence
@@ -19,13 +21,19 @@ from touchline.llm.columns import let
 # From the least restrictive to the most.
 CATEGORIES = ("none", "public-domain", "permissive", "unknown", "copyleft", "restricted", "proprietary")
 UNKNOWN = "unknown"
+# The identifier of one or more sentences without a legal term. Fragments of fewer than three words do not count.
+PROSE = "prose"
+_HAS_THREE_WORDS = r"\p{L}\P{L}++\p{L}++\P{L}++\p{L}"
 
 # A sentence is looked at only if it has one of these.
 _LEGAL_TERMS = (
     *("licen", "copyright", "©", "rights", "permission", "redistribut", "warrant", "liable", "advertising"),
-    *("public domain", "creative commons", "cc by", "cc-by", "cc0", "gpl"),
+    *("public domain", "creative commons", "cc by", "cc-by", "cc0", "gpl", "commercial", "end of terms"),
 )
 _SENTENCE_END = r"(?<=[.!?])(?<!\b(?:v|ver|inc|ltd|co|corp|no)\.)\s+|(?<=conditions:|met:)\s+|\n[ \t\r/*#;-]*+\n"
+_GRANTING = "(?:licensed|released|distributed|available|published|provided|modify it)"
+_NOT = r"(?:\b(?:not|cannot|never|neither|no longer)|n t)"
+_DENIED = rf"{_NOT}(?: (?!only)\w+){{0,2}}? {_GRANTING}(?: n?or {_GRANTING})*+"
 # Rewritings that leave words and numbers between single spaces, with one spelling of "license" and of versions.
 _NORMAL_FORM = (
     ("©", " copyright "),
@@ -34,10 +42,14 @@ _NORMAL_FORM = (
     ("licenc", "licens"),
     (r"(?:\b(?:version|ver|v) ?|(?<=gpl)v?)(?=[0-9])", " "),
     (" +", " "),
+    (_DENIED, "denied"),
 )
-_UNDER = r"(?:\b(?:licensed|released|distributed|available|published|provided|modify it)\b.{0,40}\bunder|governed by)"
+_UNDER = rf"(?:\b{_GRANTING}\b.{{0,40}}\bunder|governed by)"
 _BEFORE_TITLE = "(?:the terms of )?(?:either (?:of )?)?(?:the |an? )?"
 _GRANT = rf"(?<!not )(?:{_UNDER}|subject to|^license|spdx license identifier) {_BEFORE_TITLE}"
+# What may follow a name that also has other meanings, and what may follow the title of a licence in its heading.
+_AS_LICENSE = r"(?=$| (?:licens\w+|or|and|at your|style|open source|terms|see|copyright|https?)\b)"
+_AFTER_TITLE = r"(?: (?:license|mit|universal|international|[0-9]+|\w+ (?:19|20)[0-9][0-9]))*+(?:$| https? )"
 # One licence of an SPDX expression, with the tag or operator before it and any exception after it.
 _SPDX_TERM = (
     r"(?:spdx-license-identifier:|\G(?!\A) ++(?:or|and) )[ \t(]*+([\w.+-]++(?: [0-9.+]++)?)(?: with [\w.-]++)?\)*+"
@@ -45,7 +57,10 @@ _SPDX_TERM = (
 
 
 class Rule(NamedTuple):
-    """A licence, by its SPDX name, for these sentence identifiers in a row. One that ends in `?` may be missing."""
+    """A licence, by its SPDX name, for these sentence identifiers in a row.
+
+    `a|b` is either of two, `a?` may be missing, and `...` is as many sentences as possible that are no titles.
+    """
 
     license: str
     category: str
@@ -56,7 +71,7 @@ def _named_licenses() -> list[tuple[str, str, str]]:
     """`(SPDX name, category, pattern)` of the licences that one sentence can grant by name, the more specific first."""
     named = []
     gnu = {"AGPL": ("affero ", ["3.0"]), "LGPL": ("(?:lesser|library) ", ["2.1", "2.0", "3.0"])}
-    for short, (kind, versions) in (gnu | {"GPL": ("", ["2.0", "3.0"])}).items():
+    for short, (kind, versions) in (gnu | {"GPL": ("", ["1.0", "2.0", "3.0"])}).items():
         title = f"(?:gnu )?(?:{kind}general public license|{short.lower()})"
         for version in versions:
             numbered = rf"{title}\b[^0-9]{{0,80}} {version.replace('.0', '(?: 0)?').replace('.', ' ')}"
@@ -76,17 +91,20 @@ def _named_licenses() -> list[tuple[str, str, str]]:
         ("CC0-1.0", "public-domain", "(?:cc0|creative commons (?:cc0|zero))"),
         ("Unlicense", "public-domain", "unlicense"),
         ("Apache-2.0", "permissive", "apache (?:software )?(?:license )?2"),
-        ("MIT", "permissive", "mit"),
-        ("ISC", "permissive", "isc"),
+        ("MIT", "permissive", f"mit{_AS_LICENSE}"),
+        ("ISC", "permissive", f"isc{_AS_LICENSE}"),
         ("BSD-3-Clause", "permissive", "(?:bsd 3 clause|(?:3 clause|new|modified) bsd)"),
         ("BSD-2-Clause", "permissive", "(?:bsd 2 clause|(?:2 clause|simplified) bsd)"),
         ("BSL-1.0", "permissive", "(?:boost software license|bsl 1 0)"),
-        ("Zlib", "permissive", "zlib"),
+        ("Zlib", "permissive", f"zlib{_AS_LICENSE}"),
+        ("Artistic-2.0", "permissive", "artistic (?:license )?2"),
+        ("Artistic-1.0", "permissive", "artistic (?:license|1)"),
         ("MPL-1.1", "copyleft", "(?:mozilla public license|mpl) 1 1"),
         ("MPL-2.0", "copyleft", "(?:mozilla public license|mpl) 2"),
         ("EPL-1.0", "copyleft", "(?:eclipse public license|epl) 1"),
         ("EPL-2.0", "copyleft", "(?:eclipse public license|epl) 2"),
         ("ODbL-1.0", "copyleft", "(?:open database license|odbl)"),
+        *((f"GFDL-1.{minor}", "copyleft", f"(?:gnu free documentation license|gfdl) 1 {minor}") for minor in (1, 2, 3)),
         ("LicenseRef-GFDL", "copyleft", "(?:gnu free documentation license|gfdl)"),
         ("BUSL-1.1", "restricted", "(?:business source license|busl)"),
         ("SSPL-1.0", "restricted", "(?:server side public license|sspl)"),
@@ -122,27 +140,54 @@ SENTENCES = {
     "gnu-details": "see the gnu .{0,10}general public license for more details",
     "gnu-copy": "you should have received a copy of the gnu .{0,10}general public license",
     "unlicense-grant": "this is free and unencumbered software released into the public domain",
-    **{f"under-{name.lower()}": rf"{_GRANT}{pattern}\b" for name, _, pattern in _named_licenses()},
+    "end-of-terms": "^end of terms and conditions$",
+    "lgpl-end": "permanent authorization for you to choose that version for the library",
+    "gfdl-end": "we recommend releasing these examples in parallel under your choice of free software license",
+    "mpl-end": "version of this file under either the mpl or|incompatible with secondary licenses as defined by",
+    **{f"title-{name.lower()}": rf"^(?:the )?{pattern}{_AFTER_TITLE}" for name, _, pattern in _named_licenses()},
+    **{
+        f"under-{name.lower()}": rf"{_GRANT}{pattern}\b| (?:is|are) {pattern}(?: 0)? licensed\b"
+        for name, _, pattern in _named_licenses()
+    },
     "under-other": rf"(?<!not ){_UNDER} .{{0,80}}\blicense\b|spdx license identifier",
     "public-domain": r"(?<!not )\b(?:released|placed|dedicated|is) (?:in|into|to) the public domain",
+    "not-commercial": "not (?:be used )?for commercial (?:use|purposes)|non ?commercial (?:use|purposes) only",
     "rights-reserved": r"\ball rights reserved\b",
     "copyright": r"\bcopyright (?:c |copyright )?[0-9]{4}\b",
 }
 
-_BSD = "rights-reserved? bsd-grant bsd-source bsd-binary"
+_RESERVED = f"rights-reserved? {PROSE}?"
+_HEADING = f"title-mit|title-isc|title-bsd-2-clause|title-bsd-3-clause? copyright? {_RESERVED}"
+_BSD = f"{_HEADING} bsd-grant bsd-source bsd-binary"
+# The sentences with which the full texts of these families of licences, or their appendices, end.
+_LAST_SENTENCES = {
+    "Apache": "end-of-terms|apache-terms",
+    "AGPL": "end-of-terms|gnu-copy",
+    "GPL": "end-of-terms|gnu-copy",
+    "LGPL": "end-of-terms|gnu-copy|lgpl-end",
+    "GFDL": "gfdl-end",
+    "MPL": "mpl-end",
+}
 RULES = (
+    *(
+        Rule(name, category, f"title-{name.lower()} ... {last}")
+        for name, category, _ in _named_licenses()
+        if (last := _LAST_SENTENCES.get(name.partition("-")[0]))
+    ),
     Rule("BSD-4-Clause", "permissive", f"{_BSD} bsd-advertising bsd-endorsement bsd-warranty"),
     Rule("BSD-3-Clause", "permissive", f"{_BSD} bsd-endorsement bsd-warranty"),
     Rule("BSD-2-Clause", "permissive", f"{_BSD} bsd-warranty"),
-    Rule("MIT", "permissive", "rights-reserved? mit-grant mit-notice mit-warranty"),
-    Rule("ISC", "permissive", "rights-reserved? isc-grant isc-warranty"),
+    Rule("MIT", "permissive", f"{_HEADING} mit-grant mit-notice mit-warranty"),
+    Rule("ISC", "permissive", f"{_HEADING} isc-grant isc-warranty"),
     Rule("Unlicense", "public-domain", "unlicense-grant"),
-    *(Rule(name, category, f"rights-reserved? under-{name.lower()}") for name, category, _ in _named_licenses()),
-    Rule("LicenseRef-Public-Domain", "public-domain", "public-domain"),
+    *(Rule("LicenseRef-Unknown", UNKNOWN, f"{_HEADING} {kind}-grant") for kind in ("bsd", "mit", "isc")),
     *(
-        Rule("LicenseRef-Unknown", UNKNOWN, f"rights-reserved? {grant}")
-        for grant in ("under-other", "bsd-grant", "mit-grant", "isc-grant")
+        Rule(name, category, f"{_RESERVED} under-{name.lower()}|title-{name.lower()}")
+        for name, category, _ in _named_licenses()
     ),
+    Rule("LicenseRef-Public-Domain", "public-domain", "public-domain"),
+    Rule("LicenseRef-Unknown", UNKNOWN, f"{_RESERVED} under-other"),
+    Rule("LicenseRef-Non-Commercial", "restricted", "not-commercial"),
     Rule("LicenseRef-All-Rights-Reserved", "proprietary", "rights-reserved"),
 )
 
@@ -157,7 +202,8 @@ def scan_licenses(
     """
     identified = docs.withColumn("license_sentences", let(F.lower(text), lambda low: _identifiers(low, sentences)))
     found = F.col("license_sentences")
-    licensed = identified.withColumn("licenses", F.when(F.size(found) > 0, _apply(rules, found)).otherwise(found))
+    named = F.when(F.size(found) > 0, _apply(rules, found)).otherwise(found)
+    licensed = identified.withColumns({"license_sentences": F.array_remove(found, PROSE), "licenses": named})
 
     def if_present(category: str) -> Column:
         names = " ".join(rule.license for rule in rules if rule.category == category)
@@ -180,19 +226,26 @@ def _identifiers(lowered: Column, sentences: dict[str, str]) -> Column:
     def single_grants(sentence: Column) -> Column:
         return F.split(F.regexp_replace(normalise(sentence), _BEFORE_FURTHER_GRANT, "$1\nlicensed under "), "\n")
 
+    def identifiers_of(sentence: Column) -> Column:
+        other = F.array_repeat(F.lit(PROSE), sentence.rlike(_HAS_THREE_WORDS).cast("int"))
+        return F.when(_is_legal(sentence), F.transform(single_grants(sentence), identify)).otherwise(other)
+
     single_tags = F.regexp_replace(lowered, _SPDX_TERM, "\n\nspdx-license-identifier: $1\n\n")
-    legal = F.filter(F.split(single_tags, _SENTENCE_END), _is_legal)
-    identifiers = F.transform(F.flatten(F.transform(legal, single_grants)), identify)
+    identifiers = F.flatten(F.transform(F.split(single_tags, _SENTENCE_END), identifiers_of))
     return F.when(_is_legal(lowered), identifiers).otherwise(F.array().cast("array<string>"))
 
 
 def _apply(rules: Sequence[Rule], identifiers: Column) -> Column:
     """Write the identifiers as `<a><b>`, let each rule rewrite its runs to `[licence]`, and read those off."""
 
+    def pattern(step: str) -> str:
+        either = "|".join(rf"\Q{name}\E" for name in step.rstrip("?").split("|"))
+        return r"(?:(?!<title-)[^\[])*" if step == "..." else f"(?:<(?:{either})>){'?' * step.endswith('?')}"
+
     def rewrite(sequence: Column, rule: Rule) -> Column:
-        run = "".join(rf"(?:\Q<{name.rstrip('?')}>\E){'?' * name.endswith('?')}" for name in rule.sentences.split())
-        return F.regexp_replace(sequence, run, f"[{rule.license}]")
+        return F.regexp_replace(sequence, "".join(map(pattern, rule.sentences.split())), f"[{rule.license}]")
 
-    written = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
+    listed = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
+    written = F.regexp_replace(listed, f"(?:<{PROSE}>)++", f"<{PROSE}>")
     rewritten = let(written, lambda sequence: reduce(rewrite, rules, sequence))
     return F.array_distinct(F.regexp_extract_all(rewritten, F.lit(r"\[([^\]]+)\]"), 1))
