@@ -1,13 +1,15 @@
 """Poisson replication against the Poisson distribution and the target weights."""
 
 import math
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, documents, with_clashes
-from tests.support import frame, pandas, records, values
+from tests.support import frame, pandas, records, sample_folder, values
 from touchline.llm import mixing, queries
 
 RATES = "source string, rate double"
@@ -42,6 +44,36 @@ def test_the_mix_depends_on_the_seed_but_not_on_partitioning_or_the_kind_of_join
     assert records(mixing.replicate(corpus.repartition(3), rates)) == first
 
 
+def test_the_query_inverts_the_poisson_distribution_and_meets_unequal_shares_of_bytes(spark):
+    def inverted(rate: float, draw: float) -> int:
+        count, mass = 0, math.exp(-rate)
+        while draw >= mass:
+            count, draw, mass = count + 1, draw - mass, mass * rate / (count + 1)
+        return count
+
+    folder = sample_folder("sf0.1")
+    hashed = ("doc_id", "source", "octet_length(text) + 1 AS bytes", "xxhash64(xxhash64(0, doc_id, text)) AS hash")
+    docs = pandas(queries.read_table(spark, folder, "documents").selectExpr(*hashed))
+    sizes = docs.groupby("source").bytes.sum()
+    weights = sizes**0.5 * [(1, 2, 4)[zlib.crc32(source.encode()) % 3] for source in sizes.index]
+    rates = weights / weights.sum() * sizes.sum() / sizes
+    docs["copies"] = [inverted(rates[row.source], (row.hash % 2**64 >> 11) / 2**53) for row in docs.itertuples()]
+
+    mix = values(queries.source_mixture(spark, folder).select("doc_id"), "doc_id")
+    assert Counter(mix) == +Counter(dict(zip(docs.doc_id, docs.copies)))
+    reached = (docs.bytes * docs.copies).groupby(docs.source).sum()
+    assert rates.max() > 3 * rates.min()
+    assert (reached / reached.sum() - weights / weights.sum()).abs().max() < 0.025
+
+
+def test_equal_rows_get_a_draw_and_a_place_each(spark):
+    rows = spark.range(10_000).selectExpr("1 AS doc_id", "'same' AS text", "'web' AS source")
+    rates = frame(spark, RATES, [("web", 1.0)])
+    mixes = [values(mixing.replicate(rows, rates, seed=seed), "shuffle_key") for seed in range(2)]
+    assert [len(set(keys)) for keys in mixes] == pytest.approx([10_000] * 2, abs=400)
+    assert mixes[1] != mixes[0] == values(mixing.replicate(rows.repartition(3), rates), "shuffle_key")
+
+
 def test_a_huge_rate_neither_underflows_nor_loses_copies(spark):
     mix = mixing.replicate(documents(spark, ["rare"]), frame(spark, RATES, [("web", 25_000.0)]))
     copies = values(mix, "copy")

@@ -6,7 +6,8 @@ mean, so that every source meets its target in expectation.
 
 A null source is a source like any other. A null or negative size counts as 0, and a source without
 size or without a positive, finite weight is left out, as is the weight of a source without rows.
-Draws depend only on the seed and the `identity` columns, so rows that agree in those get the same count.
+Draws follow from the seed and the `identity` columns, and rows that agree in those still get a draw each.
+A very long text costs only its hashing and its copies.
 """
 
 from collections.abc import Sequence
@@ -15,10 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.columns import let, running_totals, uniform, unused_name
-from touchline.llm.stages import salted_join, stage
+from touchline.llm.stages import copies, salted_join, stage, tell_apart
 
 MAX_BROADCAST_NUMBERS = 1_000_000
-_COPIES_AT_ONCE = 10_000
 
 
 def source_sizes(rows: DataFrame, size: Column, source: str = "source") -> DataFrame:
@@ -58,22 +58,21 @@ def replicate(
     The rates are broadcast if their distributions hold at most `MAX_BROADCAST_NUMBERS` numbers. Beyond
     that they are joined, with large sources spread over many tasks.
     """
-    key, law, first, count, hashed = (unused_name(rows, stem) for stem in ("source", "law", "first", "count", "hash"))
+    key, law, own, count, hashed = (unused_name(rows, stem) for stem in ("source", "law", "own", "count", "hash"))
     laws = stage(rates.where("rate > 0").select(F.array("source").alias(key), _poisson_law(F.col("rate")).alias(law)))
     (numbers,) = laws.agg(F.sum(F.size(F.col(law)["cdf"]))).first()
     keyed = rows.withColumns({key: F.array(source), hashed: F.xxhash64(F.lit(seed), *identity)})
+    repeated = stage(keyed.groupBy(hashed).count().where("count > 1").select(hashed))
+    if not repeated.isEmpty():
+        keyed = tell_apart(keyed, repeated, own).withColumn(hashed, F.coalesce(own, hashed)).drop(own)
     if (numbers or 0) <= MAX_BROADCAST_NUMBERS:
         with_law = keyed.join(F.broadcast(laws), key)
     else:
         with_law = salted_join(keyed, laws, key, hashed)
 
-    counted = with_law.withColumn(count, _quantile(F.col(law), uniform(hashed)))
-    # Copies are made in batches, so that no array grows with the rate.
-    firsts = F.when(F.col(count) > 0, F.sequence(F.lit(0), F.col(count) - 1, F.lit(_COPIES_AT_ONCE)))
-    numbers_in_batch = F.sequence(first, F.least(F.col(first) + _COPIES_AT_ONCE, F.col(count)) - 1)
     copy, order = names
-    copies = counted.withColumn(first, F.explode(firsts)).withColumn(copy, F.explode(numbers_in_batch))
-    return copies.withColumn(order, F.xxhash64(hashed, copy)).drop(key, law, first, count, hashed).orderBy(order)
+    copied = copies(with_law.withColumn(count, _quantile(F.col(law), uniform(hashed))), count, copy)
+    return copied.withColumn(order, F.xxhash64(hashed, copy)).drop(key, law, count, hashed).orderBy(order)
 
 
 def _poisson_law(rate: Column) -> Column:

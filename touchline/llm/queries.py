@@ -25,6 +25,8 @@ URL_RULES = (
     url_filter.Rule("block", "com", "/de/"),
 )
 MIX_TEMPERATURE = 2.0
+# No table says how much of each source is wanted, so the checksum of its name picks one of these priorities.
+MIX_PRIORITIES = (1, 2, 4)
 SHARDS = 16
 # The source is left out, so that every shard has the same mix of sources.
 SHARD_DIMENSIONS = ("n_chars", "lang")
@@ -157,9 +159,11 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel
 
 
 def mixing_rates(docs: DataFrame) -> DataFrame:
-    """The rates for a mix as large as `docs`, where a source's share of bytes follows the square root of its size."""
+    """The rates for a mix as large as `docs`, where a source weighs its priority times the root of its bytes."""
     sizes = mixing.source_sizes(docs, _stored_bytes())
-    return mixing.repetition_rates(sizes, mixing.tempered_weights(sizes, MIX_TEMPERATURE))
+    tier = F.crc32(F.coalesce("source", F.lit("")).cast("binary")) % len(MIX_PRIORITIES)
+    weight = F.col("weight") * F.lit(list(MIX_PRIORITIES))[tier.cast("int")]
+    return mixing.repetition_rates(sizes, mixing.tempered_weights(sizes, MIX_TEMPERATURE).withColumn("weight", weight))
 
 
 def sharded(docs: DataFrame) -> DataFrame:

@@ -10,13 +10,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.columns import unused_name
+from touchline.operators.relational import lookup_join
 from touchline.session import materialize, task_count
 
 MAX_HOT_KEYS = 10_000
-_ROWS_PER_SALT = 100
 IDS_PER_PIECE = 65_536
+_ROWS_PER_SALT = 100
+_COPIES_AT_ONCE = 10_000
 # The aggregates that `running` knows, each with the SQL operator that joins two partial results.
 _COMBINED_BY = {"sum": "+", "bit_xor": "^"}
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -49,6 +52,33 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Column |
     return spread.drop(salts).join(copied.drop(salts), [key, salt], how).drop(salt)
 
 
+def copies(rows: DataFrame, count: str, name: str, spread: bool = False) -> DataFrame:
+    """Each row `count` times, numbered from 0 in `name`.
+
+    They are made in batches, so that no array grows with the count. With `spread`, different tasks make the batches.
+    """
+    first = unused_name(rows, "first")
+    firsts = F.when(F.col(count) > 0, F.sequence(F.lit(0), F.col(count) - 1, F.lit(_COPIES_AT_ONCE)))
+    batches = rows.withColumn(first, F.explode(firsts))
+    batches = batches.repartition(task_count(rows.sparkSession)) if spread else batches
+    numbers = F.sequence(first, F.least(F.col(first) + _COPIES_AT_ONCE, F.col(count)) - 1)
+    return batches.withColumn(name, F.explode(numbers)).drop(first)
+
+
+def tell_apart(rows: DataFrame, repeated: DataFrame, name: str) -> DataFrame:
+    """Add `name`: a different hash for each row whose key is in the one column of `repeated`, and null for the others.
+
+    Equal rows are counted before the shuffle and made again with a number each. So the hashes do not
+    depend on partitioning, and a row that fills the table does not land in one task.
+    """
+    among, others = (lookup_join(rows, repeated, repeated.columns, how) for how in ("semi", "anti"))
+    packed = among.select(F.struct("*").alias("row")).withColumn("digest", F.sha2(F.to_json("row", _EXACT_JSON), 256))
+    counted = packed.groupBy("digest").agg(F.first("row").alias("row"), F.count("*").alias("count"))
+    numbered = copies(counted, "count", "number", spread=True)
+    told = stage(numbered.select("row.*", F.xxhash64("digest", "number").alias(name)))
+    return others.withColumn(name, F.lit(None).cast("long")).union(told)
+
+
 def running(
     rows: DataFrame,
     key: Sequence[str],
