@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,7 +46,11 @@ def test_cuts_are_the_weighted_medians_of_the_widest_dimension(spark, tmp_path):
     sharding.write_shards(sharded, str(tmp_path / "shards"))
     stored = spark.read.parquet(str(tmp_path / "shards")).toArrow()
     assert dict(values(stored, "doc_id", "shard")) == plain_tree(points, 0, 5)
-    assert len(list(tmp_path.glob("shards/*/*.parquet"))) == 5
+    files = [sorted(folder.glob("*.parquet")) for folder in tmp_path.glob("shards/shard=*")]
+    assert len(files) == 5 < sum(map(len, files))
+    for own in files:
+        slots = [slot for file in own for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert slots == list(range(len(slots)))
     assert_gapless(stored.to_pandas())
     assert_clashes_survive(records(stored))
 
@@ -62,6 +67,20 @@ def test_a_huge_group_is_split_and_small_groups_are_not(spark, tmp_path):
     assert_gapless(found)
 
 
+def test_a_far_outlier_does_not_merge_the_other_values(spark):
+    rows = spark.range(400).selectExpr("id AS doc_id", "IF(id = 399, 1e300, id / 7) AS x", "'same' AS text")
+    found = values(sharding.assign_shards(rows, ["x"], F.lit(1), shards=4), "doc_id", "shard")
+    assert found == [(number, number // 100) for number in range(400)]
+
+
+def test_ten_thousand_equal_rows_shard_evenly(spark):
+    rows = spark.range(12_000).selectExpr("greatest(id, 9999) AS doc_id", "'same' AS text", "map('k', 1) AS extra")
+    found = pandas(sharding.assign_shards(rows, ["doc_id"], F.lit(1), shards=8))
+    assert found.groupby("shard").size().tolist() == pytest.approx([1500] * 8, rel=0.01)
+    assert (found.doc_id == 9999).sum() == 10_000 and list(found.columns) == [*rows.columns, "shard", "slot"]
+    assert_gapless(found)
+
+
 @pytest.mark.parametrize("texts", [[], [None], ODD_TEXTS])
 def test_fewer_rows_than_shards(spark, texts):
     docs = documents(spark, texts).withColumn("odd", F.expr("array(double('nan'), double('inf'), NULL)[doc_id % 3]"))

@@ -4,10 +4,11 @@ Each node is cut at the byte-weighted median of its widest dimension, so a shard
 similar metadata and a reader can skip most shards. A node that is to hold an odd number of shards
 is cut at the matching quantile instead.
 
-Numbers are scaled to their range in the whole table, and other values are placed by their hash.
-Nulls and numbers that are not finite come first. Rows that tie in a dimension are ordered by a hash
-of their group and then of their id, so even one value that fills the table is split evenly. Only
-rows that agree in all of these cannot be parted. A null or negative size counts as 0.
+Numbers are ordered by their value as doubles, and other values by their hash. A dimension's width in a node is
+relative to its range in the whole table. Nulls and numbers that are not finite come first. Rows that tie in a
+dimension are ordered by a hash of their group and then of their id, so even one value that fills the table is
+split evenly, and so is one row that is repeated all over it. A null or negative size counts as 0. A very long text
+is only hashed and moved, but it can make its shard too large by its own size.
 """
 
 import math
@@ -19,15 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from touchline.llm.columns import constant_array, let, unused_name
-from touchline.llm.stages import stage
+from touchline.llm.stages import stage, tell_apart
 from touchline.session import task_count
 
 # The tree has one cut per shard and is all that is collected or broadcast.
 MAX_SHARDS = 1 << 20
 
-# A row's order in a dimension is one number: its coordinate, its group's hash, its id's hash.
-_COORDINATE_BITS, _GROUP_BITS, _ID_BITS = 18, 20, 24
-_TIE_BITS = _GROUP_BITS + _ID_BITS
+# Ties are broken by one number, which a double holds exactly: the hash of a row's group, and below it that of its id.
+_GROUP_BITS, _ID_BITS = 26, 26
 _BINS = 4096
 # The share of a shard by which a cut may move to keep a group whole.
 _GROUP_SLACK = 0.01
@@ -36,22 +36,31 @@ _PRIME = 2**61 - 1
 
 @dataclass
 class _Search:
-    """A node's median lies `wanted` bytes into the rows whose order is from `low` to `high`."""
+    """A node's median lies `wanted` bytes into the rows whose value is from `low` to `high`.
 
-    low: int
-    high: int
+    Once the search is `pinned` to one value, those two bound the tie of the rows that have it, counted in
+    whole `unit`s: first of a group each, so that no bin holds part of a group, and then of 1.
+    """
+
+    low: float
+    high: float
     wanted: float
+    pinned: float = math.nan
+    unit: float = 1
 
 
 class _Tree:
-    """Cut `i` parts the shards below `i` from the others: rows go up if their order is above its threshold."""
+    """Cut `i` parts the shards below `i` from the others: rows go up if their value, then their tie, is above its own.
+
+    A point is a row's value in each dimension, followed by its tie.
+    """
 
     def __init__(self, shards: int):
         self.shards, self.depth = shards, (shards - 1).bit_length()
-        self.dimensions, self.thresholds = [0] * shards, [-1] * shards
+        self.dimensions, self.values, self.ties = [0] * shards, [-math.inf] * shards, [0.0] * shards
 
-    def order(self, point: Column, cut: Column) -> Column:
-        """The order of `point` in the dimension of `cut`."""
+    def value(self, point: Column, cut: Column) -> Column:
+        """The value of `point` in the dimension of `cut`."""
         return point[constant_array(self.dimensions, "int")[cut]]
 
     def node(self, point: Column, depth: int) -> Column:
@@ -59,7 +68,8 @@ class _Tree:
 
         def descend(node: Column, _: Column) -> Column:
             cut = _middle(node)
-            above = self.order(point, cut) > constant_array(self.thresholds, "long")[cut]
+            threshold = F.array(*(constant_array(part, "double")[cut] for part in (self.values, self.ties)))
+            above = F.array(self.value(point, cut), F.element_at(point, -1)) > threshold
             return F.when(cut == node[0], node).when(above, F.array(cut, node[1])).otherwise(F.array(node[0], cut))
 
         return F.aggregate(F.array_repeat(F.lit(0), depth), F.array(F.lit(0), F.lit(self.shards)), descend)
@@ -83,21 +93,29 @@ def assign_shards(
     if (shards is None) == (target_bytes is None) or not dimensions:
         raise ValueError("give at least one dimension, and either shards or target_bytes")
     weight = F.greatest(size.cast("long"), F.lit(0))
-    tie = F.shiftleft(_hash_bits(F.col(group), _GROUP_BITS), _ID_BITS) + _hash_bits(F.col(id_column), _ID_BITS)
     values = F.array(*(_as_number(rows, name) for name in dimensions))
-    measured = stage(rows.select(weight.alias("weight"), tie.alias("tie"), values.alias("values")))
+    part, before, count, order, own = (unused_name(rows, stem) for stem in ("part", "before", "count", "order", "own"))
+
+    def measure(table: DataFrame, identity: Column) -> tuple[DataFrame, DataFrame]:
+        tie = F.shiftleft(_hash_bits(F.col(group), _GROUP_BITS), _ID_BITS) + _hash_bits(identity, _ID_BITS)
+        table = table.withColumn(order, tie)
+        return table, stage(table.select(order, weight.alias("weight"), values.alias("values")))
 
+    rows, measured = measure(rows, F.col(id_column))
     extents = _extents(F.col("values"), len(dimensions))
     total, heaviest, ranges = measured.agg(F.sum("weight"), F.max("weight"), extents).first()
     shards = max(math.ceil((total or 0) / target_bytes), 1) if shards is None else shards
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"{shards} shards are not between 1 and {MAX_SHARDS}")
-    points = measured.withColumn("point", _point(F.col("values"), F.col("tie"), ranges))
-    tree = _grow(points, len(dimensions), shards, slack=max(heaviest or 0, _GROUP_SLACK * (total or 0) / shards))
+    slack = max(heaviest or 0, _GROUP_SLACK * (total or 0) / shards)
+    crowded = stage(measured.groupBy(order).agg(F.sum("weight").alias("weight")).where(F.col("weight") > slack))
+    if not crowded.isEmpty():
+        rows, measured = measure(tell_apart(rows, crowded.select(order), own), F.struct(id_column, own))
+    points = measured.withColumn("point", _point(F.col("values"), F.col(order), ranges))
+    tree = _grow(points, [_width(*extent) for extent in ranges], shards, slack)
 
     # Slots are counted in parts of a shard, which know how many rows come before them.
     parts = math.ceil(4 * task_count(rows.sparkSession) / shards)
-    part, before, count, order = (unused_name(rows, stem) for stem in ("part", "before", "count", "order"))
 
     def part_of(point: Column) -> Column:
         return F.array(tree.node(point, tree.depth)[0], F.pmod(F.hash(point), F.lit(parts)))
@@ -109,17 +127,21 @@ def assign_shards(
         (F.sum("count").over(in_shard.orderBy(part)) - F.col("count")).alias(before),
         F.sum("count").over(in_shard).alias(count),
     )
-    placed = rows.withColumn(order, tie).withColumn(part, let(_point(values, F.col(order), ranges), part_of))
+    placed = rows.withColumn(part, let(_point(values, F.col(order), ranges), part_of))
     number = F.col(before) + F.row_number().over(Window.partitionBy(part).orderBy(order))
     # Multiplying by a prime permutes the slots, and moves repeated rows away from each other.
     slot = (number.cast("decimal(18)") * _PRIME % F.col(count)).cast("long")
     numbered = placed.join(F.broadcast(offsets), part, "left").withColumns({"shard": F.col(part)[0], "slot": slot})
-    return numbered.drop(part, before, count, order)
+    return numbered.drop(part, before, count, order, own)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of `assign_shards` to a new folder, as one Parquet file per shard in the order of slots."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write the result of `assign_shards` to a new folder, with a subfolder per shard.
+
+    Tasks write ranges of slots, so a shard can be of any size. Its files, by name, hold its slots in order.
+    """
+    ranges = sharded.repartitionByRange(task_count(sharded.sparkSession), "shard", "slot")
+    ranges.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _middle(node: Column) -> Column:
@@ -133,7 +155,7 @@ def _hash_bits(value: Column, bits: int) -> Column:
 def _as_number(rows: DataFrame, name: str) -> Column:
     value = F.col(name)
     if not isinstance(rows.select(value).schema[0].dataType, NumericType):
-        value = F.when(value.isNotNull(), _hash_bits(value, _COORDINATE_BITS))
+        value = F.when(value.isNotNull(), _hash_bits(value, _GROUP_BITS))
     return F.when(F.abs(value.cast("double")) < math.inf, value.cast("double"))
 
 
@@ -141,52 +163,58 @@ def _extents(values: Column, dimensions: int) -> Column:
     return F.array(*(F.array(F.min(values[i]), F.max(values[i])) for i in range(dimensions)))
 
 
+def _width(low: float | None, high: float | None) -> float:
+    """Half the distance, which cannot overflow."""
+    return (high or 0) / 2 - (low or 0) / 2
+
+
 def _point(values: Column, tie: Column, ranges: Sequence[Sequence[float | None]]) -> Column:
-    """A row's order in each dimension."""
-    orders = []
-    for i, (low, high) in enumerate(ranges):
-        share = (values[i] - F.lit(low)) / (high - low if high != low else 1.0)
-        coordinate = F.coalesce(F.floor(share * (2**_COORDINATE_BITS - 2)) + 1, F.lit(0))
-        orders.append(F.shiftleft(coordinate, _TIE_BITS) + tie)
-    return F.array(*orders)
+    """A row's values, with a null just below the least of its dimension, and its tie."""
+    filled = (F.coalesce(values[i], F.lit(math.nextafter(low or 0, -math.inf))) for i, (low, _) in enumerate(ranges))
+    return F.array(*filled, tie.cast("double"))
 
 
-def _grow(points: DataFrame, dimensions: int, shards: int, slack: float) -> _Tree:
+def _grow(points: DataFrame, whole_widths: Sequence[float], shards: int, slack: float) -> _Tree:
     """Cut all nodes of one depth at a time."""
     tree = _Tree(shards)
     for depth in range(tree.depth):
         nodes = points.select("weight", "point", tree.node(F.col("point"), depth).alias("node"))
         searches = {}
-        spans = nodes.groupBy("node").agg(F.sum("weight"), _extents(F.col("point"), dimensions))
+        spans = nodes.groupBy("node").agg(F.sum("weight"), _extents(F.col("point"), len(whole_widths)))
         for (first, end), weight, extents in spans.collect():
             if (cut := (first + end) // 2) > first and weight:
-                widths = [(high >> _TIE_BITS) - (low >> _TIE_BITS) for low, high in extents]
+                widths = [whole and _width(*extent) / whole for extent, whole in zip(extents, whole_widths)]
                 tree.dimensions[cut] = widths.index(max(widths))
                 searches[cut] = _Search(*extents[tree.dimensions[cut]], weight * (cut - first) / (end - first))
 
-        at_cuts = nodes.select("weight", "point", _middle(F.col("node")).alias("cut"))
-        ordered = at_cuts.select("weight", "cut", tree.order(F.col("point"), F.col("cut")).alias("order"))
+        at_cuts = nodes.withColumns({"cut": _middle(F.col("node")), "tie": F.element_at("point", -1)})
+        ordered = at_cuts.select("weight", "cut", "tie", tree.value(F.col("point"), F.col("cut")).alias("value"))
         while searches:
             bins, searches = _median_bins(ordered, searches, shards), {}
-            for cut, low, high, wanted, weight in bins:
-                if low == high or (low >> _ID_BITS == high >> _ID_BITS and weight <= slack):
-                    tree.thresholds[cut] = high if 2 * wanted >= weight else low - 1
-                else:
+            for cut, low, high, first_tie, last_tie, wanted, weight in bins:
+                groups = first_tie // 2**_ID_BITS, last_tie // 2**_ID_BITS
+                if low < high:
                     searches[cut] = _Search(low, high, wanted)
+                elif groups[0] < groups[1]:
+                    searches[cut] = _Search(*groups, wanted, pinned=low, unit=2**_ID_BITS)
+                elif first_tie == last_tie or weight <= slack:
+                    tree.values[cut], tree.ties[cut] = low, last_tie if 2 * wanted >= weight else first_tie - 1
+                else:
+                    searches[cut] = _Search(first_tie, last_tie, wanted, pinned=low)
     return tree
 
 
 def _median_bins(ordered: DataFrame, searches: dict[int, _Search], shards: int) -> list[tuple]:
-    """Narrow each search to one bin of a histogram: `(cut, low, high, wanted, weight of the bin)`."""
-    per_cut = [searches.get(cut, _Search(0, -1, 0.0)) for cut in range(shards)]
-    low = constant_array([search.low for search in per_cut], "long")[F.col("cut")]
-    high = constant_array([search.high for search in per_cut], "long")[F.col("cut")]
-    wanted = constant_array([search.wanted for search in per_cut], "double")[F.col("cut")]
-
-    bin_number = F.expr(f"if(order BETWEEN low AND high, (order - low) div ((high - low) div {_BINS} + 1), -1)")
-    bins = ordered.withColumns({"low": low, "high": high}).groupBy("cut", bin_number.alias("bin"))
-    bins = bins.agg(F.min("order").alias("low"), F.max("order").alias("high"), F.sum("weight").alias("weight"))
+    """Narrow each search to one bin of a histogram: its cut, ranges of values and ties, `wanted` and weight."""
+    per_cut = [vars(searches.get(cut, _Search(1, 0, 0))) for cut in range(shards)]
+    own = {name: constant_array([search[name] for search in per_cut], "double")[F.col("cut")] for name in per_cut[0]}
+    place = "CASE WHEN isnan(pinned) THEN value WHEN value = pinned THEN floor(tie / unit) END AS at"
+    searched = ordered.withColumns(own).selectExpr("*", place)
+    number = f"""CASE WHEN (at BETWEEN low AND high) IS NOT TRUE THEN -1 WHEN at = high THEN {_BINS + 1}
+        ELSE nvl(floor(try_divide(at / 2 - low / 2, high / 2 - low / 2) * {_BINS}), 0) END AS bin"""
+    ends = [end(name).alias(f"{end.__name__}_{name}") for name in ("value", "tie") for end in (F.min, F.max)]
+    bins = searched.groupBy("cut", F.expr(number)).agg(*ends, F.sum("weight").alias("weight"))
     inside = F.when(F.col("bin") >= 0, F.col("weight")).otherwise(0)
     earlier = F.sum(inside).over(Window.partitionBy("cut").orderBy("bin")) - inside
-    narrowed = bins.select("cut", "low", "high", (wanted - earlier).alias("wanted"), inside.alias("weight"))
+    narrowed = bins.select("cut", *bins.columns[2:6], (own["wanted"] - earlier).alias("wanted"), inside.alias("weight"))
     return narrowed.where("wanted > 0 AND wanted <= weight").collect()
