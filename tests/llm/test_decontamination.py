@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, by_id, documents, prose, with_clashes
 from tests.support import arrow_table, frame, values
@@ -63,7 +64,7 @@ def test_most_positions_are_skipped_and_no_occurrence_is():
     assert len(matcher.unskipped(symbols)) < 2 * len(starts)
 
 
-@pytest.mark.parametrize("chosen", [SearchSettings(), SearchSettings(benchmark_bytes=90)], ids=["whole", "in parts"])
+@pytest.mark.parametrize("chosen", [SearchSettings(), SearchSettings(benchmark_bytes=90)], ids=["whole", "by join"])
 def test_odd_documents_and_items(spark, chosen):
     docs, benchmark = with_clashes(documents(spark, TEXTS), "n_hit"), frame(spark, "item_id bigint, text string", ITEMS)
     rows = by_id(decontamination.find_benchmark_passages(docs, benchmark, chosen))
@@ -74,6 +75,19 @@ def test_odd_documents_and_items(spark, chosen):
     assert_clashes_survive(rows)
 
 
+@pytest.mark.parametrize("slots", [decontamination.MAX_SLOTS, 16], ids=["roomy", "full"])
+def test_a_benchmark_of_any_size_is_searched_in_one_pass(spark, monkeypatch, slots):
+    monkeypatch.setattr(decontamination, "MAX_SLOTS", slots)
+    texts = [f"{prose(-seed, 30)} {prose(seed, 5 + seed % 20)}" for seed in range(1, 61)]
+    items, searched = [(seed, prose(seed, 8 + seed % 30)) for seed in range(20, 200)], spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: searched.add(1) or text)
+    docs = documents(spark, texts).withColumn("text", F.explode(F.array(counted("text"))))
+    benchmark = frame(spark, "item_id bigint, text string", items)
+    found = decontamination.find_benchmark_passages(docs, benchmark, SearchSettings(benchmark_bytes=100))
+    assert searched.value == len(texts)
+    assert [summary(row) for row in by_id(found)] == plain_search(texts, items)
+
+
 def test_an_empty_benchmark_or_corpus(spark):
     docs, benchmark = documents(spark, TEXTS), frame(spark, "item_id bigint, text string", ITEMS)
     assert len(values(decontamination.drop_contaminated(docs.union(docs), benchmark.limit(0)), "doc_id")) == 34

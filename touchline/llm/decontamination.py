@@ -3,13 +3,14 @@
 Words are runs of ASCII letters and digits and of any characters beyond ASCII, with A to Z in lower
 case. The search patterns are all windows of 13 consecutive words of an item; a shorter item is one
 window. A null text has no words, and an item without words matches nothing. Items that share an id
-count as one, and an item without an id hits words but is not listed.
+count as one, and an item without an id hits words but is not listed. A very long text is searched
+whole, in about ten times its bytes of memory.
 """
 
-import math
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,10 @@ from pyspark.sql import functions as F
 from touchline.llm import texts
 from touchline.llm.columns import unpack, unused_name, with_fields
 from touchline.llm.stages import salted_join, stage
+from touchline.operators.relational import lookup_join
 
+# The most slots in the shift table of a large benchmark. A full table skips less, but misses nothing.
+MAX_SLOTS = 1 << 24
 # A batch is searched by many cursors side by side, each over this many words.
 _WORDS_PER_CURSOR = 256
 _FINDINGS = "n_words long, hit_spans array<struct<start: long, end: long>>, item_ids array<string>"
@@ -30,8 +34,8 @@ _FINDINGS = "n_words long, hit_spans array<struct<start: long, end: long>>, item
 class SearchSettings:
     """A document is contaminated if windows of `window_words` cover at least one and `percent` of its words.
 
-    Tasks hold the patterns of about `benchmark_bytes` of item text. A larger benchmark is searched in
-    parts, with the same result.
+    Tasks hold the patterns of about `benchmark_bytes` of item text. Of a larger benchmark they hold only
+    the shift table, and the places where it stops them are joined to the patterns, with the same result.
     """
 
     window_words: int = 13
@@ -50,12 +54,11 @@ def find_benchmark_passages(
     """`docs` with `n_words`, `hit_spans`, `item_ids`, `n_hit` and `contaminated`.
 
     `hit_spans` are the ranges of word positions inside windows, from 0 and without their end; they
-    overlap only if the benchmark was searched in parts. `item_ids` are sorted strings.
+    overlap only if the benchmark was too large for the tasks. `item_ids` are sorted strings.
     """
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text"))
     (size,) = items.selectExpr("coalesce(sum(octet_length(concat_ws('', id, text)) + 16), 1)").first()
-    parts = math.ceil(size / settings.benchmark_bytes)
-    found = _search_in_parts(docs, items, parts, settings, text) if parts > 1 else _search(docs, items, settings, text)
+    found = (_search if size <= settings.benchmark_bytes else _search_by_join)(docs, items, settings, text)
     hit = F.col("n_hit")
     contaminated = (hit > 0) & (100 * hit >= settings.percent * F.col("n_words"))
     return found.withColumn("n_hit", _covered(F.col("hit_spans"))).withColumn("contaminated", contaminated)
@@ -74,20 +77,115 @@ def _search(docs: DataFrame, items: DataFrame, settings: SearchSettings, text: s
     return with_fields(docs, texts.text_function(index.search, _FINDINGS)(text))
 
 
-def _search_in_parts(docs: DataFrame, items: DataFrame, parts: int, settings: SearchSettings, text: str) -> DataFrame:
-    """Search one part of the items after the other, and merge the findings by the digest of the text."""
+def _search_by_join(docs: DataFrame, items: DataFrame, settings: SearchSettings, text: str) -> DataFrame:
+    """Search the texts once, whatever the size of the benchmark, and give the findings back by the text's digest.
+
+    Where the shift table stops and the suffix bucket is not empty, the window goes to a join with the patterns,
+    which compares the words themselves.
+    """
+    schema = "id string, length long, words binary, slots array<long>, bucket long"
+    patterns = stage(items.distinct().mapInArrow(partial(_patterns, settings.window_words), schema))
+    stops = partial(_stops, *_summarise(patterns))
     digest, record = unused_name(docs, "digest"), unused_name(docs, "findings")
     keyed = docs.withColumn(digest, F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)))
-    plain = keyed.select(digest, F.col(text).alias("text"))
-    items = stage(items.distinct())
-    in_part = (items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part) for part in range(parts))
-    found = reduce(DataFrame.union, (stage(_search(plain, some, settings, "text").drop("text")) for some in in_part))
-    merged = F.struct(
-        F.max("n_words").alias("n_words"),
-        *(F.array_sort(F.array_distinct(F.flatten(F.collect_set(n)))).alias(n) for n in ("hit_spans", "item_ids")),
-    )
-    per_text = found.groupBy(digest).agg(merged.alias(record))
-    return unpack(salted_join(keyed, per_text, digest, F.to_json(F.struct("*"))).drop(digest), record)
+    plain = keyed.select(F.col(digest).alias("digest"), F.col(text).alias("text"))
+    stopped = stage(plain.mapInArrow(stops, "digest binary, start long, words binary").distinct())
+
+    buckets = patterns.select("words", "length", "id").distinct()
+    hits = salted_join(stopped.where("words IS NOT NULL"), buckets, "words", "digest")
+    hits = hits.selectExpr("digest", "id", "struct(start, start + length AS end) AS span")
+    ends = stopped.where("words IS NULL").selectExpr("digest", "start AS n_words")
+    findings = """struct(max(n_words) AS n_words, sort_array(collect_set(span)) AS hit_spans,
+        sort_array(collect_set(id)) AS item_ids)"""
+    per_text = hits.unionByName(ends, allowMissingColumns=True).groupBy("digest").agg(F.expr(findings).alias(record))
+    return unpack(lookup_join(keyed, per_text, {digest: "digest"}).drop(digest), record)
+
+
+def _patterns(window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of the items, with the hashes of its blocks, the last one first, and of its bucket."""
+    for batch in batches:
+        for rows in texts.slices(batch["text"]):
+            words = texts.split_words(batch["text"][rows], texts.ASCII_NON_ALPHANUMERIC)
+            symbols = texts.hash_words(words.vocabulary)[words.ids]
+            for length, owners, starts in _windows(words, window_words):
+                offsets = np.arange(length - _block_words(length), -1, -1)
+                slots = _slots(symbols, (starts[:, None] + offsets).ravel(), length, MAX_SLOTS).astype(np.int64)
+                yield pa.record_batch(
+                    {
+                        "id": batch["id"][rows].take(owners),
+                        "length": np.full(len(starts), length),
+                        "words": _spelled(words, starts, length),
+                        "slots": texts.lists(slots, np.full(len(starts), len(offsets))),
+                        "bucket": (texts.hash_runs(symbols, starts, length) % (8 * MAX_SLOTS)).astype(np.int64),
+                    }
+                )
+
+
+def _summarise(patterns: DataFrame) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """The lengths of the patterns, their shift table, and eight bits per slot that tell which buckets hold any."""
+    count, lengths = patterns.agg(F.count("*"), F.collect_set("length")).first()
+    size = min(1 << (16 * count).bit_length(), MAX_SLOTS)
+    shifts = patterns.selectExpr("posexplode(slots)").selectExpr(f"col % {size} AS slot", "pos AS shift", "0 AS bits")
+    marks = patterns.selectExpr(f"bucket div 8 % {size}", "127", "shiftleft(1, int(bucket % 8))")
+    entries = shifts.union(marks).groupBy(F.expr("int(slot)"))
+    slots, *values = entries.agg(F.expr("tinyint(least(min(shift), 127))"), F.expr("smallint(bit_or(bits))")).toArrow()
+    shift, occupied = np.full(size, 127, np.uint8), np.zeros(size, np.uint8)
+    shift[slots.to_numpy()], occupied[slots.to_numpy()] = (column.to_numpy() for column in values)
+    return lengths, shift, occupied
+
+
+def _stops(
+    lengths: list[int], shift: np.ndarray, occupied: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The windows of the texts that may be patterns, and for the end of each text a row without words."""
+    for batch in batches:
+        for rows in texts.slices(batch["text"]):
+            words, digests = texts.split_words(batch["text"][rows], texts.ASCII_NON_ALPHANUMERIC), batch["digest"][rows]
+            symbols, owners = texts.hash_words(words.vocabulary)[words.ids], words.text_numbers()
+            found = [[digests, words.per_text, pa.nulls(len(digests), pa.binary())]]
+            for length in lengths:
+                starts = _unskipped(shift, symbols, length)
+                slot, bit = np.divmod(texts.hash_runs(symbols, starts, length) % (8 * len(occupied)), 8)
+                starts = starts[(occupied[slot] >> bit & 1 == 1) & (owners[starts] == owners[starts + length - 1])]
+                own = owners[starts]
+                found.append([digests.take(own), starts - words.firsts()[own], _spelled(words, starts, length)])
+            yield from (pa.record_batch(columns, ["digest", "start", "words"]) for columns in found)
+
+
+def _spelled(words: texts.Words, starts: np.ndarray, length: int) -> pa.Array:
+    lengths = np.full(len(starts), length)
+    windows = words.vocabulary.cast(pa.binary()).take(words.ids[texts.ranges(starts, lengths)])
+    return pc.binary_join(texts.lists(windows, lengths), b" ")
+
+
+def _windows(words: texts.Words, window_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each length of window that the items have, with the item and the start of all those windows."""
+    lengths = np.minimum(words.per_text, window_words)
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        windows = np.where(lengths == length, words.per_text - length + 1, 0)
+        yield length, np.arange(len(windows)).repeat(windows), texts.ranges(words.firsts(), windows)
+
+
+def _block_words(length: int) -> int:
+    return min(3, (length + 1) // 2)
+
+
+def _slots(symbols: np.ndarray, starts: np.ndarray, length: int, size: int) -> np.ndarray:
+    """Where a shift table of `size`, a power of two, keeps the blocks at `starts` for patterns of `length`."""
+    return texts.hash_runs(symbols, starts, _block_words(length)) + np.uint64(length) & np.uint64(size - 1)
+
+
+def _unskipped(shift: np.ndarray, symbols: np.ndarray, length: int) -> np.ndarray:
+    """The starts of the windows whose last block may end a pattern. The `shift` table jumps over the rest."""
+    windows, last = max(len(symbols) - length + 1, 0), length - _block_words(length)
+    cursors = np.arange(0, windows, _WORDS_PER_CURSOR)
+    ends, stops = np.minimum(cursors + _WORDS_PER_CURSOR, windows), [cursors[:0]]
+    while len(cursors):
+        steps = shift[_slots(symbols, cursors + last, length, len(shift))].astype(int)
+        stops.append(cursors[steps == 0])
+        cursors = cursors + steps.clip(1, last + 1)
+        cursors, ends = cursors[cursors < ends], ends[cursors < ends]
+    return np.concatenate(stops)
 
 
 def _covered(spans: Column) -> Column:
@@ -111,12 +209,10 @@ class BenchmarkIndex:
         self.vocabulary = words.vocabulary
         self.item_ids = items["id"].unique().drop_null().sort()
         item_numbers = pc.index_in(items["id"], self.item_ids).fill_null(-1).to_numpy()
-        lengths = np.minimum(words.per_text, window_words)
-        self.matchers = []
-        for length in np.unique(lengths[lengths > 0]).tolist():
-            windows = np.where(lengths == length, words.per_text - length + 1, 0)
-            patterns = words.ids[texts.ranges(words.firsts(), windows)[:, None] + np.arange(length)]
-            self.matchers.append(WuManber(patterns, np.repeat(item_numbers, windows)))
+        self.matchers = [
+            WuManber(words.ids[starts[:, None] + np.arange(length)], item_numbers[owners])
+            for length, owners, starts in _windows(words, window_words)
+        ]
 
     def search(self, batch: pa.Array) -> pa.StructArray:
         """Per text its number of words, the merged ranges of hit words, and the items that occur."""
@@ -151,7 +247,7 @@ class WuManber:
 
     def __init__(self, rows: np.ndarray, tags: np.ndarray):
         self.length = rows.shape[1]
-        self.block = min(3, (self.length + 1) // 2)
+        self.block = _block_words(self.length)
         patterns, pattern_of_row = np.unique(rows, axis=0, return_inverse=True)
         self.symbols, starts = patterns.ravel(), np.arange(len(patterns)) * self.length
         self.tags = tags[np.argsort(pattern_of_row)]
@@ -159,8 +255,7 @@ class WuManber:
 
         # A window that ends in a given block may move on until that block lines up with its last place in a pattern.
         last = self.length - self.block
-        self.mask = np.uint64((1 << (16 * len(patterns) + 4096).bit_length()) - 1)
-        self.shift = np.full(int(self.mask) + 1, min(last + 1, 255), np.uint8)
+        self.shift = np.full(1 << (16 * len(patterns) + 4096).bit_length(), min(last + 1, 255), np.uint8)
         for offset in range(last + 1):
             self.shift[self._block_hash(self.symbols, starts + offset)] = min(last - offset, 255)
 
@@ -185,19 +280,11 @@ class WuManber:
         return starts, patterns
 
     def unskipped(self, symbols: np.ndarray) -> np.ndarray:
-        """The starts of the windows whose last block may end a pattern. The shift table jumps over the rest."""
-        windows = max(len(symbols) - self.length + 1, 0)
-        cursors = np.arange(0, windows, _WORDS_PER_CURSOR)
-        ends, stops = np.minimum(cursors + _WORDS_PER_CURSOR, windows), [cursors[:0]]
-        while len(cursors):
-            shift = self.shift[self._block_hash(symbols, cursors + self.length - self.block)]
-            stops.append(cursors[shift == 0])
-            cursors = cursors + np.maximum(shift, 1)
-            cursors, ends = cursors[cursors < ends], ends[cursors < ends]
-        return np.concatenate(stops)
+        """The starts of the windows at which the shift table stops."""
+        return _unskipped(self.shift, symbols, self.length)
 
     def _block_hash(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        return texts.hash_runs(symbols, starts, self.block) & self.mask
+        return _slots(symbols, starts, self.length, len(self.shift))
 
     def _bucket_key(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The hash of the suffix block, then that of the rest, which tells apart patterns with a common ending."""
