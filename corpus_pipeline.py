@@ -1,7 +1,8 @@
 """From raw documents to shuffled training shards.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and works on
-all that the stage before it kept. All but the last return the columns of the documents.
+all that the stage before it kept. All but the last return the columns of the documents, extra ones included
+whatever their names. In every stage a very long text counts whole, and an empty table gives an empty one.
 
     python corpus_pipeline.py <input folder> <output folder>
 """
@@ -34,13 +35,19 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents to even out their sources, null being one, and shuffle. Copies keep their id."""
+    """Repeat or leave out documents to meet the weights of their sources, null being one, and shuffle.
+
+    Copies keep their id, and each of several equal rows gets its own draw.
+    """
     added = unused_name(docs, "copy"), unused_name(docs, "shuffle_key")
     return mixing.replicate(docs, queries.mixing_rates(docs), names=added).drop(*added)
 
 
 def split_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add to every row its `shard`, one of 16 of nearly equal bytes, and its `slot` there."""
+    """Add to every row its `shard`, one of 16 of nearly equal bytes, and its `slot` there.
+
+    Columns of those two names are replaced. Equal rows stay together unless they would unbalance a shard.
+    """
     return queries.sharded(docs)
 
 

@@ -32,6 +32,28 @@ def test_backpropagation_gives_the_numerical_gradients(network):
                 assert gradient[place] == pytest.approx((loss() - before) / 1e-7, abs=1e-5)
 
 
+def test_probabilities_are_those_of_a_plain_network_read_byte_by_byte(network):
+    def states(direction: int, text: list[int]) -> list[np.ndarray]:
+        state, seen = np.zeros(3), []
+        for byte in text:
+            given, recalled = network.inputs[direction, :, byte], [state @ own for own in network.recurrent[direction]]
+            update, reset = (1 / (1 + np.exp(-2 * (given[gate] + recalled[gate]))) for gate in (0, 1))
+            seen.append(state := (1 - update) * state + update * np.tanh(given[2] + reset * recalled[2]))
+        return seen
+
+    for number, window in enumerate(WINDOWS.T):
+        text = window[window != PAD].tolist()
+        for at, (ahead, back) in enumerate(zip(states(0, text), states(1, text[::-1])[::-1])):
+            odds = np.exp(network.outputs[0] @ ahead + network.outputs[1] @ back + network.bias)
+            assert network.probabilities(WINDOWS)[:, at, number] == pytest.approx(odds / odds.sum())
+
+
+def test_of_tied_languages_the_first_wins(network):
+    network.outputs[:] = 0
+    found = language_id.LanguageModel(("de", "en"), network, 8).predict(pa.array(["either will do"]))
+    assert found.to_pylist() == [{"lang_pred": "de", "score": 0.5}]
+
+
 def test_padding_changes_nothing_and_both_directions_count(network):
     whole = network.probabilities(WINDOWS)
     assert network.probabilities(WINDOWS[:3, 1:2])[..., 0] == pytest.approx(whole[:, :3, 1])

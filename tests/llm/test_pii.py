@@ -107,3 +107,11 @@ def test_an_account_number_ends_at_the_length_of_its_country(spark):
     }
     rows = by_id(pii.find_personal_data(documents(spark, cases)))
     assert [[found for kind, found, _ in spans_of(row) if kind == "iban"] for row in rows] == list(cases.values())
+
+
+def test_repeated_rows_stay_and_get_the_same_spans(spark):
+    # An address made up for the test.
+    docs = documents(spark, ["Write to nobody@example.test today", None])
+    rows = by_id(pii.find_personal_data(docs.union(docs)))
+    found = [[(span["kind"], span["start"]) for span in row["pii_spans"]] for row in rows]
+    assert found == [[("email", 9)]] * 2 + [[]] * 2

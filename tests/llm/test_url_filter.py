@@ -1,7 +1,9 @@
 """URL rules by hand, and the model on held-out URLs. All URLs are made up for the test."""
 
 import random
+from urllib.parse import urlsplit
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import assert_clashes_survive, by_id, with_clashes
@@ -35,6 +37,26 @@ def test_held_out_hosts_and_paths_are_judged_without_python(spark, model):
     assert "Python" not in plan and "Exchange" not in plan
 
 
+def test_scores_are_those_of_plain_ngrams_and_the_weights_minimise_the_penalised_loss(spark):
+    def ngrams(url: str) -> set[tuple[str, str]]:
+        marked = {"host": f"^{urlsplit(url).netloc}$", "path": f"^{urlsplit(url).path}$"}.items()
+        return {(name, text[i : i + n]) for name, text in marked for n in (3, 4, 5) for i in range(len(text) - n + 1)}
+
+    examples = sorted(labelled_urls(range(90)))
+    labelled = frame(spark, LABELLED, examples)
+    fitted, seen = url_filter.fit(labelled), set().union(*(ngrams(url) for url, _ in examples))
+    hashed = frame(spark, "field string, ngram string", seen).selectExpr("*", "pmod(hash(field, ngram), 65536) bucket")
+    buckets, features = {(row.field, row.ngram): row.bucket for row in hashed.collect()}, np.zeros((90, 65536))
+    for row, (url, _) in zip(features, examples):
+        row[[buckets[ngram] for ngram in ngrams(url)]] = 1
+
+    chances = 1 / (1 + np.exp(-features @ fitted.weights - fitted.intercept))
+    judged = values(url_filter.judge(labelled, fitted), "url", "block_probability")
+    assert [chance for _, chance in judged] == pytest.approx(chances.tolist())
+    errors = chances - [blocked for _, blocked in examples]
+    assert np.abs([errors.mean(), *(errors @ features / 90 + 0.001 * np.array(fitted.weights))]).max() < 1e-5
+
+
 def test_the_longest_fitting_rule_wins(spark, model):
     cases = {
         "http://Blog.EXAMPLE.org/es/A?q=/x#y": ("blog.example.org", "/es/A", "example.org/es/", "block"),

@@ -4,4 +4,6 @@ Each operator takes a DataFrame and the names of the columns it reads. Unless it
 returns every input row and column, repeated rows included, plus its own columns; an input column
 with the name of one of those is replaced. An empty table gives an empty result. Several operators
 read their input more than once, so it must hold the same rows each time.
+
+No text is ever cut. A very long one stays in one row, and costs its task time and memory in proportion to its length.
 """

@@ -16,7 +16,6 @@ from touchline.llm.columns import uniform, with_fields
 from touchline.llm.stages import stage
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1000
 _WINDOWS_AT_ONCE = 512
 
 
@@ -24,7 +23,8 @@ _WINDOWS_AT_ONCE = 512
 class LanguageSettings:
     """The network and its training, which sees at most `max_windows` windows, picked by hash from whole texts.
 
-    The defaults suit a handful of languages; more need more `hidden` units and `steps`.
+    The defaults suit a handful of languages; more need more `hidden` units and `steps`. Fitting fails on more than
+    `max_languages`, which are broadcast and rather suggest a wrong column.
     """
 
     window_bytes: int = 64
@@ -34,6 +34,7 @@ class LanguageSettings:
     batch: int = 64
     learning_rate: float = 0.02
     seed: int = 0
+    max_languages: int = 1000
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class LanguageModel:
     window_bytes: int
 
     def predict(self, batch: pa.Array) -> pa.StructArray:
-        """Per text the likeliest language and its pooled probability; for an empty one `und` and 0."""
+        """Per text the first likeliest language and its pooled probability; for an empty one `und` and 0."""
         data, offsets = texts.utf8(batch)
         pooled = np.zeros((len(batch), 1 + len(self.languages)))
         if self.network:
@@ -70,8 +71,8 @@ def fit(
     labelled = labelled.dropna().withColumn("hash", F.xxhash64(F.lit(settings.seed), "bytes"))
     distinct_windows = F.approx_count_distinct("hash") * F.avg(F.ceil(F.length("bytes") / width))
     sizes = stage(labelled.groupBy("lang").agg(distinct_windows.alias("windows")))
-    if (languages := sizes.count()) > MAX_LANGUAGES:
-        raise ValueError(f"{languages} languages are more than {MAX_LANGUAGES}")
+    if (languages := sizes.count()) > settings.max_languages:
+        raise ValueError(f"{languages} languages are more than max_languages, {settings.max_languages}")
 
     # A window's turn is its expected rank within its language, so the lowest turns are spread evenly over them.
     sized = labelled.join(F.broadcast(sizes), "lang")
