@@ -291,7 +291,8 @@ def test_live_accuracy_overall_per_matchweek_and_for_the_base_rates(spark, tmp_p
     odds = [(1, 1, (0.5, 0.25, 0.25)), (2, 1, (0.4, 0.4, 0.2)), (3, 2, (0, 0.2, 0.8)), (4, None, (0, 0, 1))]
     stored = [forecast(*row) for row in [*odds, (5, 3, (1, 0, 0))]]
     folder = write_inputs(tmp_path, **league.TABLES, historical_matches=history, fixture_predictions=stored)
-    rows = values(evaluation.live_accuracy(spark, folder), "scope", "matchweek", "n", "log_loss", "rps", "brier", "accuracy")
+    found = evaluation.live_accuracy(spark, folder)
+    rows = values(found, "scope", "matchweek", "n", "log_loss", "rps", "brier", "accuracy")
     # The results are a home win, a draw and two away wins. The base rates are a half, a quarter and a quarter.
     assert {row[:2]: row[2:] for row in rows} == {
         ("overall", 0): pytest.approx((4, -log(0.5 * 0.4 * 0.8) / 4, 0.27625 / 4, 1.015 / 4, 0.75)),
@@ -306,7 +307,8 @@ def test_class_weights_even_out_unequal_classes(spark, tmp_path):
     goals = [(0, 0), (1, 0), (2, 0), (0, 1), (3, 1), (2, 2), (0, 0)]
     history = [past(week, week, "A", "B", own) for week, own in enumerate(goals, 1)]
     rows = features.model_training_frame(spark, write_inputs(tmp_path, historical_matches=history))
-    assert values(rows, "next_result", "class_weight") == [("D", 10 / 6)] * 2 + [("L", 10 / 12)] * 4 + [("W", 10 / 12)] * 4
+    weights = values(rows, "next_result", "class_weight")
+    assert weights == [("D", 10 / 6)] * 2 + [("L", 10 / 12)] * 4 + [("W", 10 / 12)] * 4
 
 
 def test_prediction_history_has_the_last_run_of_each_week_of_one_model_version(spark, tmp_path):
@@ -325,7 +327,8 @@ def test_a_source_passes_up_to_its_first_limit_and_warns_up_to_its_second(spark,
     def loaded(name, days, seconds) -> dict:
         return {"league": name, "ingested_at": FRESHNESS_CLOCK - timedelta(days, seconds)}
 
-    ages = {"1 pass": (8, 2, 0), "2 warn": (8, 2, 1), "3 warn": (30, 14, 0), "4 error": (30, 14, 1), "5 pass": (-1, -1, 0)}
+    ages = {"1 pass": (8, 2, 0), "2 warn": (8, 2, 1), "3 warn": (30, 14, 0), "4 error": (30, 14, 1)}
+    ages["5 pass"] = (-1, -1, 0)
     matches = [league.MATCHES[0] | loaded(name, days, seconds) for name, (days, _, seconds) in ages.items()]
     articles = [league.ARTICLES[0] | loaded(name, days, seconds) for name, (_, days, seconds) in ages.items()]
     found = quality.source_freshness(spark, write_inputs(tmp_path, raw_matches=matches, raw_news_articles=articles))

@@ -85,7 +85,7 @@ def parser() -> argparse.ArgumentParser:
     command("load-matches", "merge the match feed into the raw matches", "season").add_argument("--matchday", type=int)
     load_news = command("load-news", "merge the news feed into the raw articles", "season-start")
     load_news.add_argument("--sources", nargs="+", choices=news_feed.KINDS, default=news_feed.KINDS)
-    load_files = command("load-files", "merge a folder of JSON and RSS files into the raw tables", "season season-start")
+    load_files = command("load-files", "merge JSON and RSS files into the raw tables", "season season-start")
     load_files.add_argument("folder", help="the folder that holds bodies/ and manifest/")
     for name, purpose, shared, seasons in (
         ("load-history", "upsert past seasons from the match feed", "", HISTORY_SEASONS),
