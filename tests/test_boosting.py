@@ -1,6 +1,7 @@
 """Distributed boosting against the textbook algorithm."""
 
 from dataclasses import replace
+from unittest.mock import DEFAULT, Mock
 
 import numpy as np
 import pyarrow as pa
@@ -141,15 +142,29 @@ def test_below_the_root_at_most_half_of_the_weight_is_summed(data):
 
 def test_a_stored_fit_is_used_again_until_its_own_rows_or_settings_change(rows, training_set, warehouse, monkeypatch):
     fits = {name: FITS[name] for name in ("stumps", "one season", "no rows")}
-    first, grown = training_set.train(fits, FitStore(warehouse)), []
-    monkeypatch.setattr(boosting, "_grow_side_by_side", lambda _, growths: grown.extend(growths))
+    first, grow = training_set.train(fits, FitStore(warehouse)), Mock(wraps=boosting._grow_side_by_side)
+    monkeypatch.setattr(boosting, "_grow_side_by_side", grow)
     again = TrainingSet(rows.repartition(3), "result", CLASSES, ["id"], FEATURES).train(fits, FitStore(warehouse))
-    assert not grown and all(again[name].to_table() == first[name].to_table() for name in fits)
+    assert not grow.called and all(again[name].to_table() == first[name].to_table() for name in fits)
 
     corrected = rows.selectExpr("* EXCEPT (weak)", "IF(id = 2, weak + 1, weak) AS weak")
-    longer = {"longer": replace(fits["stumps"], settings=replace(COARSE, rounds=7, depth=1))}
-    TrainingSet(corrected, "result", CLASSES, ["id"], FEATURES).train(fits | longer, FitStore(warehouse))
-    assert [growth.settings for growth in grown] == [fits["one season"].settings, longer["longer"].settings]
+    fits["deep"] = FITS["deep"]
+    TrainingSet(corrected, "result", CLASSES, ["id"], FEATURES).train(fits, FitStore(warehouse))
+    assert [each.settings for each in grow.call_args.args[1]] == [fits["one season"].settings, fits["deep"].settings]
+
+
+def test_a_spread_fit_that_was_stopped_goes_on_from_its_stored_rounds(training_set, boosters, warehouse, monkeypatch):
+    def train(name: str, max_rows_in_task: int):
+        return training_set.train({0: FITS[name]}, FitStore(warehouse), max_rows_in_task)[0].splits()
+
+    passes = Mock(wraps=boosting._summed_histograms, side_effect=[DEFAULT] * 7 + [OSError("stopped")] + [DEFAULT] * 4)
+    monkeypatch.setattr(boosting, "_summed_histograms", passes)
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 3)
+    with pytest.raises(OSError, match="stopped"):
+        train("sampled, fewer rounds", 0)
+    assert_same_rows(train("sampled, fewer rounds", 0), boosters["sampled, fewer rounds"].splits())
+    assert passes.call_count == 12
+    assert_same_rows(train("sampled", boosting.MAX_ROWS_IN_TASK), boosters["sampled"].splits())
 
 
 def test_senseless_settings_are_refused():

@@ -11,9 +11,10 @@ share one pass per level: tasks sum their rows, and their sums are added up.
 """
 
 from collections import defaultdict
-from collections.abc import Hashable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -107,43 +108,57 @@ class TrainingSet:
     ) -> dict[Hashable, Booster]:
         """Train all `fits` together, but for those that `store` holds for the same rows and settings.
 
-        A fit with more than `max_rows_in_task` rows stays spread over the executors. One without rows gives
-        every class the same probability.
+        A fit with more than `max_rows_in_task` rows stays spread over the executors. Its finished rounds go to
+        `store` along the way, and a later call goes on from there. A fit without rows gives every class the same
+        probability.
         """
-        digests = {fit: digest(fit, self.classes, *map(self._checksums.get, fit.seasons)) for fit in fits.values()}
-        boosters = store.boosters(digests.values())
-        growths = {fit: self._growth(fit) for fit in digests if digests[fit] not in boosters}
-        sizes = {fit: self.class_counts(fit.seasons).sum() for fit in growths}
-        small = {fit: growth for fit, growth in growths.items() if 0 < sizes[fit] <= max_rows_in_task}
-        large = {fit: growth for fit, growth in growths.items() if sizes[fit] > max_rows_in_task}
-        for grow, own in ((_grow_side_by_side, small), (_grow_in_passes, large)):
-            if own:
-                grow(self._binned(own), list(own.values()))
+        boosters = self._longest_stored(set(fits.values()), store)
+        missing = (fit for fit in fits.values() if fit not in boosters or boosters[fit].rounds < fit.settings.rounds)
+        growths = {fit: self._growth(fit, boosters.get(fit)) for fit in dict.fromkeys(missing)}
 
-        new = {digests[fit]: Booster(fit.features, self.classes, growths[fit].finished_forest()) for fit in growths}
-        store.add_boosters(new)
-        return {name: (boosters | new)[digests[fit]] for name, fit in fits.items()}
+        def save(own: Mapping[Fit, Growth]) -> None:
+            boosters.update({fit: Booster(fit.features, self.classes, own[fit].finished_forest()) for fit in own})
+            store.add_boosters({self._digest(fit): boosters[fit] for fit in sorted(own, key=lambda f: own[f].number)})
 
-    def _growth(self, fit: Fit) -> Growth:
+        sizes = {fit: self.class_counts(fit.seasons).sum() for fit in growths}
+        if small := {fit: growth for fit, growth in growths.items() if 0 < sizes[fit] <= max_rows_in_task}:
+            _grow_side_by_side(self._binned(small), list(small.values()))
+        save({fit: growth for fit, growth in growths.items() if growth.is_finished})
+        if large := {fit: growth for fit, growth in growths.items() if not growth.is_finished}:
+            _grow_in_passes(self._binned(large), list(large.values()), partial(save, large))
+        return {name: boosters[fit].first(fit.settings.rounds) for name, fit in fits.items()}
+
+    def _digest(self, fit: Fit) -> str:
+        """The name of a fit with any number of rounds, since fewer rounds are the beginning of more."""
+        settings = replace(fit.settings, rounds=1)
+        return digest(replace(fit, settings=settings), self.classes, *map(self._checksums.get, fit.seasons))
+
+    def _longest_stored(self, fits: set[Fit], store: FitStore) -> dict[Fit, Booster]:
+        stored = store.boosters(map(self._digest, fits))
+        return {fit: stored[name] for fit in fits if (name := self._digest(fit)) in stored}
+
+    def _growth(self, fit: Fit, begun: Booster | None) -> Growth:
         counts = self.class_counts(fit.seasons)
         balancing = counts.sum() / (len(counts) * np.maximum(counts, 1))
-        return Growth(fit.settings, self.cuts(fit), balancing if fit.balanced else np.ones(len(counts)))
+        growth = Growth(fit.settings, self.cuts(fit), balancing if fit.balanced else np.ones(len(counts)))
+        if not counts.any():
+            growth.begin_round(fit.settings.rounds)
+        elif begun:
+            growth.resume(begun.forest)
+        return growth
 
-    def _binned(self, growths: Mapping[Fit, Growth]) -> DataFrame:
-        """The rows of each fit, which is named by its place in `growths`, with its features as `bins`."""
-        recipes = [
-            (fit.seasons, list(zip(map(self.features.index, fit.features), growth.cuts)), _bin_type(fit.settings.bins))
-            for fit, growth in growths.items()
-        ]
+    def _binned(self, fits: Iterable[Fit]) -> DataFrame:
+        """The rows of each fit, which is named by its place in `fits`, with its features as `bins`."""
+        recipes = [(fit, list(zip(map(self.features.index, fit.features), self.cuts(fit)))) for fit in fits]
 
         def bin_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for fit, (seasons, features, bin_type) in enumerate(recipes):
-                    if own := batch.filter(np.isin(batch["season"], seasons)):
+                for number, (fit, features) in enumerate(recipes):
+                    if own := batch.filter(np.isin(batch["season"], fit.seasons)):
                         values = pc.list_flatten(own["values"]).to_numpy(False).reshape(len(own), -1)
                         bins = np.column_stack([cuts.searchsorted(values[:, at]) for at, cuts in features])
-                        columns = {"fit": np.full(len(own), fit, np.int32), "label": own["label"], "key": own["key"]}
-                        yield pa.record_batch(columns | {"bins": _packed(bins.astype(bin_type))})
+                        columns = {"fit": np.full(len(own), number, np.int32), "label": own["label"], "key": own["key"]}
+                        yield pa.record_batch(columns | {"bins": _packed(bins.astype(_bin_type(fit.settings.bins)))})
 
         return self._rows.mapInArrow(bin_rows, "fit int, label smallint, key long, bins binary")
 
@@ -174,8 +189,8 @@ def _grow_side_by_side(binned: DataFrame, growths: Sequence[Growth]) -> None:
     def grow(own: pa.Table) -> pa.Table:
         growth, batches = growths[own["fit"][0].as_py()], own.sort_by("key").combine_chunks().to_batches(_ROWS_AT_ONCE)
         bins = [_bins_of(rows, growth.settings.bins) for rows in batches]
-        margins = [np.zeros((len(growth.class_weights), len(rows))) for rows in batches]
-        for number in range(growth.settings.rounds):
+        margins = [growth.forest[: growth.number].margins(part) for part in bins]
+        for number in range(growth.number, growth.settings.rounds):
             slopes = [_slopes(growth.level(number), *batch) for batch in zip(batches, margins)]
             while growth.number == number:
                 growth.split(sum(map(growth.level(number).histograms, bins, slopes)))
@@ -185,42 +200,53 @@ def _grow_side_by_side(binned: DataFrame, growths: Sequence[Growth]) -> None:
 
     per_fit = binned.repartitionById(len(growths), "fit").groupBy("fit")
     for trees in per_fit.applyInArrow(grow, f"fit int, {_TREES}").toArrow().to_pylist():
-        for name, part in vars(growths[trees["fit"]].forest).items():
+        growth = growths[trees["fit"]]
+        for name, part in vars(growth.forest).items():
             part.flat = trees[name]
+        growth.begin_round(growth.settings.rounds)
 
 
-def _grow_in_passes(binned: DataFrame, growths: Sequence[Growth]) -> None:
+def _grow_in_passes(binned: DataFrame, growths: Sequence[Growth], save: Callable[[], None]) -> None:
     """Grow one level of every unfinished fit per pass over the binned rows, which carry a margin per class.
 
     The rows are cached over a checkpoint, so a lost executor costs only reading its partitions again.
+    `save` is called after the last pass over each checkpoint.
     """
     zeros = {f"margin_{label}": F.lit(0.0) for label in range(len(growths[0].class_weights))}
-    tasks = task_count(binned.sparkSession)
+    tasks, stored_rounds = task_count(binned.sparkSession), [0] * len(growths)
     state = binned.repartition(tasks, "key").sortWithinPartitions("fit").withColumns(zeros)
-    stored_rounds, sums = [0] * len(growths), exprs("sum(gradient) AS gradient", "sum(curvature) AS curvature")
 
     def next_levels() -> dict[int, Level]:
         return {fit: growth.level(stored_rounds[fit]) for fit, growth in enumerate(growths) if not growth.is_finished}
 
     try:
-        for step in range(max(growth.settings.rounds * growth.settings.depth for growth in growths)):
-            if step % PASSES_PER_CHECKPOINT == 0:
-                updated = checkpoint(state.mapInArrow(partial(_add_margins, next_levels()), state.schema))
-                state.unpersist()
-                state, stored_rounds[:] = updated.persist(), (growth.number for growth in growths)
-            levels = next_levels()
-            partial_sums = partial(_partial_histograms, levels)
-            cells = state.mapInArrow(partial_sums, "fit long, cell long, gradient double, curvature double")
-            if tasks * sum(level.cells for level in levels.values()) > MAX_FETCHED_CELLS:
-                cells = cells.groupBy("fit", "cell").agg(*sums)
-            fits, places, *totals = map(np.asarray, cells.toArrow().columns)
-            for fit, level in levels.items():
-                histograms = [np.bincount(places[fits == fit], total[fits == fit], level.cells) for total in totals]
-                growths[fit].split(np.reshape(histograms, level.shape))
+        while levels := next_levels():
+            updated = checkpoint(state.mapInArrow(partial(_add_margins, levels), state.schema))
+            state.unpersist()
+            state, stored_rounds = updated.persist(), [growth.number for growth in growths]
+            for levels in islice(iter(next_levels, {}), PASSES_PER_CHECKPOINT):
+                for fit, histograms in _summed_histograms(state, levels, tasks).items():
+                    growths[fit].split(histograms)
+            save()
     finally:
         state.unpersist()
 
 
+def _summed_histograms(state: DataFrame, levels: Mapping[int, Level], tasks: int) -> dict[int, np.ndarray]:
+    """One pass: the histograms of all rows for each of the `levels`."""
+    schema = "fit long, cell long, gradient double, curvature double"
+    cells = state.mapInArrow(partial(_partial_histograms, levels), schema)
+    if tasks * sum(level.cells for level in levels.values()) > MAX_FETCHED_CELLS:
+        cells = cells.groupBy("fit", "cell").sum("gradient", "curvature")
+    fits, places, *sums = map(np.asarray, cells.toArrow().columns)
+
+    def of(fit: int, level: Level) -> np.ndarray:
+        own = fits == fit
+        return np.reshape([np.bincount(places[own], each[own], level.cells) for each in sums], level.shape)
+
+    return {fit: of(fit, level) for fit, level in levels.items()}
+
+
 def _with_margins(
     levels: Mapping[int, Level], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray, np.ndarray]]:

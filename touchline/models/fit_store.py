@@ -9,6 +9,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from threading import Lock
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,15 +46,17 @@ class FitStore:
         self._locks: dict[Table, Lock] = {}
 
     def boosters(self, digests: Iterable[str]) -> dict[str, Booster]:
-        """The stored ones among the boosters with these `digests`."""
+        """The booster with the most rounds under each of these `digests` that has any."""
         if self._warehouse is None or not self._warehouse.exists(BOOSTERS):
             return {}
         rows = self._warehouse.read(BOOSTERS).where(F.col("digest").isin(list(digests))).toArrow()
+        rows = rows.take(pc.sort_indices(pc.list_value_length(rows["leaf"])))
         names, models = rows["digest"].to_pylist(), rows.drop_columns("digest")
         return {name: Booster.from_table(models.slice(at, 1)) for at, name in enumerate(names)}
 
     def add_boosters(self, boosters: Mapping[str, Booster]) -> None:
-        """Keep `boosters`, given by digest."""
+        """Keep `boosters`, given by digest, unless they have no rounds."""
+        boosters = {name: booster for name, booster in boosters.items() if booster.rounds}
         if self._warehouse is None or not boosters:
             return
         rows = pa.concat_tables(each.to_table() for each in boosters.values()).append_column("digest", [list(boosters)])

@@ -89,7 +89,8 @@ class Growth:
     """One model in training, at level `depth` of round `number`. Its trees cut between bins until it is finished."""
 
     def __init__(self, settings: BoostingSettings, cuts: Sequence[np.ndarray], class_weights: np.ndarray):
-        self.settings, self.cuts, self.class_weights = settings, cuts, class_weights
+        self.settings, self.class_weights = settings, class_weights
+        self._cut_values = np.stack([np.append(own, [np.inf] * (settings.bins - len(own))) for own in cuts])
         trees, leaves = (settings.rounds, len(class_weights)), 2**settings.depth
         self.forest = Forest(
             feature=np.zeros((*trees, leaves - 1), int),
@@ -101,7 +102,7 @@ class Growth:
         sampled = max(1, int(settings.column_sample * len(cuts)))
         self._columns = np.sort(for_columns.random((*trees, len(cuts))).argsort()[..., :sampled])
         self._multipliers = for_rows.integers(2**64, size=settings.rounds, dtype=np.uint64) | 1
-        self._begin_round(0)
+        self.begin_round(0)
 
     @property
     def is_finished(self) -> bool:
@@ -150,14 +151,21 @@ class Growth:
         else:
             for parity, side in enumerate((left, right)):
                 self.forest.leaf[self.number, :, parity::2] = settings.learning_rate * value(side)
-            self._begin_round(self.number + 1)
+            self.begin_round(self.number + 1)
 
     def finished_forest(self) -> Forest:
-        """The trees, with cuts as feature values instead of bins."""
-        values = [np.pad(cuts, (0, self.settings.bins - len(cuts)), constant_values=np.inf) for cuts in self.cuts]
-        return replace(self.forest, cut=np.stack(values)[self.forest.feature, self.forest.cut])
-
-    def _begin_round(self, number: int) -> None:
+        """The finished rounds, with cuts as feature values instead of bins."""
+        return replace(self.forest, cut=self._cut_values[self.forest.feature, self.forest.cut])[: self.number]
+
+    def resume(self, begun: Forest) -> None:
+        """Go on after the `finished_forest` of an earlier growth with the same rows and settings."""
+        in_bins = replace(begun, cut=(self._cut_values[begun.feature] <= begun.cut[..., None]).sum(axis=-1) - 1)
+        for name, part in vars(in_bins).items():
+            getattr(self.forest, name)[: len(part)] = part
+        self.begin_round(len(begun.leaf))
+
+    def begin_round(self, number: int) -> None:
+        """Count all rounds before `number` as finished."""
         self.number, self.depth = number, 0
         self._parents, self._summed = None, np.zeros((len(self.class_weights), 1), int)
 

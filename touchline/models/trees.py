@@ -63,6 +63,11 @@ class Booster:
     classes: tuple[str, ...]
     forest: Forest
 
+    @property
+    def rounds(self) -> int:
+        """The number of rounds of trees."""
+        return len(self.forest.leaf)
+
     def probabilities(self, columns: np.ndarray) -> np.ndarray:
         """`classes` by rows, for `columns` given as `features` by rows."""
         return softmax(self.forest.margins(columns))
