@@ -1,13 +1,12 @@
 """What the one-call queries share."""
 
-import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 from touchline.plans.views import HistoryViews, LiveViews
 from touchline.session import shared_folder
-from touchline.sources import tables
+from touchline.sources import filesystem, tables
 from touchline.sources.warehouse import Source, Warehouse
 
 # Queries run at fixed times so that their results repeat. The jobs take the clock as an argument.
@@ -16,8 +15,8 @@ FRESHNESS_CLOCK = datetime(2027, 1, 4, 9, tzinfo=UTC)
 
 
 def open_warehouse(spark: SparkSession, source: Source) -> Warehouse:
-    """The tables in `source`, with a new output folder that comes into being on the first write."""
-    return Warehouse(spark, source, f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}")
+    """The tables in `source`, with a scratch folder for output, which goes when the application ends."""
+    return Warehouse(spark, source, filesystem.new_scratch_folder(spark, shared_folder(spark)))
 
 
 def live(spark: SparkSession, source: Source, league: str | None = None) -> LiveViews:
