@@ -26,9 +26,10 @@ FROM_RAW = (SILVER_FIXTURES, SILVER_MATCHES, SILVER_NEWS_ARTICLES, DIM_TEAM, DIM
 BUILT = (*FROM_RAW, ARTICLE_POLARITY, FACT)
 
 
-def store(views: LiveViews, watch: RowWatch, table: Table) -> DataFrame:
+def store(views: LiveViews, table: Table, watch: RowWatch | None = None) -> DataFrame:
     """Replace `table` with the view of the same name, which from then on reads the stored rows."""
-    stored = views.warehouse.replace(table, watch.attach(table.name, getattr(views, table.name)))
+    rows = getattr(views, table.name)
+    stored = views.warehouse.replace(table, watch.attach(table.name, rows) if watch else rows)
     setattr(views, table.name, stored)
     return stored
 
@@ -41,10 +42,10 @@ def build_warehouse(views: LiveViews, clock: datetime, strict: bool = True) -> D
     """
     spark, freshness = views.warehouse.spark, gates.source_freshness(views.raw_matches, views.raw_articles, clock)
     watch, store_freshness = RowWatch(), partial(views.warehouse.replace, SOURCE_FRESHNESS, freshness)
-    freshness, *_ = concurrently(spark, store_freshness, *(partial(store, views, watch, table) for table in FROM_RAW))
+    freshness, *_ = concurrently(spark, store_freshness, *(partial(store, views, table, watch) for table in FROM_RAW))
     views.leagues = freshness.select("league").distinct()
-    store(views, watch, ARTICLE_POLARITY)
-    store(views, watch, FACT)
+    store(views, ARTICLE_POLARITY, watch)
+    store(views, FACT, watch)
 
     def count_and_check() -> tuple[DataFrame, DataFrame]:
         counts = materialize(constraints.row_totals(checks.built_tables(views), watch.broken()))
