@@ -83,7 +83,7 @@ def test_every_round_draws_its_own_rows():
     def next_draw() -> np.ndarray:
         level = growth.level(0)
         growth.split(np.zeros(level.shape))
-        return level.slopes(np.zeros(len(keys), int), keys, np.zeros((3, len(keys))))[1, 0] > 0
+        return level.slopes(np.zeros(len(keys), int), keys, np.zeros((3, len(keys)))).imag[0] > 0
 
     first, second = next_draw(), next_draw()
     assert [first.mean(), second.mean(), (first & second).mean()] == pytest.approx([0.8, 0.8, 0.64], abs=0.015)

@@ -64,25 +64,28 @@ class Level(NamedTuple):
         return math.prod(self.shape[1:])
 
     def slopes(self, labels: np.ndarray, keys: np.ndarray, margins: np.ndarray) -> np.ndarray:
-        """Gradient and curvature by class and row; 0 for a row whose hashed key leaves it out of this round."""
+        """Gradient and curvature by class and row; 0 for a row whose hashed key leaves it out of this round.
+
+        They are the real and the imaginary part of one number, so that one sweep adds up both.
+        """
         sampled = keys.view(np.uint64) * self.multiplier >> 32 < self.row_sample * 2**32
-        weights, p = self.class_weights[labels] * sampled, softmax(margins)
-        return np.stack([p - (np.arange(len(p))[:, None] == labels), 2 * p * (1 - p)]) * weights
+        weights, p, slopes = self.class_weights[labels] * sampled, softmax(margins), np.empty(margins.shape, complex)
+        slopes.real, slopes.imag = (p - (np.arange(len(p))[:, None] == labels)) * weights, 2 * p * (1 - p) * weights
+        return slopes
 
     def histograms(self, bins: np.ndarray, slopes: np.ndarray) -> np.ndarray:
         """The `slopes` of rows with these `bins`, given as features by rows, summed in the level's `shape`."""
         width = self.summed.shape[1] * self.bins
-        sums = np.empty((*self.shape[:3], width))
+        sums = np.zeros((*self.columns.shape, width), complex)
         for label, nodes in enumerate(self.growing.descend(bins, 0, self.depth)):
             first_cell = np.full(2 ** (self.depth + 1), -1)
             first_cell[self.summed[label]] = range(0, width, self.bins)
             first_cell = first_cell.take(nodes)
             rows = np.flatnonzero(first_cell >= 0) if self.depth else slice(None)
-            first_cell, own = first_cell[rows], [slope[rows] for slope in slopes[:, label]]
-            for column, feature in enumerate(self.columns[label]):
-                cell = first_cell + bins[feature][rows]
-                sums[:, label, column] = [np.bincount(cell, slope, width) for slope in own]
-        return sums.reshape(self.shape)
+            first_cell, own = first_cell[rows], slopes[label][rows]
+            for cells, feature in zip(sums[label], self.columns[label]):
+                np.add.at(cells, first_cell + bins[feature][rows], own)
+        return np.reshape([sums.real, sums.imag], self.shape)
 
 
 class Growth:
