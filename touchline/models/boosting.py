@@ -4,10 +4,11 @@ MLlib boosts only two classes and has neither a penalty on leaves nor a least le
 every level of every round is split on the gradients of all earlier rounds, summed over all rows by
 tree node and feature bin.
 
-The rows are binned once, into a table with a row per fit and training row and a byte per feature. Spark then
-shares out the work in one of two ways, which give the same trees. Fits that are small enough for a task run
-side by side, one per task, as is usual for folds and grids. Larger ones stay spread over the executors and
-share one pass per level: tasks sum their rows, and their sums are added up.
+The rows are binned once per fit, to a byte per feature. As in MLlib's linear models they are then kept in blocks,
+because handing a single row to a task's Python costs several times as much as summing it. Spark shares out the
+work in one of two ways, which give the same trees. Fits that are small enough for a task run side by side, one
+per task, as is usual for folds and grids. Larger ones stay spread over the executors and share one pass per
+level: tasks sum their blocks, and their sums are added up.
 """
 
 from collections import defaultdict
@@ -15,6 +16,7 @@ from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Seq
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,6 @@ from touchline.functions.expressions import exprs
 from touchline.models.fit_store import CHECKSUM, UNSTORED, FitStore, digest
 from touchline.models.growth import BoostingSettings, Growth, Level
 from touchline.models.trees import Booster
-from touchline.operators.relational import runs_of_equal_key
 from touchline.session import checkpoint, task_count
 
 # By default a fit with at most this many rows is trained by one task, which then needs about 200 megabytes.
@@ -40,8 +41,9 @@ MAX_FETCHED_CELLS = 500_000
 # Quantiles are read from counts of values rounded up to this many binary digits. Unlike a sample
 # or a sketch, such counts do not depend on partitioning. Rows are binned by their exact values.
 _CUT_DIGITS = 10
-# Arrays of this many rows stay in the processor's cache.
-_ROWS_AT_ONCE = 10_000
+# The arrays of a block with this many rows stay in the processor's cache.
+_BLOCK_ROWS = 10_000
+_BLOCKS = "fit int, labels array<smallint>, keys array<long>, bins binary, margins array<double>"
 _TREES = ", ".join(f"{name} array<double>" for name in ("feature", "cut", "gain", "leaf"))
 
 
@@ -122,10 +124,11 @@ class TrainingSet:
 
         sizes = {fit: self.class_counts(fit.seasons).sum() for fit in growths}
         if small := {fit: growth for fit, growth in growths.items() if 0 < sizes[fit] <= max_rows_in_task}:
-            _grow_side_by_side(self._binned(small), list(small.values()))
+            _grow_side_by_side(self._binned(self._rows, small), list(small.values()))
         save({fit: growth for fit, growth in growths.items() if growth.is_finished})
         if large := {fit: growth for fit, growth in growths.items() if not growth.is_finished}:
-            _grow_in_passes(self._binned(large), list(large.values()), partial(save, large))
+            spread = self._rows.repartition(task_count(self._rows.sparkSession), "key")
+            _grow_in_passes(self._binned(spread, large), list(large.values()), partial(save, large))
         return {name: boosters[fit].first(fit.settings.rounds) for name, fit in fits.items()}
 
     def _digest(self, fit: Fit) -> str:
@@ -147,51 +150,67 @@ class TrainingSet:
             growth.resume(begun.forest)
         return growth
 
-    def _binned(self, fits: Iterable[Fit]) -> DataFrame:
-        """The rows of each fit, which is named by its place in `fits`, with its features as `bins`."""
+    def _binned(self, rows: DataFrame, fits: Iterable[Fit]) -> DataFrame:
+        """The blocks of each fit's `rows`, with margins of 0. A fit is named by its place in `fits`."""
         recipes = [(fit, list(zip(map(self.features.index, fit.features), self.cuts(fit)))) for fit in fits]
+        classes = len(self.classes)
 
         def bin_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for number, (fit, features) in enumerate(recipes):
                     if own := batch.filter(np.isin(batch["season"], fit.seasons)):
                         values = pc.list_flatten(own["values"]).to_numpy(False).reshape(len(own), -1)
-                        bins = np.column_stack([cuts.searchsorted(values[:, at]) for at, cuts in features])
-                        columns = {"fit": np.full(len(own), number, np.int32), "label": own["label"], "key": own["key"]}
-                        yield pa.record_batch(columns | {"bins": _packed(bins.astype(_bin_type(fit.settings.bins)))})
+                        bins = [cuts.searchsorted(values[:, at]) for at, cuts in features]
+                        arrays = np.array(bins, _bin_type(fit.settings.bins)), np.zeros((classes, len(own)))
+                        yield _Block(number, own["label"].to_numpy(), own["key"].to_numpy(), *arrays).as_row()
 
-        return self._rows.mapInArrow(bin_rows, "fit int, label smallint, key long, bins binary")
+        return rows.mapInArrow(bin_rows, _BLOCKS)
 
 
-def _bin_type(bins: int) -> np.dtype:
-    return np.min_scalar_type(bins - 1)
+class _Block(NamedTuple):
+    """Some rows of one fit. `bins` are features by rows, and `margins` classes by rows."""
+
+    fit: int
+    labels: np.ndarray
+    keys: np.ndarray
+    bins: np.ndarray
+    margins: np.ndarray
+
+    def as_row(self) -> pa.RecordBatch:
+        def listed(values: np.ndarray) -> pa.Array:
+            return pa.ListArray.from_arrays([0, values.size], values.ravel())
 
+        fit, bins = pa.array([self.fit], pa.int32()), pa.array([self.bins.tobytes()])
+        return pa.record_batch([fit, listed(self.labels), listed(self.keys), bins, listed(self.margins)], self._fields)
 
-def _packed(bins: np.ndarray) -> pa.Array:
-    """Rows by features as one binary value per row."""
-    return pa.Array.from_buffers(pa.binary(bins[0].nbytes), len(bins), [None, pa.py_buffer(bins)]).cast(pa.binary())
+
+def _bin_type(bins: int) -> np.dtype:
+    return np.min_scalar_type(bins - 1)
 
 
-def _bins_of(rows: pa.RecordBatch, bins: int) -> np.ndarray:
-    """The `bins` of some rows of one fit, as features by rows."""
-    _, offsets, data = rows["bins"].buffers()
-    start, end = np.frombuffer(offsets, np.int32)[[rows["bins"].offset, rows["bins"].offset + len(rows)]]
-    return np.frombuffer(data[start:end], _bin_type(bins)).reshape(len(rows), -1).T.copy()
+def _block_at(blocks: pa.RecordBatch | pa.Table, at: int, bin_count: int) -> _Block:
+    labels, keys, margins = (blocks[name][at].values.to_numpy() for name in ("labels", "keys", "margins"))
+    bins = np.frombuffer(blocks["bins"][at].as_buffer(), _bin_type(bin_count))
+    return _Block(blocks["fit"][at].as_py(), labels, keys, bins.reshape(-1, len(keys)), margins.reshape(-1, len(keys)))
 
 
-def _slopes(level: Level, rows: pa.RecordBatch, margins: np.ndarray) -> np.ndarray:
-    return level.slopes(rows["label"].to_numpy(), rows["key"].to_numpy(), margins)
+def _in_key_order(blocks: Sequence[_Block]) -> list[list[np.ndarray]]:
+    """The labels, keys and bins of `blocks`, cut anew. Sums in this order do not depend on partitioning."""
+    _, *fields, _ = zip(*blocks)
+    labels, keys, bins = (np.concatenate(parts, axis=-1) for parts in fields)
+    pieces = np.array_split(keys.argsort(), len(keys) // _BLOCK_ROWS + 1)
+    return [[whole.take(rows, axis=-1) for rows in pieces] for whole in (labels, keys, bins)]
 
 
 def _grow_side_by_side(binned: DataFrame, growths: Sequence[Growth]) -> None:
-    """Send each fit's rows to a task of its own, which grows all its trees."""
+    """Send each fit's blocks to a task of its own, which grows all its trees."""
 
     def grow(own: pa.Table) -> pa.Table:
-        growth, batches = growths[own["fit"][0].as_py()], own.sort_by("key").combine_chunks().to_batches(_ROWS_AT_ONCE)
-        bins = [_bins_of(rows, growth.settings.bins) for rows in batches]
+        growth = growths[own["fit"][0].as_py()]
+        labels, keys, bins = _in_key_order([_block_at(own, at, growth.settings.bins) for at in range(len(own))])
         margins = [growth.forest[: growth.number].margins(part) for part in bins]
         for number in range(growth.number, growth.settings.rounds):
-            slopes = [_slopes(growth.level(number), *batch) for batch in zip(batches, margins)]
+            slopes = list(map(growth.level(number).slopes, labels, keys, margins))
             while growth.number == number:
                 growth.split(sum(map(growth.level(number).histograms, bins, slopes)))
             margins = [sums + growth.forest[number : number + 1].margins(part) for sums, part in zip(margins, bins)]
@@ -207,14 +226,12 @@ def _grow_side_by_side(binned: DataFrame, growths: Sequence[Growth]) -> None:
 
 
 def _grow_in_passes(binned: DataFrame, growths: Sequence[Growth], save: Callable[[], None]) -> None:
-    """Grow one level of every unfinished fit per pass over the binned rows, which carry a margin per class.
+    """Grow one level of every unfinished fit per pass over the `binned` blocks.
 
-    The rows are cached over a checkpoint, so a lost executor costs only reading its partitions again.
+    They are cached over a checkpoint, so a lost executor costs only reading its partitions again.
     `save` is called after the last pass over each checkpoint.
     """
-    zeros = {f"margin_{label}": F.lit(0.0) for label in range(len(growths[0].class_weights))}
-    tasks, stored_rounds = task_count(binned.sparkSession), [0] * len(growths)
-    state = binned.repartition(tasks, "key").sortWithinPartitions("fit").withColumns(zeros)
+    state, tasks, stored_rounds = binned, task_count(binned.sparkSession), [0] * len(growths)
 
     def next_levels() -> dict[int, Level]:
         return {fit: growth.level(stored_rounds[fit]) for fit, growth in enumerate(growths) if not growth.is_finished}
@@ -247,28 +264,24 @@ def _summed_histograms(state: DataFrame, levels: Mapping[int, Level], tasks: int
     return {fit: of(fit, level) for fit, level in levels.items()}
 
 
-def _with_margins(
-    levels: Mapping[int, Level], batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Runs of rows of one unfinished fit, with their bins and their margins over all finished rounds."""
+def _caught_up(levels: Mapping[int, Level], batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+    """The blocks of the unfinished fits, with margins over all finished rounds."""
     for batch in batches:
-        for (fit,), rows in runs_of_equal_key(batch, ["fit"]):
+        for at, fit in enumerate(batch["fit"].to_pylist()):
             if level := levels.get(fit):
-                bins = _bins_of(rows, level.bins)
-                stored = np.stack([rows[f"margin_{label}"] for label in range(len(level.class_weights))])
-                yield fit, rows, bins, stored + level.finished.margins(bins)
+                block = _block_at(batch, at, level.bins)
+                yield block._replace(margins=block.margins + level.finished.margins(block.bins))
 
 
 def _add_margins(levels: Mapping[int, Level], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, rows, _, margins in _with_margins(levels, batches):
-        yield pa.record_batch([*rows.columns[: -len(margins)], *margins], rows.schema)
+    return (block.as_row() for block in _caught_up(levels, batches))
 
 
 def _partial_histograms(levels: Mapping[int, Level], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's sums for each of the `levels`, without the empty cells."""
     totals = defaultdict(float)
-    for fit, rows, bins, margins in _with_margins(levels, batches):
-        totals[fit] += levels[fit].histograms(bins, _slopes(levels[fit], rows, margins)).reshape(2, -1)
+    for fit, labels, keys, bins, margins in _caught_up(levels, batches):
+        totals[fit] += levels[fit].histograms(bins, levels[fit].slopes(labels, keys, margins)).reshape(2, -1)
     for fit, (gradient, curvature) in totals.items():
         cells = {"fit": np.full(len(gradient), fit), "cell": np.arange(len(gradient))}
         sums = pa.record_batch(cells | {"gradient": gradient, "curvature": curvature})
