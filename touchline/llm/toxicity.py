@@ -44,13 +44,16 @@ _TOKEN, _PREVIOUS = "int(shiftright(shiftleft(pair, 32), 32))", "int(shiftright(
 class ToxicitySettings:
     """How the models are fitted and compared.
 
-    At most `max_labelled` ids of each class are learned from, picked by hash; all their counts are used. Tokens have
-    up to `piece` characters. A class's counts lose `discount` and the shared ones `shared_discount`. `toxic_share` is
-    the share of a toxic text that comes from the toxic counts. A text is toxic if that model leads by `handicap`
-    nats and then by `margin` more per token, and `sharpness` is the log-odds of the score per nat beyond that.
+    At most `max_ordinary` and `max_toxic` labelled ids are learned from, picked by hash; all their counts are used.
+    Ordinary text should be several times as much, or harmless pairs that only the toxic counts know raise false alarms.
+
+    Tokens have up to `piece` characters. A class's counts lose `discount` and the shared ones `shared_discount`.
+    `toxic_share` is the share of a toxic text that comes from the toxic counts. A text is toxic if that model leads by
+    `handicap` nats and then by `margin` more per token, and `sharpness` is the score's log-odds per nat beyond that.
     """
 
-    max_labelled: int = 20_000
+    max_ordinary: int = 24_000
+    max_toxic: int = 3_000
     piece: int = 4
     discount: float = 3.0
     shared_discount: float = 0.75
@@ -93,7 +96,8 @@ def fit(
     marks = labels.select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("toxic"))
     marks = marks.where("id IS NOT NULL AND toxic IN (0, 1)").groupBy("id").agg(F.expr("max(toxic) = 1 AS toxic"))
     order = (F.xxhash64("id", F.lit(settings.seed)), "id")
-    toxic, ordinary = (marks.where(side).orderBy(*order).limit(settings.max_labelled) for side in ("toxic", "!toxic"))
+    bounds = {"toxic": settings.max_toxic, "NOT toxic": settings.max_ordinary}
+    toxic, ordinary = (marks.where(side).orderBy(*order).limit(most) for side, most in bounds.items())
     examples = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     examples = examples.join(F.broadcast(stage(toxic.union(ordinary))), "id").drop("id")
 
