@@ -10,7 +10,7 @@ from tests.llm.corpus import assert_clashes_survive, smallest_reachable, with_cl
 from tests.support import records, values
 from touchline.llm import embedding_dedup, queries
 from touchline.llm.embedding_dedup import EmbeddingSettings
-from touchline.llm.subspaces import Subspaces, unit_vectors
+from touchline.llm.subspaces import Subspaces, cheapest, unit_vectors
 
 
 def table(rows, component=pa.float32()) -> pa.Table:
@@ -51,6 +51,48 @@ def test_links_and_components_are_those_of_all_pairs(spark, dimension, tile_rows
     assert values(found, "vec_id", "n_links", "component_id", "kept") == expected
 
 
+@pytest.mark.parametrize("sides", [(slice(None), slice(None)), (slice(0, None, 2), slice(1, None, 2))])
+def test_the_range_join_finds_each_near_pair_once_and_in_the_cell_of_its_midpoint(sides):
+    space = Subspaces(16, 4, 0.98, depth=5, seed=1)
+    points = space.rotate(clustered(16, 900))[:, 1]
+    left, right = (np.arange(len(points))[side] for side in sides)
+    rows, columns = np.nonzero(space.near(points[left], points[right]))
+    cells = space.cell_between(points[left[rows]], points[right[columns]])
+    expected = {(min(a, b), max(a, b), cell) for a, b, cell in zip(left[rows], right[columns], cells) if a != b}
+    found = [
+        (*sorted((own[row], others[column])), cell)
+        for cell in range(2**5)
+        for own, others, near in space.range_join(points, left, right, cell)
+        for row, column in np.argwhere(near)
+    ]
+    assert sorted(found) == sorted(expected)
+
+
+def test_larger_groups_get_finer_grids_whose_cells_fit_a_tile():
+    sizes = (10**4, 10**6, 10**8)
+    spaces = [cheapest(size, 64, embedding_dedup.BLOCK_SIZES, 0.98, 16_384, 0) for size in sizes]
+    assert 0 == spaces[0].depth < spaces[1].depth < spaces[2].depth
+    assert [space.shuffled_bytes(size, 16_384)[1] for space, size in zip(spaces, sizes)] == [1, 1, 1]
+
+
+def test_whole_vectors_travel_only_for_candidates(spark, monkeypatch):
+    sent = {}
+    for name in ("_screened", "_verified"):
+
+        def counted(members, *rest, name=name, step=getattr(embedding_dedup, name)):
+            sent[name] = members.count()
+            return step(members, *rest)
+
+        monkeypatch.setattr(embedding_dedup, name, counted)
+    random = np.random.default_rng(0)
+    vectors = random.normal(size=(3000, 64))
+    vectors[-50:] = vectors[:50] + random.normal(0, 0.05, (50, 64))
+    rows = spark.createDataFrame(table((at, vector, 1) for at, vector in enumerate(vectors.astype(np.float32))))
+    found = embedding_dedup.near_duplicates(rows, EmbeddingSettings(block_size=16, tile_rows=500)).where("NOT kept")
+    assert values(found, "vec_id", "n_links", "component_id") == [(2950 + at, 1, at) for at in range(50)]
+    assert sent["_screened"] > 4 * 3000 and sent["_verified"] <= 4 * 100
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(10 + at, vector, 1) for at, vector in enumerate(odd)]

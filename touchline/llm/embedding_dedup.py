@@ -5,8 +5,10 @@ Each block of the rotated vectors is range-joined within its share of the square
 belongs to the first block in which it is near, and there to the cell of its midpoint, so it is met
 once. Tasks return link counts and a spanning forest; pairs never leave them.
 
-Equal vectors are joined once and weighted by their number. Large groups are spread over the cells of
-a grid in each block, and a cell that is still too full is cut into tiles.
+Equal vectors are joined once and weighted by their number. Each group gets the block size and the grid
+that cost least at its size, and a cell that is still too full is cut into tiles. Tiles are first screened
+on the coordinates of their one block, and a whole vector goes only to those in which it has a candidate.
+Counting the links within a group of near copies takes work quadratic in its size, spread over its tiles.
 """
 
 import math
@@ -16,9 +18,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from touchline.llm import subspaces
 from touchline.llm.columns import unpack, unused_name, with_fields
 from touchline.llm.components import connected_components, merge_labels
 from touchline.llm.stages import salted_join, stage
@@ -26,30 +29,39 @@ from touchline.llm.subspaces import Subspaces, unit_vectors
 from touchline.llm.texts import lists, records
 from touchline.session import task_count
 
-_ALL_BLOCKS = -1
-_STRIP_ROWS = 256
+BLOCK_SIZES = (4, 8, 12, 16)
+# However long the vectors are, a side of a tile has about this many components at most.
+MAX_TILE_COMPONENTS = 1 << 22
+
+_PLAN = "block_size int, depth int, tile_rows int"
+_TILE = ("cell", "low", "high")
 
 
 @dataclass(frozen=True)
 class EmbeddingSettings:
     """Vectors link from this `cosine` on.
 
-    The other settings change the work but never the result: the coordinates per block, the vectors
-    on each side of a task's tile, and the seed of the rotation.
+    The other settings change the work but never the result: the coordinates per block, by default
+    the cheapest of `BLOCK_SIZES`, the vectors on each side of a task's tile, and the seed of the rotation.
     """
 
     cosine: float = 0.98
-    block_size: int = 8
-    tile_rows: int = 4096
+    block_size: int | None = None
+    tile_rows: int = 16_384
     seed: int = 0
 
     def __post_init__(self):
-        if not -1 <= self.cosine <= 1 or min(self.block_size, self.tile_rows) < 1:
+        if not -1 <= self.cosine <= 1 or min(*self.block_sizes, self.tile_rows) < 1:
             raise ValueError("cosine must be from -1 to 1, and all counts at least 1")
 
-    def subspaces(self, dimension: int, depth: int) -> Subspaces:
+    @property
+    def block_sizes(self) -> tuple[int, ...]:
+        """The block sizes to choose from."""
+        return BLOCK_SIZES if self.block_size is None else (self.block_size,)
+
+    def subspaces(self, dimension: int, block_size: int, depth: int) -> Subspaces:
         """The blocks and grids for vectors of this length."""
-        return Subspaces(dimension, self.block_size, self.cosine, depth, self.seed)
+        return Subspaces(dimension, block_size, self.cosine, depth, self.seed)
 
 
 def near_duplicates(
@@ -77,12 +89,15 @@ def near_duplicates(
 
     members = keyed.select(key, group, vector, F.col(id_column).cast("long")).toDF("key", "group", "vector", "id")
     same_vector = members.dropna(subset="key").groupBy("key", "group", "vector")
-    points = stage(same_vector.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    found = stage(_join(points, settings))
+    distinct = same_vector.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    # The numbers are read from the stored table only, so a retried task cannot change them.
+    points = stage(distinct.withColumn("point", F.monotonically_increasing_id()))
+    placed = _placed(points, settings)
+    found = stage(_verified(stage(_screened(_tiles(placed), settings)), placed, settings))
 
-    links = found.groupBy("key").agg(F.sum("links").alias("links"))
+    links = found.groupBy("point").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("id", "root"))
-    per_point = points.join(links, "key", "left").join(components, "id", "left")
+    per_point = points.join(links, "point", "left").join(components, "id", "left")
     outcome = "struct(copies - 1 + coalesce(links, 0) AS n_links, coalesce(component, id) AS component_id)"
     outcomes = per_point.selectExpr(f"key AS {key}", f"{outcome} AS {result}")
     alone = F.struct(F.lit(0).cast("long").alias("n_links"), F.col(id_column).cast("long").alias("component_id"))
@@ -90,45 +105,44 @@ def near_duplicates(
     return unpack(joined.drop(key), result).withColumn("kept", F.col(id_column).eqNullSafe(F.col("component_id")))
 
 
-def _join(points: DataFrame, settings: EmbeddingSettings) -> DataFrame:
-    """`(key, id, links, root)` for each point and tile in which it has links."""
-
-    def place(vectors: pa.Array, depths: pa.Array) -> pa.Array:
-        return _place(vectors, depths.to_numpy(), settings)
+def _placed(points: DataFrame, settings: EmbeddingSettings) -> DataFrame:
+    """The points with the plan of their group, their `rotated` coordinates and their `cells`."""
 
-    def join_tile(tile: pa.Table) -> pa.Table:
-        return _join_tile(tile, settings)
+    def plan(counts: pa.Array, dimensions: pa.Array) -> pa.Array:
+        plans = [_plan(*group, settings) for group in zip(counts.to_pylist(), dimensions.to_pylist())]
+        block_size, depth, tile_rows = np.array(plans, np.int32).reshape(-1, 3).T
+        return records(block_size=block_size, depth=depth, tile_rows=tile_rows)
 
-    # A grid sends a vector to at least one cell per block, which pays only if tiles alone would send it further.
-    tiles = F.count("*") / settings.tile_rows
-    depth = F.when(tiles > F.max(F.size("vector")) / settings.block_size, F.ceil(1.5 * F.log2(tiles)))
-    depths = points.groupBy("group").agg(F.greatest(depth, F.lit(0)).alias("depth"))
-    placement = F.arrow_udf(place, "rotated array<short>, cells array<struct<block: long, number: long>>")
-    placed = stage(with_fields(salted_join(points, depths, "group", "key"), placement("vector", "depth")))
+    def place(vectors: pa.Array, block_sizes: pa.Array, depths: pa.Array) -> pa.Array:
+        return _place(vectors, block_sizes.to_numpy(), depths.to_numpy(), settings)
 
-    in_cells = placed.select("*", F.inline("cells")).withColumn("cell", F.struct("group", "block", "number"))
-    in_cells = in_cells.drop("cells", "group", "block", "number")
-    crowded = in_cells.groupBy("cell").agg(F.ceil(tiles).alias("parts")).where("parts > 1")
-    in_parts = salted_join(in_cells, stage(crowded), "cell", "key", "left").fillna({"parts": 1})
-    in_tiles = in_parts.selectExpr("*", "pmod(xxhash64(key), parts) part", "explode(sequence(0, parts - 1)) partner")
-    in_tiles = in_tiles.withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
-    tile = ["cell", "low", "high"]
-    by_tile = in_tiles.drop("parts", "partner").repartition(task_count(points.sparkSession), *tile).groupBy(*tile)
-    return by_tile.applyInArrow(join_tile, "key string, id long, links long, root long")
+    sized = points.withColumn("dimension", F.size("vector")).groupBy("group", "dimension")
+    groups = sized.agg(F.count("*").alias("count"), F.min("point").alias("first_point"))
+    plans = stage(with_fields(groups, F.arrow_udf(plan, _PLAN)("count", "dimension")).drop("count"))
+    placement = F.arrow_udf(place, "rotated array<short>, cells array<struct<block: int, number: long>>")
+    planned = salted_join(points.drop("key"), plans, "group", "point").drop("group")
+    return stage(with_fields(planned, placement("vector", "block_size", "depth")))
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.asarray(pc.list_flatten(vectors)).reshape(len(vectors), -1)
+def _plan(count: int, dimension: int, settings: EmbeddingSettings) -> tuple[int, int, int]:
+    """The `_PLAN` of a group. Counts are rounded up to three binary digits, so that groups share plans."""
+    tile_rows = min(settings.tile_rows, math.ceil(MAX_TILE_COMPONENTS / dimension))
+    step = 1 << max(count.bit_length() - 3, 0)
+    rounded = math.ceil(count / step) * step
+    space = subspaces.cheapest(rounded, dimension, settings.block_sizes, settings.cosine, tile_rows, settings.seed)
+    return space.block_size, space.depth, tile_rows
 
 
-def _place(vectors: pa.Array, depths: np.ndarray, settings: EmbeddingSettings) -> pa.StructArray:
+def _place(
+    vectors: pa.Array, block_sizes: np.ndarray, depths: np.ndarray, settings: EmbeddingSettings
+) -> pa.StructArray:
     """The rotated coordinates of each vector, and the cells that it must be sent to."""
-    shapes, shape_of_row = np.unique([pc.list_value_length(vectors), depths], axis=1, return_inverse=True)
+    shapes, shape_of_row = np.unique([pc.list_value_length(vectors), block_sizes, depths], axis=1, return_inverse=True)
     pieces = []
-    for number, (dimension, depth) in enumerate(shapes.T.tolist()):
-        space = settings.subspaces(dimension, depth)
+    for number, shape in enumerate(shapes.T.tolist()):
+        space = settings.subspaces(*shape)
         rotated = space.rotate(_matrix(vectors.filter(shape_of_row == number)))
-        blocks = range(space.blocks) if depth else [_ALL_BLOCKS]
+        blocks = np.arange(space.blocks, dtype=np.int32)
         rows, cells = zip(*(space.cells_around(rotated[:, block]) for block in blocks))
         sent = records(block=np.repeat(blocks, [len(some) for some in rows]), number=np.concatenate(cells))
         rows = np.concatenate(rows)
@@ -137,42 +151,78 @@ def _place(vectors: pa.Array, depths: np.ndarray, settings: EmbeddingSettings) -
     return pa.concat_arrays(pieces).take(np.argsort(np.argsort(shape_of_row, kind="stable")))
 
 
-def _join_tile(tile: pa.Table, settings: EmbeddingSettings) -> pa.Table:
-    about = tile.select(["cell", "low", "high", "depth"]).slice(0, 1).to_pylist()[0]
-    vectors = unit_vectors(_matrix(tile["vector"]))
-    space = settings.subspaces(vectors.shape[1], about["depth"])
-    rotated = _matrix(tile["rotated"]).reshape(len(tile), space.blocks, -1)
-    part, copies, ids = (tile[name].to_numpy() for name in ("part", "copies", "id"))
-    sides = np.flatnonzero(part == about["low"]), np.flatnonzero(part == about["high"])
+def _tiles(placed: DataFrame) -> DataFrame:
+    """Each point's `part` and the `coordinates` of one block, for every tile of its cells."""
+    in_cells = placed.select("*", F.inline("cells")).selectExpr(
+        "struct(first_point, dimension, block_size, depth, block, number) AS cell",
+        "slice(rotated, block * block_size + 1, block_size) AS coordinates",
+        "point",
+        "tile_rows",
+    )
+    crowded = in_cells.groupBy("cell").agg(F.expr("ceil(count(*) / max(tile_rows)) AS parts")).where("parts > 1")
+    in_parts = salted_join(in_cells, stage(crowded), "cell", "point", "left").fillna({"parts": 1})
+    paired = in_parts.selectExpr("*", "pmod(xxhash64(point), parts) part", "explode(sequence(0, parts - 1)) partner")
+    sides = "least(part, partner) AS low", "greatest(part, partner) AS high"
+    return paired.selectExpr("cell", *sides, "part", "point", "coordinates")
+
+
+def _screened(tiles: DataFrame, settings: EmbeddingSettings) -> DataFrame:
+    """The members of `tiles` that have a candidate there."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        has_candidate = np.zeros(len(tile), bool)
+        for left, right, _ in _candidates(tile, _matrix(tile["coordinates"]), settings):
+            has_candidate[left] = has_candidate[right] = True
+        return tile.drop_columns("coordinates").filter(has_candidate)
+
+    return _by_tile(tiles).applyInArrow(screen, tiles.drop("coordinates").schema)
+
+
+def _verified(candidates: DataFrame, placed: DataFrame, settings: EmbeddingSettings) -> DataFrame:
+    """`(point, id, links, root)` for each point and tile in which it has links."""
+
+    def verify(tile: pa.Table) -> pa.Table:
+        return _verify_tile(tile, settings)
+
+    filled = candidates.join(placed.select("point", "id", "copies", "vector", "rotated"), "point")
+    return _by_tile(filled).applyInArrow(verify, "point long, id long, links long, root long")
+
+
+def _verify_tile(tile: pa.Table, settings: EmbeddingSettings) -> pa.Table:
+    space, block = _space_of(tile, settings), tile["cell"][0]["block"].as_py()
+    vectors, rotated = unit_vectors(_matrix(tile["vector"])), np.split(_matrix(tile["rotated"]), space.blocks, axis=1)
+    copies, ids = tile["copies"].to_numpy(), tile["id"].to_numpy()
 
     links, labels = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for block in range(space.blocks) if about["cell"]["block"] == _ALL_BLOCKS else [about["cell"]["block"]]:
-        for left, right, near in _range_join(space, rotated[:, block], *sides, about["low"] == about["high"]):
-            for earlier in range(block):
-                near &= ~space.near(rotated[left, earlier], rotated[right, earlier])
-            rows, columns = np.nonzero(near & (vectors[left] @ vectors[right].T >= settings.cosine))
-            left, right = left[rows], right[columns]
-            here = space.cell_between(rotated[left, block], rotated[right, block]) == about["cell"]["number"]
-            left, right = left[here], right[here]
-            np.add.at(links, left, copies[right])
-            np.add.at(links, right, copies[left])
-            labels = merge_labels(labels, left, right)
-    return pa.table({"key": tile["key"], "id": ids, "links": links, "root": ids[labels]}).filter(links > 0)
-
-
-def _range_join(
-    space: Subspaces, points: np.ndarray, left: np.ndarray, right: np.ndarray, same_side: bool
+    for left, right, near in _candidates(tile, rotated[block], settings):
+        for earlier in rotated[:block]:
+            if near.any():
+                near &= ~space.near(earlier[left], earlier[right])
+        if near.any():
+            linked = near & (vectors[left] @ vectors[right].T >= settings.cosine)
+            links[left] += np.einsum("ij,j->i", linked, copies[right])
+            links[right] += np.einsum("ij,i->j", linked, copies[left])
+            rows, columns = np.nonzero(linked & (labels[left, None] != labels[right]))
+            labels = merge_labels(labels, left[rows], right[columns])
+    return pa.table({"point": tile["point"], "id": ids, "links": links, "root": ids[labels]}).filter(links > 0)
+
+
+def _candidates(
+    tile: pa.Table, coordinates: np.ndarray, settings: EmbeddingSettings
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Sweep along one axis of a block. Each strip gives the rows with a near partner, and which of them are near."""
-    position, reach = points[:, 0].astype(np.int64), math.isqrt(space.budget)
-    left, right = (side[np.argsort(position[side])] for side in (left, right))
-    for first in range(0, len(left), _STRIP_ROWS):
-        strip = left[first : first + _STRIP_ROWS]
-        start, end = np.searchsorted(position[right], [position[strip[0]] - reach, position[strip[-1]] + reach + 1])
-        partners = right[start:end]
-        near = space.near(points[strip], points[partners])
-        if same_side:
-            near &= strip[:, None] < partners
-        rows, columns = near.any(axis=1), near.any(axis=0)
-        if rows.any():
-            yield strip[rows], partners[columns], near[rows][:, columns]
+    """The range join of the two sides of a tile."""
+    left, right = (np.flatnonzero(pc.equal(tile["part"], tile[side])) for side in ("low", "high"))
+    return _space_of(tile, settings).range_join(coordinates, left, right, tile["cell"][0]["number"].as_py())
+
+
+def _space_of(tile: pa.Table, settings: EmbeddingSettings) -> Subspaces:
+    cell = tile["cell"][0].as_py()
+    return settings.subspaces(cell["dimension"], cell["block_size"], cell["depth"])
+
+
+def _by_tile(members: DataFrame) -> GroupedData:
+    return members.repartition(task_count(members.sparkSession), *_TILE).groupBy(*_TILE)
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.asarray(pc.list_flatten(vectors)).reshape(len(vectors), -1)

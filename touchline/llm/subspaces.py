@@ -9,7 +9,9 @@ add. So every task agrees exactly on which pairs are near in which block, and no
 """
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property, lru_cache
 from statistics import NormalDist
 
 import numpy as np
@@ -18,6 +20,10 @@ from touchline.llm.texts import ranges
 
 _SCALE = 2**15 - 1
 _MAX_DEPTH = 40
+_BOX_ROWS = 128
+_SAMPLE_POINTS = 128
+# What a shuffled row takes besides its coordinates.
+_ROW_BYTES = 24
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -49,8 +55,7 @@ class Subspaces:
 
     def rotate(self, vectors: np.ndarray) -> np.ndarray:
         """The rounded coordinates of the rotated unit vectors, on the axes vector, block and coordinate."""
-        random = np.random.default_rng(self.seed)
-        rotation, _ = np.linalg.qr(random.standard_normal((self.blocks * self.block_size, self.dimension)))
+        rotation = _rotation(self.blocks * self.block_size, self.dimension, self.seed)
         rotated = np.rint(unit_vectors(vectors) @ rotation.T * _SCALE)
         return rotated.astype(np.int16).reshape(-1, self.blocks, self.block_size)
 
@@ -59,10 +64,50 @@ class Subspaces:
         left, right = left.astype(np.float64), right.astype(np.float64)
         return 2 * left @ right.T - (right**2).sum(axis=1) >= (left**2).sum(axis=1, keepdims=True) - self.budget
 
+    def range_join(
+        self, points: np.ndarray, left: np.ndarray, right: np.ndarray, cell: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The near pairs of `left` and `right` rows of one block whose midpoint is in `cell`, each once.
+
+        The sides are equal or disjoint. `left` is halved along its widest axis into ever smaller boxes, and each box
+        keeps the rows of `right` within reach. A last box gives the rows with a partner, and which of them are pairs.
+        """
+        boxes, turn = [(left, right)] if len(left) else [], np.full(len(points), len(points))
+        finished = 0
+        while boxes:
+            left, right = boxes.pop()
+            right = right[turn[right] >= finished]
+            own, others = points[left].astype(np.float64), points[right].astype(np.float64)
+            gaps = others - others.clip(own.min(axis=0), own.max(axis=0))
+            right = right[np.einsum("ij,ij->i", gaps, gaps) <= self.budget]
+            if len(left) > _BOX_ROWS and len(right):
+                halves = np.array_split(left[np.argsort(own[:, own.var(axis=0).argmax()])], 2)
+                boxes += [(half, right) for half in halves]
+                continue
+            turn[left], finished = finished + np.arange(len(left)), finished + len(left)
+            near = self.near(points[left], points[right]) & (turn[left, None] < turn[right])
+            left, right, near = _occupied(left, right, near)
+            if near.size:
+                yield _occupied(left, right, near & self._meet_in(cell, points[left], points[right]))
+
+    def shuffled_bytes(self, vectors: int, tile_rows: int) -> tuple[float, int]:
+        """What each of so many evenly spread `vectors` costs to shuffle, and into how many parts a cell is cut.
+
+        Its block goes to every tile around it, and its whole vector to those in which a partner is near by chance.
+        """
+        sample = np.random.default_rng(self.seed).normal(0, self._spread, (_SAMPLE_POINTS, self.block_size))
+        cells = len(self.cells_around(sample.clip(-_SCALE, _SCALE))[0]) / _SAMPLE_POINTS
+        parts = math.ceil(vectors * cells / math.prod(len(walls) + 1 for walls in self._walls) / tile_rows)
+        half = self.block_size / 2
+        log_chance = half * math.log(self.budget / (4 * self._spread**2)) - math.lgamma(half + 1)
+        screened, verified = cells * parts, min(cells * parts, vectors * math.exp(min(log_chance, 0)))
+        per_block = screened * (_ROW_BYTES + 2 * self.block_size) + verified * (_ROW_BYTES + 6 * self.dimension)
+        return self.blocks * per_block, parts
+
     def cell_between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The cell that holds the midpoint of each pair of rows."""
         cells = np.zeros(len(left), np.int64)
-        for axis, walls in enumerate(self._walls()):
+        for axis, walls in enumerate(self._walls):
             doubled = left[:, axis].astype(np.int64) + right[:, axis]
             cells = cells * (len(walls) + 1) + np.searchsorted(walls, doubled, "right")
         return cells
@@ -71,7 +116,7 @@ class Subspaces:
         """The pairs of row number and cell in which the midpoint between that row and a near one can lie."""
         rows, reach = np.arange(len(points)), math.isqrt(self.budget)
         cells, spent = np.zeros((2, len(points)), np.int64)
-        for axis, walls in enumerate(self._walls()):
+        for axis, walls in enumerate(self._walls):
             doubled = 2 * points[rows, axis].astype(np.int64)
             first = np.searchsorted(walls, doubled - reach, "right")
             count = np.searchsorted(walls, doubled + reach, "right") - first + 1
@@ -83,13 +128,59 @@ class Subspaces:
             rows, cells, spent = rows[within], (cells * (len(walls) + 1) + slabs)[within], spent[within]
         return rows, cells
 
+    def _meet_in(self, cell: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which rows of `left` have their midpoint with which rows of `right` in `cell`."""
+        inside = np.ones((len(left), len(right)), bool)
+        for axis, walls in reversed(list(enumerate(self._walls))):
+            cell, slab = divmod(cell, len(walls) + 1)
+            own, others = left[:, axis, None].astype(np.int32), right[:, axis].astype(np.int32)
+            if slab > 0 and own.min() + others.min() < walls[slab - 1]:
+                inside &= others >= walls[slab - 1] - own
+            if slab < len(walls) and own.max() + others.max() >= walls[slab]:
+                inside &= others < walls[slab] - own
+        return inside
+
+    @property
+    def _spread(self) -> float:
+        """The standard deviation of a rotated coordinate."""
+        return _SCALE / math.sqrt(self.blocks * self.block_size)
+
+    @cached_property
     def _walls(self) -> list[np.ndarray]:
-        """Per axis the doubled coordinates that cut it into equally likely slabs, none thinner than the radius."""
-        spread = _SCALE / math.sqrt(self.blocks * self.block_size)
-        finest = max(int(math.log2(spread * math.sqrt(2 * math.pi / self.budget))), 0)
+        """Per axis the doubled coordinates that cut it into equally likely slabs, at least half the radius thick."""
+        finest = max(int(math.log2(2 * self._spread * math.sqrt(2 * math.pi / self.budget))), 0)
         walls = []
         for axis in range(self.block_size):
             slabs = 2 ** min(len(range(axis, min(self.depth, _MAX_DEPTH), self.block_size)), finest)
-            quantiles = [NormalDist(0, 2 * spread).inv_cdf(wall / slabs) for wall in range(1, slabs)]
+            quantiles = [NormalDist(0, 2 * self._spread).inv_cdf(wall / slabs) for wall in range(1, slabs)]
             walls.append(np.clip(quantiles, -2 * _SCALE, 2 * _SCALE).astype(np.int64))
         return walls
+
+
+@lru_cache(maxsize=1024)
+def cheapest(
+    vectors: int, dimension: int, block_sizes: Sequence[int], cosine: float, tile_rows: int, seed: int
+) -> Subspaces:
+    """The block size and grid that shuffle the fewest bytes for so many `vectors`.
+
+    Wider blocks are fewer and are near by chance less often, but reach further over the walls of a grid.
+    """
+    costs = {}
+    for block_size in block_sizes:
+        for depth in range(_MAX_DEPTH + 1):
+            space = Subspaces(dimension, block_size, cosine, depth, seed)
+            costs[space], parts = space.shuffled_bytes(vectors, tile_rows)
+            if parts == 1:
+                break
+    return min(costs, key=costs.get)
+
+
+@lru_cache(maxsize=4)
+def _rotation(coordinates: int, dimension: int, seed: int) -> np.ndarray:
+    return np.linalg.qr(np.random.default_rng(seed).standard_normal((coordinates, dimension)))[0]
+
+
+def _occupied(left: np.ndarray, right: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """`left`, `right` and the matrix of their `pairs`, without the rows and columns that have none."""
+    rows, columns = pairs.any(axis=1), pairs.any(axis=0)
+    return left[rows], right[columns], pairs[rows][:, columns]
