@@ -7,7 +7,9 @@ document picks the `m` with the lowest estimated cost.
 
 Two sets meet in the bucket of a prefix shingle that they share. A bucket is named by its anchor, the
 most typical set with that shingle, so that a group of near copies needs few buckets for all its
-shingles. Buckets are cut into bounded tiles, and pairs are counted and verified inside these tasks.
+shingles. Buckets are cut into bounded tiles, which get only the prefix, size and parity bitmap of each set
+(Sandes, Teodoro and Melo, 2020). Whole sets are fetched for the candidates that these leave, and verified in
+bounded batches. Pairs never leave a task.
 
 Words are runs between ASCII white space, with A to Z in lower case. A text with fewer words than a
 shingle has one shingle of all its words; a null or blank text has none and links with nothing.
@@ -22,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from touchline.llm import texts
@@ -35,8 +37,10 @@ from touchline.session import task_count
 _VERIFY_COST = 0.1
 # A set fills a tile as if it had at least this many shingles, which bounds the pairs in the tile.
 _LEAST_WEIGHT = 1000
+_LEAST_PREFIX_WEIGHT = 160
+_BITMAP_BYTES = 128
 _SHINGLES_AT_ONCE = 4096
-_PROFILE = "id long, size long, digest binary, matches long, rarity double, shared array<long>"
+_PROFILE = "id long, size long, digest binary, matches long, rarity double, shared array<long>, bitmap binary"
 
 
 @dataclass(frozen=True)
@@ -68,22 +72,26 @@ def components(
     """Per row: its id, `n_shingles`, and `component_id`, the smallest id that links lead to.
 
     Each part of a bucket is first joined with itself and the anchor, which connects a large group of
-    near copies in linear work. Different parts are then joined too, except for the pairs that both
-    lie in the bucket's largest component by then.
+    near copies in linear work. Different parts are then joined too, except for the pairs that
+    lie in one component by then.
     """
     profiles = _profiles(docs, settings, id_column, text)
     sets, copies = _distinct_sets(profiles, settings)
     members = _bucket_members(sets, settings)
-    crowded = stage(members.groupBy("bucket").agg(_parts(F.lit(True), settings).alias("parts")).where("parts > 1"))
+    parts = _parts(F.greatest("size", F.lit(_LEAST_WEIGHT)), settings)
+    crowded = stage(members.groupBy("bucket").agg(parts.alias("parts")).where("parts > 1"))
+
+    def spanning_links(tiles: DataFrame) -> DataFrame:
+        return _links(_screened(tiles, sets, settings), sets, settings, spanning=True)
 
     own_parts = "explode(if(number = bucket, sequence(0, parts - 1), array(pmod(xxhash64(number), parts)))) AS part"
     in_parts = salted_join(members, crowded, "bucket", "number", "left").fillna({"parts": 1})
-    alone = in_parts.selectExpr("number", "bucket", own_parts).withColumn("partner", F.col("part"))
-    known = connected_components(_links(alone, sets, settings, spanning=True).union(copies))
+    alone = in_parts.selectExpr("number", "id AS component", "bucket", own_parts).withColumn("partner", F.col("part"))
+    known = connected_components(spanning_links(alone).union(copies))
     if not crowded.isEmpty():
         labelled = salted_join(members, crowded, "bucket", "number").join(known, "id", "left")
         tiles = _tiles_across_components(labelled.withColumn("component", F.coalesce("component", "id")), settings)
-        known = connected_components(_links(tiles, sets, settings, spanning=True).union(known))
+        known = connected_components(spanning_links(tiles).union(known))
     return profiles.join(known, "id", "left").select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
@@ -101,7 +109,7 @@ def similar_pairs(
     """
     sets, copies = _distinct_sets(_profiles(docs, settings, id_column, text), settings)
     tiles = _tiles_across_components(_bucket_members(sets, settings).withColumn("component", F.col("id")), settings)
-    return _links(tiles, sets, settings, spanning=False).distinct(), copies
+    return _links(_screened(tiles, sets, settings), sets, settings, spanning=False).distinct(), copies
 
 
 def drop_near_duplicates(
@@ -205,10 +213,20 @@ def _describe_block(block: pa.Table, totals: np.ndarray, settings: JoinSettings)
             "matches": matches,
             "rarity": np.bincount(owners, 1 / frequency, len(block)) / np.maximum(size, 1),
             "shared": texts.lists(hashes[listed], shared),
+            "bitmap": _parity_bitmaps(hashes[listed], shared),
         }
     )
 
 
+def _parity_bitmaps(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Each shingle flips one bit of its set's bitmap, so two sets differ in at least as many shingles as bits."""
+    filled = sizes > 0
+    bitmaps = np.zeros((filled.sum(), _BITMAP_BYTES), np.uint8)
+    places = np.repeat(np.arange(len(bitmaps)), sizes[filled]), (hashes >> 3) % _BITMAP_BYTES
+    np.bitwise_xor.at(bitmaps, places, (1 << (hashes & 7)).astype(np.uint8))
+    return pa.array(map(bytes, bitmaps), pa.binary()).take(pa.array(np.cumsum(filled) - 1, mask=~filled))
+
+
 def _cheapest_matches(
     frequency: np.ndarray, firsts: np.ndarray, spare: np.ndarray, overlap: np.ndarray, size: np.ndarray, most: int
 ) -> np.ndarray:
@@ -227,7 +245,7 @@ def _cheapest_matches(
 def _distinct_sets(profiles: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
     """Each distinct set that may link, with a number and its shortest prefix, and `(id, representative)` of copies."""
     linkable = profiles.where("digest IS NOT NULL")
-    same_set = linkable.groupBy("digest", "size", "matches", "rarity", "shared")
+    same_set = linkable.groupBy("digest", "size", "matches", "rarity", "shared", "bitmap")
     sets = stage(
         same_set.agg(F.min("id").alias("id"), F.count("*").alias("copies")).selectExpr(
             "*",
@@ -256,9 +274,8 @@ def _bucket_members(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     return stage(in_buckets.select("bucket", "number", "id", "size").distinct())
 
 
-def _parts(counted: Column, settings: JoinSettings) -> Column:
-    """Into how many parts the `counted` sets of a group must be cut."""
-    weight = F.when(counted, F.greatest("size", F.lit(_LEAST_WEIGHT))).otherwise(0)
+def _parts(weight: Column, settings: JoinSettings) -> Column:
+    """Into how many parts a group must be cut, given the shingles that each of its sets brings to a tile."""
     return F.ceil(F.sum(weight) / settings.tile_shingles)
 
 
@@ -268,60 +285,112 @@ def _tiles_across_components(members: DataFrame, settings: JoinSettings) -> Data
     sizes = members.groupBy("bucket", "component").count()
     mains = sizes.groupBy("bucket").agg(F.expr("max(struct(count, component)).component AS main"))
     marked = stage(salted_join(members, mains, "bucket", "number").selectExpr("*", "component = main AS inside"))
-    own, others = _parts(F.col("inside"), settings), _parts(~F.col("inside"), settings)
+    prefix = f"greatest(size * {100 - settings.percent} div 100 + {settings.max_matches}, {_LEAST_PREFIX_WEIGHT})"
+    own, others = (_parts(F.expr(f"if({side}, {prefix}, 0)"), settings) for side in ("inside", "NOT inside"))
     parts = marked.groupBy("bucket").agg(own.alias("own"), others.alias("others"))
     return salted_join(marked, parts.where("others > 0"), "bucket", "number").selectExpr(
         "number",
+        "component",
         "bucket",
         "if(inside, others, 0) + pmod(xxhash64(number), if(inside, own, others)) AS part",
         "explode(sequence(0, others + if(inside, 0, own) - 1)) AS partner",
     )
 
 
+def _by_tile(members: DataFrame) -> GroupedData:
+    """The members of each bucket, grouped by the `low` and the `high` one of their part and its partner."""
+    sided = members.withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
+    tile = ["bucket", "low", "high"]
+    return sided.drop("partner").repartition(task_count(members.sparkSession), *tile).groupBy(*tile)
+
+
+def _screened(tiles: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The sets that have a candidate in `tiles`, in tiles of their own that are small enough for whole sets."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        rows, part, partner = _batches(tile["n_shared"].to_numpy(), *_candidates(tile, settings), settings)
+        members = tile.select(["number", "bucket", "low", "high"]).take(rows)
+        return members.append_column("part", [part]).append_column("partner", [partner])
+
+    longest = f"slice(shared, 1, size(prefix) + {settings.max_matches - 1}) AS prefix"
+    sketches = sets.selectExpr("number", "size", "matches", "bitmap", "bigint(size(shared)) AS n_shared", longest)
+    schema = "number long, bucket long, low long, high long, part long, partner long"
+    batches = _by_tile(tiles.join(sketches, "number")).applyInArrow(screen, schema)
+    return batches.selectExpr("number", "struct(bucket, low, high) AS bucket", "part", "partner")
+
+
+def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of a tile's two parts, and which of their pairs are to be compared."""
+    part = tile["part"].to_numpy()
+    left, right = (np.flatnonzero(part == tile[side][0].as_py()) for side in ("low", "high"))
+    return left, right, (left[:, None] < right) | (part[left, None] != part[right])
+
+
+def _candidates(tile: pa.Table, settings: JoinSettings) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows of different components whose sizes, bitmaps and prefixes allow a link.
+
+    The sets of one side probe, with the prefixes that they chose, the longest prefixes of the other side.
+    """
+    size, shared, matches, component = (tile[name].to_numpy() for name in ("size", "n_shared", "matches", "component"))
+    left, right, possible = _sides(tile)
+    bits = np.unpackbits(np.frombuffer(texts.utf8(tile["bitmap"])[0], np.uint8)).reshape(len(tile), -1)
+    signs = 1 - 2 * bits.astype(np.float32)
+    differing = (bits.shape[1] - signs[left] @ signs[right].T).astype(np.int32) // 2
+    most = (shared[left, None] + shared[right] - np.maximum(differing, abs(shared[left, None] - shared[right]))) // 2
+    possible &= (100 + settings.percent) * most >= settings.percent * (size[left, None] + size[right])
+    possible &= component[left, None] != component[right]
+    rows, columns = possible.any(axis=1), possible.any(axis=0)
+    left, right, possible = left[rows], right[columns], possible[rows][:, columns]
+
+    chosen = shared - settings.least_overlap(size) + matches
+    matched = _overlaps(_heads(tile["prefix"], left, chosen), _heads(tile["prefix"], right))
+    at_left, at_right = np.nonzero(possible & (matched >= matches[left, None]))
+    return left[at_left], right[at_right]
+
+
+def _batches(
+    sizes: np.ndarray, left: np.ndarray, right: np.ndarray, settings: JoinSettings
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row of the pairs with its batch, once for every batch that holds a partner. Connected rows stay close."""
+    labels = merge_labels(np.arange(len(sizes)), left, right)
+    order = np.argsort(labels)
+    weights = np.where(np.bincount(labels)[labels] > 1, np.maximum(sizes, _LEAST_WEIGHT), 0)[order]
+    batch = ((np.cumsum(weights) - weights) // (2 * settings.tile_shingles))[np.argsort(order)]
+    meets = np.zeros((len(sizes), batch.max() + 1), bool)
+    meets[left, batch[right]] = meets[right, batch[left]] = True
+    rows, partner = np.nonzero(meets)
+    return rows, batch[rows], partner
+
+
 def _links(tiles: DataFrame, sets: DataFrame, settings: JoinSettings, spanning: bool) -> DataFrame:
     """The links in all tiles, or, if `spanning`, no more of them than connect the same documents."""
 
-    def join(tile: pa.Table) -> pa.Table:
-        ids, (left, right, jaccard) = tile["id"].to_numpy(), _join_tile(tile, settings)
+    def verify(tile: pa.Table) -> pa.Table:
+        ids, (left, right, jaccard) = tile["id"].to_numpy(), _verify_tile(tile, settings)
         if spanning:
             return pa.table({"left": ids[merge_labels(np.arange(len(ids)), left, right)], "right": ids})
         left, right = np.sort([ids[left], ids[right]], axis=0)
         return pa.table({"left": left, "right": right, "jaccard": jaccard})
 
-    filled = tiles.join(sets.select("number", "id", "size", "matches", "shared"), "number")
-    filled = filled.withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
-    tile = ["bucket", "low", "high"]
-    by_tile = filled.repartition(task_count(sets.sparkSession), *tile).groupBy(*tile)
+    filled = tiles.join(sets.select("number", "id", "size", "shared"), "number")
     schema = "left long, right long" if spanning else "left long, right long, jaccard double"
-    return by_tile.applyInArrow(join, schema).where("left <> right")
+    return _by_tile(filled).applyInArrow(verify, schema).where("left <> right")
 
 
-def _join_tile(tile: pa.Table, settings: JoinSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The linked pairs of rows and their similarity.
+def _verify_tile(tile: pa.Table, settings: JoinSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The linked pairs of rows and their similarity, from all their shingles."""
+    size, (left, right, compared) = tile["size"].to_numpy(), _sides(tile)
+    common = _overlaps(_heads(tile["shared"], left), _heads(tile["shared"], right))
+    either = size[left, None] + size[right] - common
+    linked = np.nonzero(compared & (100 * common >= settings.percent * either))
+    return left[linked[0]], right[linked[1]], common[linked] / either[linked]
 
-    The sets of one side probe, with the prefixes that they chose, the longest prefixes of the other side.
-    Pairs of fitting sizes with enough matches are verified on all their shingles.
-    """
-    part, size, matches = (tile[name].to_numpy() for name in ("part", "size", "matches"))
-    left, right = (np.flatnonzero(part == tile[side][0].as_py()) for side in ("low", "high"))
-    shingles, shared = pc.list_flatten(tile["shared"]).to_numpy(), pc.list_value_length(tile["shared"]).to_numpy()
-    firsts, spare = np.cumsum(shared) - shared, shared - settings.least_overlap(size)
-
-    def heads(rows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return shingles[texts.ranges(firsts[rows], lengths[rows])], lengths[rows]
-
-    matched = _overlaps(heads(left, spare + matches), heads(right, np.minimum(spare + settings.max_matches, shared)))
-    candidates = (matched >= matches[left, None]) & ((left[:, None] < right) | (part[left, None] != part[right]))
-    most = np.minimum(shared[left, None], shared[right])
-    candidates &= 100 * most >= settings.percent * (size[left, None] + size[right] - most)
-    at_left, at_right = np.nonzero(candidates)
-    left, right = left[at_left], right[at_right]
-
-    (rows, at_left), (columns, at_right) = (np.unique(side, return_inverse=True) for side in (left, right))
-    common = _overlaps(heads(rows, shared), heads(columns, shared))[at_left, at_right]
-    either = size[left] + size[right] - common
-    linked = 100 * common >= settings.percent * either
-    return left[linked], right[linked], (common / either)[linked]
+
+def _heads(sets: pa.ChunkedArray, rows: np.ndarray, lengths: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The first `lengths` members, or all, of these `rows` of `sets`, and how many each has."""
+    whole = pc.list_value_length(sets).to_numpy()
+    taken = (whole if lengths is None else lengths)[rows]
+    return pc.list_flatten(sets).to_numpy()[texts.ranges((np.cumsum(whole) - whole)[rows], taken)], taken
 
 
 def _overlaps(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
