@@ -46,6 +46,13 @@ def size(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def stamp(spark: SparkSession, path: str) -> frozenset[tuple[str, int, int]]:
+    """The name, bytes and modification time of the file at `path`, or of each entry of that folder."""
+    system, location = _locate(spark, path)
+    entries = system.listStatus(location)
+    return frozenset((entry.getPath().getName(), entry.getLen(), entry.getModificationTime()) for entry in entries)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make the folder `path` unless it exists."""
     system, location = _locate(spark, path)

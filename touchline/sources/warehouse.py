@@ -14,7 +14,7 @@ So Spark joins them bucket by bucket, and only ever shuffles keys: those that ch
 
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +75,9 @@ class _InputFolder(NamedTuple):
     def size(self, table: Table) -> int:
         return filesystem.size(self.spark, path) if (path := self._find(table)) else 0
 
+    def version(self, table: Table) -> Hashable:
+        return (path := self._find(table)) and filesystem.stamp(self.spark, path)
+
     def read(self, table: Table, missing_ok: bool) -> DataFrame:
         path = self._find(table)
         if path is None and missing_ok:
@@ -116,6 +119,10 @@ class Warehouse:
         writes = self._current_writes(table)
         return sum(filesystem.size(self.spark, write.path) for write in writes) if writes else self.source.size(table)
 
+    def version(self, table: Table) -> Hashable:
+        """A value that changes when `table` is written or its supplied files are edited. No row is read for it."""
+        return self.newest_folder(table) or self.source.version(table)
+
     def read(self, table: Table, missing_ok: bool = False) -> DataFrame:
         """The rows of `table` now; later writes do not change the returned DataFrame."""
         writes = self._current_writes(table)
