@@ -34,7 +34,7 @@ from touchline.session import build_session
 from touchline.sources import news_feed, tables
 from touchline.sources.tables import Table
 from touchline.sources.warehouse import MissingTable, Warehouse
-from touchline.streaming import matches, news, runner, team_weeks
+from touchline.streaming import files, matches, news, runner, team_weeks
 
 # Each streaming job with the table whose rows it follows.
 STREAMS = {
@@ -70,6 +70,8 @@ def parser() -> argparse.ArgumentParser:
         "label-map": {"type": json.loads, "help": 'what the labels of --scorer mean, like {"LABEL_0": "NEGATIVE"}'},
         "league": {"help": "only this league"},
         "matchweek": {"type": int, "help": "only this matchweek"},
+        "every": {"help": 'such as "5 minutes"; by default, stop when all landed files are done'},
+        "tidy": {"action": "store_true", "help": "remove the folders that this run wrote and superseded"},
     }
     root = argparse.ArgumentParser(prog="touchline", description="League analytics on Spark.")
     commands = root.add_subparsers(dest="command", required=True)
@@ -87,6 +89,8 @@ def parser() -> argparse.ArgumentParser:
     load_news.add_argument("--sources", nargs="+", choices=news_feed.KINDS, default=news_feed.KINDS)
     load_files = command("load-files", "merge JSON and RSS files into the raw tables", "season season-start")
     load_files.add_argument("folder", help="the folder that holds bodies/ and manifest/")
+    follow_files = command("follow-files", "merge JSON and RSS files as they land", "season season-start every tidy")
+    follow_files.add_argument("folder", help="the folder that holds bodies/ and manifest/")
     for name, purpose, shared, seasons in (
         ("load-history", "upsert past seasons from the match feed", "", HISTORY_SEASONS),
         ("backfill-history", "add missing past seasons from result files", "clock", HISTORY_SEASONS),
@@ -113,13 +117,11 @@ def parser() -> argparse.ArgumentParser:
     sample.add_argument("folder", help="a folder that does not exist yet")
     sample.add_argument("--size", type=int, default=200)
     sample.add_argument("--seed", type=int, default=0)
-    follow = command("follow", "keep a table current with the files that land in a folder", f"season-start {scorer}")
+    follow = command("follow", "keep a table current with landing Parquet files", f"season-start every tidy {scorer}")
     follow.add_argument("stream", choices=STREAMS)
     follow.add_argument("landing", help="the folder in which Parquet files land")
     follow.add_argument("--scores", help="for team-weeks: a folder in which scores land")
     follow.add_argument("--matches", dest="raw_matches", help="for team-weeks: a folder in which the calendar lands")
-    follow.add_argument("--every", help='such as "5 minutes"; by default, stop when all landed files are done')
-    follow.add_argument("--tidy", action="store_true", help="remove the folders that this run wrote and superseded")
     query = command("query", "run a query with the served settings and store its result", "league matchweek")
     query.add_argument("name", choices=catalog.by_name(), metavar="name")
     query.add_argument("--club", help="only this club")
@@ -139,6 +141,8 @@ def run(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame | None:
             return ingestion.load_news(warehouse, args.season_start, args.sources)
         case "load-files":
             return landing.load_files(warehouse, args.folder, _season(args))
+        case "follow-files":
+            return files.follow_files(warehouse, args.folder, _season(args), args.every).awaitTermination()
         case "reconcile-history":
             return ingestion.reconcile_history(warehouse, args.seasons).where("status <> 'agree'")
         case "load-history":

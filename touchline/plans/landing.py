@@ -41,7 +41,12 @@ def load_files(warehouse: Warehouse, folder: str, season: Season = LIVE_SEASON)
     could not be used is in `FILE_REJECTS`, with its path. A file that is loaded again replaces its earlier rows
     in both, so the way to resume, or to mend a file, is to run again.
     """
-    spark, files = warehouse.spark, materialize(payload_files.read_folder(warehouse.spark, folder))
+    return merge_files(warehouse, payload_files.read_folder(warehouse.spark, folder), season)
+
+
+def merge_files(warehouse: Warehouse, files: DataFrame, season: Season = LIVE_SEASON) -> DataFrame:
+    """`load_files` for any `files` that `payload_files` has read."""
+    spark, files = warehouse.spark, materialize(files)
     listed, payload = files.where("is_listed"), list(LOAD_LOG.key)
     matches, articles = concurrently(
         spark,

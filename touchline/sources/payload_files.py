@@ -11,7 +11,7 @@ Bodies are read whole and go to the same parsers as those that land in a table.
 keep the leading records of a file that was cut off, and would accept text after its end.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import publication_time
@@ -21,6 +21,9 @@ from touchline.sources import filesystem
 MANIFEST = """file string, feed string, payload_id bigint, league string, season bigint, matchday bigint,
     fetched_at string, run_at string, kind string, team_query string, request_url string"""
 
+# Up to this many files are picked by name while their folder is listed. For more, all files are read and joined.
+MAX_NAMED_FILES = 20_000
+
 _IS_COMPLETE = """payload_id IS NOT NULL AND league IS NOT NULL AND CASE feed
     WHEN 'match' THEN season IS NOT NULL AND fetched_at IS NOT NULL
     WHEN 'news' THEN run_at IS NOT NULL AND kind IS NOT NULL ELSE false END"""
@@ -44,14 +47,39 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     A file is listed if its manifest line says all that its feed needs. The body of an empty or missing file is null.
     """
-    bodies, manifest = (filesystem.qualified(spark, f"{folder}/{name}") for name in ("bodies", "manifest"))
-    files = spark.read.text(bodies, wholetext=True, recursiveFileLookup=True)
-    steps = "split(url_decode(replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B')), '/')"
-    below = f"array_join(slice({steps}, {filesystem.depth(spark, bodies) + 2}, 1000), '/') AS file"
-    listed = spark.read.schema(MANIFEST).json(manifest, recursiveFileLookup=True).where("file IS NOT NULL").distinct()
+    manifest = filesystem.qualified(spark, f"{folder}/manifest")
+    lines = spark.read.schema(MANIFEST).json(manifest, recursiveFileLookup=True)
+    return _with_bodies(lines, folder, F.lit(True), "full")
+
+
+def follow_manifest(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of the manifest files as they land."""
+    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(MANIFEST).options(**limits).json(f"{folder}/manifest", recursiveFileLookup=True)
+
+
+def read_listed(lines: DataFrame, folder: str) -> DataFrame:
+    """`read_folder` for some `lines` of the manifest, which are read twice. Files of other names are not opened."""
+    names = lines.select(F.substring_index("file", "/", -1)).dropna().distinct().take(MAX_NAMED_FILES + 1)
+    is_named = F.expr(_decoded("_metadata.file_name")).isin([name for (name,) in names])
+    return _with_bodies(lines, folder, is_named if len(names) <= MAX_NAMED_FILES else F.lit(True), "left")
+
+
+def _decoded(path: str) -> str:
+    """SQL for a percent-encoded `path` in plain text. A plus sign stays one."""
+    return f"url_decode(replace({path}, '+', '%2B'))"
+
+
+def _with_bodies(lines: DataFrame, folder: str, is_wanted: Column, how: str) -> DataFrame:
+    spark = lines.sparkSession
+    bodies = filesystem.qualified(spark, f"{folder}/bodies")
+    files = spark.read.text(bodies, wholetext=True, recursiveFileLookup=True).where(is_wanted)
+    path = _decoded("parse_url(_metadata.file_path, 'PATH')")
+    below = f"array_join(slice(split({path}, '/'), {filesystem.depth(spark, bodies) + 2}, 1000), '/') AS file"
+    listed = lines.where("file IS NOT NULL").distinct()
     listed = listed.withColumns({name: publication_time(name) for name in ("fetched_at", "run_at")})
 
     # Payloads compress so well that adaptive execution would give minutes of parsing to one task.
     sides = (side.repartition(task_count(spark), "file") for side in (listed, files.selectExpr(below, "value AS body")))
-    landed = DataFrame.join(*sides, "file", "full").selectExpr("*", f"{_IS_COMPLETE} AS is_listed")
+    landed = DataFrame.join(*sides, "file", how).selectExpr("*", f"{_IS_COMPLETE} AS is_listed")
     return landed.withColumn("file_path", F.concat(F.lit(f"{bodies}/"), "file")).drop("file")
