@@ -144,6 +144,22 @@ class Warehouse:
         rows = self.read(table, missing_ok=True)
         return bloom.semi_join(rows, keys) if self.exists(table) else rows
 
+    def unmatched(self, table: Table, other: Table) -> DataFrame:
+        """The rows of `table` whose key is no key of `other`. Both must have been written.
+
+        Their writes meet one by one, as a union of them would be shuffled. With equally many buckets, nothing is.
+        """
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            rows = rows.withColumn("_held", F.lit(False))
+            for write in self._current_writes(other):
+                keys = self._rows_of(other, write).groupBy(*other.key).agg(F.expr("any(_removed IS NOT TRUE)"))
+                rows = rows.join(keys.toDF(*table.key, "_holds"), list(table.key), "left")
+                rows = rows.withColumn("_held", F.coalesce("_holds", "_held")).drop("_holds")
+            return rows.where("NOT _held")
+
+        return self._newest(table, self._current_writes(table), narrow)
+
     def newest_folder(self, table: Table) -> str | None:
         """The folder of the last finished write of `table`, if it has been written."""
         return max((write.path for write in self._current_writes(table)), default=None)
