@@ -6,6 +6,10 @@ A query takes its terms rarest first. Once all remaining terms together cannot l
 best partial score, no more accumulators are made; those that can still get there are updated exactly, by
 lookups in the long lists of the common terms. The best of all shards are merged in two steps.
 
+A shard's own k-th score is far below that of a large corpus. So about the square root of the shards go first, as
+a pilot, and a query's k-th score there is the floor from which it starts in all others. No document below it can be
+in the result, and a query yields about k times the root of the shards in rows, instead of k in every shard.
+
 Terms are the runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case. Scores are
 whole numbers, so they do not depend on the order of summation. A text longer than a shard is a shard by itself,
 and needs about ten times its bytes of memory.
@@ -22,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm import texts
@@ -86,9 +90,10 @@ def search(
     Each distinct term of a query counts once. Rows of equal id are one query, and one without id or terms has no rows.
     """
     asked = queries.select(F.col(id_column).alias("query"), F.col(text).alias("text")).dropna()
-    blocks, tasks = max(math.ceil(asked.count() / QUERIES_PER_BLOCK), 1), task_count(index.sparkSession)
+    blocks, tasks = math.ceil(asked.count() / QUERIES_PER_BLOCK), task_count(index.sparkSession)
     terms = F.array_append(texts.text_function(_terms, "array<binary>")("text"), F.lit(b""))
-    wanted = asked.select("query", F.pmod(F.xxhash64("query"), blocks).alias("block"), F.explode(terms).alias("term"))
+    block = _dealt("query", blocks).alias("block")
+    wanted = asked.select("query", block, F.explode(terms).alias("term"))
     wanted = stage(wanted.groupBy("term", "block").agg(F.collect_set("query").alias("queries")))
 
     found = stage(lookup_join(index, wanted.select("term").distinct(), ["term"], "inner"))
@@ -96,22 +101,31 @@ def search(
     shards, documents, length = rosters.agg(F.count("*"), F.sum("n"), F.sum("terms")).fillna(0).first()
     weights = found.groupBy("term").agg(F.expr("sum(size(documents)) AS df"))
     weights = weights.selectExpr("*", f"floor(1000 * ln({2 * documents + 2}D / (2 * df + 1))) AS weight")
-    work = lookup_join(found, stage(wanted.join(weights, "term")), ["term"], "inner")
-
+    weighted = stage(wanted.join(weights, "term"))
     schema = f"query {asked.schema['query'].dataType.simpleString()}, shard long, doc_id long, score long"
-    best = work.repartition(tasks, "shard", "block").groupBy("shard", "block")
-    best = best.applyInArrow(lambda rows: _search_shard(rows, documents, length, settings), schema)
-    merges = max(math.ceil(shards / SHARDS_PER_MERGE), 1)
-    for key in (f"query, pmod(xxhash64(shard), {merges})", "query"):
-        rank = F.expr(f"row_number() OVER (PARTITION BY {key} ORDER BY score DESC, doc_id)")
-        best = best.withColumn("rank", rank).where(F.col("rank") <= settings.top)
+
+    def wave(postings: DataFrame, asked_terms: DataFrame) -> DataFrame:
+        work = lookup_join(postings, asked_terms, ["term"], "inner").repartition(tasks, "shard", "block")
+        meetings = work.groupBy("shard", "block")
+        hits = meetings.applyInArrow(lambda rows: _search_shard(rows, documents, length, settings), schema)
+        return _best(hits, settings.top, "query", _dealt("shard", math.ceil(shards / SHARDS_PER_MERGE)))
+
+    is_pilot = _dealt("shard", math.isqrt(shards)) == 0
+    pilot = stage(_best(wave(found.where(is_pilot), weighted), settings.top, "query"))
+    floors = pilot.where(F.col("rank") == settings.top).groupBy(F.lit(b"").alias("term"), block)
+    floors = floors.agg(F.expr("map_from_entries(collect_list(struct(query, score))) AS floors"))
+    others = wave(found.where(~is_pilot), stage(weighted.join(floors, ["term", "block"], "left")))
+    best = _best(pilot.unionByName(others), settings.top, "query")
     return best.select(F.col("query").alias(id_column), "rank", "doc_id", "score")
 
 
-def accumulate(lists: Sequence[Postings], top: int) -> tuple[np.ndarray, np.ndarray]:
-    """Documents with their exact scores for the terms in `lists`, among them the `top` best and all that tie."""
+def accumulate(lists: Sequence[Postings], top: int, floor: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Documents with their exact scores for the terms in `lists`, among them the `top` best and all that tie.
+
+    Those that score less than `floor` are left out.
+    """
     documents, scores = np.empty(0, np.int32), np.empty(0, np.int64)
-    remaining, threshold = sum(postings.bound for postings in lists), 0
+    remaining, threshold = sum(postings.bound for postings in lists), floor
     for postings in lists:
         if remaining >= threshold:
             documents, scores = np.append(documents, postings.documents), np.append(scores, postings.impacts)
@@ -121,12 +135,23 @@ def accumulate(lists: Sequence[Postings], top: int) -> tuple[np.ndarray, np.ndar
         else:
             survives = scores + remaining >= threshold
             documents, scores = documents[survives], scores[survives]
+            if not len(documents):
+                break
             at = postings.documents.searchsorted(documents).clip(max=len(postings.documents) - 1)
             scores += postings.impacts[at] * (postings.documents[at] == documents)
         remaining -= postings.bound
         if len(scores) >= top:
-            threshold = np.partition(scores, -top)[-top]
-    return documents, scores
+            threshold = max(np.partition(scores, -top)[-top], floor)
+    return documents[scores >= floor], scores[scores >= floor]
+
+
+def _dealt(name: str, groups: int) -> Column:
+    return F.pmod(F.xxhash64(name), max(groups, 1))
+
+
+def _best(hits: DataFrame, top: int, *key: Column | str) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("score"), "doc_id"))
+    return hits.withColumn("rank", rank).where(F.col("rank") <= top)
 
 
 def _terms(batch: pa.Array) -> pa.ListArray:
@@ -157,7 +182,7 @@ def _invert_shards(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def _search_shard(rows: pa.Table, corpus_documents: int, corpus_length: int, settings: SearchSettings) -> pa.Table:
-    """The best documents of one shard for one block of queries."""
+    """The best documents of one shard for one block of queries, whose `floors`, if any, come with the roster."""
     is_roster = pc.equal(pc.binary_length(rows["term"]), 0)
     (roster,), terms = rows.filter(is_roster).to_pylist(), rows.filter(pc.invert(is_roster)).sort_by("df")
     ids, b = np.array(roster["ids"]), settings.b_percent
@@ -173,9 +198,9 @@ def _search_shard(rows: pa.Table, corpus_documents: int, corpus_length: int, set
         for query in asking:
             lists_of.setdefault(query, []).append(postings)
 
-    found = {"query": [], "doc_id": [], "score": []}
+    found, floors = {"query": [], "doc_id": [], "score": []}, dict(roster.get("floors") or ())
     for query, lists in lists_of.items():
-        numbers, scores = accumulate(lists, settings.top)
+        numbers, scores = accumulate(lists, settings.top, floors.get(query, 0))
         best = np.lexsort([ids[numbers], -scores])[: min(settings.top, np.count_nonzero(scores))]
         found["query"] += [query] * len(best)
         found["doc_id"] += ids[numbers[best]].tolist()
