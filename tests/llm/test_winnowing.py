@@ -66,6 +66,35 @@ def test_a_shared_run_is_located_from_the_guarantee_on_and_never_below_a_gram(sp
     assert shifts == {(at, start - lead) for at, (start, length, lead) in enumerate(planted, 1) if length > SERVED.gram}
 
 
+def test_each_copied_run_is_one_passage_that_lacks_less_than_a_window_at_either_end(spark):
+    draw, sources = random.Random(1), [[f"s{source}w{number}" for number in range(400)] for source in range(2)]
+    texts, planted = [" ".join(words) for words in sources], []
+    for doc_id in range(2, 30):
+        words = []
+        for source in (0, 1, 0):
+            words += [f"d{doc_id}w{len(words) + number}" for number in range(draw.randrange(1, 20))]
+            first, length = draw.randrange(250), draw.randrange(SERVED.guarantee, 150)
+            planted.append((doc_id, len(words), len(words) + length, source, first - len(words)))
+            words += sources[source][first : first + length]
+        texts.append(" ".join(words))
+
+    matches = winnowing.earlier_matches(winnowing.with_fingerprints(documents(spark, texts)))
+    passages = winnowing.shared_passages(matches).where("source_id < 2")
+    found = values(passages, "doc_id", "start", "end", "source_id", "source_start")
+    for (doc_id, start, end, source, source_start), (own, first, last, *origin) in zip(found, planted, strict=True):
+        assert [doc_id, source, source_start - start] == [own, *origin]
+        assert 0 <= start - first < SERVED.window and 0 <= last - end < SERVED.window
+
+
+def test_a_gap_or_another_shift_ends_a_passage_and_repeated_matches_count_once(spark):
+    rows = [(9, at, 1, at + 100) for at in (0, 8, 8, 16, 25, 25)] + [(9, 20, 1, 3), (9, 4, 2, 104)]
+    matches = spark.createDataFrame(rows, "page long, position int, source_id long, source_position int")
+    passages = winnowing.shared_passages(with_clashes(matches, "shift", "step"), id_column="page")
+    expected = [(9, 0, 21, 1, 100, 3), (9, 4, 9, 2, 104, 1), (9, 20, 25, 1, 3, 1), (9, 25, 30, 1, 125, 1)]
+    assert values(passages, "page", "start", "end", "source_id", "source_start", "n_marks") == expected
+    assert winnowing.shared_passages(matches.limit(0), id_column="page").collect() == []
+
+
 def test_many_copies_match_their_first_only(spark):
     docs = documents(spark, [prose(3, 60)] * 400)
     nameless = docs.limit(1).withColumn("doc_id", F.lit(None).cast("long"))

@@ -12,7 +12,7 @@ in time and memory proportional to its length.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.columns import let
@@ -90,6 +90,30 @@ def earlier_matches(fingerprinted: DataFrame, id_column: str = "doc_id", name: s
     return matched.selectExpr("id", "position", "source.*").toDF(id_column, "position", "source_id", "source_position")
 
 
+def shared_passages(
+    matches: DataFrame, settings: WinnowingSettings = WinnowingSettings(), id_column: str = "doc_id"
+) -> DataFrame:
+    """Chain `earlier_matches` into passages `(id, start, end, source_id, source_start, n_marks)`, in tokens.
+
+    Inside a shared run the marks are at most a window apart, and all are equally far from their places in the source.
+    So a run whose k-grams first occur there is one passage, which lacks less than a window at either end. A part that
+    some other place had first is a passage of that source. `end` is exclusive, and is the length of a k-gram for
+    a text that is shorter. Repeated matches count once, and no task needs more than the marks of one document.
+    """
+    shift = F.expr("source_position - position AS shift")
+    shifted = matches.select(F.col(id_column).alias("id"), "position", "source_id", shift)
+    diagonal = Window.partitionBy("id", "source_id", "shift").orderBy("position")
+    stepped = shifted.withColumn("step", F.col("position") - F.lag("position").over(diagonal))
+    chained = stepped.withColumn("passage", F.count_if(F.col("step") > settings.window).over(diagonal))
+    passages = chained.groupBy("id", "source_id", "shift", "passage").agg(
+        F.min("position").alias("start"),
+        (F.max("position") + settings.gram).alias("end"),
+        F.expr("count_if(step IS DISTINCT FROM 0) AS n_marks"),
+    )
+    located = passages.selectExpr("id", "start", "end", "source_id", "start + shift AS source_start", "n_marks")
+    return located.withColumnRenamed("id", id_column)
+
+
 def _rotated(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value
 
