@@ -5,7 +5,7 @@ not changed. Any change to a row or a setting gives another digest, so a stored
 """
 
 import hashlib
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from threading import Lock
 
 import pyarrow as pa
@@ -73,12 +73,23 @@ class FitStore:
         """The stored result of `goals.fit`, computed now unless it was before from the same rows and arguments."""
         if self._warehouse is None:
             return materialize(goals.fit(matches, by, candidates, checkpoints))
-        (checksum,) = matches.selectExpr(CHECKSUM).first()
-        table = Table("fits", f"goal_models_{digest(checksum, by, candidates, checkpoints)}")
+        return self.table("goal_models", goals.fit, matches, by, candidates, checkpoints)
+
+    def table(self, name: str, fit: Callable[..., DataFrame], rows: DataFrame, *arguments: object) -> DataFrame:
+        """`fit(rows, *arguments)`, read from the store if it was computed under this `name` before.
+
+        `fit` may depend on nothing else, and each of the `arguments` must print in full.
+        """
+        if self._warehouse is None:
+            return fit(rows, *arguments)
+        # A hash passes over nulls, so it could not tell in which column one stands.
+        marked = rows.select("*", F.array(*map(F.isnull, rows.columns)).alias("_nulls"))
+        (checksum,) = marked.selectExpr(CHECKSUM).first()
+        table = Table("fits", f"{name}_{digest(checksum, *arguments)}")
         with self._locks.setdefault(table, Lock()):
             if self._warehouse.exists(table):
                 return self._warehouse.read(table)
-            return self._warehouse.replace(table, goals.fit(matches, by, candidates, checkpoints))
+            return self._warehouse.replace(table, fit(rows, *arguments))
 
 
 UNSTORED = FitStore(None)
