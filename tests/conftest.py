@@ -2,6 +2,7 @@
 
 import re
 from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
@@ -39,10 +40,10 @@ def settings(spark):
 
 
 @pytest.fixture
-def shuffled_rows(spark, settings, tmp_path_factory):
-    """Call with an action to learn from Spark's event log how many rows it shuffles when nothing is broadcast."""
+def task_total(spark, settings, tmp_path_factory):
+    """Call with a task metric and an action for the metric's sum in Spark's event log when nothing is broadcast."""
 
-    def count(action) -> int:
+    def count(metric: str, action) -> int:
         folder, context, jvm = tmp_path_factory.mktemp("events"), spark._jsc.sc(), spark._jvm
         plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
         place = jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
@@ -57,11 +58,23 @@ def shuffled_rows(spark, settings, tmp_path_factory):
             context.listenerBus().waitUntilEmpty()
             context.removeSparkListener(log)
             log.stop()
-        return sum(map(int, re.findall(r'"Shuffle Records Written":(\d+)', (folder / "log").read_text())))
+        return sum(map(int, re.findall(rf'"{metric}":(\d+)', (folder / "log").read_text())))
 
     return count
 
 
+@pytest.fixture
+def shuffled_rows(task_total):
+    """Call with an action to learn how many rows it shuffles."""
+    return partial(task_total, "Shuffle Records Written")
+
+
+@pytest.fixture
+def scanned_rows(task_total):
+    """Call with an action to learn how many rows it reads from files."""
+    return partial(task_total, "Records Read")
+
+
 @pytest.fixture(scope="session")
 def tiny():
     return sample_folder("sf0.001")

@@ -2,28 +2,44 @@
 
 Spark takes that layout from its catalog only. So a folder is entered there as an external table for as long as it
 takes to write or to open it; dropping such an entry leaves the files alone.
+
+Spark prunes buckets only for a key of one column. It does prune files by their names, which end in the bucket.
 """
 
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
+from touchline.sources import skipping
+
+_BUCKET_OF_FILE = "int(regexp_extract(_metadata.file_name, '_([0-9]+)[.]', 1)) AS _bucket"
 
 
 def save(spark: SparkSession, writer: DataFrameWriter, path: str, key: Sequence[str], count: int) -> None:
-    """Write to the new folder `path` in `count` buckets by `key`, each sorted by it."""
+    """Write to the new folder `path` in `count` buckets by `key`, each sorted and indexed by it."""
+    writer = writer.options(**skipping.write_options(key))
     with _catalog_entry(spark) as name:
         writer.bucketBy(count, *key).sortBy(*key).saveAsTable(name, "parquet", path=path)
 
 
 def scan(spark: SparkSession, schema: str, path: str, key: Sequence[str], count: int) -> DataFrame:
-    """The rows of a folder that `save` has written with this `key` and `count`."""
+    """The rows of a folder that `save` has written with this `key` and `count`, each with its `_bucket`."""
     with _catalog_entry(spark) as name:
         location = path.replace("\\", "\\\\").replace("'", "\\'")
         layout = f"CLUSTERED BY ({', '.join(key)}) INTO {count} BUCKETS"
         spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION '{location}'")
-        return spark.table(name).selectExpr("*")
+        return spark.table(name).selectExpr("*", _BUCKET_OF_FILE)
+
+
+def holding(keys: DataFrame, count: int) -> Column:
+    """The condition under which a `scan` opens only the files of those of `count` buckets that `keys` fall into."""
+    numbers = keys.select(F.pmod(F.hash(*keys.columns), F.lit(count))).distinct().collect()
+    if len(numbers) in (0, count):
+        return F.lit(bool(numbers))
+    return F.expr(f"_bucket IN ({', '.join(str(number) for (number,) in numbers)})")
 
 
 @contextmanager

@@ -10,11 +10,13 @@ table. There must be one writer per table. Nothing is deleted unless `remove_sup
 
 All folders of a bucketed table since its last `replace` have the same number of buckets, which ends their names.
 So Spark joins them bucket by bucket, and only ever shuffles keys: those that changed, or those looked up.
+A lookup in a large table also opens only the buckets of its keys, and there reads only their row groups.
 """
 
 import math
 import re
 from collections.abc import Callable, Hashable
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +25,8 @@ from pyspark.sql.types import StructType
 
 from touchline.operators import bloom
 from touchline.operators.relational import first_per_key, lookup_join, union_all
-from touchline.session import task_count
-from touchline.sources import buckets, csv_files, filesystem
+from touchline.session import materialize, task_count
+from touchline.sources import buckets, csv_files, filesystem, skipping
 from touchline.sources.tables import Table
 
 # After this many appends and upserts some of them are merged, which keeps reads simple.
@@ -35,6 +37,8 @@ MERGE_RATIO = 2
 BUCKET_BYTES = 256 << 20
 # Changed keys are held in a hash table, which spares sorting the table, up to this many changed bytes per bucket.
 MAX_HASHED_BYTES = 16 << 20
+# Scanning a table of up to this many bytes is quicker than the small jobs that find out what a scan can skip.
+MAX_SCANNED_BYTES = 256 << 20
 
 _FOLDER_NAME = re.compile(r"(\d+)-([a-z]+)(?:-(\d+))?(?:\.(\d+)buckets)?")
 
@@ -109,6 +113,8 @@ class Warehouse:
         self.tidy = tidy
         self._own_folders: dict[str, Table] = {}
         self._scans: dict[Table, dict[_Write, DataFrame]] = {}
+        # A finished write never changes, so its files need not be listed for every batch.
+        self._size_of = lru_cache(1024)(lambda write: filesystem.size(spark, write.path))
 
     def exists(self, table: Table) -> bool:
         """Whether `table` has been written or supplied."""
@@ -117,7 +123,7 @@ class Warehouse:
     def size(self, table: Table) -> int:
         """The bytes of the files that make up `table` now."""
         writes = self._current_writes(table)
-        return sum(filesystem.size(self.spark, write.path) for write in writes) if writes else self.source.size(table)
+        return sum(map(self._size_of, writes)) if writes else self.source.size(table)
 
     def version(self, table: Table) -> Hashable:
         """A value that changes when `table` is written or its supplied files are edited. No row is read for it."""
@@ -135,15 +141,29 @@ class Warehouse:
         """
         writes, keys = self._current_writes(table), _with_key_types(table, keys).selectExpr(*table.key)
         if writes and writes[0].buckets:
+            wanted = F.lit(True)
+            if self._is_large(writes):
+                keys = materialize(keys.distinct())
+                wanted = buckets.holding(keys, writes[0].buckets) & skipping.may_match(keys)
             # The generator hides what Spark knows of the keys. For a partitioning of their own, or a column that
             # is constant and so drops out of the join, it would shuffle the table instead.
             keys = keys.selectExpr("inline(array(struct(*)))")
-            return self._newest(table, writes, lambda rows: rows.join(keys, list(table.key), "semi"))
+            return self._newest(table, writes, lambda rows: rows.where(wanted).join(keys, list(table.key), "semi"))
         if not writes and isinstance(self.source, Warehouse):
             return self.source.lookup(table, keys)
         rows = self.read(table, missing_ok=True)
         return bloom.semi_join(rows, keys) if self.exists(table) else rows
 
+    def read_for_leagues(self, table: Table, rows: DataFrame) -> DataFrame:
+        """At least those rows of `table` that share a league with one of `rows`; none if it does not exist.
+
+        Buckets are sorted by league first, so of a large table the row groups of the other leagues are not read.
+        """
+        stored = self.read(table, missing_ok=True)
+        if not self._is_large(self._current_writes(table)):
+            return stored
+        return stored.where(skipping.may_match(rows.select("league")))
+
     def unmatched(self, table: Table, other: Table) -> DataFrame:
         """The rows of `table` whose key is no key of `other`. Both must have been written.
 
@@ -254,12 +274,15 @@ class Warehouse:
                 current.insert(0, write)
         return current
 
+    def _is_large(self, writes: list[_Write]) -> bool:
+        return sum(map(self._size_of, writes)) > MAX_SCANNED_BYTES
+
     def _make_room(self, table: Table) -> None:
         """Merge the newest writes if there are too many."""
         kept = self._current_writes(table)
         if len(kept) <= MAX_PARTIAL_WRITES:
             return
-        sizes, merged = {write: filesystem.size(self.spark, write.path) for write in kept}, []
+        sizes, merged = {write: self._size_of(write) for write in kept}, []
         while kept and (len(merged) < 2 or sizes[kept[-1]] <= MERGE_RATIO * sum(map(sizes.get, merged))):
             merged.insert(0, kept.pop())
         rows = self._combine(table, merged)
@@ -299,7 +322,7 @@ class Warehouse:
         if not any(write.replaces_keys for write in later):
             return self._newest(table, writes)
         changed = self._replaced_keys(table, later)
-        if sum(filesystem.size(self.spark, write.path) for write in later) < first.buckets * MAX_HASHED_BYTES:
+        if sum(map(self._size_of, later)) < first.buckets * MAX_HASHED_BYTES:
             changed = changed.hint("shuffle_hash")
         unchanged = self._newest(table, [first], lambda rows: rows.join(changed, list(table.key), "anti"))
         return unchanged.union(self._newest(table, later))

@@ -1,7 +1,8 @@
 """Tables that follow a stream of match updates.
 
 Each job keeps the newest version of every match. A correction can change any place in a league's
-table, so the leagues that a batch touches are recomputed from those versions, and only they are written.
+table, so the leagues that a batch touches are recomputed from those versions. Only they are written, and of a large
+table only their row groups are read.
 """
 
 from pyspark.sql import DataFrame
@@ -43,7 +44,8 @@ def update_standings(warehouse: Warehouse, updates: DataFrame) -> None:
     """Bring the stored standings up to date with a batch of raw match rows."""
     finished = updates.where(cleaning.IS_FINISHED)
     touched = leagues_of(finished)
-    known = warehouse.merge_latest(FINISHED_MATCHES, cleaning.current_matches(finished))
+    warehouse.merge_latest(FINISHED_MATCHES, cleaning.current_matches(finished))
+    known = warehouse.read_for_leagues(FINISHED_MATCHES, touched)
     matches = cleaning.finished_matches(in_leagues_of(known, touched), LiveViews(warehouse).spellings)
     table = marts.standings(marts.team_results(matches))
     warehouse.upsert(LIVE_STANDINGS, table.selectExpr(*LIVE_STANDINGS.columns), clear=touched)
@@ -52,8 +54,9 @@ def update_standings(warehouse: Warehouse, updates: DataFrame) -> None:
 def update_accuracy(warehouse: Warehouse, updates: DataFrame) -> None:
     """Bring the stored accuracy of the forecasts up to date with a batch of raw match rows."""
     touched = leagues_of(updates)
-    known = warehouse.merge_latest(MATCH_STATES, cleaning.current_matches(updates))
-    settled = accuracy.with_outcomes(LiveViews(warehouse).predictions, in_leagues_of(known, touched))
+    warehouse.merge_latest(MATCH_STATES, cleaning.current_matches(updates))
+    known = in_leagues_of(warehouse.read_for_leagues(MATCH_STATES, touched), touched)
+    settled = accuracy.with_outcomes(warehouse.read_for_leagues(tables.FIXTURE_PREDICTIONS, touched), known)
     warehouse.upsert(LIVE_ACCURACY, accuracy.overall_accuracy(settled), clear=touched)
 
 
