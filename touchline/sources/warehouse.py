@@ -38,7 +38,7 @@ BUCKET_BYTES = 256 << 20
 # Changed keys are held in a hash table, which spares sorting the table, up to this many changed bytes per bucket.
 MAX_HASHED_BYTES = 16 << 20
 # Scanning a table of up to this many bytes is quicker than the small jobs that find out what a scan can skip.
-MAX_SCANNED_BYTES = 256 << 20
+MAX_SCANNED_BYTES = 1 << 30
 
 _FOLDER_NAME = re.compile(r"(\d+)-([a-z]+)(?:-(\d+))?(?:\.(\d+)buckets)?")
 
