@@ -14,6 +14,7 @@ from touchline.models.boosting import BoostingSettings, Fit, TrainingSet
 from touchline.models.fit_store import FitStore
 from touchline.models.growth import Growth
 from touchline.plans import training
+from touchline.sources import filesystem
 
 CLASSES = ("W", "D", "L")
 FEATURES = ("strong", "weak", "noise")
@@ -179,3 +180,46 @@ def test_a_saved_model_gives_the_same_probabilities(warehouse, data, boosters):
     assert loaded.classes == CLASSES
     assert np.array_equal(loaded.probabilities(data[0]), boosters["sampled"].probabilities(data[0]))
     assert warehouse.read(training.MODEL_SETTINGS).first().rounds == 44
+
+
+@pytest.mark.parametrize("depth", [1, 3])
+def test_many_rows_are_summed_two_features_at_a_sweep(depth, monkeypatch):
+    random, rows = np.random.default_rng(1), 20_000
+    bins, keys = random.integers(8, size=(5, rows), dtype=np.uint8), random.integers(2**63, size=rows)
+    labels = np.digitize(bins[:3].sum(axis=0) + random.normal(size=rows), [9, 12])
+    growth = Growth(replace(COARSE, rounds=1, depth=depth, bins=8), [np.arange(7.0)] * 5, np.ones(3))
+    while not growth.is_finished:
+        level = growth.level(0)
+        slopes, add = level.slopes(labels, keys, np.zeros((3, rows))), Mock(wraps=np.add)
+        with monkeypatch.context() as patched:
+            patched.setattr(np, "add", add)
+            found = level.histograms(bins, slopes)
+        assert add.at.call_count == 3 * 3
+        for label, feature, at in np.ndindex(found.shape[1:4]):
+            node = np.zeros(rows, int)
+            for _ in range(level.depth):
+                tested = bins[growth.forest.feature[0, label, node], np.arange(rows)]
+                node = 2 * node + 1 + (tested > growth.forest.cut[0, label, node])
+            own = slopes[label] * (node == level.summed[label, at])
+            expected = np.array([np.bincount(bins[feature], part, 8) for part in (own.real, own.imag)])
+            assert found[:, label, feature, at] == pytest.approx(expected, abs=1e-8)
+        growth.split(found)
+
+
+def test_spread_blocks_come_back_from_their_one_checkpoint(spark, training_set, boosters, monkeypatch):
+    summed, checkpoints = boosting._summed_histograms, []
+
+    def lose_cache_after(blocks, levels):
+        histograms = summed(blocks, levels)
+        blocks.unpersist(blocking=True)
+        if blocks.isCheckpointed():
+            checkpoints.append(blocks.getCheckpointFile())
+        assert 1 <= sum(filesystem.exists(spark, folder) for folder in set(checkpoints)) <= 2
+        return histograms
+
+    monkeypatch.setattr(boosting, "_summed_histograms", lose_cache_after)
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 5)
+    monkeypatch.setattr(boosting, "PASSES_PER_REFRESH", 2)
+    spread = training_set.train({0: FITS["deep"]}, max_rows_in_task=0)[0]
+    assert_same_rows(spread.splits(), boosters["deep"].splits())
+    assert len(set(checkpoints)) == 3 and not any(filesystem.exists(spark, folder) for folder in checkpoints)
