@@ -67,3 +67,17 @@ def test_scorelines(spark):
     means = [(2.0, 0.5), (1.3, 1.3), (9.0, 0.01), (0.0, 0.0)]
     for row in goals.with_probabilities(frame(spark, "home_goals double, away_goals double", means)).collect():
         assert tuple(row.poisson) == pytest.approx(scoreline_forecast(row.home_goals, row.away_goals))
+
+
+def test_fixtures_are_shuffled_once_however_many_candidates_there_are(spark, shuffled_rows):
+    terms = [("intercept", "", 0.1), ("home", "", 0.2), ("attack", "A", 0.3), ("defence", "A", -0.4)]
+    models = frame(
+        spark,
+        "league string, alpha double, half_life double, term string, team_name string, coefficient double",
+        [("L", float(alpha), 1.0, term, club, alpha * value) for alpha in range(10) for term, club, value in terms],
+    )
+    fixtures = spark.range(1000).selectExpr("id", "IF(id < 0, '', 'L') league", "'A' home_team", "string(id) away_team")
+    assert shuffled_rows(lambda: goals.with_expected_goals(fixtures, models).collect()) < 1100
+    found = goals.with_expected_goals(fixtures.limit(1), models).orderBy("alpha").collect()
+    assert [row.home_goals for row in found] == pytest.approx(np.exp(0.6 * np.arange(10)))
+    assert [row.away_goals for row in found] == pytest.approx(np.exp(-0.3 * np.arange(10)))

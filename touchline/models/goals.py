@@ -80,21 +80,18 @@ def with_expected_goals(
 
     A club that the model has not seen is average. With `how="left"` a fixture without any model
     stays and expects no goals, which is what its league has seen so far.
+
+    A model is one row, as long as the roster makes it, so fixtures multiply by candidates only after their one join.
     """
-    model = ["league", *by, "alpha", "half_life"]
-
-    def terms(names: Sequence[str], *key: str) -> DataFrame:
-        return models.where(F.col("term").isin(*names)).groupBy(*model, *key).agg(
-            *exprs(*(f"max(IF(term = '{name}', coefficient, NULL)) AS {name}_effect" for name in names))
-        )
-
-    rows = lookup_join(fixtures, terms(["intercept", "home"]), ["league", *by], how)
-    clubs = terms(["attack", "defence"], "team_name")
-    for side in ("home", "away"):
-        own = f"team_name AS {side}_team", f"attack_effect AS {side}_attack", f"defence_effect AS {side}_defence"
-        rows = lookup_join(rows, clubs.selectExpr(*model, *own), [*model, f"{side}_team"])
-    home = "intercept_effect + home_effect + coalesce(home_attack, 0) + coalesce(away_defence, 0)"
-    away = "intercept_effect + coalesce(away_attack, 0) + coalesce(home_defence, 0)"
+    shared = (f"max(IF(term = '{name}', coefficient, NULL)) AS {name}_effect" for name in ("intercept", "home"))
+    of_clubs = (
+        f"map_from_entries(collect_set(IF(term = '{name}', struct(team_name, coefficient), NULL))) AS {name}_effects"
+        for name in ("attack", "defence")
+    )
+    packed = models.groupBy("league", *by, "alpha", "half_life").agg(*exprs(*shared, *of_clubs))
+    rows = lookup_join(fixtures, packed, ["league", *by], how)
+    home = "intercept_effect + home_effect + nvl(attack_effects[home_team], 0) + nvl(defence_effects[away_team], 0)"
+    away = "intercept_effect + nvl(attack_effects[away_team], 0) + nvl(defence_effects[home_team], 0)"
     return rows.selectExpr(
         *fixtures.columns,
         "alpha",
