@@ -5,9 +5,9 @@ import re
 import pytest
 
 from tests.support import UNAIDED, assert_same_rows, run_sql, steps
-from touchline.operators import relational
+from touchline.operators import form, relational
 from touchline.queries import reports
-from touchline.queries.context import live
+from touchline.queries.context import live, past
 from touchline.queries.specifications import specification
 
 
@@ -38,3 +38,13 @@ def test_a_league_filter_reaches_every_scan(spark, tiny, settings, report):
         scans = [step for step in steps(report(spark, tiny, league="L00001")) if step.nodeName().startswith("Scan")]
     assert scans
     assert all("EqualTo(league,L00001)" in scan.metadata().apply("PushedFilters") for scan in scans)
+
+
+def test_a_longer_history_is_paired_in_more_tasks_with_the_same_rows(spark, made_up, monkeypatch):
+    few = past(spark, made_up)
+    pairs, size = few.pairs.drop("home", "away").toArrow(), few.history.count()
+    monkeypatch.setattr(form, "MATCHES_PER_TASK", size // 20, raising=False)
+    many = past(spark, made_up).pairs.drop("home", "away")
+    assert many.rdd.getNumPartitions() >= 20
+    assert len(pairs) > 0
+    assert_same_rows(many, pairs)

@@ -4,6 +4,7 @@ Training and serving share `with_form`, so a feature cannot mean different thing
 Windows are cut by club and season or by matchday, never by league alone.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -33,6 +34,9 @@ FORM = tuple(FORM_DEFAULTS)
 # With the venue and the ratings of the coming match they make up the features of a side.
 FEATURES = ("is_home", "elo_rating", "elo_diff", *FORM)
 
+# A task holds both sides of its matches in several sorts at once, so it gets about this many matches at most.
+MATCHES_PER_TASK = 80_000
+
 _CLUB_SEASON = "PARTITION BY team, league, season ORDER BY matchday, id, is_home DESC"
 
 
@@ -57,12 +61,13 @@ def team_matches(matches: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"{result('gd')} AS result", f"CAST({points('gd')} AS bigint) AS points")
 
 
-def _rated_sides(rated_matches: DataFrame) -> DataFrame:
+def _rated_sides(rated_matches: DataFrame, size: int = 0) -> DataFrame:
     """`team_matches` partitioned by league and season, which serves all the windows that follow in one shuffle.
 
     Rating has already passed each whole league through a task, so this adds no bottleneck.
     """
-    return team_matches(rated_matches.repartition(task_count(rated_matches.sparkSession), "league", "season"))
+    tasks = max(task_count(rated_matches.sparkSession), math.ceil(size / MATCHES_PER_TASK))
+    return team_matches(rated_matches.repartition(tasks, "league", "season"))
 
 
 def with_form(sides: DataFrame) -> DataFrame:
@@ -147,14 +152,14 @@ def training_features(matches: DataFrame) -> DataFrame:
     )
 
 
-def training_frame(rated_matches: DataFrame) -> DataFrame:
+def training_frame(rated_matches: DataFrame, size: int = 0) -> DataFrame:
     """The `FEATURES` known before a club's next match, and that match's result.
 
     Form is as of this match; venue and ratings are those of the next. A club's first and last
-    matches of a season are never predicted.
+    matches of a season are never predicted. `size` is about the number of matches, if known; more get more tasks.
     """
     ahead = f"OVER ({_CLUB_SEASON})"
-    sides = _rated_sides(rated_matches).selectExpr(
+    sides = _rated_sides(rated_matches, size).selectExpr(
         "*",
         f"lead(struct(id, result, is_home, elo_before, elo_lead)) {ahead} AS coming",
         f"lead(id, 2) {ahead} IS NOT NULL AS is_predicted",

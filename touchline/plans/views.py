@@ -191,7 +191,7 @@ class HistoryViews(_Views):
 
     @cached_property
     def training_frame(self) -> DataFrame:
-        return form.training_frame(self.rated_matches)
+        return form.training_frame(self.rated_matches, self.history.count())
 
     @cached_property
     def pairs(self) -> DataFrame:
