@@ -223,3 +223,15 @@ def test_spread_blocks_come_back_from_their_one_checkpoint(spark, training_set,
     spread = training_set.train({0: FITS["deep"]}, max_rows_in_task=0)[0]
     assert_same_rows(spread.splits(), boosters["deep"].splits())
     assert len(set(checkpoints)) == 3 and not any(filesystem.exists(spark, folder) for folder in checkpoints)
+
+
+def test_the_histograms_of_several_fits_are_added_up_before_they_are_fetched(spark, shuffled_rows):
+    random = np.random.default_rng(4)
+    level = Growth(BoostingSettings(), [np.arange(63.0)] * 13, np.ones(3)).level(0)
+    labels, keys, margins = random.integers(3, size=40), random.integers(2**63, size=40), np.zeros((3, 40))
+    bins = random.integers(64, size=(13, 40), dtype=np.uint8)
+    blocks = [boosting._Block(fit, labels, keys, bins, margins) for fit in (0, 1)]
+    blocks, found = spark.sparkContext.parallelize(blocks * 12, 12), {}
+    assert shuffled_rows(lambda: found.update(boosting._summed_histograms(blocks, {0: level, 1: level}))) > 0
+    for fit in (0, 1):
+        assert found[fit] == pytest.approx(12 * level.histograms(bins, level.slopes(labels, keys, margins)))

@@ -41,7 +41,8 @@ PASSES_PER_REFRESH = 14
 # After this many passes they are also written to the shared folder, and the finished rounds are stored.
 PASSES_PER_CHECKPOINT = 40
 # Up to this many histogram cells from all tasks of a pass together are fetched as they are, which saves a stage.
-MAX_FETCHED_CELLS = 500_000
+# That is 400 kilobytes at most in each of several hundred passes. More are added up by the executors first.
+MAX_FETCHED_CELLS = 25_000
 
 # Quantiles are read from counts of values rounded up to this many binary digits. Unlike a sample
 # or a sketch, such counts do not depend on partitioning. Rows are binned by their exact values.
