@@ -211,3 +211,11 @@ def test_too_few_or_constant_values_give_no_correlation(spark):
         ("few", 7, None, None),
         ("flat", 9, None, None),
     ]
+
+
+def test_both_metrics_are_resampled_with_the_same_draws():
+    differences, draws = np.random.default_rng(1).normal(size=(2, 50)), [50, 0, 7]
+    random = np.random.default_rng(2)
+    expected = [differences[:, random.integers(50, size=size)].sum(axis=1) for size in draws]
+    found = bootstrap._resampled_sums(differences, draws, np.random.default_rng(2))
+    assert found.T == pytest.approx(np.array(expected), abs=1e-12)
