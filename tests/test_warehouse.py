@@ -140,3 +140,13 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(cluster)
+
+
+def test_a_table_without_a_key_keeps_all_rows_when_only_its_newest_appends_are_merged(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_PARTIAL_WRITES", 2)
+    log = Table("silver", "log", "id bigint")
+    warehouse.replace(log, spark.range(50_000, numPartitions=1))
+    for _ in range(4):
+        stored = warehouse.append(log, spark.range(1, numPartitions=1))
+    assert any("merge" in Path(file).parent.name for file in stored.inputFiles())
+    assert (stored.count(), stored.where("id = 0").count()) == (50_004, 5)
