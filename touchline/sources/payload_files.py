@@ -11,6 +11,7 @@ Bodies are read whole and go to the same parsers as those that land in a table.
 keep the leading records of a file that was cut off, and would accept text after its end.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +22,10 @@ from touchline.sources import filesystem
 MANIFEST = """file string, feed string, payload_id bigint, league string, season bigint, matchday bigint,
     fetched_at string, run_at string, kind string, team_query string, request_url string"""
 
-# Up to this many files are picked by name while their folder is listed. For more, all files are read and joined.
+# Up to this many files are picked by name while their folder is listed. More are picked by a hash of their name.
 MAX_NAMED_FILES = 20_000
+# The bitmap of those hashes has a word per file, from 4 KiB up to 16 MiB. With more files it merely lets more through.
+MIN_NAME_WORDS, MAX_NAME_WORDS = 1 << 10, 1 << 22
 
 _IS_COMPLETE = """payload_id IS NOT NULL AND league IS NOT NULL AND CASE feed
     WHEN 'match' THEN season IS NOT NULL AND fetched_at IS NOT NULL
@@ -59,10 +62,31 @@ def follow_manifest(spark: SparkSession, folder: str, files_per_batch: int | Non
 
 
 def read_listed(lines: DataFrame, folder: str) -> DataFrame:
-    """`read_folder` for some `lines` of the manifest, which are read twice. Files of other names are not opened."""
-    names = lines.select(F.substring_index("file", "/", -1)).dropna().distinct().take(MAX_NAMED_FILES + 1)
-    is_named = F.expr(_decoded("_metadata.file_name")).isin([name for (name,) in names])
-    return _with_bodies(lines, folder, is_named if len(names) <= MAX_NAMED_FILES else F.lit(True), "left")
+    """`read_folder` for some `lines` of the manifest, which are read several times.
+
+    Files of other names are not opened, or where the lines are many, only about one in 32.
+    """
+    names = lines.select(F.substring_index("file", "/", -1).alias("name")).dropna().distinct()
+    first, name = names.take(MAX_NAMED_FILES + 1), F.expr(_decoded("_metadata.file_name"))
+    is_named = name.isin([row.name for row in first]) if len(first) <= MAX_NAMED_FILES else _may_be_among(name, names)
+    return _with_bodies(lines, folder, is_named, "left")
+
+
+def _may_be_among(name: Column, names: DataFrame) -> Column:
+    """True for all `names` and for few others. It holds its bitmap as a constant, so Spark applies it to a listing."""
+    bitmap = np.zeros(np.clip(names.count(), MIN_NAME_WORDS, MAX_NAME_WORDS), ">u4")
+
+    def place(text: Column) -> tuple[Column, Column]:
+        slot = F.pmod(F.xxhash64(text), 32 * len(bitmap)).cast("int")
+        return F.shiftright(slot, 5), slot % 32
+
+    places = names.select(*place(F.col("name"))).toDF("word", "bit")
+    words = places.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))"))
+    numbers, bits = map(np.asarray, words.toArrow().columns)
+    bitmap[numbers] = bits
+    word, bit = place(name)
+    own = F.conv(F.hex(F.substring(F.lit(bitmap.tobytes()), 4 * word + 1, 4)), 16, 10).cast("bigint")
+    return F.getbit(own, bit) == 1
 
 
 def _decoded(path: str) -> str:
