@@ -235,3 +235,13 @@ def test_the_histograms_of_several_fits_are_added_up_before_they_are_fetched(spa
     assert shuffled_rows(lambda: found.update(boosting._summed_histograms(blocks, {0: level, 1: level}))) > 0
     for fit in (0, 1):
         assert found[fit] == pytest.approx(12 * level.histograms(bins, level.slopes(labels, keys, margins)))
+
+
+def test_blocks_are_full_and_never_larger_whatever_the_batches(monkeypatch):
+    monkeypatch.setattr(boosting, "_BLOCK_ROWS", 4)
+    keys = np.arange(9)
+    bins = np.stack([keys, -keys])
+    blocks = list(boosting._cut(None, (keys[:3], bins[:, :3]), (keys[3:], bins[:, 3:])))
+    assert [own.tolist() for own, _ in blocks] == [[0, 1, 2, 3], [4, 5, 6, 7], [8]]
+    assert all(np.array_equal(both, [own, -own]) for own, both in blocks)
+    assert len(list(boosting._cut((keys[:8], bins[:, :8])))) == 2

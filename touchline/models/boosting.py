@@ -47,7 +47,8 @@ MAX_FETCHED_CELLS = 25_000
 # Quantiles are read from counts of values rounded up to this many binary digits. Unlike a sample
 # or a sketch, such counts do not depend on partitioning. Rows are binned by their exact values.
 _CUT_DIGITS = 10
-# A block of about this many rows is long enough to sum its features in pairs, and has about two megabytes.
+# A block of this many rows is long enough to sum its features in pairs. With the served features it stays just under
+# two megabytes; one just over that can take twice its size in the executor's heap.
 _BLOCK_ROWS = 40_000
 # A pass has one task per core, or a multiple of that if they would get more rows of all fits together than this.
 _SPREAD_ROWS_PER_TASK = 4_000_000
@@ -166,17 +167,17 @@ class TrainingSet:
         recipes = [(fit, list(zip(map(self.features.index, fit.features), self.cuts(fit)))) for fit in fits]
 
         def bin_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            waiting = defaultdict(list)
+            waiting = {}
             for batch in batches:
                 for number, (fit, features) in enumerate(recipes):
                     if own := batch.filter(np.isin(batch["season"], fit.seasons)):
                         values = pc.list_flatten(own["values"]).to_numpy(False).reshape(len(own), -1)
                         bins = [cuts.searchsorted(values[:, at]) for at, cuts in features]
                         bins = np.array(bins, _bin_type(fit.settings.bins))
-                        waiting[number].append((own["label"].to_numpy(), own["key"].to_numpy(), bins))
-                        if sum(len(labels) for labels, _, _ in waiting[number]) >= _BLOCK_ROWS:
-                            yield _packed(number, waiting.pop(number))
-            yield from (_packed(number, pieces) for number, pieces in waiting.items())
+                        arrived = own["label"].to_numpy(), own["key"].to_numpy(), bins
+                        *full, waiting[number] = _cut(waiting.get(number), arrived)
+                        yield from (_packed(number, block) for block in full)
+            yield from (_packed(number, block) for number, block in waiting.items())
 
         seasons = sorted({season for fit in fits for season in fit.seasons})
         return rows.where(F.col("season").isin(seasons)).mapInArrow(bin_rows, _BLOCKS)
@@ -196,9 +197,15 @@ def _bin_type(bins: int) -> np.dtype:
     return np.min_scalar_type(bins - 1)
 
 
-def _packed(fit: int, pieces: Iterable[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    """Pieces of labels, keys and bins as one row of `_BLOCKS`."""
-    arrays = (pa.array([np.concatenate(parts, axis=-1).tobytes()]) for parts in zip(*pieces))
+def _cut(*pieces: Sequence[np.ndarray] | None) -> Iterator[tuple[np.ndarray, ...]]:
+    """Pieces of labels, keys and bins, joined and cut anew into `_BLOCK_ROWS` rows each. The last may have fewer."""
+    joined = [np.concatenate(parts, axis=-1) for parts in zip(*filter(None, pieces))]
+    return zip(*(np.split(whole, range(_BLOCK_ROWS, whole.shape[-1], _BLOCK_ROWS), axis=-1) for whole in joined))
+
+
+def _packed(fit: int, block: Sequence[np.ndarray]) -> pa.RecordBatch:
+    """Labels, keys and bins as one row of `_BLOCKS`."""
+    arrays = (pa.array([part.tobytes()]) for part in block)
     return pa.record_batch([pa.array([fit], pa.int32()), *arrays], ["fit", "labels", "keys", "bins"])
 
 
