@@ -245,3 +245,38 @@ def test_blocks_are_full_and_never_larger_whatever_the_batches(monkeypatch):
     assert [own.tolist() for own, _ in blocks] == [[0, 1, 2, 3], [4, 5, 6, 7], [8]]
     assert all(np.array_equal(both, [own, -own]) for own, both in blocks)
     assert len(list(boosting._cut((keys[:8], bins[:, :8])))) == 2
+
+
+def random_block(rows: int, features: int, bins: int) -> boosting._Block:
+    random = np.random.default_rng(5)
+    binned, keys = random.integers(bins, size=(features, rows), dtype=np.uint8), random.integers(2**63, size=rows)
+    labels = np.digitize(binned[:3].mean(axis=0) / bins + random.normal(0, 0.1, rows), [0.4, 0.5])
+    return boosting._Block(0, labels, keys, binned, np.zeros((3, rows)))
+
+
+@pytest.mark.parametrize("class_weights", [(1, 1, 1), (0.5, 2, 1)])
+def test_a_pass_over_cached_rows_takes_no_exponential_per_row(class_weights, monkeypatch):
+    block = random_block(5000, 5, 8)
+    growth = Growth(BoostingSettings(rounds=4, depth=3, bins=8), [np.arange(7.0)] * 5, np.array(class_weights))
+    cached = list(boosting._caught_up({0: growth.level(0)}, [block]))
+    while not growth.is_finished:
+        level, exp = growth.level(0), Mock(wraps=np.exp)
+        with monkeypatch.context() as patched:
+            patched.setattr(np, "exp", exp)
+            found = dict(boosting._partial_histograms({0: level}, cached))[0]
+        assert all(call.args[0].size <= 256 for call in exp.call_args_list)
+        slopes = level.slopes(block.labels, block.keys, level.finished.margins(block.bins))
+        assert found == pytest.approx(level.histograms(block.bins, slopes), abs=1e-9)
+        growth.split(found)
+
+
+def test_margins_too_far_apart_for_odds_still_give_the_right_sums():
+    block = random_block(2000, 3, 8)
+    growth, cached, rounds = Growth(replace(COARSE, rounds=4, bins=8), [np.arange(7.0)] * 3, np.ones(3)), [block], 0
+    while not growth.is_finished:
+        growth.forest.leaf[1, 1] = 900, -900, 1, 0
+        cached, rounds = list(boosting._caught_up({0: growth.level(rounds)}, cached)), growth.number
+        found, level = dict(boosting._partial_histograms({0: growth.level(rounds)}, cached))[0], growth.level(0)
+        slopes = level.slopes(block.labels, block.keys, level.finished.margins(block.bins))
+        assert found == pytest.approx(level.histograms(block.bins, slopes), abs=1e-9)
+        growth.split(found)
