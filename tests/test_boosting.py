@@ -13,6 +13,7 @@ from touchline.models import boosting
 from touchline.models.boosting import BoostingSettings, Fit, TrainingSet
 from touchline.models.fit_store import FitStore
 from touchline.models.growth import Growth
+from touchline.models.trees import Forest
 from touchline.plans import training
 from touchline.sources import filesystem
 
@@ -280,3 +281,34 @@ def test_margins_too_far_apart_for_odds_still_give_the_right_sums():
         slopes = level.slopes(block.labels, block.keys, level.finished.margins(block.bins))
         assert found == pytest.approx(level.histograms(block.bins, slopes), abs=1e-9)
         growth.split(found)
+
+
+def test_fits_of_other_leaf_weights_share_their_sums_until_their_trees_differ(training_set, monkeypatch):
+    fits = {w: Fit((1, 2), FEATURES, replace(COARSE, rounds=2, min_leaf_weight=w)) for w in (1, 1.5, 120)}
+    passes = Mock(wraps=boosting._summed_histograms)
+    monkeypatch.setattr(boosting, "_summed_histograms", passes)
+    apart, shared = training_set.train(fits), training_set.train(fits, max_rows_in_task=0)
+    assert [len(call.args[1]) for call in passes.call_args_list] == [1, 1, 2, 2]
+    for weight in fits:
+        assert_same_rows(shared[weight].splits(), apart[weight].splits())
+
+
+def test_fits_of_other_leaf_weights_go_on_from_their_own_stored_rounds(training_set, warehouse):
+    def fit(rounds: int, weight: float) -> Fit:
+        return Fit((1, 2), FEATURES, replace(COARSE, rounds=rounds, min_leaf_weight=weight))
+
+    training_set.train({0: fit(1, 1)}, FitStore(warehouse))
+    fits = {weight: fit(2, weight) for weight in (1, 1.5)}
+    apart, resumed = training_set.train(fits), training_set.train(fits, FitStore(warehouse), max_rows_in_task=0)
+    for weight in fits:
+        assert_same_rows(resumed[weight].splits(), apart[weight].splits())
+
+
+def test_rows_reach_their_own_leaves_of_a_deep_tree():
+    random, bins = np.random.default_rng(6), random_block(1003, 5, 8).bins
+    feature, cut = random.integers(5, size=(1, 1, 63)), random.integers(1, 8, size=(1, 1, 63))
+    node = np.zeros(1003, int)
+    for _ in range(6):
+        node = 2 * node + 1 + (bins[feature[0, 0, node], np.arange(1003)] > cut[0, 0, node])
+    forest = Forest(feature, cut, 1.0 * (cut < 7), np.zeros((1, 1, 64)))
+    assert np.array_equal(forest.descend(bins, 0, 0, 6), node - 63)
