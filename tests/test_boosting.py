@@ -312,3 +312,18 @@ def test_rows_reach_their_own_leaves_of_a_deep_tree():
         node = 2 * node + 1 + (bins[feature[0, 0, node], np.arange(1003)] > cut[0, 0, node])
     forest = Forest(feature, cut, 1.0 * (cut < 7), np.zeros((1, 1, 64)))
     assert np.array_equal(forest.descend(bins, 0, 0, 6), node - 63)
+
+
+def test_more_fits_do_not_cache_more_rows_at_once(spark, training_set, boosters, monkeypatch):
+    summed, cached_rows, cores = boosting._summed_histograms, [], spark.sparkContext.defaultParallelism
+
+    def count_rows_first(blocks, levels):
+        cached_rows.append(blocks.map(lambda block: len(block.keys)).sum())
+        return summed(blocks, levels)
+
+    monkeypatch.setattr(boosting, "_summed_histograms", count_rows_first)
+    monkeypatch.setattr(boosting, "_SPREAD_ROWS_PER_TASK", 2000 // cores)
+    fits = {name: FITS[name] for name in ("fine", "balanced", "one season")}
+    for name, spread in training_set.train(fits, max_rows_in_task=0).items():
+        assert_same_rows(spread.splits(), boosters[name].splits())
+    assert set(cached_rows) == {1200, 1800}
