@@ -1,5 +1,6 @@
 """Distributed boosting against the textbook algorithm."""
 
+import gc
 from dataclasses import replace
 from unittest.mock import DEFAULT, Mock
 
@@ -327,3 +328,20 @@ def test_more_fits_do_not_cache_more_rows_at_once(spark, training_set, boosters,
     for name, spread in training_set.train(fits, max_rows_in_task=0).items():
         assert_same_rows(spread.splits(), boosters[name].splits())
     assert set(cached_rows) == {1200, 1800}
+
+
+def test_the_workers_of_a_pass_do_not_search_their_imports_for_garbage(spark):
+    level = Growth(BoostingSettings(), [np.arange(7.0)] * 3, np.ones(3)).level(0)
+    searched = spark.sparkContext.accumulator(0)
+
+    def watched(blocks):
+        def counted():
+            yield from blocks
+            searched.add(len(gc.get_objects()))
+
+        gc.unfreeze()
+        return counted()
+
+    blocks = spark.sparkContext.parallelize([random_block(40, 3, 8)], 1)
+    boosting._summed_histograms(blocks.mapPartitions(watched), {0: level})
+    assert 0 < searched.value < 10_000

@@ -12,6 +12,7 @@ level: tasks sum their blocks, and their sums are added up. Those blocks are cac
 to Python as they are, where a DataFrame would convert them anew in each of several hundred passes.
 """
 
+import gc
 import math
 from collections import defaultdict
 from collections.abc import Callable, Collection, Hashable, Iterable, Iterator, Mapping, Sequence
@@ -54,6 +55,8 @@ _BLOCK_ROWS = 40_000
 # however many fits there are. A single fit that is larger gets several tasks per core.
 _SPREAD_ROWS_PER_TASK = 4_000_000
 _CELLS_PER_REDUCER = 500_000
+# A Python process with fewer frozen objects than this has not yet frozen its imports.
+_FROZEN_IMPORTS = 10_000
 _BLOCKS = "fit int, labels binary, keys binary, bins binary"
 _TREES = ", ".join(f"{name} array<double>" for name in ("feature", "cut", "gain", "leaf"))
 
@@ -334,7 +337,7 @@ def _grow_in_passes(binned: DataFrame, families: Sequence[Sequence[Growth]], sav
 
 def _summed_histograms(blocks: RDD, levels: Mapping[int, Level]) -> dict[int, np.ndarray]:
     """One pass: the histograms of all rows for each of the `levels`. Empty cells are not fetched."""
-    sums = blocks.mapPartitions(partial(_partial_histograms, levels))
+    sums = blocks.mapPartitions(_with_frozen_imports).mapPartitions(partial(_partial_histograms, levels))
     cells = blocks.getNumPartitions() * sum(level.cells for level in levels.values())
     if cells > MAX_FETCHED_CELLS:
         sums = sums.reduceByKey(np.add, min(len(levels), math.ceil(cells / _CELLS_PER_REDUCER)))
@@ -344,6 +347,16 @@ def _summed_histograms(blocks: RDD, levels: Mapping[int, Level]) -> dict[int, np
     return totals
 
 
+def _with_frozen_imports(blocks: Iterator[_Block]) -> Iterator[_Block]:
+    """The `blocks`, after exempting what this worker has imported from garbage collection, once in its life.
+
+    A reused worker collects after every task, and walking pandas and Arrow takes as long as summing many blocks.
+    """
+    if gc.get_freeze_count() < _FROZEN_IMPORTS:
+        gc.freeze()
+    return blocks
+
+
 def _with_copies(copies: Mapping[int, Sequence[int]], block: _Block) -> list[_Block]:
     return [block, *(block._replace(fit=fit) for fit in copies.get(block.fit, ()))]
 
