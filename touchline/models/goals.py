@@ -25,6 +25,8 @@ from touchline.session import task_count
 MAX_GOALS = 10
 
 _MAX_NEWTON_STEPS = 100
+# Up to this many coefficients, solving with the whole Hessian is quicker than iterating without it.
+_MAX_DENSE_WIDTH = 160
 
 
 @dataclass(frozen=True)
@@ -176,6 +178,16 @@ class _Design:
         sums[0], sums[1] = values.sum(), values[self.at_home].sum()
         return sums
 
+    def products(self, weights: np.ndarray) -> np.ndarray:
+        """The product of every column with every other, summed over the rows by their `weights`."""
+        crossed = np.bincount(self.attack * self.width + self.defence, weights, self.width**2).reshape(self.width, -1)
+        sums, of_hosts = self.column_sums(weights), np.zeros(len(weights))
+        of_hosts[self.at_home] = weights[self.at_home]
+        products = crossed + crossed.T + np.diag(sums)
+        products[0] = products[:, 0] = sums
+        products[1] = products[:, 1] = self.column_sums(of_hosts)
+        return products
+
 
 def _minimise(design: _Design, exposure: np.ndarray, goals: np.ndarray, alpha: float, start: np.ndarray) -> np.ndarray:
     """Newton's method on the penalised likelihood of weighted `goals`, where `exposure` adds up to 1."""
@@ -193,7 +205,12 @@ def _minimise(design: _Design, exposure: np.ndarray, goals: np.ndarray, alpha: f
 
 
 def _newton_step(design: _Design, expected: np.ndarray, penalty: np.ndarray, residual: np.ndarray) -> np.ndarray:
-    """Solve with the Hessian by diagonally scaled conjugate gradients, which never form it."""
+    """Solve with the Hessian by diagonally scaled conjugate gradients, which never form it.
+
+    A small one is formed and solved at once, if the penalty keeps it far from singular.
+    """
+    if design.width <= _MAX_DENSE_WIDTH and penalty[-1] > 1e-8 * expected.sum():
+        return np.linalg.solve(design.products(expected) + np.diag(penalty), residual)
     diagonal = design.column_sums(expected) + penalty
     step, direction = np.zeros(design.width), residual / diagonal
     size = residual @ direction
