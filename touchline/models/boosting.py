@@ -10,6 +10,7 @@ work in one of two ways, which give the same trees. Fits that are small enough f
 per task, as is usual for folds and grids. Larger ones stay spread over the executors and share one pass per
 level: tasks sum their blocks, and their sums are added up. Those blocks are cached as an RDD, which hands their bytes
 to Python as they are, where a DataFrame would convert them anew in each of several hundred passes.
+With many rows per task, the pass for the roots caches `CrossedSums`, which mostly stand in for the rows in the next.
 """
 
 import gc
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import exprs
+from touchline.models.crossing import CrossedSums
 from touchline.models.fit_store import CHECKSUM, UNSTORED, FitStore, digest
 from touchline.models.growth import BoostingSettings, Growth, Level
 from touchline.models.trees import Booster, softmax
@@ -55,6 +57,8 @@ _BLOCK_ROWS = 40_000
 # however many fits there are. A single fit that is larger gets several tasks per core.
 _SPREAD_ROWS_PER_TASK = 4_000_000
 _CELLS_PER_REDUCER = 500_000
+# Crossed sums are worth caching once a task has this many rows for each of their cells.
+_ROWS_PER_CROSSED_CELL = 2
 # A Python process with fewer frozen objects than this has not yet frozen its imports.
 _FROZEN_IMPORTS = 10_000
 _BLOCKS = "fit int, labels binary, keys binary, bins binary"
@@ -143,10 +147,12 @@ class TrainingSet:
         cores = self._rows.sparkSession.sparkContext.defaultParallelism
         families = _families({fit: growth for fit, growth in growths.items() if not growth.is_finished})
         for group in _in_groups({fit: sizes[fit] for fit in families}, cores * _SPREAD_ROWS_PER_TASK):
-            waves = math.ceil(sum(map(sizes.get, group)) / (cores * _SPREAD_ROWS_PER_TASK))
-            binned = self._binned(self._rows.repartition(cores * waves, "key"), group)
+            size = sum(map(sizes.get, group))
+            tasks = cores * math.ceil(size / (cores * _SPREAD_ROWS_PER_TASK))
+            binned = self._binned(self._rows.repartition(tasks, "key"), group)
             members = {fit: growth for first in group for fit, growth in families[first].items()}
-            _grow_in_passes(binned, [list(families[first].values()) for first in group], partial(save, members))
+            growing = [list(families[first].values()) for first in group]
+            _grow_in_passes(binned, growing, partial(save, members), size / tasks)
         return {name: boosters[fit].first(fit.settings.rounds) for name, fit in fits.items()}
 
     def _digest(self, fit: Fit) -> str:
@@ -278,7 +284,9 @@ def _grow_side_by_side(binned: DataFrame, growths: Sequence[Growth]) -> None:
         growth.begin_round(growth.settings.rounds)
 
 
-def _grow_in_passes(binned: DataFrame, families: Sequence[Sequence[Growth]], save: Callable[[], None]) -> None:
+def _grow_in_passes(
+    binned: DataFrame, families: Sequence[Sequence[Growth]], save: Callable[[], None], rows_per_task: float
+) -> None:
     """Grow one level of every unfinished fit per pass over the `binned` blocks of its family.
 
     The least leaf weight seldom decides a split of many rows, so a family shares blocks and sums while its trees agree.
@@ -290,6 +298,7 @@ def _grow_in_passes(binned: DataFrame, families: Sequence[Sequence[Growth]], sav
     spark, families, cached_rounds = binned.sparkSession, list(families), [0] * len(families)
     layouts = [(first.settings.bins, len(first.class_weights)) for first, *_ in families]
     cached, written = [binned.rdd.map(lambda row: _unpacked(row, *layouts[row["fit"]]))], []
+    crossed = []
     shared_folder(spark)
 
     def next_levels() -> dict[int, Level]:
@@ -308,7 +317,25 @@ def _grow_in_passes(binned: DataFrame, families: Sequence[Sequence[Growth]], sav
                 cached_rounds.extend([cached_rounds[fit]] * len(leaving))
         return copies
 
+    def one_pass(levels: Mapping[int, Level], is_refreshed: bool) -> dict[int, np.ndarray]:
+        found = {}
+        if crossed:
+            # Refreshed blocks must be read now, while those that they are made from are still there.
+            if not is_refreshed and (foreseen := {fit: own for fit, own in levels.items() if own.follows_leads}):
+                found = _crossed_histograms(crossed[0], foreseen)
+            crossed.pop().unpersist()
+        are_roots = all(level.depth == 0 and families[fit][0].settings.depth > 1 for fit, level in levels.items())
+        cells = sum(level.cells * level.bins for level in levels.values())
+        if are_roots and rows_per_task >= _ROWS_PER_CROSSED_CELL * cells:
+            sums = cached[-1].mapPartitions(_with_frozen_imports).mapPartitions(partial(_crossed_sums, levels))
+            crossed.append(sums.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+            return _crossed_histograms(sums, levels)
+        others = {fit: level for fit, level in levels.items() if fit not in found}
+        return found | _summed_histograms(cached[-1], others) if others else found
+
     def release(keeping: int) -> None:
+        while len(crossed) > keeping:
+            crossed.pop().unpersist()
         while len(cached) > keeping:
             cached.pop(0).unpersist()
         while len(written) > keeping:
@@ -318,7 +345,8 @@ def _grow_in_passes(binned: DataFrame, families: Sequence[Sequence[Growth]], sav
     try:
         while not is_finished():
             for number, _ in zip(range(PASSES_PER_CHECKPOINT), iter(is_finished, True)):
-                if (copies := part_ways()) or number % PASSES_PER_REFRESH == 0:
+                copies = part_ways()
+                if is_refreshed := bool(copies) or number % PASSES_PER_REFRESH == 0:
                     blocks = cached[-1].flatMap(partial(_with_copies, copies))
                     refreshed = blocks.mapPartitions(partial(_caught_up, next_levels()))
                     cached.append(refreshed.persist(StorageLevel.MEMORY_AND_DISK_DESER))
@@ -326,7 +354,7 @@ def _grow_in_passes(binned: DataFrame, families: Sequence[Sequence[Growth]], sav
                 if number == 0:
                     cached[-1].checkpoint()
                     written.append(cached[-1])
-                for fit, histograms in _summed_histograms(cached[-1], next_levels()).items():
+                for fit, histograms in one_pass(next_levels(), is_refreshed).items():
                     for growth in families[fit]:
                         growth.split(histograms)
                 release(keeping=1)
@@ -336,9 +364,23 @@ def _grow_in_passes(binned: DataFrame, families: Sequence[Sequence[Growth]], sav
 
 
 def _summed_histograms(blocks: RDD, levels: Mapping[int, Level]) -> dict[int, np.ndarray]:
-    """One pass: the histograms of all rows for each of the `levels`. Empty cells are not fetched."""
-    sums = blocks.mapPartitions(_with_frozen_imports).mapPartitions(partial(_partial_histograms, levels))
-    cells = blocks.getNumPartitions() * sum(level.cells for level in levels.values())
+    """One pass: the histograms of all rows for each of the `levels`."""
+    return _added_up(blocks, partial(_partial_histograms, levels), levels)
+
+
+def _crossed_histograms(crossed: RDD, levels: Mapping[int, Level]) -> dict[int, np.ndarray]:
+    """The `_summed_histograms` of the rows whose `_crossed_sums` are given."""
+
+    def histograms(sums: Iterable[tuple[int, CrossedSums]]) -> Iterator[tuple[int, np.ndarray]]:
+        return ((fit, own.histograms(levels[fit])) for fit, own in sums if fit in levels)
+
+    return _added_up(crossed, histograms, levels)
+
+
+def _added_up(parts: RDD, histograms: Callable[..., Iterator], levels: Mapping[int, Level]) -> dict[int, np.ndarray]:
+    """The sums of the `histograms` that each partition gives for the `levels`. Empty cells are not fetched."""
+    sums = parts.mapPartitions(_with_frozen_imports).mapPartitions(histograms)
+    cells = parts.getNumPartitions() * sum(level.cells for level in levels.values())
     if cells > MAX_FETCHED_CELLS:
         sums = sums.reduceByKey(np.add, min(len(levels), math.ceil(cells / _CELLS_PER_REDUCER)))
     totals = {fit: np.zeros(level.shape) for fit, level in levels.items()}
@@ -388,3 +430,12 @@ def _partial_histograms(levels: Mapping[int, Level], blocks: Iterable[_Block]) -
         fit, labels, keys, bins, *_ = block
         totals[fit] += levels[fit].histograms_at(bins, labels, keys, _probabilities(block))
     yield from totals.items()
+
+
+def _crossed_sums(roots: Mapping[int, Level], blocks: Iterable[_Block]) -> Iterator[tuple[int, CrossedSums]]:
+    """A task's crossed sums for each of the `roots`."""
+    totals = {fit: CrossedSums(root) for fit, root in roots.items()}
+    for block in _caught_up(roots, blocks):
+        fit, labels, keys, bins, *_ = block
+        totals[fit].add(roots[fit], bins, labels, keys, _probabilities(block))
+    yield from totals.items()
