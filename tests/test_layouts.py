@@ -108,3 +108,22 @@ def test_scoring_a_small_batch_does_not_shuffle_the_score_table(spark, tmp_path,
     score_batch("story 1", "new")
     assert shuffled_rows(lambda: score_batch("story 2", "new", "newer")) < 100
     assert values(warehouse.read(tables.SENTIMENT_SCORES).dropna(), "article_url") == ["new", "newer"]
+
+
+def test_a_large_write_shares_each_bucket_out_among_tasks(spark, warehouse, settings, shuffled_rows):
+    with settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
+        for write, ids, body in ((warehouse.append, 200_000, "first"), (warehouse.upsert, 100_000, "second")):
+            write(BODIES, bodies(spark, range(ids), body).repartition(8).localCheckpoint())
+            folder = Path(warehouse.newest_folder(BODIES))
+            assert len(list(folder.glob("part-*"))) >= 2 * int(folder.suffix[1:].removesuffix("buckets"))
+    counts = values(warehouse.read(BODIES).groupBy("body").count(), "body", "count")
+    assert counts == [("first", 100_000), ("second", 100_000)]
+    found = warehouse.lookup(BODIES, bodies(spark, range(99_999, 100_001), ""))
+    assert shuffled_rows(found.toArrow) < 50
+    assert values(found, "id", "body") == [(99_999, "second"), (100_000, "first")]
+
+
+def test_the_first_merge_into_a_table_shuffles_its_rows_once(spark, warehouse, settings, shuffled_rows):
+    with settings({"spark.sql.shuffle.partitions": str(2 * spark.sparkContext.defaultParallelism)}):
+        assert shuffled_rows(lambda: warehouse.merge_latest(BODIES, bodies(spark, range(500), "first"), "body")) == 500
+    assert warehouse.lookup(BODIES, bodies(spark, range(450, 550), "")).count() == 50

@@ -238,7 +238,9 @@ class Warehouse:
         stored = self.read(table, missing_ok=True)
         both = stored.withColumn("_incoming", F.lit(False)).union(rows.withColumn("_incoming", F.lit(True)))
         merged = first_per_key(both, table.key, f"{time} DESC, _incoming DESC")
-        return self.replace(table, merged.drop("_incoming"))
+        dealt_into = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self._write(table, merged.drop("_incoming"), "replace", dealt_into)
+        return self.read(table)
 
     def superseded(self, table: Table) -> list[str]:
         """Folders of `table` that only readers started before a later write still need."""
@@ -291,12 +293,16 @@ class Warehouse:
             rows = rows.unionByName(removals, allowMissingColumns=True)
         self._write(table, rows, f"merge-{merged[0].covers_from}" if kept else "replace")
 
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> str:
+    def _write(self, table: Table, rows: DataFrame, mode: str, dealt_into: int | None = None) -> str:
+        """Write a new folder. Rows just `dealt_into` partitions by key stay there if those fit the buckets."""
         if self.output_dir is None:
             raise ValueError(f"cannot write {table.name}: this warehouse has no output folder")
         number = 1 + max((write.number for write in self._all_writes(table)), default=0)
         path, count = f"{self._folder(table)}/{number:09d}-{mode}", self._bucket_count(table, mode)
-        rows = _with_key_types(table, rows).repartition(count, *table.key) if count else rows
+        rows = _with_key_types(table, rows) if count else rows
+        if count and (dealt_into is None or dealt_into % count):
+            # Adaptive execution shares a large bucket out among several tasks, which write one file each.
+            rows = rows.hint("rebalance", count, *table.key)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         if count:
             path += f".{count}buckets"
