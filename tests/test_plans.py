@@ -5,6 +5,8 @@ import re
 import pytest
 
 from tests.support import UNAIDED, assert_same_rows, run_sql, steps
+from touchline.evaluation.walk_forward import with_baselines
+from touchline.models import logit
 from touchline.operators import form, relational
 from touchline.queries import reports
 from touchline.queries.context import live, past
@@ -48,3 +50,15 @@ def test_a_longer_history_is_paired_in_more_tasks_with_the_same_rows(spark, made
     assert many.rdd.getNumPartitions() >= 20
     assert len(pairs) > 0
     assert_same_rows(many, pairs)
+
+
+def test_more_pairs_get_their_baselines_in_more_tasks_with_the_same_rows(spark, settings, monkeypatch):
+    pairs = spark.range(6000).selectExpr(
+        "id", "string(id % 7) AS league", "id % 2 AS season", "sin(id) * 200 AS elo_gap", "int(id % 3) AS outcome"
+    )
+    expected = with_baselines(pairs, [1]).select("id", "logit_elo.*").toArrow()
+    monkeypatch.setattr(logit, "PAIRS_PER_TASK", 100, raising=False)
+    with settings(UNAIDED):
+        found = with_baselines(pairs, [1]).select("id", "logit_elo.*")
+        assert max(step.outputPartitioning().numPartitions() for step in steps(found)) >= 30
+        assert_same_rows(found, expected)
