@@ -43,7 +43,7 @@ def settings(spark):
 def task_total(spark, settings, tmp_path_factory):
     """Call with a task metric and an action for the metric's sum in Spark's event log when nothing is broadcast."""
 
-    def count(metric: str, action) -> int:
+    def count(metric: str, action, combine=sum) -> int:
         folder, context, jvm = tmp_path_factory.mktemp("events"), spark._jsc.sc(), spark._jvm
         plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
         place = jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
@@ -58,7 +58,7 @@ def task_total(spark, settings, tmp_path_factory):
             context.listenerBus().waitUntilEmpty()
             context.removeSparkListener(log)
             log.stop()
-        return sum(map(int, re.findall(rf'"{metric}":(\d+)', (folder / "log").read_text())))
+        return combine(map(int, re.findall(rf'"{metric}":(\d+)', (folder / "log").read_text())))
 
     return count
 
@@ -75,6 +75,15 @@ def scanned_rows(task_total):
     return partial(task_total, "Records Read")
 
 
+@pytest.fixture
+def largest_fetch(task_total, settings, monkeypatch):
+    """Call with an action for the most shuffled rows that one task reads, from two partitions meant for 100 each."""
+    monkeypatch.setattr("touchline.session.ROWS_PER_PARTITION", 100, raising=False)
+    monkeypatch.setattr("touchline.operators.relational.ROWS_PER_SALT", 10)
+    with settings({"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield partial(task_total, "Total Records Read", combine=max)
+
+
 @pytest.fixture(scope="session")
 def tiny():
     return sample_folder("sf0.001")
